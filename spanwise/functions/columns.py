@@ -35,6 +35,16 @@ def total(value: Column) -> Column:
     return F.coalesce(F.sum(value), F.lit(0))
 
 
+def computed_once(rows: DataFrame, names: Iterable[str]) -> DataFrame:
+    """Keep the optimizer from copying the expressions behind these columns into later filters.
+
+    A filter is not pushed through a generator whose output it uses, so a one-row generator does it.
+    """
+    names = list(names)
+    fenced = rows.withColumn("__fence", F.explode(F.array(F.struct(*cols(names)))))
+    return fenced.withColumns({name: col("__fence")[name] for name in names}).drop("__fence")
+
+
 def require_columns(available: Sequence[str], needed: Iterable[str]) -> None:
     """Raise ``ValueError`` unless every needed name is available, with the same case."""
     missing = [name for name in needed if name not in available]

@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 
 from spanwise.functions.columns import cols
 from spanwise.plans.scans import earlier, so_far
-from spanwise.plans.slices import CUTS, SLICE, Slices, colocate, find_slices
+from spanwise.plans.scratch import materialize
+from spanwise.plans.slices import CUTS, SLICE, Slices, colocate, cut_groups, measure_groups
 from spanwise.spec import HistorySpec
 
 FILLS_CELL = "__fills_cell"
@@ -34,7 +35,10 @@ Rule = Callable[[DataFrame, WindowSpec], DataFrame]
 """Takes fragments and the window of their cell. It applies the effects of the ``FILLS_CELL``
 fragments on the others, and marks as ``CONTESTED`` those on which the rest may yet have any."""
 
+# Each cell is this many times as wide as the next narrower one.
 _ZOOM = 16
+# An overlay costs about as much per row as this many plain windows.
+_EFFORT = 4
 
 # A row's half-open time range within its slice, and the number of the bound at which it stops.
 _START, _STOP, _STOP_NO = "__start", "__stop", "__stop_no"
@@ -82,13 +86,19 @@ def overlay(
     """
     ranges = {_START: spec.start, _STOP: spec.after(history, spec.end)}
     rows = history.where(spec.holds_time).withColumns(ranges)
-    rows, slices = find_slices(rows, spec.keys, F.explode(F.array(_START, _STOP)), source)
+    sizes = measure_groups(history if source is None else source, spec.keys, _EFFORT)
+    slices = None
+    if sizes.skewed:
+        rows = rows if source is None else materialize(rows)
+        slices = cut_groups(rows, spec.keys, F.explode(F.array(_START, _STOP)), sizes)
+
     if slices:
-        rows = _cut_into_slices(rows, slices, rule)
-        pieces = _zoom(rows, [*spec.keys, SLICE], rule, keep, slices.rows_per_slice)
-        pieces = _join_across_cuts(pieces, slices, keep)
+        ordinary, oversized = slices.with_cuts(rows, "left_anti"), _slice(rows, slices, rule)
+        pieces = _zoom(ordinary, spec.keys, rule, keep, sizes.rows_per_slice)
+        sliced = _zoom(oversized, [*spec.keys, SLICE], rule, keep, sizes.rows_per_slice)
+        pieces = pieces.unionByName(_join_across_cuts(sliced, slices, keep))
     else:
-        pieces = _zoom(rows, spec.keys, rule, keep)
+        pieces = _zoom(rows, spec.keys, rule, keep, sizes.largest)
 
     return pieces.select(
         *cols([*spec.keys, *keep]),
@@ -98,21 +108,26 @@ def overlay(
 
 
 def _zoom(
-    rows: DataFrame, group: Sequence[str], rule: Rule, keep: Sequence[str], bounds: int = 4096
+    rows: DataFrame, group: Sequence[str], rule: Rule, keep: Sequence[str], largest: int
 ) -> DataFrame:
-    """Overlay each group, starting with cells that suit groups of about ``bounds`` bounds."""
-    widths = [1]
-    while widths[-1] * _ZOOM < bounds:
-        widths.append(widths[-1] * _ZOOM)
-
+    """Overlay each group, starting with cells that suit the ``largest`` one."""
     cell = Window.partitionBy(*cols(group), _CELL)
     fragments = _number_bounds(colocate(rows, group), group)
-    for width in reversed(widths):
+    for width in _widths(max(largest // _EFFORT, _ZOOM**3)):
         fragments = rule(_cut_into_cells(fragments, width), cell)
         fragments = fragments.withColumn(_FINISHED, F.col(FILLS_CELL) & ~F.col(CONTESTED))
 
     stretch = Window.partitionBy(*cols([*group, *keep])).orderBy(_CELL)
-    return _fuse(_with_segment_times(fragments, group), stretch, F.col(_FIRST), F.col(_LAST) + 1)
+    pieces = _fuse(_with_segment_times(fragments, group), stretch, F.col(_FIRST), F.col(_LAST) + 1)
+    return pieces.select(*cols([*group, *keep]), _START, _STOP)
+
+
+def _widths(length: int) -> list[int]:
+    """Cell widths down to 1, from one that covers ``length`` with at most ``_ZOOM`` cells."""
+    widths = [1]
+    while widths[0] * _ZOOM < length:
+        widths.insert(0, widths[0] * _ZOOM)
+    return widths
 
 
 def _number_bounds(rows: DataFrame, group: Sequence[str]) -> DataFrame:
@@ -176,30 +191,25 @@ def _fuse(parts: DataFrame, stretch: WindowSpec, begin: Column, end: Column) ->
     )
 
 
-def _cut_into_slices(rows: DataFrame, slices: Slices, rule: Rule) -> DataFrame:
-    """Cut rows at the cuts of their key into a head, a tail and the whole slices between.
-
-    Rows that span the same whole slices meet before they are copied into them, so the long rows
-    of a crowded key are thinned out first instead of all landing in every slice.
-    """
+def _slice(rows: DataFrame, slices: Slices, rule: Rule) -> DataFrame:
+    """Cut the rows of oversized keys into a head, a tail and the whole slices between."""
     start, stop, head, tail = F.col(_START), F.col(_STOP), F.col("__head"), F.col("__tail")
-    located = slices.locate(slices.with_cuts(rows), __head=start, __tail=stop)
+    located = slices.locate(slices.with_cuts(rows, "inner"), __head=start, __tail=stop)
     starts_at_cut = F.get(CUTS, head - 1).eqNullSafe(start)
     stops_at_cut = F.get(CUTS, tail - 1).eqNullSafe(stop)
 
-    has_head = ~starts_at_cut & (head < tail)
-    ends = F.when(has_head, F.array(head, tail)).otherwise(F.array(tail))
+    ends = F.when(~starts_at_cut & (head < tail), F.array(head, tail)).otherwise(F.array(tail))
     partial = located.select(*cols(rows.columns), F.explode(ends).alias(SLICE))
 
-    # Slices bound the size of these groups, except for rows with both ends on a cut.
-    source = F.when(starts_at_cut & stops_at_cut, F.spark_partition_id())
-    spanning = located.withColumns(
-        {"__head": head + starts_at_cut.cast("int"), "__source": source, FILLS_CELL: F.lit(True)}
-    )
-    same_slices = Window.partitionBy(*cols(slices.by), head, tail, "__source")
-    whole = rule(spanning.where(head < tail).drop(CUTS), same_slices).select(
-        *cols(rows.columns), F.explode(F.sequence(head, tail - 1)).alias(SLICE)
+    # Slices bound how many rows span the same slices, except for rows with both ends on a cut.
+    spanning = located.select(
+        *cols(rows.columns),
+        (head + (~starts_at_cut).cast("int")).alias(_FIRST),
+        (tail - 1).alias(_LAST),
+        F.when(starts_at_cut & stops_at_cut, F.spark_partition_id()).alias(_CELL),
     )
+    whole = _thin_out(spanning.where(F.col(_FIRST) <= F.col(_LAST)), slices, rule)
+    whole = whole.select(*cols(rows.columns), F.col(_CELL).cast("int").alias(SLICE))
 
     clipped = {
         _START: F.greatest(start, F.get(CUTS, F.col(SLICE) - 1)),
@@ -209,10 +219,23 @@ def _cut_into_slices(rows: DataFrame, slices: Slices, rule: Rule) -> DataFrame:
     return parts.withColumns(clipped).where(start < stop).drop(CUTS)
 
 
+def _thin_out(spanning: DataFrame, slices: Slices, rule: Rule) -> DataFrame:
+    """Copy rows into the whole slices that they span, each into the ``_CELL`` of that number.
+
+    They are cut in steps, and before each step the rows that span the same slices meet. So the long
+    rows of a crowded key hide each other early instead of all landing in every slice.
+    """
+    same_slices = Window.partitionBy(*cols(slices.by), _FIRST, _LAST, _CELL)
+    for width in _widths(slices.most_cuts):
+        alike = spanning.withColumns({FILLS_CELL: F.lit(True), _FINISHED: F.lit(False)})
+        spanning = _cut_into_cells(rule(alike, same_slices), width)
+    return spanning
+
+
 def _join_across_cuts(pieces: DataFrame, slices: Slices, keep: Sequence[str]) -> DataFrame:
     """Fuse the pieces that meet at a cut. Only those leave the company of their slice."""
     start, stop, own = F.col(_START), F.col(_STOP), F.col(SLICE)
     at_cut = F.get(CUTS, own - 1).eqNullSafe(start) | F.get(CUTS, own).eqNullSafe(stop)
-    pieces = slices.with_cuts(pieces).withColumn(SLICE, F.when(~at_cut, own)).drop(CUTS)
+    regrouped = slices.with_cuts(pieces).withColumn(SLICE, F.when(~at_cut, own))
     stretch = Window.partitionBy(*cols([*slices.by, SLICE, *keep])).orderBy(stop)
-    return _fuse(pieces, stretch, start, stop)
+    return _fuse(regrouped, stretch, start, stop).select(*cols([*slices.by, *keep]), start, stop)

@@ -17,7 +17,7 @@ from pyspark.sql.types import DateType
 
 from spanwise.functions.columns import cols, join_null_safe
 from spanwise.plans.scratch import materialize
-from spanwise.plans.slices import CUTS, SLICE, Slices, colocate, find_slices, is_skewed, is_small
+from spanwise.plans.slices import SLICE, colocate, cut_groups, find_slices, is_small, measure_groups
 
 _SALT = "__salt"
 
@@ -154,7 +154,7 @@ class Timelines:
 
     def _carries(self, scans: dict[str, Scan]) -> DataFrame:
         """One row per slice: what the other slices of its group contribute to each scan."""
-        group, position = cols(self.by), _position(self.order, F.lit(0.0))
+        group, position = cols(self.by), _position(self.order)
         summaries = F.struct(*(scan.summary(position).alias(name) for name, scan in scans.items()))
         window = Window.partitionBy(*group).orderBy(SLICE)
         carried = [
@@ -183,16 +183,17 @@ def timelines(
     """
     if unique and _is_one_date(rows, order):
         return Timelines(rows, by, order)
-    rows, slices = find_slices(rows, by, _position(order, F.rand(2)), source)
+    position = _position(order)
+    rows, slices = find_slices(rows, by, position, source)
+    if slices and slices.tied:
+        # A random number spreads the rows that tie. It is stored, so that every later read and
+        # every retry of a lost task sees the same one.
+        rows = materialize(rows.withColumn(_SALT, F.rand(0)))
+        position = _position([*order, F.col(_SALT)])
+        slices = cut_groups(rows, by, position, slices.sizes)
     if slices is None:
-        return Timelines(rows, by, order)
-
-    cuts = F.col(CUTS)["order"]
-    if unique or slices.table.where(F.size(F.array_distinct(cuts)) < F.size(cuts)).isEmpty():
-        return _sliced(rows, order, slices, F.lit(0.0))
-    # More rows tie than a slice holds. A random number spreads them; it is stored so that every
-    # later read, and every retry of a lost task, sees the same one.
-    return _sliced(materialize(rows.withColumn(_SALT, F.rand(3))), order, slices, F.col(_SALT))
+        return Timelines(rows.drop(_SALT), by, order)
+    return Timelines(slices.assign(rows, position).drop(_SALT), by, order, _broadcast_join)
 
 
 def grouped_timelines(
@@ -205,17 +206,21 @@ def grouped_timelines(
 ) -> Timelines:
     """Aggregate to one row per ``by`` and ``at``, then order by ``at`` or an ``order`` made of it.
 
-    Without an oversized group the aggregation shares the shuffle of the scans. With one it runs
+    The aggregation shares the shuffle of the scans, unless that would overload a task. Then it runs
     first and so combines rows before they are shuffled.
     """
-    order = order or cols(at)
+    order, slices = order or cols(at), None
     if _is_one_date(rows, order):
-        slices, skewed = None, is_skewed(rows if source is None else source, by)
+        overloads = measure_groups(rows if source is None else source, by).skewed
     else:
-        rows, slices = find_slices(rows, by, _position(order, F.lit(0.0)), source)
-        skewed = slices is not None
-    grouped = (rows if skewed else colocate(rows, by)).groupBy(*cols([*by, *at])).agg(*aggregates)
-    return _sliced(grouped, order, slices, F.lit(0.0)) if slices else Timelines(grouped, by, order)
+        rows, slices = find_slices(rows, by, _position(order), source)
+        overloads = slices is not None and slices.tied
+
+    partition = [*by, SLICE] if slices else by
+    rows = slices.assign(rows, _position(order)) if slices else rows
+    rows = rows if overloads else colocate(rows, partition)
+    grouped = rows.groupBy(*cols([*partition, *at])).agg(*aggregates)
+    return Timelines(grouped, by, order, _broadcast_join if slices else None)
 
 
 def presliced_timelines(
@@ -227,11 +232,6 @@ def presliced_timelines(
     return Timelines(rows.withColumn(SLICE, slice_no), by, order, _shuffle_join)
 
 
-def _sliced(rows: DataFrame, order: Sequence[Column], slices: Slices, salt: Column) -> Timelines:
-    located = slices.locate(slices.with_cuts(rows), **{SLICE: _position(order, salt)})
-    return Timelines(located.drop(CUTS, _SALT), slices.by, order, _broadcast_join)
-
-
 def _broadcast_join(rows: DataFrame, carries: DataFrame, on: list[str]) -> DataFrame:
     return join_null_safe(rows, F.broadcast(carries), on, "left")
 
@@ -240,9 +240,8 @@ def _shuffle_join(rows: DataFrame, carries: DataFrame, on: list[str]) -> DataFra
     return rows.join(carries.hint("merge"), on, "left")
 
 
-def _position(order: Sequence[Column], salt: Column) -> Column:
-    values = F.struct(*(value.alias(f"by_{place}") for place, value in enumerate(order)))
-    return F.struct(values.alias("order"), salt.alias("salt"))
+def _position(order: Sequence[Column]) -> Column:
+    return F.struct(*(value.alias(f"by_{place}") for place, value in enumerate(order)))
 
 
 def _is_one_date(rows: DataFrame, order: Sequence[Column]) -> bool:

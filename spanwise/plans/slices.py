@@ -3,7 +3,7 @@
 A window sends all rows of a group to one task, and adaptive execution cannot split it. So before
 windowing by a key we sample the input, and cut every oversized group at quantiles of its own
 order. Quantiles follow bursts, which fixed time buckets would not. The sample only steers how the
-work is spread: results are the same wherever the cuts fall.
+work is spread: every row is processed, and results are the same wherever the cuts fall.
 """
 
 from __future__ import annotations
@@ -14,38 +14,54 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spanwise.functions.columns import cols, join_null_safe
+from spanwise.functions.columns import cols, computed_once, join_null_safe
 from spanwise.plans.scratch import materialize
 
 SLICE_ROWS_SETTING = "spark.spanwise.sliceRows"
-DEFAULT_SLICE_ROWS = 250_000
+DEFAULT_SLICE_ROWS = 50_000
 
 # Slices grow with the table so that there are never more than about this many. That bounds the
 # sample, the table of cuts and every table with a row per slice, which may thus be broadcast.
 MAX_SLICES = 32_768
-SAMPLES_PER_SLICE = 32
-STORED_BYTES_PER_ROW = 32
+# Slicing takes extra passes, which pay off once a group would fill this many slices.
+OVERSIZED_SLICES = 4
+SAMPLES_PER_SLICE = 16
+STORED_BYTES_PER_ROW = 16
 
 SLICE = "__slice"
 CUTS = "__cuts"
 
 
+@dataclass(frozen=True)
+class GroupSizes:
+    """The estimated rows of a table's largest group, and the rows that a slice of it should have."""
+
+    largest: int
+    rows_per_slice: int
+
+    @property
+    def skewed(self) -> bool:
+        return self.largest >= OVERSIZED_SLICES * self.rows_per_slice
+
+
 @dataclass(frozen=True)
 class Slices:
     """Where the oversized groups of a table are cut.
 
     ``table`` has the ``by`` columns and the sorted array ``CUTS``, at most ``most_cuts`` long.
-    Slice ``i`` of a group holds the positions that have ``i`` cuts at or before them.
+    Slice ``i`` of a group holds the positions that have ``i`` cuts at or before them. ``tied`` says
+    that more rows share one position than a slice should hold.
     """
 
     by: Sequence[str]
+    sizes: GroupSizes
     table: DataFrame
     most_cuts: int
-    rows_per_slice: int
+    tied: bool
 
-    def with_cuts(self, rows: DataFrame) -> DataFrame:
-        """Add the ``CUTS`` of each row's group; null for a group of ordinary size."""
-        return join_null_safe(rows, F.broadcast(self.table), self.by, "left")
+    def with_cuts(self, rows: DataFrame, how: str = "left") -> DataFrame:
+        """Join the ``CUTS`` of each row's group, which a group of ordinary size does not have."""
+        return join_null_safe(rows, F.broadcast(self.table), self.by, how)
 
     def locate(self, rows: DataFrame, **positions: Column) -> DataFrame:
         """Add the slice of each position, by binary search in ``CUTS``; null without any cuts."""
@@ -57,7 +73,11 @@ class Slices:
                 reached = F.get(CUTS, further - 1) <= position
                 steps[name] = F.when(reached, further).otherwise(F.col(name))
             rows = rows.withColumns(steps)
-        return rows
+        return computed_once(rows, positions)
+
+    def assign(self, rows: DataFrame, position: Column) -> DataFrame:
+        """Add the ``SLICE`` of each row; null in a group of ordinary size."""
+        return self.locate(self.with_cuts(rows), **{SLICE: position}).drop(CUTS)
 
 
 def find_slices(
@@ -65,45 +85,25 @@ def find_slices(
 ) -> tuple[DataFrame, Slices | None]:
     """Cut the oversized ``by`` groups along ``position``. Returns the rows and the cuts, if any.
 
-    If ``rows`` are costly to compute, pass the ``source`` they derive from. It is checked in their
+    If ``rows`` are costly to compute, pass the ``source`` they derive from. It is measured in their
     place, and they are only stored and sampled if it does have an oversized group.
     """
-    if source is not None:
-        if not is_skewed(source, by):
-            return rows, None
-        rows = materialize(rows)
-    rows_per_slice = _slice_size_if_skewed(rows, by)
-    return rows, _cut_at_quantiles(rows, by, position, rows_per_slice) if rows_per_slice else None
-
-
-def is_skewed(rows: DataFrame, by: Sequence[str]) -> bool:
-    """Whether some ``by`` group is too large for one task."""
-    return _slice_size_if_skewed(rows, by) is not None
-
-
-def is_small(rows: DataFrame) -> bool:
-    """Whether no source of ``rows`` takes more space than one slice. Runs no job."""
-    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
-    sizes = (int(sources.apply(i).stats().sizeInBytes()) for i in range(sources.size()))
-    return max(sizes) <= _least_slice_rows(rows) * STORED_BYTES_PER_ROW
-
-
-def colocate(rows: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Shuffle once for all following aggregations and windows whose keys include ``by``."""
-    # Adaptive execution goes by bytes and would leave all that work on a small input to one core.
-    tasks = [rows.sparkSession.sparkContext.defaultParallelism] if is_small(rows) else []
-    return rows.repartition(*tasks, *cols(by))
+    sizes = measure_groups(rows if source is None else source, by)
+    if not sizes.skewed:
+        return rows, None
+    rows = rows if source is None else materialize(rows)
+    return rows, cut_groups(rows, by, position, sizes)
 
 
-def _least_slice_rows(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
+def measure_groups(rows: DataFrame, by: Sequence[str], effort: int = 1) -> GroupSizes:
+    """Estimate the sizes of the ``by`` groups, reading only those columns.
 
-
-def _slice_size_if_skewed(rows: DataFrame, by: Sequence[str]) -> int | None:
-    """The rows per slice for this table, provided that some group would fill two slices."""
-    if is_small(rows):
-        return None
-    least = _least_slice_rows(rows)
+    Work that costs ``effort`` windows per row gets slices that are that much smaller. An input too
+    small to hold an oversized group is not read at all.
+    """
+    least = max(1, _least_slice_rows(rows) // effort)
+    if is_small(rows, effort):
+        return GroupSizes(0, least)
     fraction = min(1.0, SAMPLES_PER_SLICE / least)
     total, largest = (
         rows.select(*cols(by))
@@ -113,25 +113,43 @@ def _slice_size_if_skewed(rows: DataFrame, by: Sequence[str]) -> int | None:
         .agg(F.sum("__rows"), F.max("__rows"))
         .first()
     )
-    rows_per_slice = max(least, int((total or 0) / MAX_SLICES))
-    return rows_per_slice if (largest or 0) >= 2 * rows_per_slice else None
+    return GroupSizes(int(largest or 0), max(least, int((total or 0) / MAX_SLICES)))
 
 
-def _cut_at_quantiles(
-    rows: DataFrame, by: Sequence[str], position: Column, rows_per_slice: int
+def cut_groups(
+    rows: DataFrame, by: Sequence[str], position: Column, sizes: GroupSizes
 ) -> Slices | None:
+    """Cut every group that exceeds a slice at sampled quantiles of ``position``."""
     group = cols(by)
-    fraction = min(1.0, SAMPLES_PER_SLICE / rows_per_slice)
+    fraction = min(1.0, SAMPLES_PER_SLICE / sizes.rows_per_slice)
     place = F.row_number().over(Window.partitionBy(*group).orderBy("__position"))
     table = materialize(
-        rows.select(*group, position.alias("__position"))
-        .sample(fraction, seed=1)
-        .withColumn(SLICE, F.floor((place - 1) / (rows_per_slice * fraction)))
+        rows.sample(fraction, seed=1)
+        .select(*group, position.alias("__position"))
+        .withColumn(SLICE, F.floor((place - 1) / (sizes.rows_per_slice * fraction)))
         .where(F.col(SLICE) > 0)
         .groupBy(*group, SLICE)
         .agg(F.min("__position").alias("__position"))
         .groupBy(*group)
-        .agg(F.sort_array(F.collect_set("__position")).alias(CUTS))
+        .agg(F.sort_array(F.collect_set("__position")).alias(CUTS), F.count("*").alias("__wanted"))
     )
-    most_cuts = table.agg(F.max(F.size(CUTS))).first()[0]
-    return Slices(by, table, most_cuts, rows_per_slice) if most_cuts else None
+    most_cuts, tied = table.agg(F.max(F.size(CUTS)), F.max(F.size(CUTS) < table["__wanted"])).first()
+    return Slices(by, sizes, table.drop("__wanted"), most_cuts, tied) if most_cuts else None
+
+
+def is_small(rows: DataFrame, effort: int = 1) -> bool:
+    """Whether no source of ``rows`` is as large as an oversized group. Runs no job."""
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    largest = max(int(sources.apply(i).stats().sizeInBytes()) for i in range(sources.size()))
+    return largest * effort <= OVERSIZED_SLICES * _least_slice_rows(rows) * STORED_BYTES_PER_ROW
+
+
+def colocate(rows: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Shuffle once for all following aggregations and windows whose keys include ``by``."""
+    # Adaptive execution goes by bytes and would leave all that work on a small input to one core.
+    tasks = [rows.sparkSession.sparkContext.defaultParallelism] if is_small(rows) else []
+    return rows.repartition(*tasks, *cols(by))
+
+
+def _least_slice_rows(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
