@@ -1,0 +1,41 @@
+"""Build, repair and compact validity-dated history tables with Spark.
+
+The most used operators are importable from here; the README has a map of all modules.
+"""
+
+from spanwise.functions.formats import TimeFormat
+from spanwise.jobs.csv_repair import repair_csv_files
+from spanwise.operators.bounds import conform_history, format_validity, parse_validity
+from spanwise.operators.corrections import apply_corrections
+from spanwise.operators.in_force import flatten_history, history_as_of
+from spanwise.operators.joins import align_histories, point_in_time_join
+from spanwise.operators.merge import merge_adjacent
+from spanwise.operators.repair import conflict_report, repair_summary, resolve_conflicts
+from spanwise.operators.snapshots import snapshot_envelopes, snapshots_to_history
+from spanwise.sources.csv_table import read_history_csv, write_history_csv
+from spanwise.sources.table import Table
+from spanwise.spec import HistorySpec, SnapshotSpec
+
+__all__ = [
+    "HistorySpec",
+    "SnapshotSpec",
+    "Table",
+    "TimeFormat",
+    "align_histories",
+    "apply_corrections",
+    "conflict_report",
+    "conform_history",
+    "flatten_history",
+    "format_validity",
+    "history_as_of",
+    "merge_adjacent",
+    "parse_validity",
+    "point_in_time_join",
+    "read_history_csv",
+    "repair_csv_files",
+    "repair_summary",
+    "resolve_conflicts",
+    "snapshot_envelopes",
+    "snapshots_to_history",
+    "write_history_csv",
+]

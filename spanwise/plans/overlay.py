@@ -35,8 +35,9 @@ Rule = Callable[[DataFrame, WindowSpec], DataFrame]
 """Takes fragments and the window of their cell. It applies the effects of the ``FILLS_CELL``
 fragments on the others, and marks as ``CONTESTED`` those on which the rest may yet have any."""
 
-# Each cell is this many times as wide as the next narrower one.
-_ZOOM = 16
+# Each cell is this many times as wide as the next narrower one. Smaller steps take more sorts, but
+# make fewer fragments where many rows overlap, as they tend to in an oversized key.
+_ZOOM, _CROWDED_ZOOM = 16, 5
 # An overlay costs about as much per row as this many plain windows.
 _EFFORT = 4
 
@@ -92,13 +93,15 @@ def overlay(
         rows = rows if source is None else materialize(rows)
         slices = cut_groups(rows, spec.keys, F.explode(F.array(_START, _STOP)), sizes)
 
+    ordinary = slices.with_cuts(rows, "left_anti") if slices else rows
+    largest = sizes.rows_per_slice if slices else sizes.largest
+    widths = _widths(max(largest // _EFFORT, _ZOOM**3), _ZOOM)
+    pieces = _zoom(colocate(ordinary, spec.keys), spec.keys, rule, keep, widths)
     if slices:
-        ordinary, oversized = slices.with_cuts(rows, "left_anti"), _slice(rows, slices, rule)
-        pieces = _zoom(ordinary, spec.keys, rule, keep, sizes.rows_per_slice)
-        sliced = _zoom(oversized, [*spec.keys, SLICE], rule, keep, sizes.rows_per_slice)
+        group, widths = [SLICE, *spec.keys], _widths(sizes.rows_per_slice, _CROWDED_ZOOM)
+        parts = _slice(rows, slices, rule).repartition(slices.cuts, *cols(group))
+        sliced = _zoom(parts, group, rule, keep, widths)
         pieces = pieces.unionByName(_join_across_cuts(sliced, slices, keep))
-    else:
-        pieces = _zoom(rows, spec.keys, rule, keep, sizes.largest)
 
     return pieces.select(
         *cols([*spec.keys, *keep]),
@@ -108,12 +111,12 @@ def overlay(
 
 
 def _zoom(
-    rows: DataFrame, group: Sequence[str], rule: Rule, keep: Sequence[str], largest: int
+    rows: DataFrame, group: Sequence[str], rule: Rule, keep: Sequence[str], widths: Sequence[int]
 ) -> DataFrame:
-    """Overlay each group, starting with cells that suit the ``largest`` one."""
+    """Overlay each group, by cells of the given ``widths`` in turn."""
     cell = Window.partitionBy(*cols(group), _CELL)
-    fragments = _number_bounds(colocate(rows, group), group)
-    for width in _widths(max(largest // _EFFORT, _ZOOM**3)):
+    fragments = _number_bounds(rows, group)
+    for width in widths:
         fragments = rule(_cut_into_cells(fragments, width), cell)
         fragments = fragments.withColumn(_FINISHED, F.col(FILLS_CELL) & ~F.col(CONTESTED))
 
@@ -122,11 +125,11 @@ def _zoom(
     return pieces.select(*cols([*group, *keep]), _START, _STOP)
 
 
-def _widths(length: int) -> list[int]:
-    """Cell widths down to 1, from one that covers ``length`` with at most ``_ZOOM`` cells."""
+def _widths(length: int, zoom: int) -> list[int]:
+    """Cell widths down to 1, from one that covers ``length`` with at most ``zoom`` cells."""
     widths = [1]
-    while widths[0] * _ZOOM < length:
-        widths.insert(0, widths[0] * _ZOOM)
+    while widths[0] * zoom < length:
+        widths.insert(0, widths[0] * zoom)
     return widths
 
 
@@ -226,7 +229,7 @@ def _thin_out(spanning: DataFrame, slices: Slices, rule: Rule) -> DataFrame:
     rows of a crowded key hide each other early instead of all landing in every slice.
     """
     same_slices = Window.partitionBy(*cols(slices.by), _FIRST, _LAST, _CELL)
-    for width in _widths(slices.most_cuts):
+    for width in _widths(slices.cuts, _ZOOM):
         alike = spanning.withColumns({FILLS_CELL: F.lit(True), _FINISHED: F.lit(False)})
         spanning = _cut_into_cells(rule(alike, same_slices), width)
     return spanning

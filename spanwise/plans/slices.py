@@ -48,7 +48,7 @@ class GroupSizes:
 class Slices:
     """Where the oversized groups of a table are cut.
 
-    ``table`` has the ``by`` columns and the sorted array ``CUTS``, at most ``most_cuts`` long.
+    ``table`` has the ``by`` columns and the sorted array ``CUTS``; there are ``cuts`` in all.
     Slice ``i`` of a group holds the positions that have ``i`` cuts at or before them. ``tied`` says
     that more rows share one position than a slice should hold.
     """
@@ -56,7 +56,7 @@ class Slices:
     by: Sequence[str]
     sizes: GroupSizes
     table: DataFrame
-    most_cuts: int
+    cuts: int
     tied: bool
 
     def with_cuts(self, rows: DataFrame, how: str = "left") -> DataFrame:
@@ -66,7 +66,7 @@ class Slices:
     def locate(self, rows: DataFrame, **positions: Column) -> DataFrame:
         """Add the slice of each position, by binary search in ``CUTS``; null without any cuts."""
         rows = rows.withColumns(dict.fromkeys(positions, F.when(F.col(CUTS).isNotNull(), 0)))
-        for bit in reversed(range(self.most_cuts.bit_length())):
+        for bit in reversed(range(self.cuts.bit_length())):
             steps = {}
             for name, position in positions.items():
                 further = F.col(name) + 2**bit
@@ -133,8 +133,8 @@ def cut_groups(
         .groupBy(*group)
         .agg(F.sort_array(F.collect_set("__position")).alias(CUTS), F.count("*").alias("__wanted"))
     )
-    most_cuts, tied = table.agg(F.max(F.size(CUTS)), F.max(F.size(CUTS) < table["__wanted"])).first()
-    return Slices(by, sizes, table.drop("__wanted"), most_cuts, tied) if most_cuts else None
+    cuts, wanted = table.agg(F.sum(F.size(CUTS)), F.sum("__wanted")).first()
+    return Slices(by, sizes, table.drop("__wanted"), cuts, tied=cuts < wanted) if cuts else None
 
 
 def is_small(rows: DataFrame, effort: int = 1) -> bool:
