@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from spanwise.functions.columns import col, cols
 from spanwise.operators.snapshots import FIRST_AT, with_returns
 from spanwise.plans.scans import previous, timelines
+from spanwise.plans.scratch import materialize
 from spanwise.spec import SnapshotSpec
 
 _FEATURE_SLOTS = 4096
@@ -73,19 +74,16 @@ def train_reversion_model(changes: DataFrame, path: str) -> None:
     prior = changes.sparkSession.range(2, numPartitions=1).select(
         F.array().cast("array<string>"), F.col("id").cast("double"), F.lit(1)
     )
-    examples = changes.groupBy("traits", label).count().union(prior).repartition(1).persist()
-    try:
-        # The loss is a mean, so this penalty amounts to a standard normal prior on each weight.
-        penalty = 1 / examples.agg(F.sum("count")).first()[0]
-        stages = [
-            HashingTF(inputCol="traits", outputCol="features", numFeatures=_FEATURE_SLOTS),
-            LogisticRegression(
-                weightCol="count", regParam=penalty, standardization=False, maxIter=30, tol=1e-4
-            ),
-        ]
-        Pipeline(stages=stages).fit(examples).save(path)
-    finally:
-        examples.unpersist()
+    examples = materialize(changes.groupBy("traits", label).count().union(prior))
+    # The loss is a mean, so this penalty amounts to a standard normal prior on each weight.
+    penalty = 1 / examples.agg(F.sum("count")).first()[0]
+    stages = [
+        HashingTF(inputCol="traits", outputCol="features", numFeatures=_FEATURE_SLOTS),
+        LogisticRegression(
+            weightCol="count", regParam=penalty, standardization=False, maxIter=30, tol=1e-4
+        ),
+    ]
+    Pipeline(stages=stages).fit(examples).save(path)
 
 
 def score_changes(changes: DataFrame, path: str) -> DataFrame:

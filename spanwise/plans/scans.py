@@ -17,7 +17,7 @@ from pyspark.sql.types import DateType
 
 from spanwise.functions.columns import cols, join_null_safe
 from spanwise.plans.scratch import materialize
-from spanwise.plans.slices import SLICE, colocate, cut_groups, find_slices, is_small, measure_groups
+from spanwise.plans.slices import SLICE, colocate, cut_groups, find_slices, measure_groups
 
 _SALT = "__salt"
 
@@ -227,8 +227,6 @@ def presliced_timelines(
     rows: DataFrame, by: Sequence[str], slice_no: Column, order: Sequence[Column]
 ) -> Timelines:
     """Timelines whose rows know their slice, such as the blocks of files. No key may be null."""
-    if is_small(rows):
-        return Timelines(colocate(rows, by), by, [slice_no, *order])
     return Timelines(rows.withColumn(SLICE, slice_no), by, order, _shuffle_join)
 
 

@@ -27,6 +27,7 @@ MAX_SLICES = 32_768
 OVERSIZED_SLICES = 4
 SAMPLES_PER_SLICE = 16
 STORED_BYTES_PER_ROW = 16
+_SMALL_TASK_BYTES = 100_000
 
 SLICE = "__slice"
 CUTS = "__cuts"
@@ -139,16 +140,27 @@ def cut_groups(
 
 def is_small(rows: DataFrame, effort: int = 1) -> bool:
     """Whether no source of ``rows`` is as large as an oversized group. Runs no job."""
-    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
-    largest = max(int(sources.apply(i).stats().sizeInBytes()) for i in range(sources.size()))
-    return largest * effort <= OVERSIZED_SLICES * _least_slice_rows(rows) * STORED_BYTES_PER_ROW
+    return _source_bytes(rows) * effort <= oversized_rows(rows) * STORED_BYTES_PER_ROW
+
+
+def oversized_rows(rows: DataFrame) -> int:
+    """The fewest rows with which a group can count as oversized in the session of ``rows``."""
+    return OVERSIZED_SLICES * _least_slice_rows(rows)
 
 
 def colocate(rows: DataFrame, by: Sequence[str]) -> DataFrame:
     """Shuffle once for all following aggregations and windows whose keys include ``by``."""
-    # Adaptive execution goes by bytes and would leave all that work on a small input to one core.
-    tasks = [rows.sparkSession.sparkContext.defaultParallelism] if is_small(rows) else []
-    return rows.repartition(*tasks, *cols(by))
+    if not is_small(rows):
+        return rows.repartition(*cols(by))
+    # Adaptive execution would leave all that work on a few compressed megabytes to one core.
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(min(cores, 2 + _source_bytes(rows) // _SMALL_TASK_BYTES), *cols(by))
+
+
+def _source_bytes(rows: DataFrame) -> int:
+    """The optimizer's size estimate for the largest source, which is huge if it has none."""
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return max(int(sources.apply(i).stats().sizeInBytes()) for i in range(sources.size()))
 
 
 def _least_slice_rows(rows: DataFrame) -> int:

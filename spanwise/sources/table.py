@@ -46,16 +46,25 @@ class Table:
         self.spark = spark
         self.path = str(path)
         self._commits = Location(spark, f"{path}/_commits")
+        self._version = len(self._commits.names())
 
     @property
     def head(self) -> Commit:
         """The latest commit; version 0 if nothing has been written."""
-        names = self._commits.names()
-        return Commit(**json.loads((self._commits / names[-1]).first_line())) if names else Commit()
+        while self._commit_file(self._version + 1).exists():
+            self._version += 1
+        if not self._version:
+            return Commit()
+        return Commit(**json.loads(self._commit_file(self._version).first_line()))
 
     def exists(self) -> bool:
         return self.head.version > 0
 
+    def create_if_missing(self, columns: str) -> None:
+        """Start an empty table with the given DDL column list, unless there is a table already."""
+        if not self.exists():
+            self._commit(Commit(), None, schema=StructType.fromDDL(columns).jsonValue())
+
     def read(self) -> DataFrame:
         """The current rows. Later commits do not change the DataFrame."""
         head = self.head
@@ -105,11 +114,15 @@ class Table:
             return
         self._check_columns(rows.drop(_DELETED), head)
         if len(head.patches) >= MAX_PATCHES or (head.patches and head.patch_keys != list(keys)):
-            self.replace(self.read())
+            self.consolidate()
             head = self.head
         patch = self._write(rows.withColumn(_VERSION, F.lit(head.version + 1)))
         self._commit(head, mark, patches=[*head.patches, patch], patch_keys=list(keys))
 
+    def consolidate(self) -> None:
+        """Rewrite the rows into one folder, to speed up reads after many small writes."""
+        self.replace(self.read())
+
     def unused_folders(self) -> list[str]:
         """Data of older versions and of failed writes, for a retention job to remove."""
         head = self.head
@@ -135,4 +148,7 @@ class Table:
         version = head.version + 1
         mark = head.mark if mark is None else mark
         commit = {**asdict(head), **changes, "version": version, "mark": mark}
-        (self._commits / f"{version:010d}.json").create(json.dumps(commit))
+        self._commit_file(version).create(json.dumps(commit))
+
+    def _commit_file(self, version: int) -> Location:
+        return self._commits / f"{version:010d}.json"

@@ -13,6 +13,7 @@ from spanwise.sources.table import Table
 from spanwise.streaming.batches import append_once, into_table
 
 _LISTING = "path string, modificationTime timestamp, length long, content binary"
+_LEDGER = "file_name string, outcome string, records bigint, rows_written bigint"
 
 
 def keep_repairing(
@@ -29,10 +30,11 @@ def keep_repairing(
     ``files_per_batch`` at a time; their contents are read in blocks like those of a batch run.
     """
     spark = ledger.spark
+    ledger.create_if_missing(_LEDGER)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         # The parts of one export may be discovered in different batches.
-        unseen = batch.join(ledger.read(), "file_name", "left_anti") if ledger.exists() else batch
+        unseen = batch.join(ledger.read(), "file_name", "left_anti")
         if names := sorted({row.file_name for row in unseen.collect()}):
             repair = CsvRepair(read_records(spark, inbox, names), layout)
             append_once(quarantine, repair.rejected_lines(), batch_id)
