@@ -6,6 +6,7 @@ from bisect import bisect_right
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType
 
 from spanwise.functions.columns import col, cols, join_null_safe
 from spanwise.functions.instants import from_ticks, to_ticks
@@ -51,8 +52,8 @@ def extend_until_stable(history: DataFrame, spec: HistorySpec) -> DataFrame:
     """Merge along exact end-to-start links only, leaving rows that merely overlap apart.
 
     There is one row per state and start that nothing links to. It ends at the latest end that links
-    lead to, and ``hops`` is the fewest links needed to get there. Copies are dropped before rows
-    are grouped by state, so a state has at most one row per pair of bounds.
+    lead to, and ``hops`` is the fewest links needed to get there. The bounds must be dates:
+    copies are dropped first, so the calendar then limits the rows that one state can have.
     """
 
     def new_step() -> Step:
@@ -68,6 +69,8 @@ def extend_until_stable(history: DataFrame, spec: HistorySpec) -> DataFrame:
         return follow
 
     state, dtype = spec.state(history), spec.time_type(history)
+    if dtype != DateType():
+        raise TypeError("chains of links can only be followed between dates")
     usable = history.where(spec.holds_time)
     stop = spec.after(history, spec.end)
     inputs = [to_ticks(spec.start, dtype), to_ticks(stop, dtype)]

@@ -1,7 +1,8 @@
 """Fuse the rows of one state (a key with one payload) that touch or overlap.
 
 Within a state, ordered by start and then end, a row begins a new *run* unless it starts at most
-``spec.offset`` after the latest end so far. Null payloads equal each other.
+``spec.offset`` after the latest end so far. Null payloads equal each other. A row with a null bound
+is a run of its own.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spanwise.functions.columns import cols, join_null_safe, total
+from spanwise.functions.columns import any_null, cols, join_null_safe, total
 from spanwise.functions.instants import shift
 from spanwise.plans.scans import Timelines, last_seen, max_before, running_sum, timelines
 from spanwise.spec import HistorySpec
@@ -134,13 +135,18 @@ def _with_reach(
     history: DataFrame, spec: HistorySpec, by: Sequence[str], source: DataFrame | None = None
 ) -> Timelines:
     ordered = timelines(history, by, [spec.start, spec.end], source=source)
-    return ordered.scan(**{_REACH: max_before(spec.end)})
+    return ordered.scan(**{_REACH: max_before(F.when(spec.start.isNotNull(), spec.end))})
 
 
 def _label_runs(
     history: DataFrame, spec: HistorySpec, state: Sequence[str], source: DataFrame | None = None
 ) -> DataFrame:
     # A label made of bounds, unlike a counter, puts the copies of an inverted row into one run.
+    own_label = F.struct(spec.start.alias("start"), spec.end.alias("end"))
+    stands_alone = any_null(cols(spec.bounds))
     continues = (spec.start <= spec.after(history, F.col(_REACH))).eqNullSafe(True)
-    label = F.when(~continues, F.struct(spec.start.alias("start"), spec.end.alias("end")))
-    return _with_reach(history, spec, state, source).scan(**{_RUN: last_seen(label)}).rows
+    return (
+        _with_reach(history, spec, state, source)
+        .scan(**{_RUN: last_seen(F.when(~continues & ~stands_alone, own_label))})
+        .rows.withColumn(_RUN, F.when(stands_alone, own_label).otherwise(F.col(_RUN)))
+    )

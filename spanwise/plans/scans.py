@@ -17,7 +17,7 @@ from pyspark.sql.types import DateType
 
 from spanwise.functions.columns import cols, join_null_safe
 from spanwise.plans.scratch import materialize
-from spanwise.plans.slices import SLICE, colocate, cut_groups, find_slices, measure_groups
+from spanwise.plans.slices import SLICE, Slices, colocate, cut_groups, find_slices, measure_groups
 
 _SALT = "__salt"
 
@@ -183,17 +183,11 @@ def timelines(
     """
     if unique and _is_one_date(rows, order):
         return Timelines(rows, by, order)
-    position = _position(order)
-    rows, slices = find_slices(rows, by, position, source)
-    if slices and slices.tied:
-        # A random number spreads the rows that tie. It is stored, so that every later read and
-        # every retry of a lost task sees the same one.
-        rows = materialize(rows.withColumn(_SALT, F.rand(0)))
-        position = _position([*order, F.col(_SALT)])
-        slices = cut_groups(rows, by, position, slices.sizes)
+    rows, slices = find_slices(rows, by, _position(order), source)
     if slices is None:
-        return Timelines(rows.drop(_SALT), by, order)
-    return Timelines(slices.assign(rows, position).drop(_SALT), by, order, _broadcast_join)
+        return Timelines(rows, by, order)
+    table = _salted(rows, order, slices) if slices.tied else slices.assign(rows, _position(order))
+    return Timelines(table, by, order, _broadcast_join)
 
 
 def grouped_timelines(
@@ -230,6 +224,20 @@ def presliced_timelines(
     return Timelines(rows.withColumn(SLICE, slice_no), by, order, _shuffle_join)
 
 
+def _salted(rows: DataFrame, order: Sequence[Column], slices: Slices) -> DataFrame:
+    """Assign slices so that the many rows at one position are spread by a random number.
+
+    The number is stored, so that every later read and every retry of a lost task sees the same one.
+    """
+    oversized = materialize(slices.with_cuts(rows, "left_semi").withColumn(_SALT, F.rand(2)))
+    position = _position([*order, F.col(_SALT)])
+    finer = cut_groups(oversized, slices.by, position, slices.sizes)
+    if finer is None:
+        return slices.assign(rows, _position(order))
+    ordinary = slices.with_cuts(rows, "left_anti")
+    return ordinary.unionByName(finer.assign(oversized, position).drop(_SALT), True)
+
+
 def _broadcast_join(rows: DataFrame, carries: DataFrame, on: list[str]) -> DataFrame:
     return join_null_safe(rows, F.broadcast(carries), on, "left")
 

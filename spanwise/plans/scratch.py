@@ -4,10 +4,15 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spanwise.sources.files import Location
+from spanwise.sources.files import TemporaryFolder
+
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -31,8 +36,22 @@ def work_folder(spark: SparkSession, job: str) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A fresh folder for intermediate data, removed when the application ends."""
-    return str(Location(spark, f"{shared_folder(spark)}/scratch").new_temporary_folder())
+    """A fresh folder for intermediate data, kept until its scope or the application ends."""
+    folder = TemporaryFolder(spark, f"{shared_folder(spark)}/scratch")
+    if scope := _scope.get():
+        scope.callback(folder.remove)
+    return str(folder)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the intermediate data made in this block when it ends, for long-lived applications.
+
+    DataFrames built in the block must be written or collected within it.
+    """
+    with ExitStack() as cleanup:
+        cleanup.callback(_scope.reset, _scope.set(cleanup))
+        yield
 
 
 def store(rows: DataFrame, path: str) -> DataFrame:

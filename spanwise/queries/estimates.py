@@ -1,4 +1,8 @@
-"""Estimates, samples and predictions. Their results are approximate, so they have no SQL."""
+"""Estimates, samples and predictions.
+
+No statement can give these results. The SQL here states the exact values that they estimate, and
+the simple baselines that the models have to beat.
+"""
 
 from __future__ import annotations
 
@@ -13,7 +17,9 @@ from spanwise.operators import sketches
 from spanwise.operators.bounds import combine_histories
 from spanwise.operators.spells import state_changes
 from spanwise.plans.scratch import materialize, work_folder
+from spanwise.queries import sql_parts as sql
 from spanwise.queries.catalog import DAILY_DUMPS, DEVICES, PERIODS, load, new_tables
+from spanwise.queries.reports import GRADE_SPELLS
 from spanwise.sources.ordered import write_numbered
 
 
@@ -23,16 +29,30 @@ def approx_state_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.withColumnRenamed("approx_keys", "approx_devices")
 
 
+EXACT_STATE_COUNTS_SQL = """
+    SELECT date_trunc('month', valid_from)::DATE AS month_start, count(*) AS row_count,
+           count(DISTINCT device_id), count(DISTINCT (device_id, run_mode, firmware))
+    FROM device_history WHERE valid_from IS NOT NULL GROUP BY ALL"""
+
+
 def approx_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how long device rows last in each mode, to choose how often to take snapshots."""
     return sketches.duration_quantiles(load(spark, data_dir, "device_history"), DEVICES, "run_mode")
 
 
+SORTED_DURATIONS_SQL = """
+    SELECT run_mode, list_sort(list(date_diff('millisecond', valid_from, valid_to) + 1))
+    FROM device_history WHERE valid_from <= valid_to GROUP BY ALL"""
+
+
 def approx_heavy_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the devices that hold at least 0.2% of the history's rows."""
     return sketches.heavy_keys(load(spark, data_dir, "device_history"), "device_id", share=0.002)
 
 
+ROWS_PER_DEVICE_SQL = "SELECT device_id, count(*) FROM device_history GROUP BY ALL"
+
+
 def sample_whole_timelines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the same tenth of the accounts from three histories, and count each one's rows."""
     counts = {
@@ -51,6 +71,14 @@ def sample_whole_timelines(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+ROWS_PER_ACCOUNT_SQL = """
+    SELECT account_id, count_if(t = 1), count_if(t = 2), count_if(t = 3) FROM (
+        SELECT account_id, 1 AS t FROM account_history
+        UNION ALL SELECT account_id, 2 FROM rating_periods
+        UNION ALL SELECT account_id, 3 FROM renewal_periods)
+    GROUP BY ALL"""
+
+
 def predict_reversion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backtest the chance that an account change is undone within 14 days.
 
@@ -66,6 +94,29 @@ def predict_reversion(spark: SparkSession, data_dir: str) -> DataFrame:
     return reversion.score_changes(changes.where(age.between(14, 35)), model)
 
 
+_ACCOUNT_CHANGES = f"""(
+    WITH w AS (SELECT *, ({sql.ACCOUNT_PAYLOAD})::VARCHAR AS payload FROM {sql.winners()})
+    SELECT account_id, snapshot_date, account_status,
+        (SELECT max(snapshot_date) FROM w) - snapshot_date AS age,
+        EXISTS (FROM w WHERE w.account_id = c.account_id AND w.payload = c.payload
+            AND w.snapshot_date < c.snapshot_date) AS seen,
+        EXISTS (FROM w WHERE w.account_id = c.account_id AND w.payload = c.old
+            AND w.snapshot_date - c.snapshot_date BETWEEN 1 AND 14) AS reverted
+    FROM (
+        SELECT *, lag(payload) OVER (PARTITION BY account_id ORDER BY snapshot_date) AS old FROM w
+    ) c WHERE payload <> old)"""
+HELD_OUT_REVERSIONS_SQL = f"""
+    SELECT account_id, snapshot_date, reverted FROM {_ACCOUNT_CHANGES}
+    WHERE age BETWEEN 14 AND 35"""
+RATE_PER_STATUS_ERROR_SQL = f"""
+    WITH changes AS {_ACCOUNT_CHANGES}, past AS (FROM changes WHERE age >= 50)
+    SELECT avg((reverted::INT - coalesce(
+        (SELECT avg(reverted::INT) FROM past p
+         WHERE p.seen = c.seen AND p.account_status IS NOT DISTINCT FROM c.account_status),
+        (SELECT avg(reverted::INT) FROM past))) ** 2)
+    FROM changes c WHERE age BETWEEN 14 AND 35"""
+
+
 def predict_next_grade(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backtest the prediction of each grade change from 2023 on, learning from earlier ones."""
     changes = state_changes(load(spark, data_dir, "rating_periods"), PERIODS, "grade")
@@ -77,6 +128,19 @@ def predict_next_grade(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+_GRADE_CHANGES = f"""(
+    SELECT account_id, valid_from AS changed_on,
+           lag(grade) OVER (PARTITION BY account_id ORDER BY valid_from) AS old_grade,
+           grade AS new_grade
+    FROM {GRADE_SPELLS} QUALIFY old_grade IS NOT NULL)"""
+HELD_OUT_GRADE_CHANGES_SQL = f"SELECT * FROM {_GRADE_CHANGES} WHERE changed_on >= DATE '2023-01-01'"
+COMMONEST_SUCCESSOR_ACCURACY_SQL = f"""
+    SELECT avg((new_grade IS NOT DISTINCT FROM usual)::INT)
+    FROM ({HELD_OUT_GRADE_CHANGES_SQL}) LEFT JOIN (
+        SELECT old_grade, mode(new_grade ORDER BY new_grade) AS usual FROM {_GRADE_CHANGES}
+        WHERE changed_on < DATE '2023-01-01' GROUP BY ALL) USING (old_grade)"""
+
+
 def cluster_change_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sort accounts into four groups by how often their plan, status and limit change."""
     names = {"plan_code": "plan_rate", "account_status": "status_rate", "credit_limit": "limit_rate"}
@@ -84,6 +148,17 @@ def cluster_change_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return change_profiles.cluster_profiles(rates.withColumnsRenamed(names), [*names.values()], 4)
 
 
+_STEPS = sql.each(sql.ACCOUNT_PAYLOAD, "({0} IS DISTINCT FROM lag({0}) OVER w)::INT AS {0}")
+CHANGE_RATES_SQL = f"""
+    SELECT account_id, avg(plan_code) AS plan_rate, avg(account_status) AS status_rate,
+           avg(credit_limit) AS limit_rate
+    FROM (
+        SELECT account_id, {_STEPS} FROM {sql.winners()}
+        WINDOW w AS (PARTITION BY account_id ORDER BY snapshot_date)
+        QUALIFY row_number() OVER w > 1)
+    GROUP BY ALL"""
+
+
 def suspicious_timelines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank all devices by how broken their timelines look. A row under a minute long is a flap."""
     history = load(spark, data_dir, "device_history")

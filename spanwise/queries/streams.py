@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -103,12 +101,18 @@ STREAM_USAGE_BY_MODE_SQL = f"""
 
 
 def stream_csv_repair(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Repair the address exports as they are found in a watched folder, and return the ledger."""
+    """Repair the address exports as they are delivered to a watched folder; return the ledger."""
     folder = restore_exports(spark, data_dir, "stream_csv_repair")
-    inbox, output = f"{folder}/source", f"{folder}/output"
+    source, inbox = Location(spark, f"{folder}/source"), Location(spark, f"{folder}/inbox")
+    inbox.make_folder()
     ledger, quarantine = Table(spark, f"{folder}/ledger"), Table(spark, f"{folder}/quarantine")
-    per_batch = max(1, math.ceil(len(list(Location(spark, inbox).files())) / BATCHES))
-    drain(keep_repairing(inbox, output, ADDRESSES, ledger, quarantine, per_batch))
+    watcher = keep_repairing(str(inbox), f"{folder}/output", ADDRESSES, ledger, quarantine)
+
+    names = source.names()
+    for delivery in range(BATCHES):
+        for name in names[delivery::BATCHES]:
+            (source / name).move_to(inbox / name)
+        drain(watcher)
     return with_archived_names(ledger.read())
 
 

@@ -70,6 +70,7 @@ class Location:
         """Rename to a path that does not exist yet."""
         if target.exists():
             raise FileExistsError(str(target))
+        target.parent.make_folder()
         if not self._fs.rename(self._path, target._path):
             raise OSError(f"could not move {self} to {target}")
 
@@ -95,9 +96,15 @@ class Location:
             stream.close()
         draft.move_to(self)
 
-    def new_temporary_folder(self) -> Location:
-        """Make a uniquely named subfolder that is removed when the application ends."""
-        folder = self / uuid.uuid4().hex
-        folder.make_folder()
-        self._fs.deleteOnExit(folder._path)
-        return folder
+
+class TemporaryFolder(Location):
+    """A newly made, uniquely named folder that lasts no longer than the application."""
+
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        super().__init__(spark, f"{parent}/{uuid.uuid4().hex}")
+        self.make_folder()
+        self._fs.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        self._fs.delete(self._path, True)
+        self._fs.cancelDeleteOnExit(self._path)

@@ -9,6 +9,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from spanwise.plans.scratch import scratch_scope
 from spanwise.sources.files import Location
 from spanwise.sources.table import Table
 
@@ -24,7 +25,8 @@ def into_table(
 
     def once(batch: DataFrame, batch_id: int) -> None:
         if is_new(table, batch_id):
-            apply(batch, batch_id)
+            with scratch_scope():
+                apply(batch, batch_id)
         else:
             # A stateful stream saves its state only when the whole batch has been computed.
             batch.write.format("noop").mode("append").save()

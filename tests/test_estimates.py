@@ -13,8 +13,6 @@ from pyspark.sql import functions as F
 from spanwise.models import anomalies, change_profiles, next_state, reversion
 from spanwise.operators import sketches
 from spanwise.queries import estimates
-from spanwise.queries import sql_parts as sql
-from spanwise.queries.reports import GRADE_SPELLS
 from tests.compare import assert_matches_sql, connect
 from tests.support import CLOSED, DUMPS, SNAPSHOTS, bag, messy_snapshots, on, table
 
@@ -24,22 +22,18 @@ def data_dir(request, data_root):
     return str(data_root / request.param)
 
 
-def test_sketches_stay_within_their_error_bounds(spark, data_dir):
-    history = connect(data_dir).table("device_history")
+def answer(statement, data_dir):
+    return connect(data_dir).sql(statement).fetchall()
 
-    exact = history.filter("valid_from IS NOT NULL").aggregate(
-        "date_trunc('month', valid_from)::DATE, count(*), count(DISTINCT device_id), "
-        "count(DISTINCT (device_id, run_mode, firmware))"
-    )
+
+def test_sketches_stay_within_their_error_bounds(spark, data_dir):
+    exact = answer(estimates.EXACT_STATE_COUNTS_SQL, data_dir)
     estimated = estimates.approx_state_counts(spark, data_dir).collect()
-    for guess, truth in zip(sorted(estimated), sorted(exact.fetchall()), strict=True):
+    for guess, truth in zip(sorted(estimated), sorted(exact), strict=True):
         assert guess[:2] == truth[:2]
         assert guess[2:] == pytest.approx(truth[2:], rel=0.03, abs=1)
 
-    lengths = history.filter("valid_from <= valid_to").aggregate(
-        "run_mode, list_sort(list(date_diff('millisecond', valid_from, valid_to) + 1))"
-    )
-    lengths = dict(lengths.fetchall())
+    lengths = dict(answer(estimates.SORTED_DURATIONS_SQL, data_dir))
     for mode, n, *quantiles in estimates.approx_duration_quantiles(spark, data_dir).collect():
         ordered = lengths.pop(mode)
         assert n == len(ordered)
@@ -48,7 +42,7 @@ def test_sketches_stay_within_their_error_bounds(spark, data_dir):
             assert min(abs(place - share * n) for place in places) <= 0.001 * n + 1
     assert not lengths
 
-    sizes = dict(history.aggregate("device_id, count(*)").fetchall())
+    sizes = dict(answer(estimates.ROWS_PER_DEVICE_SQL, data_dir))
     rows, heavy = sum(sizes.values()), estimates.approx_heavy_keys(spark, data_dir).collect()
     assert {key for key, n in sizes.items() if n >= 0.002 * rows} <= {row[0] for row in heavy}
     for key, guess, total in heavy:
@@ -62,41 +56,20 @@ def test_heavy_keys_are_found_among_more_keys_than_counters(spark):
 
 
 def test_samples_hold_whole_timelines(spark, data_dir):
-    everyone = connect(data_dir).sql("""
-        SELECT account_id, count_if(t = 1), count_if(t = 2), count_if(t = 3) FROM (
-            SELECT account_id, 1 AS t FROM account_history
-            UNION ALL SELECT account_id, 2 FROM rating_periods
-            UNION ALL SELECT account_id, 3 FROM renewal_periods) GROUP BY ALL""")
-    everyone = Counter(everyone.fetchall())
+    everyone = Counter(answer(estimates.ROWS_PER_ACCOUNT_SQL, data_dir))
     chosen = bag(estimates.sample_whole_timelines(spark, data_dir))
     assert chosen <= everyone
     assert abs(len(chosen) - 0.1 * len(everyone)) <= 4 * math.sqrt(0.09 * len(everyone))
 
 
 def test_reversion_model_beats_the_rate_per_status(spark, data_dir):
-    changes = f"""
-        WITH w AS (SELECT *, ({sql.ACCOUNT_PAYLOAD})::VARCHAR AS p FROM {sql.winners()})
-        SELECT account_id, snapshot_date, account_status,
-            (SELECT max(snapshot_date) FROM w) - snapshot_date AS age,
-            EXISTS (FROM w WHERE w.account_id = c.account_id AND w.p = c.p
-                AND w.snapshot_date < c.snapshot_date) AS seen,
-            EXISTS (FROM w WHERE w.account_id = c.account_id AND w.p = c.old
-                AND w.snapshot_date - c.snapshot_date BETWEEN 1 AND 14) AS reverted
-        FROM (SELECT *, lag(p) OVER (PARTITION BY account_id ORDER BY snapshot_date) AS old FROM w) c
-        WHERE p <> old"""
     scored = estimates.predict_reversion(spark, data_dir)
-    held_out = f"FROM ({changes}) WHERE age BETWEEN 14 AND 35"
-    truth = f"SELECT account_id, snapshot_date, reverted {held_out}"
-    assert_matches_sql(scored.drop("revert_probability"), truth, data_dir)
-
-    baseline = connect(data_dir).sql(f"""
-        WITH past AS (FROM ({changes}) WHERE age >= 50)
-        SELECT avg((reverted::INT - coalesce(
-            (SELECT avg(reverted::INT) FROM past p
-             WHERE p.seen = c.seen AND p.account_status IS NOT DISTINCT FROM c.account_status),
-            (SELECT avg(reverted::INT) FROM past))) ** 2) FROM ({held_out}) c""")
+    labels = scored.drop("revert_probability")
+    assert_matches_sql(labels, estimates.HELD_OUT_REVERSIONS_SQL, data_dir)
+
+    [(baseline,)] = answer(estimates.RATE_PER_STATUS_ERROR_SQL, data_dir)
     error = F.avg((F.col("reverted").cast("int") - F.col("revert_probability")) ** 2)
-    assert scored.agg(error).first()[0] < baseline.fetchall()[0][0]
+    assert scored.agg(error).first()[0] < baseline
 
 
 def test_reversion_traits_do_not_look_ahead(spark):
@@ -109,20 +82,13 @@ def test_reversion_traits_do_not_look_ahead(spark):
 
 
 def test_next_grade_beats_the_commonest_successor(spark, data_dir):
-    changes = f"""
-        SELECT account_id, valid_from AS changed_on,
-               lag(grade) OVER (PARTITION BY account_id ORDER BY valid_from) AS old_grade,
-               grade AS new_grade FROM {GRADE_SPELLS} QUALIFY old_grade IS NOT NULL"""
-    held_out = f"FROM ({changes}) WHERE changed_on >= DATE '2023-01-01'"
     predicted = estimates.predict_next_grade(spark, data_dir)
-    assert_matches_sql(predicted.drop("predicted_grade"), held_out, data_dir)
+    labels = predicted.drop("predicted_grade")
+    assert_matches_sql(labels, estimates.HELD_OUT_GRADE_CHANGES_SQL, data_dir)
 
-    baseline = connect(data_dir).sql(f"""
-        SELECT avg((new_grade IS NOT DISTINCT FROM usual)::INT) FROM ({held_out}) LEFT JOIN (
-            SELECT old_grade, mode(new_grade ORDER BY new_grade) AS usual FROM ({changes})
-            WHERE changed_on < DATE '2023-01-01' GROUP BY ALL) USING (old_grade)""")
+    [(baseline,)] = answer(estimates.COMMONEST_SUCCESSOR_ACCURACY_SQL, data_dir)
     accuracy = F.avg((F.col("predicted_grade") == F.col("new_grade")).cast("int"))
-    assert predicted.agg(accuracy).first()[0] >= baseline.fetchall()[0][0]
+    assert predicted.agg(accuracy).first()[0] >= baseline
 
 
 def test_next_value_backs_off_for_unseen_pasts(spark):
@@ -136,14 +102,7 @@ def test_next_value_backs_off_for_unseen_pasts(spark):
 
 def test_clusters_improve_on_grouping_by_the_busiest_column(spark, data_dir):
     clustered = estimates.cluster_change_profiles(spark, data_dir)
-    steps = sql.each(sql.ACCOUNT_PAYLOAD, "({0} IS DISTINCT FROM lag({0}) OVER w)::INT AS {0}")
-    rates = f"""
-        SELECT account_id, avg(plan_code) AS plan_rate, avg(account_status) AS status_rate,
-               avg(credit_limit) AS limit_rate
-        FROM (SELECT account_id, {steps} FROM {sql.winners()}
-              WINDOW w AS (PARTITION BY account_id ORDER BY snapshot_date)
-              QUALIFY row_number() OVER w > 1) GROUP BY ALL"""
-    assert_matches_sql(clustered.drop("cluster_id"), rates, data_dir)
+    assert_matches_sql(clustered.drop("cluster_id"), estimates.CHANGE_RATES_SQL, data_dir)
 
     values = np.array(clustered.drop("account_id").collect())
     points, labels = values[:, :3], values[:, 3].astype(int)
