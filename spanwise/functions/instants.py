@@ -38,9 +38,14 @@ def millis_between(start: Column, end: Column) -> Column:
     return (seconds * 1000).cast("bigint")
 
 
+def moment(value: date, dtype: DataType) -> Column:
+    """A date or datetime as a literal of a time type, whatever this machine's time zone is."""
+    return F.lit(value.isoformat()).cast(dtype)
+
+
 def day(value: date) -> Column:
     """A date literal."""
-    return F.lit(value.isoformat()).cast("date")
+    return moment(value, DateType())
 
 
 def to_ticks(instant: Column, dtype: DataType) -> Column:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from spanwise.functions.columns import any_null, col, cols, require_columns
 from spanwise.functions.formats import ISO_DATE, TimeFormat
-from spanwise.functions.instants import OPEN_END, day, shift
+from spanwise.functions.instants import OPEN_END, day, moment, shift
 from spanwise.spec import HistorySpec
 
 LOADED = "loaded"
@@ -101,7 +101,7 @@ def split_at(history: DataFrame, spec: HistorySpec, cutoff: date) -> tuple[DataF
     A row that straddles the cut-off is split. Any other row goes whole to the side of its start,
     and to the later side if it has none.
     """
-    instant = F.lit(cutoff.isoformat()).cast(spec.time_type(history))
+    instant = moment(cutoff, spec.time_type(history))
     starts_before = (spec.start < instant).eqNullSafe(True)
     straddles = starts_before & spec.holds(instant)
     early_end = F.when(straddles, spec.before(history, instant)).otherwise(spec.end)

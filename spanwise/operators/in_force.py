@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spanwise.functions.columns import cols, fields
-from spanwise.functions.instants import day
+from spanwise.functions.instants import day, moment
 from spanwise.plans.overlay import first_wins, overlay
 from spanwise.spec import HistorySpec
 
@@ -36,7 +36,7 @@ def flatten_history(
 
 def history_as_of(history: DataFrame, spec: HistorySpec, instant: date) -> DataFrame:
     """Each key's row in force at one date or datetime, unchanged."""
-    holding = history.where(spec.holds(F.lit(instant.isoformat()).cast(spec.time_type(history))))
+    holding = history.where(spec.holds(moment(instant, spec.time_type(history))))
     return _in_force(holding, spec, spec.keys, spec.payload(history)).select(*cols(history.columns))
 
 

@@ -78,9 +78,9 @@ def defer_same_start(history: DataFrame, spec: HistorySpec) -> DataFrame:
 def range_census(history: DataFrame, spec: HistorySpec) -> DataFrame:
     """One row per key and pair of bounds, usable or not.
 
-    ``records`` counts its rows and ``payloads`` the distinct ones among them. ``reach`` is the latest
-    end among the key's ranges that come before it, widest first. ``enclosed`` says whether one of
-    those holds it, and is null if the range holds no time.
+    ``records`` counts its rows and ``payloads`` the distinct ones among them. ``reach`` is the
+    latest end among the key's ranges that come before it, widest first. ``enclosed`` says whether
+    one of those holds it, and is null if the range holds no time.
     """
     spec.time_type(history)
     ranges = grouped_timelines(

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spanwise.functions.columns import cols, fields, join_null_safe
-from spanwise.functions.instants import OPEN_END, day
+from spanwise.functions.instants import OPEN_END, moment
 from spanwise.operators.bounds import combine_histories
 from spanwise.operators.snapshots import FIRST_AT, NEXT_AT, snapshots_to_history, stretches
 from spanwise.plans.scans import previous
@@ -27,7 +29,7 @@ def advance_open_rows(
     """
     keys, state = list(spec.keys), spec.state(history)
     payload = F.struct(*cols(spec.payload(history)))
-    open_end = day(OPEN_END).cast(spec.time_type(history))
+    open_end = moment(OPEN_END, spec.time_type(history))
     is_open = spec.end >= open_end
 
     seen = materialize(stretches(snapshots, snapshot_spec).scan(__later=previous(F.lit(1))).rows)
@@ -76,7 +78,7 @@ def recut_history(
     )
 
     intact = anchor["valid_to"] < earliest
-    beginning = F.lit("0001-01-01").cast(snapshots.schema[spec.taken_at].dataType)
+    beginning = moment(date.min, snapshots.schema[spec.taken_at].dataType)
     read_from = F.when(intact, earliest).otherwise(F.coalesce(anchor["valid_from"], beginning))
     recent = snapshots.where(spec.time >= plans.select(F.min(read_from)).scalar())
     needed = join_null_safe(recent, plans, keys).where(spec.time >= read_from)

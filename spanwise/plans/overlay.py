@@ -205,13 +205,14 @@ def _slice(rows: DataFrame, slices: Slices, rule: Rule) -> DataFrame:
     partial = located.select(*cols(rows.columns), F.explode(ends).alias(SLICE))
 
     # Slices bound how many rows span the same slices, except for rows with both ends on a cut.
+    salt = F.pmod(F.hash(*cols(rows.columns)), slices.sizes.most_slices)
     spanning = located.select(
         *cols(rows.columns),
         (head + (~starts_at_cut).cast("int")).alias(_FIRST),
         (tail - 1).alias(_LAST),
-        F.when(starts_at_cut & stops_at_cut, F.spark_partition_id()).alias(_CELL),
+        F.when(starts_at_cut & stops_at_cut, salt).alias(_CELL),
     )
-    whole = _thin_out(spanning.where(F.col(_FIRST) <= F.col(_LAST)), slices, rule)
+    whole = _thin_out(spanning.where(F.col(_FIRST) <= F.col(_LAST)).distinct(), slices, rule)
     whole = whole.select(*cols(rows.columns), F.col(_CELL).cast("int").alias(SLICE))
 
     clipped = {

@@ -35,14 +35,18 @@ CUTS = "__cuts"
 
 @dataclass(frozen=True)
 class GroupSizes:
-    """The estimated rows of a table's largest group, and the rows that a slice of it should have."""
+    """The estimated rows of a table's largest group, and the rows that a slice should have."""
 
     largest: int
     rows_per_slice: int
 
+    @property
+    def most_slices(self) -> int:
+        return self.largest // self.rows_per_slice
+
     @property
     def skewed(self) -> bool:
-        return self.largest >= OVERSIZED_SLICES * self.rows_per_slice
+        return self.most_slices >= OVERSIZED_SLICES
 
 
 @dataclass(frozen=True)
@@ -139,7 +143,7 @@ def cut_groups(
 
 
 def is_small(rows: DataFrame, effort: int = 1) -> bool:
-    """Whether no source of ``rows`` is as large as an oversized group. Runs no job."""
+    """Whether the sources of ``rows`` are smaller than any oversized group. Runs no job."""
     return _source_bytes(rows) * effort <= oversized_rows(rows) * STORED_BYTES_PER_ROW
 
 
@@ -158,9 +162,9 @@ def colocate(rows: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def _source_bytes(rows: DataFrame) -> int:
-    """The optimizer's size estimate for the largest source, which is huge if it has none."""
+    """The optimizer's size estimate for all sources, which is huge if it has none."""
     sources = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return max(int(sources.apply(i).stats().sizeInBytes()) for i in range(sources.size()))
+    return sum(int(sources.apply(i).stats().sizeInBytes()) for i in range(sources.size()))
 
 
 def _least_slice_rows(rows: DataFrame) -> int:

@@ -59,7 +59,8 @@ COVERAGE_GAPS_SQL = f"""
     SELECT device_id, a AS gap_from, b - {MILLISECOND} AS gap_to,
            date_diff('millisecond', a, b) AS gap_ms
     FROM {sql.segments("u", "device_id", MILLISECOND)} s
-    WHERE NOT EXISTS (FROM u WHERE u.device_id = s.device_id AND a BETWEEN valid_from AND valid_to)"""
+    WHERE NOT EXISTS (
+        FROM u WHERE u.device_id = s.device_id AND a BETWEEN valid_from AND valid_to)"""
 
 
 def residual_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,8 +88,8 @@ def repair_vs_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 _SAME_PAYLOAD = sql.each(ACCOUNT_PAYLOAD, "w.{0} IS NOT DISTINCT FROM h.{0}", " AND ")
 REPAIR_VS_SNAPSHOTS_SQL = f"""
     WITH w AS {sql.winners()}
-    SELECT w.account_id, snapshot_date, if(bool_or({_SAME_PAYLOAD}), 'ambiguous', 'lost') AS verdict,
-           count(*) AS history_states
+    SELECT w.account_id, snapshot_date,
+           if(bool_or({_SAME_PAYLOAD}), 'ambiguous', 'lost') AS verdict, count(*) AS history_states
     FROM w JOIN {sql.repaired(sql.envelopes("w"), "account_id", ACCOUNT_PAYLOAD, "1")} h
       ON h.account_id = w.account_id AND snapshot_date BETWEEN valid_from AND valid_to
     GROUP BY ALL HAVING verdict = 'lost' OR history_states > 1"""
@@ -109,7 +110,8 @@ SNAPSHOT_LOAD_AUDIT_SQL = f"""
     s AS (
         SELECT *, count(DISTINCT ({ACCOUNT_PAYLOAD}))
             OVER (PARTITION BY account_id, snapshot_date) AS versions FROM account_snapshots)
-    SELECT snapshot_date, count(account_id) AS row_count, count(DISTINCT account_id) AS account_count,
+    SELECT snapshot_date, count(account_id) AS row_count,
+        count(DISTINCT account_id) AS account_count,
         count(DISTINCT account_id) FILTER (versions > 1) AS conflicting_accounts,
         count(account_id) FILTER (loaded_at::DATE > snapshot_date + 1) AS late_rows,
         count(account_id) FILTER ({sql.each(ACCOUNT_PAYLOAD, "{} IS NULL", " OR ")})

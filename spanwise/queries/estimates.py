@@ -143,9 +143,9 @@ COMMONEST_SUCCESSOR_ACCURACY_SQL = f"""
 
 def cluster_change_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sort accounts into four groups by how often their plan, status and limit change."""
-    names = {"plan_code": "plan_rate", "account_status": "status_rate", "credit_limit": "limit_rate"}
+    names = ["plan_rate", "status_rate", "limit_rate"]
     rates = change_profiles.change_rates(load(spark, data_dir, "account_snapshots"), DAILY_DUMPS)
-    return change_profiles.cluster_profiles(rates.withColumnsRenamed(names), [*names.values()], 4)
+    return change_profiles.cluster_profiles(rates.toDF("account_id", *names), names, clusters=4)
 
 
 _STEPS = sql.each(sql.ACCOUNT_PAYLOAD, "({0} IS DISTINCT FROM lag({0}) OVER w)::INT AS {0}")

@@ -57,7 +57,8 @@ POINT_IN_TIME_JOIN_SQL = f"""
     SELECT poll_id, p.device_id, polled_at, units_used, {DEVICE_PAYLOAD}, valid_from AS state_from
     FROM device_polls p LEFT JOIN device_history h
       ON h.device_id = p.device_id AND polled_at BETWEEN valid_from AND valid_to
-    QUALIFY row_number() OVER (PARTITION BY poll_id ORDER BY {sql.precedence(DEVICE_PAYLOAD)}) = 1"""
+    QUALIFY row_number() OVER (
+        PARTITION BY poll_id ORDER BY {sql.precedence(DEVICE_PAYLOAD)}) = 1"""
 
 
 def align_histories(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -105,7 +105,8 @@ BITEMPORAL_CORRECTIONS_SQL = f"""
         SELECT correction_id, account_id, change_kind, a AS valid_from, b - 1 AS valid_to,
                recorded_at AS known_from, lead(recorded_at) OVER w AS known_to,
                lead(correction_id) OVER w AS superseded_by
-        FROM {sql.segments(_VALID_EDITS, "account_id", "1")} JOIN {_VALID_EDITS} e USING (account_id)
+        FROM {sql.segments(_VALID_EDITS, "account_id", "1")}
+        JOIN {_VALID_EDITS} e USING (account_id)
         WHERE a BETWEEN e.valid_from AND e.valid_to
         WINDOW w AS (PARTITION BY account_id, a ORDER BY recorded_at, correction_id))
     SELECT correction_id, account_id, change_kind, valid_from, valid_to,
@@ -149,7 +150,8 @@ ARCHIVE_OLD_HISTORY_SQL = """
     FROM renewal_periods WHERE valid_from < DATE '2022-01-01'
     UNION ALL
     SELECT 'live', * REPLACE (greatest(valid_from, DATE '2022-01-01') AS valid_from)
-    FROM renewal_periods r WHERE r.valid_from >= DATE '2022-01-01' OR valid_to > DATE '2022-01-01'"""
+    FROM renewal_periods r
+    WHERE r.valid_from >= DATE '2022-01-01' OR valid_to > DATE '2022-01-01'"""
 
 
 def replace_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -127,12 +127,14 @@ EXTEND_UNTIL_STABLE_SQL = f"""
     WITH RECURSIVE r AS {_RATINGS},
     reached AS (
         SELECT *, 0 AS hops FROM r WHERE NOT EXISTS (
-            FROM r p WHERE (p.account_id, p.grade, p.valid_to) = (r.account_id, r.grade, r.valid_from))
+            FROM r p WHERE p.account_id = r.account_id AND p.grade = r.grade
+                AND p.valid_to = r.valid_from)
         UNION
         SELECT c.account_id, c.grade, c.valid_from, r.valid_to, hops + 1
         FROM reached c JOIN r USING ({_RATING}) WHERE r.valid_from = c.valid_to)
     SELECT * FROM reached
-    QUALIFY row_number() OVER (PARTITION BY {_RATING}, valid_from ORDER BY valid_to DESC, hops) = 1"""
+    QUALIFY row_number() OVER (
+        PARTITION BY {_RATING}, valid_from ORDER BY valid_to DESC, hops) = 1"""
 
 
 def rekey_merged_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -150,10 +152,12 @@ REKEY_MERGED_ACCOUNTS_SQL = f"""
         SELECT old_account_id AS source, new_account_id AS target FROM account_merges
         WHERE old_account_id <> new_account_id),
     paths AS (
-        FROM links UNION SELECT p.source, l.target FROM paths p JOIN links l ON l.source = p.target),
+        FROM links
+        UNION SELECT p.source, l.target FROM paths p JOIN links l ON l.source = p.target),
     ends AS (FROM paths WHERE target NOT IN (SELECT source FROM links)),
     moved AS (
         SELECT coalesce(target, r.account_id) AS account_id, r.account_id AS original, grade,
                valid_from, valid_to
         FROM {_RATINGS} r LEFT JOIN ends ON source = r.account_id)
-    SELECT * FROM {sql.merged("moved", _RATING, more="count(DISTINCT original) AS source_accounts")}"""
+    SELECT *
+    FROM {sql.merged("moved", _RATING, more="count(DISTINCT original) AS source_accounts")}"""

@@ -57,7 +57,8 @@ def neighbor_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 NEIGHBOR_BOUNDS_SQL = """
     SELECT *, lag(valid_to) OVER w AS prev_to, lead(valid_from) OVER w AS next_from
-    FROM rating_periods WINDOW w AS (PARTITION BY account_id, grade ORDER BY valid_from, valid_to)"""
+    FROM rating_periods
+    WINDOW w AS (PARTITION BY account_id, grade ORDER BY valid_from, valid_to)"""
 
 
 def run_endpoints(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -49,7 +49,8 @@ def prorated_plan_fees(spark: SparkSession, data_dir: str) -> DataFrame:
 
 PRORATED_PLAN_FEES_SQL = f"""
     SELECT date_trunc('month', d)::DATE AS month_start, plan_code, count(*) AS account_days,
-           count(*) - count(fee) AS unpriced_days, coalesce(sum(fee), 0)::DECIMAL(28, 4) AS total_fee
+           count(*) - count(fee) AS unpriced_days,
+           coalesce(sum(fee), 0)::DECIMAL(28, 4) AS total_fee
     FROM (
         SELECT *, (
             SELECT min(daily_fee) FROM plan_prices p

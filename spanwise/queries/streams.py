@@ -1,4 +1,4 @@
-"""The streaming jobs, each fed its whole table in several batches. The result is the final table."""
+"""The streaming jobs, each fed a whole table in several batches. They return the final table."""
 
 from __future__ import annotations
 

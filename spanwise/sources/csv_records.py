@@ -53,8 +53,8 @@ def _with_quoting(lines: DataFrame) -> DataFrame:
     A line that would close a cell improperly shows that the cell's opening quote was a stray one.
     It is read as the start of a record, which keeps that quote from spoiling the rest of the file.
     """
-    text, closes = F.col("text"), F.col("closes")
-    stays = F.when(closes, csv_text.reopens_cell(text)).when(~closes, F.col("opens")).otherwise(True)
+    text, opens, closes = map(F.col, ["text", "opens", "closes"])
+    stays = F.when(closes, csv_text.reopens_cell(text)).when(~closes, opens).otherwise(True)
     shapes = {"opens": csv_text.opens_cell(text), "closes": csv_text.closes_cell(text)}
     return lines.withColumns(shapes).withColumn("stays", stays)
 

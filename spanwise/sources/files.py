@@ -6,6 +6,7 @@ import re
 import uuid
 from collections.abc import Iterator
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -53,10 +54,11 @@ class Location:
 
     def names(self) -> list[str]:
         """The sorted entries of a folder, without those that Spark treats as hidden."""
-        if not self.exists():
-            return []
-        found = (status.getPath().getName() for status in self._fs.listStatus(self._path))
-        return sorted(name for name in found if not name.startswith(("_", ".")))
+        return sorted(self._entries())
+
+    def empty_files(self) -> list[str]:
+        """The ``names`` that are files without any content."""
+        return [name for name, it in self._entries().items() if not it.getLen() and it.isFile()]
 
     def files(self) -> Iterator[Location]:
         """This file, or the visible files at any depth below this folder, in name order."""
@@ -96,6 +98,11 @@ class Location:
             stream.close()
         draft.move_to(self)
 
+    def _entries(self) -> dict[str, JavaObject]:
+        statuses = self._fs.listStatus(self._path) if self.exists() else []
+        entries = ((status.getPath().getName(), status) for status in statuses)
+        return {name: status for name, status in entries if not name.startswith(("_", "."))}
+
 
 class TemporaryFolder(Location):
     """A newly made, uniquely named folder that lasts no longer than the application."""

@@ -40,13 +40,13 @@ def is_nested(inner: tuple, outer: tuple) -> bool:
 
 
 def repair(
-    rows: Iterable[tuple], offset: int = 1, cuts: Callable[[tuple, tuple], bool] = is_nested
+    rows: Iterable[tuple], offset: int = 1, only: Callable[[tuple, tuple], bool] = is_nested
 ) -> Counter:
     rows, pieces = usable(rows), Counter()
     for row in rows:
         days = set(range(row[2], row[3] + 1))
         for other in rows:
-            if cuts(other, row):
+            if is_nested(other, row) and only(other, row):
                 days -= set(range(other[2] - offset + 1, other[3] + offset))
         pieces.update((*row[:2], *span) for span in to_ranges(days))
     return pieces

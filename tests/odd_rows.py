@@ -22,7 +22,8 @@ MOMENTS = [
     *(datetime(2021, 3, 28, 1, 59, 59, 996_000) + timedelta(milliseconds=n) for n in range(9)),
     *(datetime(1969, 12, 31, 23, 59, 59, 999_000), datetime(9999, 1, 1)),
 ]
-TEXTS = ["", " ", "a", "A", "a ", "NULL", 'x,"y"\n', "\\", "\N{FULLWIDTH TILDE}", "\U00010400", None]
+# The last two characters sort differently as UTF-8 and as UTF-16.
+TEXTS = [None, "", " ", "a", "A", "a ", "NULL", 'x,"y"\n', "\\", chr(0xFF5E), chr(0x10400)]
 AMOUNTS = [Decimal("0.00"), Decimal("-1.50"), Decimal("9999.99"), None]
 STAMPS = [
     *(f"2021-3-{day} 2:30:{second}" for day in (7, 14, 21, 28) for second in (0, 1)),
@@ -82,7 +83,7 @@ def _odd_lines(rng: random.Random) -> list[dict]:
     """Exports with awkward names, and with records that are broken on purpose."""
     ids = ["1", "1", '"1"', "01", " 1", '""']
     texts = ["", '""', "a", '"a"', '","', '"\n"', '""""', '"a\n\n1,a,b,c,d\n"', "\\", '5"', '"a"b']
-    days = [*(f"2020-1-{day}" for day in range(1, 8)), "9999-12-31", '"1500-01-01"', "2020-2-30", ""]
+    days = [*(f"2020-1-{n}" for n in range(1, 8)), "9999-12-31", '"1500-01-01"', "2020-2-30", ""]
     headers = {
         "_odd name+%.csv": "ID,Data,Note,From,To",
         "sub/földer": '\N{BYTE ORDER MARK}"ID",Note,Data,To,From',

@@ -36,7 +36,7 @@ def test_faults_are_counted_per_distinct_row(spark, either_plan):
     inverted = sum(row[2] > row[3] for row in bounded)
 
     def count(related):
-        return sum(any(o != r and o[0] == r[0] and related(r, o) for o in distinct) for r in distinct)
+        return sum(any(o[0] == r[0] and related(r, o) for o in distinct - {r}) for r in distinct)
 
     (found,) = bag(audit.history_quality(table(spark, rows), CLOSED))
     assert found == (

@@ -56,8 +56,9 @@ def test_times_survive_parsing_and_rendering_in_a_skipped_hour(spark):
 
 def test_bad_values_fail_strict_loads(spark):
     cells = table(spark, [(None, "a", "2015-01-01", "soon")], TEXT_HISTORY)
-    assert bag(bounds.parse_validity(cells, CLOSED, strict=False)) == Counter([(None, "a", 1, None)])
-    with pytest.raises(PySparkException, match="valid_to is not a time written as yyyy-MM-dd: soon"):
+    lenient = bounds.parse_validity(cells, CLOSED, strict=False)
+    assert bag(lenient) == Counter([(None, "a", 1, None)])
+    with pytest.raises(PySparkException, match="valid_to is not a time .* yyyy-MM-dd: soon"):
         bounds.parse_validity(cells, CLOSED).collect()
     with pytest.raises(PySparkException, match="id must not be null"):
         bounds.refuse_nulls(cells, CLOSED.roles).collect()

@@ -65,7 +65,8 @@ def test_rows_in_force_on_given_days(history):
 
 def test_every_fact_gets_the_state_of_its_moment(spark, history, either_plan):
     facts = [(key, day) for key in (0, 1, 2, 99, None) for day in (*range(0, 420, 3), None, 3)]
-    joined = joins.point_in_time_join(table(spark, facts, "id bigint, at date"), "at", history, CLOSED)
+    fact_rows = table(spark, facts, "id bigint, at date")
+    joined = joins.point_in_time_join(fact_rows, "at", history, CLOSED)
     assert bag(joined) == Counter((*fact, *IN_FORCE.get(fact, (None,) * 3)[1:3]) for fact in facts)
 
 

@@ -6,9 +6,10 @@ import re
 
 import pytest
 
-from spanwise.operators import in_force, merge, repair, snapshots
+from spanwise.operators import in_force, merge, neighbors, repair, snapshots
 from spanwise.plans import scratch
-from tests.support import CLOSED, DUMPS, SNAPSHOTS, messy_rows, messy_snapshots, on, table
+from spanwise.sources.files import Location
+from tests.support import CLOSED, DUMPS, SNAPSHOTS, messy_rows, messy_snapshots, on, settings, table
 
 NEVER = "CartesianProduct|NestedLoopJoin|SinglePartition|Python|InArrow|InPandas"
 OPERATORS = [
@@ -68,3 +69,29 @@ def test_filters_and_projections_reach_the_scan(history, plan_of):
 def test_intermediate_results_go_to_the_shared_folder(spark, history):
     folder = scratch.shared_folder(spark).removeprefix("file:")
     assert all(folder in file for file in history.inputFiles())
+
+
+def test_a_scope_removes_only_its_own_intermediate_results(spark, history):
+    with scratch.scratch_scope():
+        inside = scratch.materialize(history)
+        assert inside.count() == history.count()
+    assert not Location(spark, inside.inputFiles()[0]).exists()
+    assert Location(spark, history.inputFiles()[0]).exists()
+
+
+@pytest.mark.parametrize("operator", [neighbors.repeated_state_rows, neighbors.link_next])
+def test_adaptive_execution_can_split_the_joins_of_a_hot_state(spark, plan_of, operator):
+    copies = spark.range(60_000, numPartitions=6).selectExpr(
+        "if(pmod(id, 3) = 0, id, 0) AS id", "DATE '2020-01-01' AS valid_from"
+    )
+    history = scratch.materialize(copies.selectExpr("*", "valid_from + 9 AS valid_to"))
+    small_cluster = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.05",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    }
+    with settings(spark, small_cluster):
+        result = operator(history, CLOSED)
+        result.collect()
+        assert "SortMergeJoin(skew=true)" in plan_of(result)

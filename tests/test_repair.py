@@ -130,13 +130,13 @@ def test_empty_history(spark):
 
 def test_split_containing_spares_rows_that_start_together(spark, either_plan):
     rows = messy_rows(4)
-    expected = brute_force.repair(rows, cuts=lambda i, o: brute_force.is_nested(i, o) and i[2] > o[2])
+    expected = brute_force.repair(rows, only=lambda inner, outer: inner[2] > outer[2])
     assert bag(repair.split_containing(table(spark, rows), CLOSED)) == expected
 
 
 def test_defer_same_start_only_cuts_rows_that_start_together(spark, either_plan):
     rows = messy_rows(5) + [(0, "ab"[end % 2], 7, end // 2) for end in range(140)]
-    expected = brute_force.repair(rows, cuts=lambda i, o: brute_force.is_nested(i, o) and i[2] == o[2])
+    expected = brute_force.repair(rows, only=lambda inner, outer: inner[2] == outer[2])
     assert bag(repair.defer_same_start(table(spark, rows), CLOSED)) == expected
 
 

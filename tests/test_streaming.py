@@ -79,7 +79,8 @@ def test_current_state(spark, scrambled, target):
 
 def test_repair(spark, scrambled, target, quarantine):
     rows = scrambled(table(spark, HISTORY_ROWS))
-    drain_with_a_stop(histories.keep_repaired(rows, CLOSED, target, quarantine), target, after=False)
+    writer = histories.keep_repaired(rows, CLOSED, target, quarantine)
+    drain_with_a_stop(writer, target, after=False)
     assert bag(target.read()) == brute_force.repair(HISTORY_ROWS)
     assert bag(quarantine.read()) == Counter(row for row in HISTORY_ROWS if None in row[2:])
 
