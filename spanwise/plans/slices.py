@@ -144,12 +144,8 @@ def cut_groups(
 
 def is_small(rows: DataFrame, effort: int = 1) -> bool:
     """Whether the sources of ``rows`` are smaller than any oversized group. Runs no job."""
-    return _source_bytes(rows) * effort <= oversized_rows(rows) * STORED_BYTES_PER_ROW
-
-
-def oversized_rows(rows: DataFrame) -> int:
-    """The fewest rows with which a group can count as oversized in the session of ``rows``."""
-    return OVERSIZED_SLICES * _least_slice_rows(rows)
+    oversized_rows = OVERSIZED_SLICES * _least_slice_rows(rows) / effort
+    return source_bytes(rows) <= oversized_rows * STORED_BYTES_PER_ROW
 
 
 def colocate(rows: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -158,10 +154,10 @@ def colocate(rows: DataFrame, by: Sequence[str]) -> DataFrame:
         return rows.repartition(*cols(by))
     # Adaptive execution would leave all that work on a few compressed megabytes to one core.
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(min(cores, 2 + _source_bytes(rows) // _SMALL_TASK_BYTES), *cols(by))
+    return rows.repartition(min(cores, 2 + source_bytes(rows) // _SMALL_TASK_BYTES), *cols(by))
 
 
-def _source_bytes(rows: DataFrame) -> int:
+def source_bytes(rows: DataFrame) -> int:
     """The optimizer's size estimate for all sources, which is huge if it has none."""
     sources = rows._jdf.queryExecution().analyzed().collectLeaves()
     return sum(int(sources.apply(i).stats().sizeInBytes()) for i in range(sources.size()))

@@ -1,7 +1,8 @@
 """Split CSV files into numbered records, in parallel even within one large file.
 
-Spark's CSV reader gives a whole file to one task if its cells may hold line breaks. Here files are
-read as lines, in blocks, and scans work out which lines belong together.
+A file of modest size is split where it is read, without a shuffle. A larger one cannot simply be
+read in blocks, since a block may begin inside a quoted cell. It is read as lines, and scans over
+the blocks work out which lines belong together.
 """
 
 from __future__ import annotations
@@ -13,54 +14,83 @@ from spanwise.functions import csv_text
 from spanwise.functions.columns import join_null_safe
 from spanwise.plans import scans
 from spanwise.plans.scratch import materialize
-from spanwise.plans.slices import colocate, is_small, oversized_rows
+from spanwise.plans.slices import source_bytes
 
-_BYTES_PER_LINE = 100
+WHOLE_FILE_SETTING = "spark.spanwise.wholeFileBytes"
+DEFAULT_WHOLE_FILE_BYTES = 32 * 2**20
 
 
 def read_csv_records(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """The ``path``, first ``line_no``, ``line_text`` and file ``header`` of every record."""
-    lines = spark.read.text(paths, lineSep="\n", recursiveFileLookup=True).select(
-        F.col("_metadata.file_path").alias("path"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("place"),
-        F.col("value").alias("text"),
+    """The ``path``, ``line_no``, ``line_text`` and file ``header`` of every record."""
+    limit = int(spark.conf.get(WHOLE_FILE_SETTING, str(DEFAULT_WHOLE_FILE_BYTES)))
+    files = spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
+    is_large = F.col("_metadata.file_size") > limit
+
+    records = _split_whole_files(files.where(~is_large))
+    if source_bytes(files) > limit and not files.where(is_large).isEmpty():
+        lines = spark.read.text(paths, lineSep="\n", recursiveFileLookup=True)
+        records = records.unionByName(_join_lines(lines.where(is_large)))
+
+    text = F.col("line_text")
+    without_return = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+    return records.withColumn("line_text", without_return)
+
+
+def _split_whole_files(files: DataFrame) -> DataFrame:
+    # Splitting the bytes as Latin-1 leaves them as they are, even if they are not valid UTF-8.
+    def as_utf8(record: Column) -> Column:
+        return F.encode(record, "ISO-8859-1").cast("string")
+
+    records = csv_text.split_records(F.decode("content", "ISO-8859-1"))
+    return (
+        files.select(F.col("_metadata.file_path").alias("path"), records.alias("records"))
+        .withColumn("header", csv_text.header_names(as_utf8(F.get("records", 0))))
+        .select("path", "header", F.posexplode_outer("records"))
+        .select(
+            "path",
+            (F.col("pos") + 1).cast("bigint").alias("line_no"),
+            as_utf8(F.col("col")).alias("line_text"),
+            "header",
+        )
     )
-    header = csv_text.header_names(_without_carriage_return(F.min_by("text", "place")))
-    headers = lines.where(F.col("block") == 0).groupBy("path").agg(header.alias("header"))
 
-    shaped = _with_quoting(lines)
-    if is_small(lines) or _largest_file(spark, paths) <= oversized_rows(lines) * _BYTES_PER_LINE:
-        order = [F.col("block"), F.col("place")]
-        files = scans.Timelines(colocate(shaped, ["path"]), ["path"], order)
-    else:
-        stored = materialize(shaped)
-        files = scans.presliced_timelines(stored, ["path"], F.col("block"), [F.col("place")])
 
+def _join_lines(lines: DataFrame) -> DataFrame:
+    # Stored once, the lines keep their places and each scan reads only the columns it needs.
+    lines = materialize(_with_quoting(lines))
+    header = csv_text.header_names(F.min_by("text", "place")).alias("header")
     texts = F.sort_array(F.collect_list(F.struct("number", "text")))["text"]
     records = (
-        _with_first_lines(files)
+        _number_records(lines)
         .groupBy("path", "line_no")
         .agg(F.array_join(texts, "\n").alias("line_text"))
-        .withColumn("line_text", _without_carriage_return(F.col("line_text")))
     )
+    headers = lines.where(F.col("block") == 0).groupBy("path").agg(header)
     return join_null_safe(records, headers, ["path"])
 
 
 def _with_quoting(lines: DataFrame) -> DataFrame:
     """Whether each line ends inside a quoted cell if it ``opens`` outside one or ``stays`` in one.
 
-    A line that would close a cell improperly shows that the cell's opening quote was a stray one.
-    It is read as the start of a record, which keeps that quote from spoiling the rest of the file.
+    A line that would close a cell improperly shows that the cell's opening quote was a stray one,
+    and is read as the start of a record.
     """
-    text, opens, closes = map(F.col, ["text", "opens", "closes"])
+    text, opens, closes = map(F.col, ["value", "opens", "closes"])
     stays = F.when(closes, csv_text.reopens_cell(text)).when(~closes, opens).otherwise(True)
     shapes = {"opens": csv_text.opens_cell(text), "closes": csv_text.closes_cell(text)}
-    return lines.withColumns(shapes).withColumn("stays", stays)
+    return lines.withColumns(shapes).select(
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("place"),
+        text.alias("text"),
+        opens,
+        closes,
+        stays.alias("stays"),
+    )
 
 
-def _with_first_lines(files: scans.Timelines) -> DataFrame:
-    """Give each line its ``number``, and as ``line_no`` that of the first line of its record.
+def _number_records(lines: DataFrame) -> DataFrame:
+    """Give each line its own ``number`` and the ``line_no`` of its record.
 
     A line either ends the same way wherever it began, or keeps the side it began on, or flips it.
     So the side on which a line begins is that of the last line of the first kind, flipped once for
@@ -72,21 +102,13 @@ def _with_first_lines(files: scans.Timelines) -> DataFrame:
     begins_inside = (F.coalesce("certain.side", F.lit(0)) + flips - flip).bitwiseAND(1) == 1
     continues = begins_inside & F.coalesce(closes, "next_closes", F.lit(False))
     return (
-        files.scan(
+        scans.presliced_timelines(lines, ["path"], F.col("block"), [F.col("place")])
+        .scan(
             number=scans.running_sum(F.lit(1)),
             flips=scans.running_sum(flip),
             next_closes=scans.next_seen(closes),
         )
         .scan(certain=scans.max_before(F.when(opens == stays, certain)))
-        .scan(line_no=scans.last_seen(F.when(~continues, number)))
+        .scan(line_no=scans.running_sum((~continues).cast("int")))
         .rows
     )
-
-
-def _largest_file(spark: SparkSession, paths: list[str]) -> int:
-    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
-    return listing.agg(F.max("length")).first()[0] or 0
-
-
-def _without_carriage_return(record: Column) -> Column:
-    return F.when(record.endswith("\r"), F.left(record, F.length(record) - 1)).otherwise(record)

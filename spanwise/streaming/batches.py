@@ -7,6 +7,7 @@ import time
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from spanwise.plans.scratch import scratch_scope
@@ -62,7 +63,8 @@ def replay(rows: DataFrame, arrival: Sequence[Column], inbox: str, batches: int
     """
     spark = rows.sparkSession
     files = batches * max(1, rows.rdd.getNumPartitions())
-    rows.repartitionByRange(files, *arrival).write.parquet(inbox)
+    labelled = rows.withColumn("__source", F.spark_partition_id())
+    labelled.repartitionByRange(files, *arrival, "__source").drop("__source").write.parquet(inbox)
     delivered = list(Location(spark, inbox).files())
     # A file stream goes by modification time, but the tasks finished in no particular order.
     for second, file in enumerate(delivered, start=int(time.time()) - len(delivered)):
