@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spanwise.functions.columns import cols, join_null_safe
 from spanwise.operators.bounds import split_at
 from spanwise.operators.corrections import STANDARD_EDITS, EditColumns, apply_corrections
 from spanwise.operators.merge import merge_adjacent, merge_into
@@ -31,17 +32,23 @@ def upsert_periods(table: Table, arrivals: DataFrame, spec: HistorySpec) -> Data
 def upsert_snapshots(
     table: Table, snapshots: DataFrame, spec: HistorySpec, snapshot_spec: SnapshotSpec
 ) -> None:
-    """Apply a load of snapshots to a type-2 history, rewriting only the keys that change.
+    """Apply a load of snapshots to a type-2 history. Rows closed before it are not even read.
 
     The last snapshot time is committed together with the rows, and snapshots up to that time are
     skipped. So loads must come in time order, and offering one twice changes nothing.
     """
+    time = snapshot_spec.time
     if applied := table.head.mark:
-        snapshots = snapshots.where(snapshot_spec.time > F.lit(applied))
-    latest = snapshots.agg(F.max(snapshot_spec.time).cast("string")).first()[0]
-    if latest is not None:
-        changed = advance_open_rows(table.read(), snapshots, spec, snapshot_spec)
-        table.upsert(changed, spec.keys, mark=latest)
+        snapshots = snapshots.where(time > F.lit(applied))
+    first, last = snapshots.agg(F.min(time).cast("string"), F.max(time).cast("string")).first()
+    if last is None:
+        return
+    history = table.read()
+    earliest_end = spec.before(history, F.lit(first).cast(spec.time_type(history)))
+    recent = history.where(spec.end >= earliest_end)
+    changed = advance_open_rows(recent, snapshots, spec, snapshot_spec)
+    # Every changed key has an open row again, and that displaces its earlier open rows.
+    table.upsert(changed, [*spec.keys, spec.valid_to], mark=last)
 
 
 def backfill_snapshots(
@@ -67,11 +74,23 @@ def correct_table(
     spec: HistorySpec,
     quarantine: Table,
     columns: EditColumns = STANDARD_EDITS,
+    flatten_all: bool = False,
 ) -> None:
-    """Apply backdated edits to a table, and put the invalid ones in ``quarantine``."""
-    corrected = apply_corrections(table.read(), edits, spec, columns)
-    quarantine.replace(edits.where(~columns.is_valid(spec)))
-    table.replace(corrected)
+    """Apply backdated edits to a table, and put the invalid ones in ``quarantine``.
+
+    Only the edited keys are flattened and rewritten, unless ``flatten_all`` is set.
+    """
+    history, is_valid = table.read(), columns.is_valid(spec)
+    quarantine.replace(edits.where(~is_valid))
+    if flatten_all:
+        table.replace(apply_corrections(history, edits, spec, columns))
+        return
+    edited = edits.where(is_valid).select(*cols(spec.keys)).distinct()
+    touched = materialize(join_null_safe(history, edited, spec.keys, "left_semi"))
+    corrected = apply_corrections(touched, edits, spec, columns).withColumn("__gone", F.lit(False))
+    # A key whose whole history was erased has no row left that could displace the stored ones.
+    rows = corrected.unionByName(edited.withColumn("__gone", F.lit(True)), allowMissingColumns=True)
+    table.upsert(rows, spec.keys, deleted="__gone")
 
 
 def archive_before(live: Table, archive: Table, spec: HistorySpec, cutoff: date) -> None:

@@ -40,9 +40,10 @@ def advance_open_rows(
     # An open row lasts until the first snapshot, or through the first stretch if that confirms it.
     verdicts = firsts.select(*cols(keys), payload.alias("__seen"), FIRST_AT, NEXT_AT)
     replaced_at = F.when(payload == F.col("__seen"), F.col(NEXT_AT)).otherwise(F.col(FIRST_AT))
-    closing = join_null_safe(open_states, verdicts, keys).where(replaced_at.isNotNull())
-    changed_keys = closing.select(*cols(keys)).union(opened.select(*cols(keys))).distinct()
-    changed = join_null_safe(verdicts, changed_keys, keys, "left_semi")
+    only_state = F.when(F.count("*") == 1, F.max(payload)).alias("__open")
+    stands = F.col("__open").eqNullSafe(F.col("__seen")) & F.isnull(NEXT_AT)
+    open_now = open_states.groupBy(*cols(keys)).agg(only_state)
+    changed = join_null_safe(verdicts, open_now, keys, "left").where(~stands)
 
     closed_end = F.coalesce(F.when(is_open, spec.before(history, replaced_at)), spec.end)
     old_rows = join_null_safe(history, changed, keys).withColumn(spec.valid_to, closed_end)

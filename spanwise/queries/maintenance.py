@@ -73,11 +73,11 @@ BACKFILL_LATE_SNAPSHOTS_SQL = f"""
 
 
 def apply_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply the backdated corrections to a stored copy of the account history."""
+    """Apply the backdated corrections to a stored copy of the account history, flattening it."""
     table, quarantine = new_tables(spark, "apply_corrections", "history", "quarantine")
     table.replace(load(spark, data_dir, "account_history"))
     edits = load(spark, data_dir, "account_corrections")
-    maintain.correct_table(table, edits, ACCOUNTS, quarantine)
+    maintain.correct_table(table, edits, ACCOUNTS, quarantine, flatten_all=True)
     return table.read()
 
 

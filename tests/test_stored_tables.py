@@ -96,16 +96,22 @@ def test_a_stopped_archiving_neither_loses_nor_doubles_rows(spark, stored, other
 
 
 def test_repeated_upserts_and_corrections_change_nothing(spark, stored, other):
-    stored.replace(table(spark, spans("a1-4 a8-9 b20-30")))
+    untouched = spans("a1-9 b2-3", 3)
+    stored.replace(table(spark, spans("a1-4 a8-9 b20-30") + spans("a1-9", 2) + untouched))
     edits = table(
         spark,
-        [(1, "x", 22, 23, "set", 1, 1), (1, "x", 23, 25, "erase", 1, 2), (1, "y", 1, 2, "?", 1, 3)],
+        [
+            (1, "x", 22, 23, "set", 1, 1),
+            (1, "x", 23, 25, "erase", 1, 2),
+            (3, "y", 1, 2, "?", 1, 3),
+            (2, None, 0, 99, "erase", 1, 4),
+        ],
         f"{HISTORY}, change_kind string, recorded_at bigint, correction_id bigint",
     )
     for _ in range(2):
         maintain.upsert_periods(stored, table(spark, spans("a5-7")), CLOSED)
         maintain.correct_table(stored, edits, CLOSED, other)
-        assert bag(stored.read()) == Counter(spans("a1-9 b20-21 x22-22 b26-30"))
+        assert bag(stored.read()) == Counter(spans("a1-9 b20-21 x22-22 b26-30") + untouched)
         assert bag(other.read().select("correction_id")) == Counter([(3,)])
 
 
