@@ -35,17 +35,19 @@ def nesting_depth(history: DataFrame, spec: HistorySpec) -> DataFrame:
     end = to_ticks(spec.end, spec.time_type(history))
     ranges = history.where(spec.holds_time).select(*cols(spec.roles))
     ranges, slices = find_slices(ranges, spec.keys, spec.start)
+    group, at_home = list(spec.keys), F.lit(True)
     if slices:
         # Whatever encloses a range holds its start, so a slice needs only the ranges reaching it.
         located = slices.locate(slices.with_cuts(ranges), __home=spec.start, __last=spec.end)
         visits = F.explode_outer(F.sequence("__home", "__last")).alias(SLICE)
-        copies = located.select(*cols(spec.roles), "__home", visits)
-        swept = sweep(copies.distinct(), [*spec.keys, SLICE], outer_first(spec), [end], new_step)
-        swept = swept.where(F.col(SLICE).eqNullSafe(F.col("__home")))
-    else:
-        distinct = colocate(ranges, spec.keys).distinct()
-        swept = sweep(distinct, spec.keys, outer_first(spec), [end], new_step)
-    return swept.select(*cols(spec.roles), F.col(SWEPT)[0].cast("int").alias("depth"))
+        ranges = located.select(*cols(spec.roles), "__home", visits)
+        group, at_home = [*group, SLICE], F.col(SLICE).eqNullSafe(F.col("__home"))
+    distinct = (ranges if slices and slices.tied else colocate(ranges, group)).distinct()
+    return (
+        sweep(distinct, group, outer_first(spec), [end], new_step)
+        .where(at_home)
+        .select(*cols(spec.roles), F.col(SWEPT)[0].cast("int").alias("depth"))
+    )
 
 
 def extend_until_stable(history: DataFrame, spec: HistorySpec) -> DataFrame:

@@ -24,14 +24,18 @@ def precedence(history: DataFrame, spec: HistorySpec) -> list[Column]:
 
 
 def flatten_history(
-    history: DataFrame, spec: HistorySpec, keep: Sequence[str] | None = None
+    history: DataFrame,
+    spec: HistorySpec,
+    keep: Sequence[str] | None = None,
+    source: DataFrame | None = None,
 ) -> DataFrame:
     """One row per maximal stretch with the same payload in force, so no rows of a key overlap.
 
-    ``keep`` narrows the payload of the result; the row in force is still chosen on all of it.
+    ``keep`` narrows the payload of the result; the row in force is still chosen on all of it. For
+    ``source`` see ``find_slices``.
     """
     keep = spec.payload(history) if keep is None else keep
-    return overlay(history, spec, first_wins(*precedence(history, spec)), keep)
+    return overlay(history, spec, first_wins(*precedence(history, spec)), keep, source)
 
 
 def history_as_of(history: DataFrame, spec: HistorySpec, instant: date) -> DataFrame:

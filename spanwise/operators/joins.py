@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spanwise.functions.columns import any_null, col, cols, fields, require_columns
+from spanwise.functions.columns import any_null, col, cols, fields, join_null_safe, require_columns
 from spanwise.operators.in_force import flatten_history
 from spanwise.plans.scans import following, grouped_timelines, last_seen, timelines
 from spanwise.spec import HistorySpec
@@ -19,34 +19,15 @@ def point_in_time_join(
     ``state_from`` is the start of the row in force. Every fact comes out exactly once, with nulls
     if no row holds its time.
     """
-    flat = flatten_history(history.withColumn("state_from", spec.start), spec)
-    return look_up(facts, at, flat, spec, source=_all_keys(spec, facts, history))
+    needed = _within_reach(history, facts, at, spec).withColumn("state_from", spec.start)
+    flat = flatten_history(needed, spec, source=history)
+    return _look_up(facts, at, flat, spec, source=_all_keys(spec, facts, history))
 
 
-def look_up(
-    facts: DataFrame, at: str, flat: DataFrame, spec: HistorySpec, source: DataFrame | None = None
-) -> DataFrame:
-    """``point_in_time_join`` with a history that is known not to overlap."""
-    require_columns(facts.columns, [*spec.keys, at])
-    payload = spec.payload(flat)
-    _refuse_shared_names(facts.columns, payload)
-    version = F.struct(*cols(payload), spec.end)
-    versions = flat.where(~any_null(cols(spec.keys))).select(
-        *cols(spec.keys), spec.start.alias("__at"), version.alias("__version")
-    )
-    events = facts.withColumn("__at", col(at).cast(spec.time_type(flat))).unionByName(
-        versions, allowMissingColumns=True
-    )
-    instant, is_fact = F.col("__at"), F.isnull("__version")
-    end = F.col("__latest")[spec.valid_to]
-    still_holds = instant <= end if spec.offset else instant < end
-    return (
-        timelines(events, spec.keys, [instant, is_fact], source=source)
-        .scan(__latest=last_seen(F.col("__version")))
-        .rows.where(is_fact)
-        .withColumn("__latest", F.when(still_holds, F.col("__latest")))
-        .select(*cols(facts.columns), *fields("__latest", payload))
-    )
+def join_flat_history(facts: DataFrame, at: str, flat: DataFrame, spec: HistorySpec) -> DataFrame:
+    """The cheaper ``point_in_time_join`` for a stored history that is known not to overlap."""
+    needed = _within_reach(flat, facts, at, spec)
+    return _look_up(facts, at, needed, spec, source=_all_keys(spec, facts, needed))
 
 
 def align_histories(left: DataFrame, right: DataFrame, spec: HistorySpec) -> DataFrame:
@@ -79,6 +60,42 @@ def align_histories(left: DataFrame, right: DataFrame, spec: HistorySpec) -> Dat
     )
 
 
+def _within_reach(history: DataFrame, facts: DataFrame, at: str, spec: HistorySpec) -> DataFrame:
+    """The history rows that overlap the span of their key's facts. A null key matches nothing."""
+    require_columns(facts.columns, [*spec.keys, at])
+    instant = col(at).cast(spec.time_type(history))
+    spans = (
+        facts.where(~any_null(cols(spec.keys)))
+        .groupBy(*cols(spec.keys))
+        .agg(F.min(instant).alias("__first"), F.max(instant).alias("__last"))
+    )
+    overlaps = (spec.start <= F.col("__last")) & (spec.end >= F.col("__first"))
+    return join_null_safe(history, spans, spec.keys).where(overlaps).drop("__first", "__last")
+
+
+def _look_up(
+    facts: DataFrame, at: str, flat: DataFrame, spec: HistorySpec, source: DataFrame
+) -> DataFrame:
+    """Sort facts in among the starts of rows that do not overlap, and carry each row forward."""
+    payload = spec.payload(flat)
+    _refuse_shared_names(facts.columns, payload)
+    version = F.struct(*cols(payload), spec.end).alias("__version")
+    versions = flat.select(*cols(spec.keys), spec.start.alias("__at"), version)
+    timed = facts.withColumn("__at", col(at).cast(spec.time_type(flat)))
+    events = timed.unionByName(versions, allowMissingColumns=True)
+
+    instant, is_fact, latest = F.col("__at"), F.isnull("__version"), F.col("__latest")
+    end = latest[spec.valid_to]
+    still_holds = instant <= end if spec.offset else instant < end
+    return (
+        timelines(events, spec.keys, [instant, is_fact], source=source)
+        .scan(__latest=last_seen(F.col("__version")))
+        .rows.where(is_fact)
+        .withColumn("__latest", F.when(still_holds, latest))
+        .select(*cols(facts.columns), *fields("__latest", payload))
+    )
+
+
 def _edges(history: DataFrame, spec: HistorySpec, name: str) -> DataFrame:
     """The instants at which a state in force starts, with that state in ``name``, or stops."""
     stop = spec.after(history, spec.end)

@@ -37,7 +37,7 @@ fragments on the others, and marks as ``CONTESTED`` those on which the rest may
 
 # Each cell is this many times as wide as the next narrower one. Smaller steps take more sorts, but
 # make fewer fragments where many rows overlap, as they tend to in an oversized key.
-_ZOOM, _CROWDED_ZOOM = 16, 5
+_ZOOM, _CROWDED_ZOOM = 16, 7
 # An overlay costs about as much per row as this many plain windows.
 _EFFORT = 4
 
@@ -93,15 +93,12 @@ def overlay(
         rows = rows if source is None else materialize(rows)
         slices = cut_groups(rows, spec.keys, F.explode(F.array(_START, _STOP)), sizes)
 
-    ordinary = slices.with_cuts(rows, "left_anti") if slices else rows
-    largest = sizes.rows_per_slice if slices else sizes.largest
-    widths = _widths(max(largest // _EFFORT, _ZOOM**3), _ZOOM)
-    pieces = _zoom(colocate(ordinary, spec.keys), spec.keys, rule, keep, widths)
     if slices:
-        group, widths = [SLICE, *spec.keys], _widths(sizes.rows_per_slice, _CROWDED_ZOOM)
-        parts = _slice(rows, slices, rule).repartition(slices.cuts, *cols(group))
-        sliced = _zoom(parts, group, rule, keep, widths)
-        pieces = pieces.unionByName(_join_across_cuts(sliced, slices, keep))
+        ordinary = slices.with_cuts(rows, "left_anti")
+        pieces = _overlay_whole_keys(ordinary, spec.keys, rule, keep, sizes.rows_per_slice)
+        pieces = pieces.unionByName(_overlay_in_slices(rows, slices, rule, keep))
+    else:
+        pieces = _overlay_whole_keys(rows, spec.keys, rule, keep, sizes.largest)
 
     return pieces.select(
         *cols([*spec.keys, *keep]),
@@ -110,6 +107,24 @@ def overlay(
     ).where(spec.holds_time)
 
 
+def _overlay_whole_keys(
+    rows: DataFrame, keys: Sequence[str], rule: Rule, keep: Sequence[str], largest: int
+) -> DataFrame:
+    # Every key pays for a further width, so the largest key has to be well past needing it.
+    widths = _widths(max(largest // 4, _ZOOM**3), _ZOOM)
+    return _zoom(colocate(rows, keys), keys, rule, keep, widths)
+
+
+def _overlay_in_slices(
+    rows: DataFrame, slices: Slices, rule: Rule, keep: Sequence[str]
+) -> DataFrame:
+    group = [SLICE, *slices.by]
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, slices.cuts // _EFFORT)
+    parts = _slice(rows, slices, rule).repartition(tasks, *cols(group))
+    widths = _widths(slices.sizes.rows_per_slice, _CROWDED_ZOOM)
+    return _join_across_cuts(_zoom(parts, group, rule, keep, widths), slices, keep)
+
+
 def _zoom(
     rows: DataFrame, group: Sequence[str], rule: Rule, keep: Sequence[str], widths: Sequence[int]
 ) -> DataFrame:

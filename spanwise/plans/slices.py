@@ -27,7 +27,7 @@ MAX_SLICES = 32_768
 OVERSIZED_SLICES = 4
 SAMPLES_PER_SLICE = 16
 STORED_BYTES_PER_ROW = 16
-_SMALL_TASK_BYTES = 100_000
+_SMALL_TASK_BYTES, _LARGE_TASK_BYTES = 100_000, 8_000_000
 
 SLICE = "__slice"
 CUTS = "__cuts"
@@ -150,11 +150,11 @@ def is_small(rows: DataFrame, effort: int = 1) -> bool:
 
 def colocate(rows: DataFrame, by: Sequence[str]) -> DataFrame:
     """Shuffle once for all following aggregations and windows whose keys include ``by``."""
-    if not is_small(rows):
+    cores, size = rows.sparkSession.sparkContext.defaultParallelism, source_bytes(rows)
+    if size > cores * _LARGE_TASK_BYTES:
         return rows.repartition(*cols(by))
-    # Adaptive execution would leave all that work on a few compressed megabytes to one core.
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(min(cores, 2 + source_bytes(rows) // _SMALL_TASK_BYTES), *cols(by))
+    # Adaptive execution would leave all that work on a few compressed megabytes to a few cores.
+    return rows.repartition(min(cores, 2 + size // _SMALL_TASK_BYTES), *cols(by))
 
 
 def source_bytes(rows: DataFrame) -> int:

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from spanwise.functions.columns import col, cols, total
 from spanwise.operators.in_force import flatten_history
-from spanwise.operators.joins import look_up
+from spanwise.operators.joins import join_flat_history
 from spanwise.plans.scratch import materialize
 from spanwise.sources.table import Table
 from spanwise.spec import HistorySpec
@@ -41,13 +41,10 @@ def keep_daily_usage(
     """
     flat = materialize(flatten_history(history, spec, [by]))
     at = col(columns.at)
-    instant = at.cast(spec.time_type(history))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        new = materialize(batch)
-        first, last = (new.select(edge(instant)).scalar() for edge in (F.min, F.max))
-        during = flat.where((spec.end >= first) & (spec.start <= last))
-        added = look_up(new, columns.at, during, spec).select(
+        # The join reads its facts more than once, and the deduplication should run only once.
+        added = join_flat_history(materialize(batch), columns.at, flat, spec).select(
             at.cast("date").alias("fact_date"),
             col(by),
             F.lit(1).alias("fact_count"),
