@@ -52,6 +52,13 @@ def require_columns(available: Sequence[str], needed: Iterable[str]) -> None:
         raise ValueError(f"missing columns {missing}; found {list(available)}")
 
 
+def refuse_columns(available: Sequence[str], added: Iterable[str]) -> None:
+    """Raise ``ValueError`` if adding these columns would replace any that are there."""
+    taken = [name for name in added if name in available]
+    if taken:
+        raise ValueError(f"the result needs the names {taken}; rename those input columns")
+
+
 def join_null_safe(
     left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:

@@ -9,7 +9,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spanwise.functions.columns import any_null, col, cols, require_columns
+from spanwise.functions.columns import any_null, col, cols, refuse_columns, require_columns
 from spanwise.functions.formats import ISO_DATE, TimeFormat
 from spanwise.functions.instants import OPEN_END, day, moment, shift
 from spanwise.spec import HistorySpec
@@ -48,6 +48,7 @@ def conform_history(cells: DataFrame, spec: HistorySpec, fmt: TimeFormat = ISO_D
     as they came.
     """
     require_columns(cells.columns, spec.roles)
+    refuse_columns(cells.columns, ["original", "outcome"])
     text = {name: F.nullif(col(name), F.lit("")) for name in cells.columns}
     times = {name: fmt.parse(col(name)) for name in spec.bounds}
     given = [F.nullif(F.col("original")[name], F.lit("")) for name in spec.bounds]

@@ -5,7 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spanwise.functions.columns import any_null, col, cols, fields, join_null_safe, require_columns
+from spanwise.functions.columns import (
+    any_null,
+    col,
+    cols,
+    fields,
+    join_null_safe,
+    refuse_columns,
+    require_columns,
+)
 from spanwise.operators.in_force import flatten_history
 from spanwise.plans.scans import following, grouped_timelines, last_seen, timelines
 from spanwise.spec import HistorySpec
@@ -36,7 +44,7 @@ def align_histories(left: DataFrame, right: DataFrame, spec: HistorySpec) -> Dat
     It has both payloads. ``in_left`` and ``in_right`` tell a null payload from a missing row.
     """
     sides = {"left": left, "right": right}
-    _refuse_shared_names(spec.payload(left), spec.payload(right))
+    refuse_columns(spec.payload(left), spec.payload(right))
     first, second = (_edges(history, spec, f"__{side}") for side, history in sides.items())
     edges = grouped_timelines(
         first.unionByName(second, allowMissingColumns=True),
@@ -78,7 +86,7 @@ def _look_up(
 ) -> DataFrame:
     """Sort facts in among the starts of rows that do not overlap, and carry each row forward."""
     payload = spec.payload(flat)
-    _refuse_shared_names(facts.columns, payload)
+    refuse_columns(facts.columns, payload)
     version = F.struct(*cols(payload), spec.end).alias("__version")
     versions = flat.select(*cols(spec.keys), spec.start.alias("__at"), version)
     timed = facts.withColumn("__at", col(at).cast(spec.time_type(flat)))
@@ -109,8 +117,3 @@ def _edges(history: DataFrame, spec: HistorySpec, name: str) -> DataFrame:
 
 def _all_keys(spec: HistorySpec, one: DataFrame, other: DataFrame) -> DataFrame:
     return one.select(*cols(spec.keys)).unionByName(other.select(*cols(spec.keys)))
-
-
-def _refuse_shared_names(one: list[str], other: list[str]) -> None:
-    if shared := sorted(set(one) & set(other)):
-        raise ValueError(f"both sides have the columns {shared}; rename them on one side")

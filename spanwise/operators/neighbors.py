@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spanwise.functions.columns import cols, join_null_safe
+from spanwise.functions.columns import cols, join_null_safe, refuse_columns
 from spanwise.plans.scans import following, previous, running_sum, timelines
 from spanwise.spec import HistorySpec
 
@@ -50,6 +50,7 @@ def longest_per_start(history: DataFrame, spec: HistorySpec) -> DataFrame:
 
 def neighbor_bounds(history: DataFrame, spec: HistorySpec) -> DataFrame:
     """Add ``prev_to`` and ``next_from``, the facing bounds of each row's neighbours."""
+    refuse_columns(history.columns, ["prev_to", "next_from"])
     ordered = timelines(history, spec.state(history), [spec.start, spec.end])
     return ordered.scan(prev_to=previous(spec.end), next_from=following(spec.start)).rows
 

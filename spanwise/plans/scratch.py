@@ -10,7 +10,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spanwise.sources.files import TemporaryFolder
+from spanwise.sources.files import TemporaryFolder, literal
 
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
@@ -57,7 +57,7 @@ def scratch_scope() -> Iterator[None]:
 def store(rows: DataFrame, path: str) -> DataFrame:
     """Write ``rows`` as Parquet to a new folder and return them as read from there."""
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(literal(path))
 
 
 def materialize(rows: DataFrame) -> DataFrame:

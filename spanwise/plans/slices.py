@@ -14,14 +14,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spanwise.functions.columns import cols, computed_once, join_null_safe
+from spanwise.functions.columns import cols, computed_once, join_null_safe, total
 from spanwise.plans.scratch import materialize
 
 SLICE_ROWS_SETTING = "spark.spanwise.sliceRows"
 DEFAULT_SLICE_ROWS = 50_000
 
-# Slices grow with the table so that there are never more than about this many. That bounds the
-# sample, the table of cuts and every table with a row per slice, which may thus be broadcast.
+# Slices grow with the table so that there are never more cuts than this. That bounds the sample,
+# the table of cuts and every table with a row per slice, which may thus be broadcast.
 MAX_SLICES = 32_768
 # Slicing takes extra passes, which pay off once a group would fill this many slices.
 OVERSIZED_SLICES = 4
@@ -110,7 +110,7 @@ def measure_groups(rows: DataFrame, by: Sequence[str], effort: int = 1) -> Group
     if is_small(rows, effort):
         return GroupSizes(0, least)
     fraction = min(1.0, SAMPLES_PER_SLICE / least)
-    total, largest = (
+    all_rows, largest = (
         rows.select(*cols(by))
         .sample(fraction, seed=0)
         .groupBy(*cols(by))
@@ -118,7 +118,7 @@ def measure_groups(rows: DataFrame, by: Sequence[str], effort: int = 1) -> Group
         .agg(F.sum("__rows"), F.max("__rows"))
         .first()
     )
-    return GroupSizes(int(largest or 0), max(least, int((total or 0) / MAX_SLICES)))
+    return GroupSizes(int(largest or 0), max(least, int((all_rows or 0) / MAX_SLICES)))
 
 
 def cut_groups(
@@ -138,7 +138,9 @@ def cut_groups(
         .groupBy(*group)
         .agg(F.sort_array(F.collect_set("__position")).alias(CUTS), F.count("*").alias("__wanted"))
     )
-    cuts, wanted = table.agg(F.sum(F.size(CUTS)), F.sum("__wanted")).first()
+    cuts, wanted = table.agg(total(F.size(CUTS)), total(F.col("__wanted"))).first()
+    if cuts > MAX_SLICES:
+        return cut_groups(rows, by, position, GroupSizes(sizes.largest, 2 * sizes.rows_per_slice))
     return Slices(by, sizes, table.drop("__wanted"), cuts, tied=cuts < wanted) if cuts else None
 
 

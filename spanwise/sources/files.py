@@ -10,6 +10,11 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
+def literal(path: Location | str) -> str:
+    """A path for Spark's readers, which would otherwise take some characters as wildcards."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", str(path))
+
+
 class Location:
     """A file or folder. Only names and small metadata files go through this class, never rows."""
 
@@ -39,10 +44,6 @@ class Location:
         """The number of names in the absolute path."""
         return self._path.depth()
 
-    def as_glob(self) -> str:
-        """The path for Spark's readers, which would otherwise take some characters as wildcards."""
-        return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", str(self))
-
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 

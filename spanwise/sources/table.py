@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from spanwise.functions.columns import cols, join_null_safe
-from spanwise.sources.files import Location
+from spanwise.sources.files import Location, literal
 
 # An upsert writes only its own rows, as a patch. This many patches are folded into the table.
 MAX_PATCHES = 8
@@ -137,7 +137,8 @@ class Table:
                 raise ValueError(f"{self.path} has the columns {stored}, not {dict(rows.dtypes)}")
 
     def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*(f"{self.path}/data/{f}" for f in folders))
+        paths = (literal(f"{self.path}/data/{folder}") for folder in folders)
+        return self.spark.read.schema(schema).parquet(*paths)
 
     def _write(self, rows: DataFrame) -> str:
         folder = uuid.uuid4().hex

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from spanwise.jobs.csv_repair import CsvRepair, ExportLayout
 from spanwise.sources.csv_exports import export_name, read_records
-from spanwise.sources.files import Location
+from spanwise.sources.files import Location, literal
 from spanwise.sources.table import Table
 from spanwise.streaming.batches import append_once, into_table
 
@@ -45,7 +45,7 @@ def keep_repairing(
         spark.readStream.format("binaryFile")
         .schema(_LISTING)
         .options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True, maxFileAge="36500d")
-        .load(folder.as_glob())
+        .load(literal(folder))
         .select(export_name(F.col("_metadata.file_path"), folder).alias("file_name"))
     )
     return into_table(arrivals, ledger, apply)
