@@ -5,22 +5,19 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spanwise.functions.columns import any_null, col, cols, total
-from spanwise.functions.instants import millis_between, resolution
+from spanwise.functions.instants import millis_between, resolution, shift
 from spanwise.operators.bounds import drop_inverted
+from spanwise.operators.joins import look_up
 from spanwise.operators.merge import find_gaps, merge_runs
-from spanwise.operators.repair import (
-    ROW_FROM,
-    cut_rows,
-    outer_first,
-    range_census,
-    resolve_conflicts,
-)
+from spanwise.operators.repair import range_census, resolve_conflicts
 from spanwise.operators.snapshots import snapshot_envelopes, winners
-from spanwise.plans.scans import earlier, following, grouped_timelines, running_sum, timelines
+from spanwise.plans.overlay import first_wins, overlay
+from spanwise.plans.scans import following, grouped_timelines, running_sum, timelines
+from spanwise.plans.scratch import materialize
 from spanwise.spec import HistorySpec, SnapshotSpec
 
 
@@ -41,29 +38,13 @@ def history_quality(history: DataFrame, spec: HistorySpec) -> DataFrame:
         "same_range_rows": F.when(usable & (payloads > 1), payloads),
         "enclosed_rows": F.when(F.col("enclosed"), payloads),
     }
-    counts = range_census(history, spec).select(*(n.alias(name) for name, n in faults.items()))
-    crossing = crossing_rows(history, spec).select(F.lit(1).alias("crossing_rows"))
+    ranges = materialize(range_census(history, spec))
+    counts = ranges.select(*(count.alias(name) for name, count in faults.items()))
+    crossing = _crossing(ranges.where(usable), spec).select(payloads.alias("crossing_rows"))
     both = counts.unionByName(crossing, allowMissingColumns=True)
     return both.agg(*(total(F.col(name)).alias(name) for name in both.columns))
 
 
-def crossing_rows(history: DataFrame, spec: HistorySpec) -> DataFrame:
-    """The distinct rows that start inside an earlier row of their key and end after it."""
-
-    def outlasts_another(cell: WindowSpec, counts: Column) -> Column:
-        earlier_starts = earlier(cell.orderBy(*outer_first(spec)))
-        return F.min(F.when(counts, spec.end)).over(earlier_starts) < spec.end
-
-    # A row that gives way to the rows it crosses keeps one piece, which starts late if it has any.
-    exact = replace(spec, offset=min(spec.offset, resolution(spec.time_type(history))))
-    return (
-        cut_rows(history, exact, outlasts_another)
-        .where(spec.start > F.col(ROW_FROM))
-        .withColumn(spec.valid_from, F.col(ROW_FROM))
-        .select(*cols(history.columns))
-    )
-
-
 def coverage_gaps(history: DataFrame, spec: HistorySpec) -> DataFrame:
     """The holes in each key's timeline, from ``gap_from`` to ``gap_to`` and ``gap_ms`` long."""
     return find_gaps(history, spec, spec.keys).select(
@@ -178,6 +159,23 @@ def infer_offset(history: DataFrame, spec: HistorySpec) -> DataFrame:
     )
 
 
+def _crossing(ranges: DataFrame, spec: HistorySpec) -> DataFrame:
+    """The ranges that outlast the first to end of the earlier ranges that hold their start."""
+    dtype = spec.time_type(ranges)
+    exact = replace(spec, offset=min(spec.offset, resolution(dtype)))
+    # Without its first instant, a range holds only the starts of ranges that begin later.
+    hosts = ranges.where(F.col("next_from") <= spec.end).select(
+        *cols(spec.keys),
+        shift(spec.start, dtype, resolution(dtype)).alias(spec.valid_from),
+        spec.end,
+        spec.end.alias("__first_end"),
+    )
+    first_ends = overlay(hosts, exact, first_wins(spec.end, spec.start), ["__first_end"])
+    overlapping = ranges.where(spec.start <= F.col("reach"))
+    found = look_up(overlapping, spec.valid_from, first_ends, exact, source=ranges)
+    return found.where(F.col("__first_end") < spec.end)
+
+
 def _openings_and_closings(history: DataFrame, spec: HistorySpec, by: Sequence[str]) -> DataFrame:
     """A ``__change`` of 1 ``__at`` each row's start, and of -1 at the first instant after it."""
     changes = F.array(

@@ -29,13 +29,39 @@ def point_in_time_join(
     """
     needed = _within_reach(history, facts, at, spec).withColumn("state_from", spec.start)
     flat = flatten_history(needed, spec, source=history)
-    return _look_up(facts, at, flat, spec, source=_all_keys(spec, facts, history))
+    return look_up(facts, at, flat, spec, source=_all_keys(spec, facts, history))
 
 
 def join_flat_history(facts: DataFrame, at: str, flat: DataFrame, spec: HistorySpec) -> DataFrame:
     """The cheaper ``point_in_time_join`` for a stored history that is known not to overlap."""
     needed = _within_reach(flat, facts, at, spec)
-    return _look_up(facts, at, needed, spec, source=_all_keys(spec, facts, needed))
+    return look_up(facts, at, needed, spec, source=_all_keys(spec, facts, needed))
+
+
+def look_up(
+    facts: DataFrame, at: str, flat: DataFrame, spec: HistorySpec, source: DataFrame
+) -> DataFrame:
+    """Sort facts in among the starts of rows that do not overlap, and carry each row forward.
+
+    For ``source`` see ``find_slices``.
+    """
+    payload = spec.payload(flat)
+    refuse_columns(facts.columns, payload)
+    version = F.struct(*cols(payload), spec.end).alias("__version")
+    versions = flat.select(*cols(spec.keys), spec.start.alias("__at"), version)
+    timed = facts.withColumn("__at", col(at).cast(spec.time_type(flat)))
+    events = timed.unionByName(versions, allowMissingColumns=True)
+
+    instant, is_fact, latest = F.col("__at"), F.isnull("__version"), F.col("__latest")
+    end = latest[spec.valid_to]
+    still_holds = instant <= end if spec.offset else instant < end
+    return (
+        timelines(events, spec.keys, [instant, is_fact], source=source)
+        .scan(__latest=last_seen(F.col("__version")))
+        .rows.where(is_fact)
+        .withColumn("__latest", F.when(still_holds, latest))
+        .select(*cols(facts.columns), *fields("__latest", payload))
+    )
 
 
 def align_histories(left: DataFrame, right: DataFrame, spec: HistorySpec) -> DataFrame:
@@ -81,29 +107,6 @@ def _within_reach(history: DataFrame, facts: DataFrame, at: str, spec: HistorySp
     return join_null_safe(history, spans, spec.keys).where(overlaps).drop("__first", "__last")
 
 
-def _look_up(
-    facts: DataFrame, at: str, flat: DataFrame, spec: HistorySpec, source: DataFrame
-) -> DataFrame:
-    """Sort facts in among the starts of rows that do not overlap, and carry each row forward."""
-    payload = spec.payload(flat)
-    refuse_columns(facts.columns, payload)
-    version = F.struct(*cols(payload), spec.end).alias("__version")
-    versions = flat.select(*cols(spec.keys), spec.start.alias("__at"), version)
-    timed = facts.withColumn("__at", col(at).cast(spec.time_type(flat)))
-    events = timed.unionByName(versions, allowMissingColumns=True)
-
-    instant, is_fact, latest = F.col("__at"), F.isnull("__version"), F.col("__latest")
-    end = latest[spec.valid_to]
-    still_holds = instant <= end if spec.offset else instant < end
-    return (
-        timelines(events, spec.keys, [instant, is_fact], source=source)
-        .scan(__latest=last_seen(F.col("__version")))
-        .rows.where(is_fact)
-        .withColumn("__latest", F.when(still_holds, latest))
-        .select(*cols(facts.columns), *fields("__latest", payload))
-    )
-
-
 def _edges(history: DataFrame, spec: HistorySpec, name: str) -> DataFrame:
     """The instants at which a state in force starts, with that state in ``name``, or stops."""
     stop = spec.after(history, spec.end)

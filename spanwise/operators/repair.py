@@ -15,11 +15,9 @@ from pyspark.sql import functions as F
 from spanwise.functions.columns import cols, fields, total
 from spanwise.operators.in_force import precedence
 from spanwise.plans.overlay import hiding, overlay
-from spanwise.plans.scans import earlier, grouped_timelines, max_before, previous
+from spanwise.plans.scans import earlier, following, grouped_timelines, max_before, previous
 from spanwise.spec import HistorySpec
 
-ROW_FROM, ROW_TO = "__row_from", "__row_to"
-
 
 def resolve_conflicts(
     history: DataFrame, spec: HistorySpec, source: DataFrame | None = None
@@ -36,7 +34,7 @@ def resolve_conflicts(
         later_starts = earlier(cell.orderBy(*inner_first))
         return F.min(F.when(counts, spec.end)).over(later_starts) <= spec.end
 
-    return cut_rows(history, spec, encloses_another, source).select(*cols(history.columns))
+    return _cut_rows(history, spec, encloses_another, source)
 
 
 def split_containing(history: DataFrame, spec: HistorySpec) -> DataFrame:
@@ -50,7 +48,7 @@ def split_containing(history: DataFrame, spec: HistorySpec) -> DataFrame:
         later_starts = earlier(cell.orderBy(spec.start.desc(), spec.end.desc()))
         return F.min(F.when(counts, end_then_length)).over(later_starts) < end_then_length
 
-    return cut_rows(history, spec, contains_another).select(*cols(history.columns))
+    return _cut_rows(history, spec, contains_another)
 
 
 def defer_same_start(history: DataFrame, spec: HistorySpec) -> DataFrame:
@@ -78,9 +76,9 @@ def defer_same_start(history: DataFrame, spec: HistorySpec) -> DataFrame:
 def range_census(history: DataFrame, spec: HistorySpec) -> DataFrame:
     """One row per key and pair of bounds, usable or not.
 
-    ``records`` counts its rows and ``payloads`` the distinct ones among them. ``reach`` is the
-    latest end among the key's ranges that come before it, widest first. ``enclosed`` says whether
-    one of those holds it, and is null if the range holds no time.
+    ``records`` counts its rows and ``payloads`` the distinct ones among them. With the key's
+    ranges ``outer_first``, ``reach`` is the latest end before it and ``next_from`` the next start.
+    ``enclosed`` says whether a wider range holds it, and is null if the range holds no time.
     """
     spec.time_type(history)
     ranges = grouped_timelines(
@@ -92,8 +90,9 @@ def range_census(history: DataFrame, spec: HistorySpec) -> DataFrame:
         order=outer_first(spec),
     )
     enclosed = F.when(spec.holds_time, (F.col("reach") >= spec.end).eqNullSafe(True))
-    reached = ranges.scan(reach=max_before(F.when(spec.holds_time, spec.end))).rows
-    return reached.withColumn("enclosed", enclosed)
+    return ranges.scan(
+        reach=max_before(F.when(spec.holds_time, spec.end)), next_from=following(spec.start)
+    ).rows.withColumn("enclosed", enclosed)
 
 
 def fix_counts(history: DataFrame, spec: HistorySpec) -> DataFrame:
@@ -126,13 +125,14 @@ def outer_first(spec: HistorySpec) -> list[Column]:
     return [spec.start, spec.start - spec.end]
 
 
-def cut_rows(
+def _cut_rows(
     history: DataFrame,
     spec: HistorySpec,
     is_hidden: Callable[[WindowSpec, Column], Column],
     source: DataFrame | None = None,
 ) -> DataFrame:
-    """The pieces in which each row is not hidden, with the row's ``ROW_FROM`` and ``ROW_TO``."""
-    origin = {ROW_FROM: spec.start, ROW_TO: spec.end}
+    # Keeping the original range stops the pieces of different rows from being fused.
+    origin = {"__row_from": spec.start, "__row_to": spec.end}
     keep = [*origin, *spec.payload(history)]
-    return overlay(history.withColumns(origin), spec, hiding(is_hidden), keep, source)
+    pieces = overlay(history.withColumns(origin), spec, hiding(is_hidden), keep, source)
+    return pieces.select(*cols(history.columns))

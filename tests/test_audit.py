@@ -51,6 +51,11 @@ def test_faults_are_counted_per_distinct_row(spark, either_plan):
     )
 
 
+def test_half_open_rows_that_only_touch_do_not_cross(spark):
+    history = table(spark, spans("a1-5 b5-9 c8-12 d8-12 e8-9 f20-20"))
+    assert bag(audit.history_quality(history, HALF_OPEN)) == {(6, 0, 1, 0, 5, 2, 1, 2): 1}
+
+
 def test_gaps_are_the_days_that_no_row_holds(spark):
     history = table(spark, spans("a1-10 b2-3 c6-7 d11-12 e15-15 f19-16 g17-20"))
     assert bag(audit.coverage_gaps(history, CLOSED)) == Counter(
