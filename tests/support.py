@@ -25,6 +25,9 @@ DUMPS = SnapshotSpec("id", "day", revision="load")
 HISTORY = "id bigint, data string, valid_from date, valid_to date"
 SNAPSHOTS = "id bigint, data string, day date, load bigint"
 
+# Tests run thousands of tiny jobs, too short for the optimizing compiler to pay off.
+_QUICK_START = "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 DAY_ZERO = date(2014, 12, 31)
 OPEN = (date.max - DAY_ZERO).days
 
@@ -36,6 +39,8 @@ def local_session() -> SparkSession:
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.default.parallelism", "3")
         .config("spark.sql.session.timeZone", "Europe/Berlin")
+        .config("spark.driver.memory", "4g")
+        .config("spark.driver.extraJavaOptions", _QUICK_START)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.buffer.pageSize", "1m")
