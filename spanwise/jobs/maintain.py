@@ -10,8 +10,15 @@ from pyspark.sql import functions as F
 from spanwise.functions.columns import cols, join_null_safe
 from spanwise.operators.bounds import split_at
 from spanwise.operators.corrections import STANDARD_EDITS, EditColumns, apply_corrections
-from spanwise.operators.merge import merge_adjacent, merge_into
-from spanwise.operators.upserts import DELETE, advance_open_rows, history_changes, recut_history
+from spanwise.operators.merge import merge_adjacent
+from spanwise.operators.upserts import (
+    DELETE,
+    INSERT,
+    advance_open_rows,
+    history_changes,
+    merge_into,
+    recut_history,
+)
 from spanwise.plans.scratch import materialize
 from spanwise.sources.table import Table
 from spanwise.spec import HistorySpec, SnapshotSpec
@@ -24,9 +31,10 @@ def compact_table(table: Table, spec: HistorySpec) -> None:
 
 def upsert_periods(table: Table, arrivals: DataFrame, spec: HistorySpec) -> DataFrame:
     """Merge new periods into a compacted table. Returns the rows written, with an ``outcome``."""
-    merged = materialize(merge_into(table.read(), arrivals, spec))
-    table.upsert(merged.drop("outcome"), spec.state(arrivals))
-    return merged
+    old, new = merge_into(table.read(), arrivals, spec)
+    written = materialize(new)
+    table.upsert(written.drop("outcome"), arrivals.columns, removed=old)
+    return written
 
 
 def upsert_snapshots(
@@ -56,18 +64,11 @@ def backfill_snapshots(
 ) -> DataFrame:
     """Fold ``late`` rows into a history built from the other ``snapshots``; return the changes."""
     changes = materialize(history_changes(*recut_history(table.read(), snapshots, late, spec)))
-    apply_changes(table, changes, spec)
+    inserts, deletes = (changes.where(F.col("change_kind") == kind) for kind in (INSERT, DELETE))
+    table.upsert(inserts.drop("change_kind"), [*spec.keys, "valid_from"], removed=deletes)
     return changes
 
 
-def apply_changes(
-    table: Table, changes: DataFrame, spec: SnapshotSpec, mark: int | None = None
-) -> None:
-    """Apply ``history_changes`` to a history in which key and start identify a row."""
-    flagged = changes.withColumn("change_kind", F.col("change_kind") == DELETE)
-    table.upsert(flagged, [*spec.keys, "valid_from"], deleted="change_kind", mark=mark)
-
-
 def correct_table(
     table: Table,
     edits: DataFrame,
@@ -87,10 +88,7 @@ def correct_table(
         return
     edited = edits.where(is_valid).select(*cols(spec.keys)).distinct()
     touched = materialize(join_null_safe(history, edited, spec.keys, "left_semi"))
-    corrected = apply_corrections(touched, edits, spec, columns).withColumn("__gone", F.lit(False))
-    # A key whose whole history was erased has no row left that could displace the stored ones.
-    rows = corrected.unionByName(edited.withColumn("__gone", F.lit(True)), allowMissingColumns=True)
-    table.upsert(rows, spec.keys, deleted="__gone")
+    table.upsert(apply_corrections(touched, edits, spec, columns), spec.keys, removed=edited)
 
 
 def archive_before(live: Table, archive: Table, spec: HistorySpec, cutoff: date) -> None:

@@ -5,15 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spanwise.functions.columns import (
-    any_null,
-    col,
-    cols,
-    fields,
-    join_null_safe,
-    refuse_columns,
-    require_columns,
-)
+from spanwise.functions.columns import any_null, col, cols, fields, refuse_columns, require_columns
+from spanwise.operators.extents import extents, touching
 from spanwise.operators.in_force import flatten_history
 from spanwise.plans.scans import following, grouped_timelines, last_seen, timelines
 from spanwise.spec import HistorySpec
@@ -95,16 +88,11 @@ def align_histories(left: DataFrame, right: DataFrame, spec: HistorySpec) -> Dat
 
 
 def _within_reach(history: DataFrame, facts: DataFrame, at: str, spec: HistorySpec) -> DataFrame:
-    """The history rows that overlap the span of their key's facts. A null key matches nothing."""
+    """The history rows that touch the extent of their key's facts. A null key matches nothing."""
     require_columns(facts.columns, [*spec.keys, at])
     instant = col(at).cast(spec.time_type(history))
-    spans = (
-        facts.where(~any_null(cols(spec.keys)))
-        .groupBy(*cols(spec.keys))
-        .agg(F.min(instant).alias("__first"), F.max(instant).alias("__last"))
-    )
-    overlaps = (spec.start <= F.col("__last")) & (spec.end >= F.col("__first"))
-    return join_null_safe(history, spans, spec.keys).where(overlaps).drop("__first", "__last")
+    keyed = facts.where(~any_null(cols(spec.keys)))
+    return touching(history, extents(keyed, spec.keys, instant, instant), spec)
 
 
 def _edges(history: DataFrame, spec: HistorySpec, name: str) -> DataFrame:

@@ -78,28 +78,6 @@ def project_and_merge(history: DataFrame, spec: HistorySpec, keep: Sequence[str]
     return merge_runs(usable, spec, state, F.count_distinct(rest).alias("row_count"))
 
 
-def merge_into(merged: DataFrame, arrivals: DataFrame, spec: HistorySpec) -> DataFrame:
-    """All runs of the states that ``arrivals`` touch, once these are merged into ``merged``.
-
-    Other states are not looked at. ``outcome`` is ``kept`` for a row that was there before,
-    ``extended`` for one that grew from such rows, and otherwise ``inserted``.
-    """
-    state = spec.state(merged)
-    arrivals = arrivals.where(spec.holds_time)
-    touched = join_null_safe(merged, arrivals.select(*cols(state)).distinct(), state, "left_semi")
-    rows = touched.withColumn("__stored", F.lit(True)).unionByName(
-        arrivals.withColumn("__stored", F.lit(False))
-    )
-    stored_length = F.max(F.when(F.col("__stored"), spec.end - spec.start))
-    outcome = (
-        F.when(stored_length.isNull(), "inserted")
-        .when(stored_length == F.max(spec.end) - F.min(spec.start), "kept")
-        .otherwise("extended")
-    )
-    source = merged.unionByName(arrivals)
-    return merge_runs(rows, spec, state, outcome.alias("outcome"), source=source)
-
-
 def find_gaps(history: DataFrame, spec: HistorySpec, by: Sequence[str]) -> DataFrame:
     """The ranges between the rows of each ``by`` group that none of them holds."""
     gaps = _with_reach(history.where(spec.holds_time), spec, by).rows.withColumns(

@@ -1,8 +1,13 @@
-"""Work out what newly arrived snapshots change in a history that has already been built."""
+"""Work out what newly arrived rows change in a history that is already built, repaired or merged.
+
+Only the keys that the arrivals touch are recomputed, and only around the times that they touch, so
+the cost does not grow with a hot key's past.
+"""
 
 from __future__ import annotations
 
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +15,9 @@ from pyspark.sql import functions as F
 from spanwise.functions.columns import cols, fields, join_null_safe
 from spanwise.functions.instants import OPEN_END, moment
 from spanwise.operators.bounds import combine_histories
+from spanwise.operators.extents import extents, inside, touching
+from spanwise.operators.merge import merge_runs
+from spanwise.operators.repair import resolve_conflicts
 from spanwise.operators.snapshots import FIRST_AT, NEXT_AT, snapshots_to_history, stretches
 from spanwise.plans.scans import previous
 from spanwise.plans.scratch import materialize
@@ -18,6 +26,47 @@ from spanwise.spec import HistorySpec, SnapshotSpec
 INSERT, DELETE = "insert", "delete"
 
 
+class Revision(NamedTuple):
+    """The stored rows that arrivals may have changed, and the rows that take their place."""
+
+    old: DataFrame
+    new: DataFrame
+
+
+def merge_into(merged: DataFrame, arrivals: DataFrame, spec: HistorySpec) -> Revision:
+    """Fuse ``arrivals`` with the runs in ``merged``.
+
+    The new rows have an ``outcome``: ``kept`` for a row that was there before, ``extended`` for one
+    that grew from such rows, and otherwise ``inserted``.
+    """
+    state = spec.state(merged)
+    arrivals = arrivals.where(spec.holds_time)
+    old = touching(merged, extents(arrivals, state, spec.start, spec.end), spec)
+    rows = old.withColumn("__stored_length", spec.end - spec.start).unionByName(arrivals, True)
+    outcome = (
+        F.when(F.count("__stored_length") == 0, "inserted")
+        .when(F.max("__stored_length") == F.max(spec.end) - F.min(spec.start), "kept")
+        .otherwise("extended")
+    )
+    source = merged.unionByName(arrivals)
+    return Revision(old, merge_runs(rows, spec, state, outcome.alias("outcome"), source=source))
+
+
+def repair_into(
+    repaired: DataFrame, received: DataFrame, arrivals: DataFrame, spec: HistorySpec
+) -> Revision:
+    """Bring ``repaired`` up to date with ``arrivals``, which are the newest ``received`` rows.
+
+    Arrivals can only cut the pieces that they touch. Those are recomputed from all rows that touch
+    them in turn; the same rows' pieces further away lack their context and are left as they are.
+    """
+    arrivals = arrivals.where(spec.holds_time)
+    cut = touching(repaired, extents(arrivals, spec.keys, spec.start, spec.end), spec)
+    affected = materialize(extents(arrivals.unionByName(cut), spec.keys, spec.start, spec.end))
+    pieces = resolve_conflicts(materialize(touching(received, affected, spec)), spec)
+    return Revision(inside(repaired, affected, spec), inside(pieces, affected, spec))
+
+
 def advance_open_rows(
     history: DataFrame, snapshots: DataFrame, spec: HistorySpec, snapshot_spec: SnapshotSpec
 ) -> DataFrame:
@@ -58,8 +107,8 @@ def advance_open_rows(
 
 def recut_history(
     history: DataFrame, snapshots: DataFrame, arrivals: DataFrame, spec: SnapshotSpec
-) -> tuple[DataFrame, DataFrame]:
-    """The rows of ``history`` that ``arrivals`` may have changed, and the rows that replace them.
+) -> Revision:
+    """Extend, split or fuse the stretches in ``history`` as the snapshots ``arrivals`` demand.
 
     ``history`` is a result of ``snapshots_to_history``, or each key's last rows of one, and
     ``snapshots`` are all snapshots including the arrivals. A key is rebuilt from its last stretch
@@ -90,10 +139,9 @@ def recut_history(
     )
     rebuilt = needed.select(*cols(snapshots.columns)).unionByName(stand_ins, True)
 
-    outdated = join_null_safe(history, plans, keys).where(
-        anchor.isNull() | (start >= anchor["valid_from"])
-    )
-    return outdated.select(*cols(history.columns)), snapshots_to_history(rebuilt, spec, recent)
+    is_rebuilt = anchor.isNull() | (start >= anchor["valid_from"])
+    old = join_null_safe(history, plans, keys).where(is_rebuilt).select(*cols(history.columns))
+    return Revision(old, snapshots_to_history(rebuilt, spec, recent))
 
 
 def history_changes(old: DataFrame, new: DataFrame) -> DataFrame:

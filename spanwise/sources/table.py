@@ -98,24 +98,25 @@ class Table:
         self._commit(head, mark, schema=head.schema or rows.schema.jsonValue(), folders=folders)
 
     def upsert(
-        self, rows: DataFrame, keys: Sequence[str], deleted: str | None = None, mark: Any = None
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        removed: DataFrame | None = None,
+        mark: Any = None,
     ) -> None:
-        """Let ``rows`` take the place of all stored rows that have the same ``keys``.
-
-        A row for which the boolean column ``deleted`` is true displaces others but is not kept.
-        """
-        if deleted:
-            rows = rows.withColumnRenamed(deleted, _DELETED)
-        else:
-            rows = rows.withColumn(_DELETED, F.lit(False))
+        """Add ``rows`` in place of the stored rows whose ``keys`` are in them or in ``removed``."""
         head = self.head
         if not head.version:
-            self.replace(rows.where(~F.col(_DELETED)).drop(_DELETED), mark)
+            self.replace(rows, mark)
             return
-        self._check_columns(rows.drop(_DELETED), head)
+        self._check_columns(rows, head)
         if len(head.patches) >= MAX_PATCHES or (head.patches and head.patch_keys != list(keys)):
             self.consolidate()
             head = self.head
+        rows = rows.withColumn(_DELETED, F.lit(False))
+        if removed is not None:
+            deletions = removed.select(*cols(keys), F.lit(True).alias(_DELETED))
+            rows = rows.unionByName(deletions, allowMissingColumns=True)
         patch = self._write(rows.withColumn(_VERSION, F.lit(head.version + 1)))
         self._commit(head, mark, patches=[*head.patches, patch], patch_keys=list(keys))
 

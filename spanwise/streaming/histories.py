@@ -1,6 +1,6 @@
 """Streams that keep a built, repaired or merged history current.
 
-Each batch rewrites only the keys that it touches. Where a late row can undo earlier conclusions,
+Each batch rewrites only the rows that it touches. Where a late row can undo earlier conclusions,
 the input is also kept, in a table under ``_received`` in the target's folder: a hot key's past can
 be larger than a state store should hold for one key.
 """
@@ -11,12 +11,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from spanwise.functions.columns import any_null, cols, fields, join_null_safe
-from spanwise.jobs.maintain import apply_changes
-from spanwise.operators.merge import merge_adjacent, merge_into
+from spanwise.functions.columns import any_null, cols, fields
+from spanwise.operators.merge import merge_adjacent
 from spanwise.operators.repair import resolve_conflicts
 from spanwise.operators.snapshots import snapshot_envelopes, snapshots_to_history
-from spanwise.operators.upserts import history_changes, recut_history
+from spanwise.operators.upserts import merge_into, recut_history, repair_into
 from spanwise.sources.table import Table
 from spanwise.spec import HistorySpec, SnapshotSpec
 from spanwise.streaming.batches import append_once, into_table
@@ -38,8 +37,8 @@ def keep_history(snapshots: DataFrame, spec: SnapshotSpec, table: Table) -> Data
     def apply(batch: DataFrame, batch_id: int) -> None:
         received = _receive(table, batch, batch_id)
         if table.exists():
-            changes = history_changes(*recut_history(table.read(), received, batch, spec))
-            apply_changes(table, changes, spec, mark=batch_id)
+            old, new = recut_history(table.read(), received, batch, spec)
+            table.upsert(new, [*spec.keys, "valid_from"], removed=old, mark=batch_id)
         else:
             table.replace(snapshots_to_history(received, spec), mark=batch_id)
 
@@ -53,7 +52,7 @@ def keep_current_state(snapshots: DataFrame, spec: SnapshotSpec, table: Table) -
     def apply(batch: DataFrame, batch_id: int) -> None:
         received = _receive(table, batch, batch_id)
         if table.exists():
-            _, rebuilt = recut_history(table.read(), received, batch, spec)
+            rebuilt = recut_history(table.read(), received, batch, spec).new
         else:
             rebuilt = snapshots_to_history(received, spec)
         last = F.max_by(F.struct(*cols(values)), "valid_from").alias("__last")
@@ -71,25 +70,25 @@ def keep_repaired(
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         append_once(quarantine, batch.where(any_null(cols(spec.bounds))), batch_id)
-        usable = batch.where(spec.holds_time)
-        received = _receive(table, usable, batch_id)
-        keys = usable.select(*cols(spec.keys)).distinct()
-        touched = join_null_safe(received, keys, spec.keys, "left_semi")
-        table.upsert(resolve_conflicts(touched, spec, received), spec.keys, mark=batch_id)
+        received = _receive(table, batch.where(spec.holds_time), batch_id)
+        if table.exists():
+            old, new = repair_into(table.read(), received, batch, spec)
+            table.upsert(new, spec.roles, removed=old, mark=batch_id)
+        else:
+            table.replace(resolve_conflicts(received, spec), mark=batch_id)
 
     return into_table(history, table, apply)
 
 
 def keep_merged(periods: DataFrame, spec: HistorySpec, table: Table) -> DataStreamWriter:
     """Keep the merge of a stream's periods in ``table``, whose runs are all the state needed."""
-    state = spec.state(periods)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         if table.exists():
-            merged = merge_into(table.read(), batch, spec).drop("outcome")
+            old, new = merge_into(table.read(), batch, spec)
+            table.upsert(new.drop("outcome"), periods.columns, removed=old, mark=batch_id)
         else:
-            merged = merge_adjacent(batch, spec)
-        table.upsert(merged, state, mark=batch_id)
+            table.replace(merge_adjacent(batch, spec), mark=batch_id)
 
     return into_table(periods.where(spec.holds_time), table, apply)
 

@@ -22,9 +22,9 @@ def test_repair_with_a_time_format_and_an_offset(spark, tmp_path, capsys):
         "1,2021-03-07 02:30:00,2021-04-25 02:30:00,a\n"
         "1,2021-04-04 02:30:00,2021-04-11 02:30:00,b\n"
     )
-    paths = [str(source), str(tmp_path / "out")]
+    paths = [str(source), str(tmp_path / "final.csv")]
     cli.main(["repair", "K", *paths, "Since", "Until", "%Y-%m-%d %H:%M:%S", "days=7"])
-    assert (tmp_path / "out/stock.csv").read_text() == (
+    assert (tmp_path / "final.csv").read_text() == (
         "K,Since,Until,V\n"
         "1,2021-03-07 02:30:00,2021-03-28 02:30:00,a\n"
         "1,2021-04-04 02:30:00,2021-04-11 02:30:00,b\n"

@@ -46,8 +46,7 @@ def test_upserts_replace_delete_and_are_folded(spark, stored, monkeypatch):
     stored.upsert(table(spark, spans("a1-2 a3-4 _1-2 b1-2")), ["data"])
     first_version = stored.read()
     stored.upsert(table(spark, spans("a5-6 _5-6 _5-6")), ["data"], mark="loaded")
-    changes = table(spark, spans("a7-8 b1-2")).selectExpr("data = 'b' AS gone", "*")
-    stored.upsert(changes, ["data"], deleted="gone")
+    stored.upsert(table(spark, spans("a7-8")), ["data"], removed=table(spark, spans("a1-1 b1-1")))
     assert bag(stored.read()) == Counter(spans("a7-8 _5-6 _5-6"))
 
     stored.upsert(table(spark, spans("c1-2")), ["data"])
