@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,10 +20,15 @@ from spanwise.spec import HistorySpec, SnapshotSpec
 
 
 def load_history(
-    cells: DataFrame, spec: HistorySpec, fmt: TimeFormat, target: Table, quarantine: Table
+    cells: DataFrame,
+    spec: HistorySpec,
+    fmt: TimeFormat,
+    target: Table,
+    quarantine: Table,
+    types: Mapping[str, str] | None = None,
 ) -> None:
     """Type text rows into ``target``. The rest go to ``quarantine`` with their original text."""
-    conformed = conform_history(cells, spec, fmt)
+    conformed = conform_history(cells, spec, fmt, types)
     loaded = F.col("outcome") == LOADED
     quarantine.replace(conformed.where(~loaded))
     target.replace(conformed.where(loaded).select(*cols(cells.columns)))

@@ -40,26 +40,37 @@ def format_validity(history: DataFrame, spec: HistorySpec, fmt: TimeFormat = ISO
     return history.withColumns({name: fmt.render(col(name), dtype) for name in spec.bounds})
 
 
-def conform_history(cells: DataFrame, spec: HistorySpec, fmt: TimeFormat = ISO_DATE) -> DataFrame:
+def conform_history(
+    cells: DataFrame,
+    spec: HistorySpec,
+    fmt: TimeFormat = ISO_DATE,
+    types: Mapping[str, str] | None = None,
+) -> DataFrame:
     """Type a history that arrived as text, without failing on any row.
 
-    Empty cells and unreadable bounds become null. ``outcome`` is the first that applies of
-    ``missing_key``, ``missing_bound``, ``bad_bound`` and ``loaded``; ``original`` holds the cells
-    as they came.
+    The bounds are read with ``fmt``, and other columns stay text unless ``types`` names them. Empty
+    and unreadable cells become null. ``outcome`` is the first that applies of ``missing_key``,
+    ``missing_bound``, ``bad_bound``, ``bad_value`` and ``loaded``; ``original`` holds the cells as
+    they came.
     """
-    require_columns(cells.columns, spec.roles)
+    types = types or {}
+    require_columns(cells.columns, [*spec.roles, *types])
     refuse_columns(cells.columns, ["original", "outcome"])
-    text = {name: F.nullif(col(name), F.lit("")) for name in cells.columns}
-    times = {name: fmt.parse(col(name)) for name in spec.bounds}
-    given = [F.nullif(F.col("original")[name], F.lit("")) for name in spec.bounds]
+    text = {name: F.nullif(F.col("original")[name], F.lit("")) for name in cells.columns}
+    typed = {name: text[name].try_cast(dtype) for name, dtype in types.items()}
+    times = {name: fmt.parse(text[name]) for name in spec.bounds}
     outcome = (
-        F.when(any_null(cols(spec.keys)), "missing_key")
-        .when(any_null(given), "missing_bound")
+        F.when(any_null(text[name] for name in spec.keys), "missing_key")
+        .when(any_null(text[name] for name in spec.bounds), "missing_bound")
         .when(any_null(cols(spec.bounds)), "bad_bound")
-        .otherwise(LOADED)
     )
-    original = F.struct(*cols(cells.columns))
-    return cells.withColumns({**text, **times, "original": original}).withColumn("outcome", outcome)
+    for name in types:
+        outcome = outcome.when(text[name].isNotNull() & col(name).isNull(), "bad_value")
+    return (
+        cells.withColumn("original", F.struct(*cols(cells.columns)))
+        .withColumns({**text, **typed, **times})
+        .withColumn("outcome", outcome.otherwise(LOADED))
+    )
 
 
 def refuse_nulls(rows: DataFrame, names: Sequence[str]) -> DataFrame:

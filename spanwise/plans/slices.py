@@ -86,27 +86,32 @@ class Slices:
 
 
 def find_slices(
-    rows: DataFrame, by: Sequence[str], position: Column, source: DataFrame | None = None
+    rows: DataFrame,
+    by: Sequence[str],
+    position: Column,
+    source: DataFrame | None = None,
+    effort: float = 1,
 ) -> tuple[DataFrame, Slices | None]:
     """Cut the oversized ``by`` groups along ``position``. Returns the rows and the cuts, if any.
 
     If ``rows`` are costly to compute, pass the ``source`` they derive from. It is measured in their
-    place, and they are only stored and sampled if it does have an oversized group.
+    place, and they are only stored and sampled if it does have an oversized group. For ``effort``
+    see ``measure_groups``.
     """
-    sizes = measure_groups(rows if source is None else source, by)
+    sizes = measure_groups(rows if source is None else source, by, effort)
     if not sizes.skewed:
         return rows, None
     rows = rows if source is None else materialize(rows)
     return rows, cut_groups(rows, by, position, sizes)
 
 
-def measure_groups(rows: DataFrame, by: Sequence[str], effort: int = 1) -> GroupSizes:
+def measure_groups(rows: DataFrame, by: Sequence[str], effort: float = 1) -> GroupSizes:
     """Estimate the sizes of the ``by`` groups, reading only those columns.
 
     Work that costs ``effort`` windows per row gets slices that are that much smaller. An input too
     small to hold an oversized group is not read at all.
     """
-    least = max(1, _least_slice_rows(rows) // effort)
+    least = max(1, int(_least_slice_rows(rows) / effort))
     if is_small(rows, effort):
         return GroupSizes(0, least)
     fraction = min(1.0, SAMPLES_PER_SLICE / least)
@@ -144,7 +149,7 @@ def cut_groups(
     return Slices(by, sizes, table.drop("__wanted"), cuts, tied=cuts < wanted) if cuts else None
 
 
-def is_small(rows: DataFrame, effort: int = 1) -> bool:
+def is_small(rows: DataFrame, effort: float = 1) -> bool:
     """Whether the sources of ``rows`` are smaller than any oversized group. Runs no job."""
     oversized_rows = OVERSIZED_SLICES * _least_slice_rows(rows) / effort
     return source_bytes(rows) <= oversized_rows * STORED_BYTES_PER_ROW

@@ -83,6 +83,15 @@ def test_conforming_names_the_first_fault(spark):
     )
 
 
+def test_conforming_can_type_keys_and_payload(spark):
+    values = [("01", "2015-01-03"), ("2", ""), ("x", ""), ("3", "2015-13-01")]
+    cells = table(spark, [(*row, "2015-01-01", "2015-01-02") for row in values], TEXT_HISTORY)
+    conformed = bounds.conform_history(cells, CLOSED, types={"id": "int", "data": "date"})
+    assert bag(conformed.select("id", "data", "outcome")) == Counter(
+        [(1, 3, "loaded"), (2, None, "loaded"), (None, None, "bad_value"), (3, None, "bad_value")]
+    )
+
+
 def test_zoned_timestamps_move_by_elapsed_time(spark):
     start = datetime(2021, 3, 27, 12, tzinfo=UTC)
     history = table(spark, [(1, start, None)], "id int, valid_from timestamp, valid_to timestamp")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from unittest import mock
 
 import pytest
 
@@ -71,6 +72,13 @@ def test_intermediate_results_go_to_the_shared_folder(spark, history):
     assert all(folder in file for file in history.inputFiles())
 
 
+def test_a_cluster_must_name_a_shared_folder():
+    cluster = mock.Mock(**{"conf.get.return_value": None, "sparkContext.master": "yarn"})
+    cluster.sparkContext.getCheckpointDir.return_value = None
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch.shared_folder(cluster)
+
+
 def test_a_scope_removes_only_its_own_intermediate_results(spark, history):
     with scratch.scratch_scope():
         inside = scratch.materialize(history)
