@@ -1,4 +1,4 @@
-"""The command line for the three everyday jobs: build, repair and merge."""
+"""The command line for the everyday jobs, build, repair and merge, and for ready-made queries."""
 
 from __future__ import annotations
 
@@ -15,6 +15,7 @@ from spanwise.functions.instants import NO_TIME, ONE_DAY
 from spanwise.jobs.csv_repair import repair_csv_files
 from spanwise.operators.merge import merge_adjacent
 from spanwise.operators.snapshots import snapshots_to_history
+from spanwise.queries.listing import all_queries
 from spanwise.spec import HistorySpec, SnapshotSpec
 
 _KEY_HELP = "name of the key column; separate several with commas"
@@ -24,7 +25,7 @@ _OFFSET_HELP = "distance from one row's end to the next row's start, such as day
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name."""
     options = _parser().parse_args(arguments)
-    options.run(SparkSession.builder.appName("spanwise").getOrCreate(), options)
+    options.run(options)
 
 
 def duration(text: str) -> timedelta:
@@ -33,9 +34,13 @@ def duration(text: str) -> timedelta:
     return timedelta(**{unit.strip(): float(amount) for unit, amount in amounts})
 
 
-def _repair(spark: SparkSession, options: argparse.Namespace) -> None:
+def _session() -> SparkSession:
+    return SparkSession.builder.appName("spanwise").getOrCreate()
+
+
+def _repair(options: argparse.Namespace) -> None:
     result = repair_csv_files(
-        spark,
+        _session(),
         options.key.split(","),
         options.source,
         options.output,
@@ -51,14 +56,24 @@ def _repair(spark: SparkSession, options: argparse.Namespace) -> None:
     print(f"{result.rejected.count()} lines quarantined, {refused} files refused")
 
 
-def _merge(spark: SparkSession, options: argparse.Namespace) -> None:
+def _merge(options: argparse.Namespace) -> None:
     spec = HistorySpec(options.key.split(","), options.valid_from, options.valid_to, options.offset)
-    merge_adjacent(spark.read.parquet(options.source), spec).write.parquet(options.output)
+    merge_adjacent(_session().read.parquet(options.source), spec).write.parquet(options.output)
 
 
-def _build(spark: SparkSession, options: argparse.Namespace) -> None:
+def _build(options: argparse.Namespace) -> None:
     spec = SnapshotSpec(options.key.split(","), options.taken_at, options.revision)
-    snapshots_to_history(spark.read.parquet(options.source), spec).write.parquet(options.output)
+    snapshots = _session().read.parquet(options.source)
+    snapshots_to_history(snapshots, spec).write.parquet(options.output)
+
+
+def _list_queries(_: argparse.Namespace) -> None:
+    for name, query in all_queries().items():
+        print(f"{name}: {query.__doc__.splitlines()[0]}")
+
+
+def _run_query(options: argparse.Namespace) -> None:
+    all_queries()[options.name](_session(), options.tables).write.parquet(options.output)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -83,4 +98,12 @@ def _parser() -> argparse.ArgumentParser:
     merge.add_argument("offset", nargs="?", type=duration, default=NO_TIME, help=_OFFSET_HELP)
     build.add_argument("taken_at", help="name of the column with the time of each snapshot")
     build.add_argument("--revision", help="column whose greatest value wins among restatements")
+
+    listing = commands.add_parser("list", help="name the ready-made queries and their purposes")
+    listing.set_defaults(run=_list_queries)
+    query = commands.add_parser("query", help="run a ready-made query and write it as Parquet")
+    query.set_defaults(run=_run_query)
+    query.add_argument("name", choices=all_queries(), metavar="name")
+    query.add_argument("tables", help="folder that holds the tables")
+    query.add_argument("output", help="folder to write")
     return parser

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spanwise.functions.columns import cols, join_null_safe
+from spanwise.plans.slices import is_small
 from spanwise.spec import HistorySpec
 
 _FROM, _TO = "__extent_from", "__extent_to"
@@ -26,14 +27,21 @@ def touching(history: DataFrame, extents: DataFrame, spec: HistorySpec) -> DataF
     """The rows that overlap, directly precede or directly follow the extent of their group."""
     starts_in_time = spec.start <= spec.after(history, F.col(_TO))
     lasts_until_then = spec.after(history, spec.end) >= F.col(_FROM)
-    return _matching(history, extents, starts_in_time & lasts_until_then)
+    return _matching(history, extents, spec, starts_in_time & lasts_until_then)
 
 
 def inside(history: DataFrame, extents: DataFrame, spec: HistorySpec) -> DataFrame:
     """The rows that lie within the extent of their group."""
-    return _matching(history, extents, (spec.start >= F.col(_FROM)) & (spec.end <= F.col(_TO)))
+    lies_within = (spec.start >= F.col(_FROM)) & (spec.end <= F.col(_TO))
+    return _matching(history, extents, spec, lies_within)
 
 
-def _matching(history: DataFrame, extents: DataFrame, condition: Column) -> DataFrame:
+def _matching(
+    history: DataFrame, extents: DataFrame, spec: HistorySpec, condition: Column
+) -> DataFrame:
+    if not is_small(history):
+        # New rows tend to be recent, and this bound lets the scan skip the files of older ones.
+        earliest_end = extents.select(spec.before(history, F.min(_FROM))).scalar()
+        history = history.where(spec.end >= earliest_end)
     by = extents.drop(_FROM, _TO).columns
     return join_null_safe(history, extents, by).where(condition).drop(_FROM, _TO)

@@ -41,3 +41,11 @@ def test_build_and_merge(spark, tmp_path):
     cli.main(["merge", "id", built, merged, "valid_from", "valid_to", "days=2"])
     assert bag(spark.read.parquet(built)) == Counter(spans("a1-2 b3-3 a4-4"))
     assert bag(spark.read.parquet(merged)) == Counter(spans("a1-4 b3-3"))
+
+
+def test_ready_made_queries_are_listed_and_run(spark, data_root, tmp_path, capsys):
+    cli.main(["list"])
+    assert "repair_summary: Total the fixes" in capsys.readouterr().out
+    output = str(tmp_path / "summary")
+    cli.main(["query", "repair_summary", str(data_root / "sf0.001"), output])
+    assert spark.read.parquet(output).first().total_fixes > 0

@@ -138,3 +138,12 @@ def test_planted_faults_get_the_highest_scores(spark):
     scored = anomalies.score_timelines(history, CLOSED, brief=timedelta(days=2))
     top = scored.orderBy(F.desc("score")).limit(3).select("main_symptom", "id")
     assert dict(top.collect()) == {symptom: rows[0][0] for symptom, rows in planted.items()}
+
+
+def test_every_device_is_ranked_and_the_flapping_one_comes_first(spark, data_dir):
+    sizes = dict(answer(estimates.ROWS_PER_DEVICE_SQL, data_dir))
+    ranked = sorted(estimates.suspicious_timelines(spark, data_dir).collect())
+    assert [row.suspicion_rank for row in ranked] == list(range(1, len(sizes) + 1))
+    assert [row.score for row in ranked] == sorted((row.score for row in ranked), reverse=True)
+    assert {row.device_id: row.records for row in ranked} == sizes
+    assert (ranked[0].records, ranked[0].main_symptom) == (max(sizes.values()), "flapping")

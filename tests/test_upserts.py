@@ -13,7 +13,7 @@ from tests import brute_force
 from tests.support import DUMPS, HALF_OPEN, SNAPSHOTS, bag, messy_rows, spans, table
 
 
-def test_merging_in_revises_only_the_runs_within_reach(spark):
+def test_merging_in_revises_only_the_runs_within_reach(spark, either_plan):
     stored = table(spark, spans("_1-5 _8-10 _20-30 _50-60 b1-2"))
     arrivals = table(spark, spans("_5-8 _22-23 _40-41 c1-2 b2-2"))
     old, new = upserts.merge_into(stored, arrivals, HALF_OPEN)
