@@ -108,8 +108,8 @@ class Location:
 class TemporaryFolder(Location):
     """A newly made, uniquely named folder that lasts no longer than the application."""
 
-    def __init__(self, spark: SparkSession, parent: str) -> None:
-        super().__init__(spark, f"{parent}/{uuid.uuid4().hex}")
+    def __init__(self, spark: SparkSession, parent: str, prefix: str = "") -> None:
+        super().__init__(spark, f"{parent}/{prefix}{uuid.uuid4().hex}")
         self.make_folder()
         self._fs.deleteOnExit(self._path)
 
