@@ -161,8 +161,7 @@ def infer_offset(history: DataFrame, spec: HistorySpec) -> DataFrame:
 
 def _crossing(ranges: DataFrame, spec: HistorySpec) -> DataFrame:
     """The ranges that outlast the first to end of the earlier ranges that hold their start."""
-    dtype = spec.time_type(ranges)
-    exact = replace(spec, offset=min(spec.offset, resolution(dtype)))
+    dtype, spec = spec.time_type(ranges), spec.seamless(ranges)
     # Without its first instant, a range holds only the starts of ranges that begin later.
     hosts = ranges.where(F.col("next_from") <= spec.end).select(
         *cols(spec.keys),
@@ -170,9 +169,9 @@ def _crossing(ranges: DataFrame, spec: HistorySpec) -> DataFrame:
         spec.end,
         spec.end.alias("__first_end"),
     )
-    first_ends = overlay(hosts, exact, first_wins(spec.end, spec.start), ["__first_end"])
+    first_ends = overlay(hosts, spec, first_wins(spec.end, spec.start), ["__first_end"])
     overlapping = ranges.where(spec.start <= F.col("reach"))
-    found = look_up(overlapping, spec.valid_from, first_ends, exact, source=ranges)
+    found = look_up(overlapping, spec.valid_from, first_ends, spec, source=ranges)
     return found.where(F.col("__first_end") < spec.end)
 
 

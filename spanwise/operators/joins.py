@@ -21,7 +21,7 @@ def point_in_time_join(
     if no row holds its time.
     """
     needed = _within_reach(history, facts, at, spec).withColumn("state_from", spec.start)
-    flat = flatten_history(needed, spec, source=history)
+    flat = flatten_history(needed, spec.seamless(history), source=history)
     return look_up(facts, at, flat, spec, source=_all_keys(spec, facts, history))
 
 

@@ -42,7 +42,8 @@ def merge_into(merged: DataFrame, arrivals: DataFrame, spec: HistorySpec) -> Rev
     state = spec.state(merged)
     arrivals = arrivals.where(spec.holds_time)
     old = touching(merged, extents(arrivals, state, spec.start, spec.end), spec)
-    rows = old.withColumn("__stored_length", spec.end - spec.start).unionByName(arrivals, True)
+    stored = old.withColumn("__stored_length", spec.end - spec.start)
+    rows = stored.unionByName(arrivals, allowMissingColumns=True)
     outcome = (
         F.when(F.count("__stored_length") == 0, "inserted")
         .when(F.max("__stored_length") == F.max(spec.end) - F.min(spec.start), "kept")
@@ -116,32 +117,21 @@ def recut_history(
     in for its snapshots, so arrivals that come in order never cause old snapshots to be read.
     """
     keys, payload = list(spec.keys), spec.payload(snapshots)
-    start, earliest, anchor = F.col("valid_from"), F.col("__earliest"), F.col("__anchor")
-    touched = arrivals.groupBy(*cols(keys)).agg(F.min(spec.time).alias("__earliest"))
-    stretch = F.struct("valid_from", "valid_to", *cols(payload))
-    plans = materialize(
-        join_null_safe(history, touched, keys)
-        .unionByName(touched, allowMissingColumns=True)
-        .where(earliest.isNotNull())
-        .groupBy(*cols(keys), earliest)
-        .agg(F.max(F.when(start < earliest, stretch)).alias("__anchor"))
-    )
+    anchors = materialize(_anchors(history, arrivals, spec))
+    anchor, read_from = F.col("__anchor"), F.col("__read_from")
 
-    intact = anchor["valid_to"] < earliest
-    beginning = moment(date.min, snapshots.schema[spec.taken_at].dataType)
-    read_from = F.when(intact, earliest).otherwise(F.coalesce(anchor["valid_from"], beginning))
-    recent = snapshots.where(spec.time >= plans.select(F.min(read_from)).scalar())
-    needed = join_null_safe(recent, plans, keys).where(spec.time >= read_from)
-    stand_ins = plans.where(intact).select(
+    recent = snapshots.where(spec.time >= anchors.select(F.min(read_from)).scalar())
+    needed = join_null_safe(recent, anchors, keys).where(spec.time >= read_from)
+    stand_ins = anchors.where(anchor["valid_to"] < read_from).select(
         *cols(keys),
         *fields("__anchor", payload),
         F.explode(F.array(anchor["valid_from"], anchor["valid_to"])).alias(spec.taken_at),
     )
-    rebuilt = needed.select(*cols(snapshots.columns)).unionByName(stand_ins, True)
+    rows = needed.select(*cols(snapshots.columns)).unionByName(stand_ins, allowMissingColumns=True)
 
-    is_rebuilt = anchor.isNull() | (start >= anchor["valid_from"])
-    old = join_null_safe(history, plans, keys).where(is_rebuilt).select(*cols(history.columns))
-    return Revision(old, snapshots_to_history(rebuilt, spec, recent))
+    is_rebuilt = anchor.isNull() | (F.col("valid_from") >= anchor["valid_from"])
+    old = join_null_safe(history, anchors, keys).where(is_rebuilt).select(*cols(history.columns))
+    return Revision(old, snapshots_to_history(rows, spec, recent))
 
 
 def history_changes(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -155,3 +145,22 @@ def history_changes(old: DataFrame, new: DataFrame) -> DataFrame:
         .where(F.isnotnull("change_kind"))
         .select(*cols(both.columns))
     )
+
+
+def _anchors(history: DataFrame, arrivals: DataFrame, spec: SnapshotSpec) -> DataFrame:
+    """Per key with arrivals, the stretch to rebuild from and the time to read snapshots from."""
+    keys, earliest = cols(spec.keys), F.col("__earliest")
+    timed = arrivals.where(spec.time.isNotNull())
+    touched = timed.groupBy(*keys).agg(F.min(spec.time).alias("__earliest"))
+    stretch = F.struct("valid_from", "valid_to", *cols(spec.payload(arrivals)))
+    anchor = F.max(F.when(F.col("valid_from") < earliest, stretch))
+
+    in_order = (F.count("valid_from") == 0) | (anchor["valid_to"] < earliest)
+    beginning = moment(date.min, arrivals.schema[spec.taken_at].dataType)
+    read_from = F.when(in_order, earliest).otherwise(F.coalesce(anchor["valid_from"], beginning))
+    return (
+        join_null_safe(history, touched, spec.keys)
+        .unionByName(touched, allowMissingColumns=True)
+        .groupBy(*keys, earliest)
+        .agg(anchor.alias("__anchor"), read_from.alias("__read_from"))
+    )

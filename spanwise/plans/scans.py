@@ -234,8 +234,8 @@ def _salted(rows: DataFrame, order: Sequence[Column], slices: Slices) -> DataFra
     finer = cut_groups(oversized, slices.by, position, slices.sizes)
     if finer is None:
         return slices.assign(rows, _position(order))
-    ordinary = slices.with_cuts(rows, "left_anti")
-    return ordinary.unionByName(finer.assign(oversized, position).drop(_SALT), True)
+    spread = finer.assign(oversized, position).drop(_SALT)
+    return slices.with_cuts(rows, "left_anti").unionByName(spread, allowMissingColumns=True)
 
 
 def _broadcast_join(rows: DataFrame, carries: DataFrame, on: list[str]) -> DataFrame:

@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql.types import DataType, MapType
 
 from spanwise.functions.columns import col, require_columns
-from spanwise.functions.instants import NO_TIME, ONE_DAY, TIME_TYPES, shift
+from spanwise.functions.instants import NO_TIME, ONE_DAY, TIME_TYPES, resolution, shift
 
 
 @dataclass(frozen=True)
@@ -96,6 +96,10 @@ class HistorySpec:
         """The end of a row that directly precedes ``start``."""
         return shift(start, self.time_type(history), -self.offset)
 
+    def seamless(self, history: DataFrame) -> HistorySpec:
+        """The same ranges with the least offset, so that no instant falls into a cut."""
+        return replace(self, offset=min(self.offset, resolution(self.time_type(history))))
+
 
 @dataclass(frozen=True)
 class SnapshotSpec:

@@ -39,7 +39,7 @@ def keep_daily_usage(
     The state is the value of ``by`` in force in the fixed ``history``, or null. Redelivered facts
     count once, however late they come, and facts without a time are ignored.
     """
-    flat = materialize(flatten_history(history, spec, [by]))
+    flat = materialize(flatten_history(history, spec.seamless(history), [by]))
     at = col(columns.at)
 
     def apply(batch: DataFrame, batch_id: int) -> None:

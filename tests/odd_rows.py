@@ -44,7 +44,7 @@ CHOICES = {
     "loaded_at": [datetime(2024, 1, day) for day in (1, 4, 9)],
     "recorded_at": MOMENTS[:5],
     "received_at": MOMENTS,
-    "polled_at": [*MOMENTS, None],
+    "polled_at": [*MOMENTS, *(moment + timedelta(microseconds=500) for moment in MOMENTS), None],
     "grade": ["A", "a", ""],
     "article_code": ["1", "1", "01", "", None],
     "depot_code": [" ", " ", " ", ""],

@@ -4,14 +4,16 @@ from __future__ import annotations
 
 import random
 from collections import Counter, defaultdict
+from datetime import timedelta
 from itertools import pairwise
 
 import pytest
 from pyspark.sql import functions as F
 
+from spanwise import HistorySpec
 from spanwise.operators import corrections, in_force, joins, reports
 from tests import brute_force
-from tests.support import CLOSED, DAY_ZERO, HISTORY, bag, messy_rows, on, table
+from tests.support import CLOSED, DAY_ZERO, HISTORY, bag, messy_rows, on, spans, table
 
 ROWS = messy_rows(10)
 IN_FORCE = brute_force.in_force(ROWS)
@@ -70,6 +72,13 @@ def test_every_fact_gets_the_state_of_its_moment(spark, history, either_plan):
     assert bag(joined) == Counter((*fact, *IN_FORCE.get(fact, (None,) * 3)[1:3]) for fact in facts)
 
 
+def test_facts_next_to_a_nested_row_find_the_row_around_it(spark):
+    facts = table(spark, [(1, 14), (1, 16)], "id bigint, at date")
+    weekly = HistorySpec("id", offset=timedelta(days=7))
+    joined = joins.point_in_time_join(facts, "at", table(spark, spans("a1-29 b15-15")), weekly)
+    assert bag(joined) == Counter([(1, 14, "a", 1), (1, 16, "a", 1)])
+
+
 def test_aligned_histories_change_whenever_either_does(spark, history, either_plan):
     other_rows = messy_rows(12)
     other = brute_force.in_force(other_rows)
