@@ -12,6 +12,7 @@ from spanwise.operators.joins import align_histories, point_in_time_join
 from spanwise.operators.merge import merge_adjacent
 from spanwise.operators.repair import conflict_report, repair_summary, resolve_conflicts
 from spanwise.operators.snapshots import snapshot_envelopes, snapshots_to_history
+from spanwise.plans.scratch import materialize
 from spanwise.sources.csv_table import read_history_csv, write_history_csv
 from spanwise.sources.table import Table
 from spanwise.spec import HistorySpec, SnapshotSpec
@@ -28,6 +29,7 @@ __all__ = [
     "flatten_history",
     "format_validity",
     "history_as_of",
+    "materialize",
     "merge_adjacent",
     "parse_validity",
     "point_in_time_join",
