@@ -89,12 +89,12 @@ class Location:
         finally:
             reader.close()
 
-    def create(self, line: str) -> None:
-        """Create a one-line file that appears either whole or not at all."""
+    def create(self, content: str | bytes) -> None:
+        """Create a small file that appears either whole or not at all."""
         draft = self.parent / f".{uuid.uuid4().hex}.draft"
         stream = self._fs.create(draft._path, False)
         try:
-            stream.write(line.encode())
+            stream.write(content.encode() if isinstance(content, str) else content)
         finally:
             stream.close()
         draft.move_to(self)
