@@ -6,6 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spanwise.functions.columns import col
+from spanwise.plans.scratch import materialize
+
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def text_of(name: str) -> Column:
@@ -21,6 +24,17 @@ def unused_name(rows: DataFrame, name: str) -> str:
     return name
 
 
+def settle(rows: DataFrame) -> DataFrame:
+    """``materialize`` the result of a large shuffle, and let the executors free its files at once."""
+    settings = rows.sparkSession.conf
+    before = settings.get(_FREE_SHUFFLES)
+    settings.set(_FREE_SHUFFLES, "true")
+    try:
+        return materialize(rows)
+    finally:
+        settings.set(_FREE_SHUFFLES, before)
+
+
 def is_held_out(id_col: str = "doc_id") -> Column:
     """Whether a row is in the fixed quarter of all ids that models are not fitted on."""
     return (F.crc32(col(id_col).cast("string").cast("binary")) % 4).eqNullSafe(2)

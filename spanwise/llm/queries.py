@@ -6,15 +6,26 @@ result also shows how well its model does on unseen texts.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spanwise.llm.bpe import decode_tokens, encode_texts
+from spanwise.llm.embedding_dedup import find_similar_vectors
 from spanwise.llm.exact_dedup import find_exact_duplicates
 from spanwise.llm.frames import is_held_out, text_of
 from spanwise.llm.language import fit_language_model, identify_language
+from spanwise.llm.line_dedup import deduplicate_lines
 from spanwise.llm.packing import pack_sequences
+from spanwise.llm.quality import fit_quality_model, score_quality
 from spanwise.llm.secrets import PATTERNS, RANDOM, fit_thresholds, scan_secrets
 from spanwise.llm.simhash import find_near_duplicates
+from spanwise.llm.toxicity import fit_lexicon, score_toxicity
+
+MIN_QUALITY_SCORE = 0.7
+MIN_TOXICITY_SCORE = 0.3
+TOKENIZER_FILE = "word_bpe_49k.json"
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,5 +88,71 @@ FROM digests WINDOW copies AS (PARTITION BY text_sha256)
 """
 
 
+def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the lines that repeat, or nearly repeat, an earlier one of the corpus."""
+    return deduplicate_lines(_table(spark, data_dir, "documents"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is of good quality, and whether that is likely enough to keep it."""
+    docs = _table(spark, data_dir, "documents")
+    model = fit_quality_model(docs, _table(spark, data_dir, "labels").filter(~is_held_out()))
+    return score_quality(docs, model).select(_verdict(MIN_QUALITY_SCORE))
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each vector, its links to those of its label with a cosine of 0.98, and which one stays."""
+    return find_similar_vectors(_table(spark, data_dir, "embeddings"))
+
+
+NEAR_DUPLICATE_EMBEDDINGS_SQL = """
+WITH RECURSIVE usable AS (
+    SELECT vec_id, label, embedding::DOUBLE[] AS vector FROM embeddings
+    WHERE list_bool_and([coalesce(isfinite(x), false) FOR x IN embedding])
+      AND list_bool_or([x != 0 FOR x IN embedding])),
+links AS (
+    SELECT a.vec_id, b.vec_id AS other FROM usable a JOIN usable b USING (label)
+    WHERE a.vec_id != b.vec_id AND list_cosine_similarity(a.vector, b.vector) >= 0.98),
+reached(vec_id, other) AS (
+    SELECT vec_id, vec_id FROM embeddings
+    UNION
+    SELECT reached.vec_id, links.other FROM reached JOIN links ON links.vec_id = reached.other)
+SELECT vec_id, (SELECT count(*) FROM links WHERE links.vec_id = reached.vec_id) AS n_links,
+       min(other) AS component_id, vec_id = min(other) AS kept
+FROM reached GROUP BY vec_id
+"""
+
+
+def tokenized_documents(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Each document's number of tokens, with digests of their ids and of their decoded text.
+
+    The tokenizer is looked for in the folder that ``TOKENIZER_DIR`` names, unless one is given.
+    """
+    tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    encoded = encode_texts(_table(spark, data_dir, "documents"), tokenizer)
+    return decode_tokens(encoded, tokenizer).select(
+        "doc_id",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(" ", F.col("token_ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is toxic, whether to flag it, and in how many clauses."""
+    docs = _table(spark, data_dir, "documents")
+    lexicon = fit_lexicon(docs, _table(spark, data_dir, "labels").filter(~is_held_out()))
+    return score_toxicity(docs, lexicon).select(
+        *_verdict(MIN_TOXICITY_SCORE), F.size("clauses").alias("n_clauses")
+    )
+
+
+def _verdict(threshold: float) -> list[Column]:
+    predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
+    return [F.col("doc_id"), is_held_out().alias("held_out"), F.col("score"), predicted]
+
+
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
