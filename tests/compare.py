@@ -10,16 +10,13 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from spanwise.queries.catalog import SCHEMAS
-
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process database with a view for each table in ``data_dir``."""
     database = duckdb.connect()
-    for name in SCHEMAS:
-        path = Path(data_dir, f"{name}.parquet")
+    for path in Path(data_dir).glob("*.parquet"):
         files = path / "*.parquet" if path.is_dir() else path
-        database.sql(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
+        database.sql(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
     return database
 
 
