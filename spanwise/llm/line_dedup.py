@@ -75,7 +75,7 @@ def deduplicate_lines(
         panels = _stray_panels(with_component(others, around_pivots), block_lines)
         components = connected_components(verify(panels).union(around_pivots))
 
-        removed = settle(_removed_lines(lines, with_component(nodes, components)))
+        removed = settle(_removed_lines(lines, nodes, components))
         removed = store(removed, f"{result_folder}/rows")
 
     return _without_lines(texts, removed).withColumnsRenamed({"id": id_col, "text": text_col})
@@ -84,7 +84,10 @@ def deduplicate_lines(
 def _lines(texts: DataFrame) -> DataFrame:
     """Each ``line`` that is not blank, with its ``digest`` and its ``place`` in the corpus."""
     lines = texts.select("id", "text_hash", F.posexplode(F.split("text", "\n")).alias("number", "line"))
-    line = F.btrim("line", F.lit(_OUTER_SPACE))
+    # Trimming walks through every character, so a look at the outer bytes comes first.
+    octets = F.col("line").cast("binary")
+    is_padded = F.least(octets.substr(1, 1), octets.substr(-1, 1)) <= F.lit(b" ")
+    line = F.when(is_padded, F.btrim("line", F.lit(_OUTER_SPACE))).otherwise(F.col("line"))
     place = F.struct(F.isnull("id").alias("is_nameless"), "id", "number", "text_hash")
     return lines.filter(line != "").select(
         line.alias("line"), F.unhex(F.md5(line)).alias("digest"), place.alias("place")
@@ -188,17 +191,18 @@ def _compare_panels(
         yield [nodes[places] for places in sets.spanning_links()]
 
 
-def _removed_lines(lines: DataFrame, nodes: DataFrame) -> DataFrame:
+def _removed_lines(lines: DataFrame, nodes: DataFrame, components: DataFrame) -> DataFrame:
     """For each document that loses any, the numbers of the lines that are not first of their kind."""
-    firsts = nodes.groupBy("component").agg(
-        F.min("first_place").alias("kept_place"), F.sum("copies").alias("occurrences")
-    )
-    repeated = join_null_safe(
-        nodes.select("digest", "component"), firsts.filter("occurrences > 1"), ["component"]
+    repeated = settle(
+        nodes.join(components, "node", "left")
+        .filter("copies > 1 OR component IS NOT NULL")
+        .select("digest", "first_place", F.coalesce("component", "node").alias("component"))
     )
+    firsts = repeated.groupBy("component").agg(F.min("first_place").alias("kept_place"))
+    hashed = F.xxhash64("digest")
+    suspects, _ = BloomFilter.of_all(repeated, hashed).split(lines.drop("line"), hashed)
     return (
-        lines.drop("line")
-        .join(repeated, "digest")
+        suspects.join(join_null_safe(repeated, firsts, ["component"]), "digest")
         .filter("place != kept_place")
         .groupBy("place.id", "place.text_hash")
         .agg(F.sort_array(F.collect_set("place.number")).alias("removed_lines"))
