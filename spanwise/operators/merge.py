@@ -35,21 +35,17 @@ def merge_runs(
     source: DataFrame | None = None,
 ) -> DataFrame:
     """One row per run of rows that agree in the ``state`` columns, with further aggregates."""
+    bounds = F.min(spec.start).alias(spec.valid_from), F.max(spec.end).alias(spec.valid_to)
     return (
         _label_runs(history, spec, state, source)
-        .groupBy(*cols(state), _RUN)
-        .agg(
-            F.min(spec.start).alias(spec.valid_from),
-            F.max(spec.end).alias(spec.valid_to),
-            *aggregates,
-        )
-        .drop(_RUN)
+        .transform(lambda rows: rows.groupBy(*cols(state), _RUN).agg(*bounds, *aggregates))
+        .rows.drop(_RUN)
     )
 
 
 def carry_run_start(history: DataFrame, spec: HistorySpec) -> DataFrame:
     """Add ``run_from`` to every row that holds time: since when its state has been unbroken."""
-    labelled = _label_runs(history.where(spec.holds_time), spec, spec.state(history))
+    labelled = _label_runs(history.where(spec.holds_time), spec, spec.state(history)).rows
     return labelled.select(*cols(history.columns), F.col(_RUN)["start"].alias("run_from"))
 
 
@@ -118,13 +114,14 @@ def _with_reach(
 
 def _label_runs(
     history: DataFrame, spec: HistorySpec, state: Sequence[str], source: DataFrame | None = None
-) -> DataFrame:
+) -> Timelines:
     # A label made of bounds, unlike a counter, puts the copies of an inverted row into one run.
     own_label = F.struct(spec.start.alias("start"), spec.end.alias("end"))
     stands_alone = any_null(cols(spec.bounds))
     continues = (spec.start <= spec.after(history, F.col(_REACH))).eqNullSafe(True)
+    label = F.when(stands_alone, own_label).otherwise(F.col(_RUN))
     return (
         _with_reach(history, spec, state, source)
         .scan(**{_RUN: last_seen(F.when(~continues & ~stands_alone, own_label))})
-        .rows.withColumn(_RUN, F.when(stands_alone, own_label).otherwise(F.col(_RUN)))
+        .transform(lambda rows: rows.withColumn(_RUN, label))
     )

@@ -1,9 +1,9 @@
 """Window functions over groups of any size.
 
 ``timelines(rows, by, order).scan(reach=max_before(end))`` means the same as the matching window
-function over ``partitionBy(by).orderBy(order)``, and is exactly that while no group is oversized.
-An oversized group is windowed slice by slice instead. Each slice is also summed up in one row, the
-same scan runs over those few rows, and its result is carried into the slices by a broadcast join.
+function over ``partitionBy(by).orderBy(order)``, and is exactly that for groups of ordinary size.
+The rows of oversized groups are stored apart and windowed slice by slice. Each slice is also summed
+up in one row, the same scan runs over those few rows, and its stored result is joined to the slices.
 """
 
 from __future__ import annotations
@@ -67,6 +67,17 @@ def max_before(value: Column) -> Scan:
     )
 
 
+def min_after(value: Column, order: Sequence[Column]) -> Scan:
+    """The least ``value`` in all later rows. It sorts them a second time, against their ``order``."""
+    backwards = [column.desc() for column in order]
+    return Scan(
+        within=lambda window: F.min(value).over(earlier(window.orderBy(*backwards))),
+        summary=lambda _: F.min(value),
+        across=lambda summary, window: F.min(summary).over(earlier(window.orderBy(F.desc(SLICE)))),
+        combine=F.least,
+    )
+
+
 def running_sum(value: Column) -> Scan:
     """The sum of ``value``, which must not be null, up to and including this row."""
     return Scan(
@@ -117,13 +128,22 @@ def _neighbor(value: Column, step: Callable[..., Column], edge: Callable[..., Co
 class Timelines:
     """Rows in groups, each in ascending order. The functions below make these.
 
-    ``join_carries`` attaches a table with one row per slice; it is None if no group is sliced.
+    A group is either in ``whole`` or, with a ``SLICE`` column, in ``sliced``. With ``few_slices``,
+    their number is bounded and a table with one row for each may be broadcast.
     """
 
-    table: DataFrame
     by: Sequence[str]
     order: Sequence[Column]
-    join_carries: Callable[[DataFrame, DataFrame, list[str]], DataFrame] | None = None
+    whole: DataFrame | None
+    sliced: DataFrame | None = None
+    few_slices: bool = True
+
+    @property
+    def table(self) -> DataFrame:
+        """All rows, with their ``SLICE`` if any group has slices."""
+        if self.whole is None or self.sliced is None:
+            return self.whole or self.sliced
+        return self.whole.unionByName(self.sliced, allowMissingColumns=True)
 
     @property
     def rows(self) -> DataFrame:
@@ -131,26 +151,41 @@ class Timelines:
         return self.table.drop(SLICE)
 
     def transform(self, step: Callable[[DataFrame], DataFrame]) -> Timelines:
-        """Add or drop columns between two scans."""
-        return replace(self, table=step(self.table))
+        """Apply a step that treats each group by itself, such as adding or dropping columns."""
+        whole, sliced = (part and step(part) for part in (self.whole, self.sliced))
+        return replace(self, whole=whole, sliced=sliced)
 
     def where(self, condition: Column) -> Timelines:
         """Drop rows between two scans."""
         return self.transform(lambda rows: rows.where(condition))
 
     def scan(self, **scans: Scan) -> Timelines:
-        """Add a column for each keyword. Chained scans share one shuffle and one sort."""
-        rows, partition = self.table, list(self.by)
-        carried = dict.fromkeys(scans, F.lit(None))
-        if self.join_carries:
-            partition.append(SLICE)
-            rows = self.join_carries(rows, self._carries(scans), partition)
-            carried = {name: F.col("__carried")[name] for name in scans}
+        """Add a column for each keyword. Chained scans share one shuffle and one sort.
+
+        If there are slices, each scan also runs a job over just their rows, to sum them up.
+        """
+        whole, sliced = self.whole, self.sliced
+        if whole is not None:
+            whole = self._windowed(whole, self.by, scans, lambda _: F.lit(None))
+        if sliced is not None:
+            partition, carries = [*self.by, SLICE], materialize(self._carries(scans))
+            carries = F.broadcast(carries) if self.few_slices else carries
+            sliced = join_null_safe(sliced, carries, partition, "left")
+            sliced = self._windowed(sliced, partition, scans, F.col("__carried").getField)
+        return replace(self, whole=whole, sliced=sliced)
+
+    def _windowed(
+        self,
+        rows: DataFrame,
+        partition: Sequence[str],
+        scans: dict[str, Scan],
+        carried: Callable[[str], Column],
+    ) -> DataFrame:
         window = Window.partitionBy(*cols(partition)).orderBy(*self.order)
         results = {
-            name: scan.combine(scan.within(window), carried[name]) for name, scan in scans.items()
+            name: scan.combine(scan.within(window), carried(name)) for name, scan in scans.items()
         }
-        return replace(self, table=rows.withColumns(results).drop("__carried"))
+        return rows.withColumns(results).drop("__carried")
 
     def _carries(self, scans: dict[str, Scan]) -> DataFrame:
         """One row per slice: what the other slices of its group contribute to each scan."""
@@ -162,8 +197,7 @@ class Timelines:
             for name, scan in scans.items()
         ]
         return (
-            self.table.where(F.col(SLICE).isNotNull())
-            .groupBy(*group, SLICE)
+            self.sliced.groupBy(*group, SLICE)
             .agg(summaries.alias("__summary"))
             .select(*group, SLICE, F.struct(*carried).alias("__carried"))
         )
@@ -182,12 +216,14 @@ def timelines(
     ``unique`` promises that no rows tie. For ``source`` see ``find_slices``.
     """
     if unique and _is_one_date(rows, order):
-        return Timelines(rows, by, order)
+        return Timelines(by, order, rows)
     rows, slices = find_slices(rows, by, _position(order), source)
     if slices is None:
-        return Timelines(rows, by, order)
-    table = _salted(rows, order, slices) if slices.tied else slices.assign(rows, _position(order))
-    return Timelines(table, by, order, _broadcast_join)
+        return Timelines(by, order, rows)
+    whole, oversized = slices.separate(rows)
+    if slices.tied:
+        return Timelines(by, order, whole, _salted(oversized, order, slices))
+    return Timelines(by, order, whole, materialize(slices.assign(oversized, _position(order))))
 
 
 def grouped_timelines(
@@ -203,47 +239,40 @@ def grouped_timelines(
     The aggregation shares the shuffle of the scans, unless that would overload a task. Then it runs
     first and so combines rows before they are shuffled.
     """
-    order, slices = order or cols(at), None
-    if _is_one_date(rows, order):
-        overloads = measure_groups(rows if source is None else source, by).skewed
-    else:
-        rows, slices = find_slices(rows, by, _position(order), source)
-        overloads = slices is not None and slices.tied
+    order = order or cols(at)
 
-    partition = [*by, SLICE] if slices else by
-    rows = slices.assign(rows, _position(order)) if slices else rows
-    rows = rows if overloads else colocate(rows, partition)
-    grouped = rows.groupBy(*cols([*partition, *at])).agg(*aggregates)
-    return Timelines(grouped, by, order, _broadcast_join if slices else None)
+    def grouped(part: DataFrame, partition: Sequence[str], overloads: bool = False) -> DataFrame:
+        part = part if overloads else colocate(part, partition)
+        return part.groupBy(*cols([*partition, *at])).agg(*aggregates)
+
+    if _is_one_date(rows, order):
+        skewed = measure_groups(rows if source is None else source, by).skewed
+        return Timelines(by, order, grouped(rows, by, skewed))
+    rows, slices = find_slices(rows, by, _position(order), source)
+    if slices is None:
+        return Timelines(by, order, grouped(rows, by))
+    whole, oversized = slices.separate(rows)
+    sliced = materialize(slices.assign(oversized, _position(order)))
+    return Timelines(by, order, grouped(whole, by), grouped(sliced, [*by, SLICE], slices.tied))
 
 
 def presliced_timelines(
     rows: DataFrame, by: Sequence[str], slice_no: Column, order: Sequence[Column]
 ) -> Timelines:
-    """Timelines whose rows know their slice, such as the blocks of files. No key may be null."""
-    return Timelines(rows.withColumn(SLICE, slice_no), by, order, _shuffle_join)
+    """Timelines of stored rows that know their slice, such as the blocks of files."""
+    return Timelines(by, order, None, rows.withColumn(SLICE, slice_no), few_slices=False)
 
 
-def _salted(rows: DataFrame, order: Sequence[Column], slices: Slices) -> DataFrame:
+def _salted(oversized: DataFrame, order: Sequence[Column], slices: Slices) -> DataFrame:
     """Assign slices so that the many rows at one position are spread by a random number.
 
     The number is stored, so that every later read and every retry of a lost task sees the same one.
     """
-    oversized = materialize(slices.with_cuts(rows, "left_semi").withColumn(_SALT, F.rand(2)))
+    salted = materialize(oversized.withColumn(_SALT, F.rand(2)))
     position = _position([*order, F.col(_SALT)])
-    finer = cut_groups(oversized, slices.by, position, slices.sizes)
-    if finer is None:
-        return slices.assign(rows, _position(order))
-    spread = finer.assign(oversized, position).drop(_SALT)
-    return slices.with_cuts(rows, "left_anti").unionByName(spread, allowMissingColumns=True)
-
-
-def _broadcast_join(rows: DataFrame, carries: DataFrame, on: list[str]) -> DataFrame:
-    return join_null_safe(rows, F.broadcast(carries), on, "left")
-
-
-def _shuffle_join(rows: DataFrame, carries: DataFrame, on: list[str]) -> DataFrame:
-    return rows.join(carries.hint("merge"), on, "left")
+    if finer := cut_groups(salted, slices.by, position, slices.sizes):
+        return finer.assign(salted, position).drop(_SALT)
+    return slices.assign(salted, _position(order)).drop(_SALT)
 
 
 def _position(order: Sequence[Column]) -> Column:

@@ -10,23 +10,26 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spanwise.functions.columns import cols, computed_once, join_null_safe, total
 from spanwise.plans.scratch import materialize
+from spanwise.sources.files import Location
 
 SLICE_ROWS_SETTING = "spark.spanwise.sliceRows"
 DEFAULT_SLICE_ROWS = 50_000
 
-# Slices grow with the table so that there are never more cuts than this. That bounds the sample,
-# the table of cuts and every table with a row per slice, which may thus be broadcast.
+# Slices grow with the oversized groups so that there are never more cuts than this. That bounds a
+# group's sample, the table of cuts and every table with a row per slice, which may thus be broadcast.
 MAX_SLICES = 32_768
 # Slicing takes extra passes, which pay off once a group would fill this many slices.
 OVERSIZED_SLICES = 4
 SAMPLES_PER_SLICE = 16
-STORED_BYTES_PER_ROW = 16
+_BYTES_PER_ROW = 16
+_FEW_FILES = 64
 _SMALL_TASK_BYTES, _LARGE_TASK_BYTES = 100_000, 8_000_000
 
 SLICE = "__slice"
@@ -68,6 +71,10 @@ class Slices:
         """Join the ``CUTS`` of each row's group, which a group of ordinary size does not have."""
         return join_null_safe(rows, F.broadcast(self.table), self.by, how)
 
+    def separate(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows of the groups of ordinary size, and those of the groups that are cut."""
+        return self.with_cuts(rows, "left_anti"), self.with_cuts(rows, "left_semi")
+
     def locate(self, rows: DataFrame, **positions: Column) -> DataFrame:
         """Add the slice of each position, by binary search in ``CUTS``; null without any cuts."""
         rows = rows.withColumns(dict.fromkeys(positions, F.when(F.col(CUTS).isNotNull(), 0)))
@@ -115,15 +122,16 @@ def measure_groups(rows: DataFrame, by: Sequence[str], effort: float = 1) -> Gro
     if is_small(rows, effort):
         return GroupSizes(0, least)
     fraction = min(1.0, SAMPLES_PER_SLICE / least)
-    all_rows, largest = (
+    rows_to_cut, largest = (
         rows.select(*cols(by))
         .sample(fraction, seed=0)
         .groupBy(*cols(by))
         .agg((F.count("*") / fraction).alias("__rows"))
-        .agg(F.sum("__rows"), F.max("__rows"))
+        .agg(F.sum(F.when(F.col("__rows") > least, F.col("__rows"))), F.max("__rows"))
         .first()
     )
-    return GroupSizes(int(largest or 0), max(least, int((all_rows or 0) / MAX_SLICES)))
+    # Aiming at half of the most slices leaves room for the error of the samples.
+    return GroupSizes(int(largest or 0), max(least, int(2 * (rows_to_cut or 0) / MAX_SLICES)))
 
 
 def cut_groups(
@@ -150,9 +158,18 @@ def cut_groups(
 
 
 def is_small(rows: DataFrame, effort: float = 1) -> bool:
-    """Whether the sources of ``rows`` are smaller than any oversized group. Runs no job."""
+    """Whether the sources of ``rows`` surely have fewer rows than an oversized group. Runs no job.
+
+    Compression can put any number of rows into a small file, so files count by their footers.
+    """
     oversized_rows = OVERSIZED_SLICES * _least_slice_rows(rows) / effort
-    return source_bytes(rows) <= oversized_rows * STORED_BYTES_PER_ROW
+    if source_bytes(rows) > oversized_rows * _BYTES_PER_ROW:
+        return False
+    files = rows.inputFiles()
+    if len(files) > _FEW_FILES or not all(file.endswith(".parquet") for file in files):
+        return False
+    stored = (Location(rows.sparkSession, unquote(file)).parquet_rows() for file in files)
+    return sum(stored) <= oversized_rows
 
 
 def colocate(rows: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from contextlib import closing
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -50,6 +51,16 @@ class Location:
     def is_file(self) -> bool:
         return self._fs.isFile(self._path)
 
+    def size(self) -> int:
+        """The bytes of a file, or of all files below a folder."""
+        return self._fs.getContentSummary(self._path).getLength()
+
+    def parquet_rows(self) -> int:
+        """The number of rows that the footer of a Parquet file states."""
+        reader = getattr(self._java, "org.apache.parquet.hadoop.ParquetFileReader")
+        with closing(reader.open(self._fs.getConf(), self._path)) as file:
+            return file.getRecordCount()
+
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
 
@@ -57,9 +68,13 @@ class Location:
         """The sorted entries of a folder, without those that Spark treats as hidden."""
         return sorted(self._entries())
 
-    def empty_files(self) -> list[str]:
-        """The ``names`` that are files without any content."""
-        return [name for name, it in self._entries().items() if not it.getLen() and it.isFile()]
+    def empty_files(self, among: Iterable[str] | None = None) -> list[str]:
+        """The entries, or those ``among`` the given names, that are files without any content."""
+        if among is None:
+            entries = self._entries()
+        else:
+            entries = {name: self._fs.getFileStatus((self / name)._path) for name in among}
+        return [name for name, it in entries.items() if not it.getLen() and it.isFile()]
 
     def files(self) -> Iterator[Location]:
         """This file, or the visible files at any depth below this folder, in name order."""
@@ -80,14 +95,14 @@ class Location:
     def set_modified(self, epoch_seconds: int) -> None:
         self._fs.setTimes(self._path, epoch_seconds * 1000, -1)
 
-    def first_line(self) -> str:
-        """The first line of a UTF-8 file."""
-        io = self._java.java.io
-        reader = io.BufferedReader(io.InputStreamReader(self._fs.open(self._path), "UTF-8"))
-        try:
-            return reader.readLine() or ""
-        finally:
-            reader.close()
+    def lines(self) -> Iterator[str]:
+        """The lines of a UTF-8 file that may be compressed, for reading the first few."""
+        io, stream = self._java.java.io, self._fs.open(self._path)
+        codecs = getattr(self._java, "org.apache.hadoop.io.compress.CompressionCodecFactory")
+        if codec := codecs(self._fs.getConf()).getCodec(self._path):
+            stream = codec.createInputStream(stream)
+        with closing(io.BufferedReader(io.InputStreamReader(stream, "UTF-8"))) as reader:
+            yield from iter(reader.readLine, None)
 
     def create(self, content: str | bytes) -> None:
         """Create a small file that appears either whole or not at all."""

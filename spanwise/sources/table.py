@@ -4,6 +4,9 @@ Overwriting a folder deletes it first, so a failure loses data. Here every write
 folder under ``data/``, and then one small file under ``_commits/`` names the folders that make up
 the table. Until that file exists nothing has changed, and no commit ever removes anything. A table
 has one writer at a time.
+
+Small writes are folded with others of about their size, so a commit names few folders and a large
+one is rewritten only once the later writes have grown to half of it.
 """
 
 from __future__ import annotations
@@ -12,19 +15,20 @@ import json
 import uuid
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field
+from functools import reduce
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from spanwise.functions.columns import cols, join_null_safe
+from spanwise.functions.columns import col, cols, join_null_safe
 from spanwise.sources.files import Location, literal
 
-# An upsert writes only its own rows, as a patch. This many patches are folded into the table.
+# An upsert writes only its own rows, as a patch. Folding starts at this many patches or appends.
 MAX_PATCHES = 8
 
-_VERSION, _DELETED = "__version", "__deleted"
+_VERSION, _DELETED, _YEAR = "__version", "__deleted", "__year"
 
 
 @dataclass(frozen=True)
@@ -36,15 +40,21 @@ class Commit:
     folders: Sequence[str] = ()
     patches: Sequence[str] = ()
     patch_keys: Sequence[str] = ()
+    dated_by: str | None = None
     mark: Any = None
 
 
 class Table:
-    """The table stored at ``path``, which need not exist yet."""
+    """The table stored at ``path``, which need not exist yet.
+
+    A new table that is ``dated_by`` a column keeps its rows in a folder per year of it, in time
+    order, so that reads of recent rows skip the others. Open ends get the year 9999 to themselves.
+    """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, dated_by: str | None = None) -> None:
         self.spark = spark
         self.path = str(path)
+        self._dated_by = dated_by
         self._commits = Location(spark, f"{path}/_commits")
         self._version = len(self._commits.names())
 
@@ -54,8 +64,8 @@ class Table:
         while self._commit_file(self._version + 1).exists():
             self._version += 1
         if not self._version:
-            return Commit()
-        return Commit(**json.loads(self._commit_file(self._version).first_line()))
+            return Commit(dated_by=self._dated_by)
+        return Commit(**json.loads(next(self._commit_file(self._version).lines())))
 
     def exists(self) -> bool:
         return self.head.version > 0
@@ -63,30 +73,30 @@ class Table:
     def create_if_missing(self, columns: str) -> None:
         """Start an empty table with the given DDL column list, unless there is a table already."""
         if not self.exists():
-            self._commit(Commit(), None, schema=StructType.fromDDL(columns).jsonValue())
+            self._commit(self.head, None, schema=StructType.fromDDL(columns).jsonValue())
+
+    def read(self, since: Column | None = None) -> DataFrame:
+        """The current rows. Later commits do not change the DataFrame.
 
-    def read(self) -> DataFrame:
-        """The current rows. Later commits do not change the DataFrame."""
+        A dated table may leave out the rows before the time ``since``, and does not open their files.
+        """
         head = self.head
         if not head.version:
             raise FileNotFoundError(f"no table has been written to {self.path}")
-        rows = self._scan(head.folders, StructType.fromJson(head.schema))
+        rows = self._scan_rows(head.folders, head, since)
         if not head.patches:
             return rows
-        keys = head.patch_keys
-        schema = StructType.fromJson(head.schema).add(_DELETED, "boolean").add(_VERSION, "integer")
-        patches = self._scan(head.patches, schema)
-        latest = patches.groupBy(*cols(keys)).agg(F.max(_VERSION).alias(_VERSION))
-        patched = join_null_safe(patches, latest, [*keys, _VERSION], "left_semi")
-        return join_null_safe(rows, latest, keys, "left_anti").unionByName(
+        latest, patched = self._scan_patches(head.patches, head)
+        return join_null_safe(rows, latest, head.patch_keys, "left_anti").unionByName(
             patched.where(~F.col(_DELETED)).drop(_DELETED, _VERSION)
         )
 
     def replace(self, rows: DataFrame, mark: Any = None) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
-        head, folder = self.head, self._write(rows)
+        head = self.head
+        folder = self._write(rows, head.dated_by)
         self._commit(head, mark, schema=rows.schema.jsonValue(), folders=[folder], patches=[])
-        return self._scan([folder], rows.schema)
+        return self.read()
 
     def append(self, rows: DataFrame, mark: Any = None) -> None:
         """Add ``rows`` to a table that is not upserted into."""
@@ -94,7 +104,10 @@ class Table:
         if head.patches:
             raise ValueError(f"{self.path} is maintained by upserts and cannot be appended to")
         self._check_columns(rows, head)
-        folders = [*head.folders, self._write(rows)]
+        folders = list(head.folders)
+        if len(folders) >= MAX_PATCHES and (small := self._foldable(folders)) > 1:
+            folders[-small:] = [self._write(self._scan_rows(folders[-small:], head), head.dated_by)]
+        folders.append(self._write(rows, head.dated_by))
         self._commit(head, mark, schema=head.schema or rows.schema.jsonValue(), folders=folders)
 
     def upsert(
@@ -110,9 +123,11 @@ class Table:
             self.replace(rows, mark)
             return
         self._check_columns(rows, head)
-        if len(head.patches) >= MAX_PATCHES or (head.patches and head.patch_keys != list(keys)):
+        if head.patches and head.patch_keys != list(keys):
             self.consolidate()
-            head = self.head
+        elif len(head.patches) >= MAX_PATCHES:
+            self._fold_patches(head)
+        head = self.head
         rows = rows.withColumn(_DELETED, F.lit(False))
         if removed is not None:
             deletions = removed.select(*cols(keys), F.lit(True).alias(_DELETED))
@@ -137,13 +152,47 @@ class Table:
             if dict(rows.dtypes) != stored:
                 raise ValueError(f"{self.path} has the columns {stored}, not {dict(rows.dtypes)}")
 
+    def _foldable(self, folders: Sequence[str]) -> int:
+        """How many of the newest folders to fold: none may be over twice the size of the newer."""
+        sizes = [Location(self.spark, f"{self.path}/data/{name}").size() for name in folders[::-1]]
+        return next((n for n in range(1, len(sizes)) if sizes[n] > 2 * sum(sizes[:n])), len(sizes))
+
+    def _fold_patches(self, head: Commit) -> None:
+        small = self._foldable([*head.folders, *head.patches])
+        if small == len(head.folders) + len(head.patches):
+            self.consolidate()
+        elif small > 1:
+            folded = self._write(self._scan_patches(head.patches[-small:], head)[1])
+            self._commit(head, None, patches=[*head.patches[:-small], folded])
+
+    def _scan_rows(
+        self, folders: Sequence[str], head: Commit, since: Column | None = None
+    ) -> DataFrame:
+        schema = StructType.fromJson(head.schema)
+        if not (head.dated_by and folders):
+            return self._scan(folders, schema)
+        schema.add(_YEAR, "integer")
+        rows = reduce(DataFrame.union, (self._scan([folder], schema) for folder in folders))
+        return (rows if since is None else rows.where(F.col(_YEAR) >= F.year(since))).drop(_YEAR)
+
+    def _scan_patches(self, patches: Sequence[str], head: Commit) -> tuple[DataFrame, DataFrame]:
+        """The keys that the patches touch, and for each the rows and deletions of its last one."""
+        keys = head.patch_keys
+        schema = StructType.fromJson(head.schema).add(_DELETED, "boolean").add(_VERSION, "integer")
+        rows = self._scan(patches, schema)
+        latest = rows.groupBy(*cols(keys)).agg(F.max(_VERSION).alias(_VERSION))
+        return latest, join_null_safe(rows, latest, [*keys, _VERSION], "left_semi")
+
     def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
         paths = (literal(f"{self.path}/data/{folder}") for folder in folders)
         return self.spark.read.schema(schema).parquet(*paths)
 
-    def _write(self, rows: DataFrame) -> str:
-        folder = uuid.uuid4().hex
-        rows.write.parquet(f"{self.path}/data/{folder}")
+    def _write(self, rows: DataFrame, dated_by: str | None = None) -> str:
+        folder, writer = uuid.uuid4().hex, rows.write
+        if dated_by:
+            dated = rows.withColumn(_YEAR, F.year(col(dated_by))).hint("rebalance", _YEAR)
+            writer = dated.sortWithinPartitions(_YEAR, col(dated_by)).write.partitionBy(_YEAR)
+        writer.parquet(f"{self.path}/data/{folder}")
         return folder
 
     def _commit(self, head: Commit, mark: Any, **changes: Any) -> None:

@@ -8,7 +8,7 @@ from unittest import mock
 import pytest
 
 from spanwise.operators import in_force, merge, neighbors, repair, snapshots
-from spanwise.plans import scratch
+from spanwise.plans import scans, scratch
 from spanwise.sources.files import Location
 from tests.support import CLOSED, DUMPS, SNAPSHOTS, messy_rows, messy_snapshots, on, settings, table
 
@@ -55,6 +55,17 @@ def test_hot_keys_are_spread_and_only_joined_to_their_slices(
     assert not re.search(f"SortMergeJoin|ShuffledHashJoin|{NEVER}", plan)
 
 
+def test_chained_sliced_scans_read_their_input_once(history, plan_of, tiny_slices):
+    ordered, sizes = scans.timelines(history, ["id"], [CLOSED.start]), []
+    for _ in range(4):
+        ordered = ordered.scan(valid_to=scans.max_before(CLOSED.end))
+        plan = plan_of(ordered.rows)
+        sizes.append(len(re.findall(r"^\(\d+\) ", plan, re.MULTILINE)))
+        assert plan.count(history.inputFiles()[0].split("/")[-3]) == 1
+        assert shuffles(plan) == 2
+    assert sizes[3] - sizes[2] == sizes[2] - sizes[1]
+
+
 def test_snapshots_become_a_history_behind_one_shuffle(spark, plan_of):
     dumps = scratch.materialize(table(spark, messy_snapshots(7), SNAPSHOTS))
     assert shuffles(plan_of(snapshots.snapshots_to_history(dumps, DUMPS))) == 1

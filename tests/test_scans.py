@@ -56,8 +56,17 @@ def test_even_tables_are_not_sliced(skewed, tiny_slices):
     assert slices.SLICE not in ordered.table.columns
 
 
-def test_slices_grow_so_that_their_number_is_bounded(skewed, tiny_slices, monkeypatch):
+@pytest.mark.parametrize("more_cold_rows", [0, 30_000])
+def test_slices_grow_with_the_hot_rows_alone(spark, skewed, tiny_slices, monkeypatch, more_cold_rows):
     monkeypatch.setattr(slices, "MAX_SLICES", 20)
-    _, cuts = slices.find_slices(skewed, ["key"], F.col("at"))
-    assert cuts.sizes.rows_per_slice == 150
+    cold = spark.range(more_cold_rows).selectExpr("-1 - id", "id", "0")
+    _, cuts = slices.find_slices(skewed.union(cold), ["key"], F.col("at"))
+    assert cuts.sizes.rows_per_slice == 100
     assert 0 < cuts.cuts <= 20
+
+
+def test_a_hot_key_is_found_however_well_it_compresses(spark, tmp_path):
+    spark.range(20_000_000).select(F.lit(1).alias("key")).write.parquet(f"{tmp_path}/a b%20")
+    rows = spark.read.parquet(f"{tmp_path}/a b%20")
+    assert slices.source_bytes(rows) < 500_000
+    assert slices.measure_groups(rows, ["key"]).most_slices > 300
