@@ -14,8 +14,16 @@ from pyspark.sql import functions as F
 
 from spanwise.functions.columns import cols, fields, total
 from spanwise.operators.in_force import precedence
-from spanwise.plans.overlay import hiding, overlay
-from spanwise.plans.scans import earlier, following, grouped_timelines, max_before, previous
+from spanwise.plans.overlay import MAY_HIDE, MAY_YIELD, hiding, overlay
+from spanwise.plans.scans import (
+    earlier,
+    following,
+    grouped_timelines,
+    max_before,
+    min_after,
+    previous,
+    timelines,
+)
 from spanwise.spec import HistorySpec
 
 
@@ -134,5 +142,15 @@ def _cut_rows(
     # Keeping the original range stops the pieces of different rows from being fused.
     origin = {"__row_from": spec.start, "__row_to": spec.end}
     keep = [*origin, *spec.payload(history)]
-    pieces = overlay(history.withColumns(origin), spec, hiding(is_hidden), keep, source)
+    order = [*outer_first(spec), *cols(spec.payload(history))]
+
+    def triage(rows: DataFrame) -> DataFrame:
+        scanned = timelines(rows.distinct(), spec.keys, order, source=rows, unique=True).scan(
+            __latest_before=max_before(spec.end), __earliest_after=min_after(spec.end, order)
+        )
+        is_nested = (F.col("__latest_before") >= spec.end).eqNullSafe(True).alias(MAY_HIDE)
+        encloses = (F.col("__earliest_after") <= spec.end).eqNullSafe(True).alias(MAY_YIELD)
+        return scanned.rows.select(*cols(rows.columns), is_nested, encloses)
+
+    pieces = overlay(history.withColumns(origin), spec, hiding(is_hidden), keep, source, triage)
     return pieces.select(*cols(history.columns))

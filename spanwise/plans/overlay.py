@@ -12,7 +12,8 @@ rows to the rows they overlap would be quadratic in a crowded timeline, so we zo
 4. Neighbouring fragments are fused into *pieces*, and segment numbers turn back into times.
 
 All of this happens behind one shuffle. An oversized key is first cut into time slices that are
-overlaid separately, and a second shuffle then joins the pieces that meet at a cut.
+overlaid separately, and a second shuffle then joins the pieces that meet at a cut. If many of its
+rows span many slices without hiding each other, a *triage* keeps them out of those slices.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from spanwise.functions.columns import cols
+from spanwise.functions.columns import cols, join_null_safe
 from spanwise.plans.scans import earlier, so_far
 from spanwise.plans.scratch import materialize
 from spanwise.plans.slices import CUTS, SLICE, Slices, colocate, cut_groups, measure_groups
@@ -30,11 +31,16 @@ from spanwise.spec import HistorySpec
 
 FILLS_CELL = "__fills_cell"
 CONTESTED = "__contested"
+MAY_HIDE, MAY_YIELD = "__may_hide", "__may_yield"
 
 Rule = Callable[[DataFrame, WindowSpec], DataFrame]
 """Takes fragments and the window of their cell. It applies the effects of the ``FILLS_CELL``
 fragments on the others, and marks as ``CONTESTED`` those on which the rest may yet have any."""
 
+Triage = Callable[[DataFrame], DataFrame]
+"""Takes whole keys and returns their distinct rows, with whether each ``MAY_HIDE`` another row and
+``MAY_YIELD`` to one. It suits rules under which a piece never joins that of another row."""
+
 # Each cell is this many times as wide as the next narrower one. Smaller steps take more sorts, but
 # make fewer fragments where many rows overlap, as they tend to in an oversized key.
 _ZOOM, _CROWDED_ZOOM = 16, 7
@@ -46,6 +52,8 @@ _START, _STOP, _STOP_NO = "__start", "__stop", "__stop_no"
 # A fragment's first and last segment.
 _FIRST, _LAST = "__first", "__last"
 _CELL, _FINISHED = "__cell", "__finished"
+# The slices in which a row starts and stops.
+_HEAD, _TAIL = "__head", "__tail"
 
 
 def hiding(is_hidden: Callable[[WindowSpec, Column], Column]) -> Rule:
@@ -78,6 +86,7 @@ def overlay(
     rule: Rule,
     keep: Sequence[str],
     source: DataFrame | None = None,
+    triage: Triage | None = None,
 ) -> DataFrame:
     """Apply ``rule`` at every instant and return what is left of the rows.
 
@@ -94,9 +103,9 @@ def overlay(
         slices = cut_groups(rows, spec.keys, F.explode(F.array(_START, _STOP)), sizes)
 
     if slices:
-        ordinary = slices.with_cuts(rows, "left_anti")
+        ordinary, oversized = slices.separate(rows)
         pieces = _overlay_whole_keys(ordinary, spec.keys, rule, keep, sizes.rows_per_slice)
-        pieces = pieces.unionByName(_overlay_in_slices(rows, slices, rule, keep))
+        pieces = pieces.unionByName(_overlay_in_slices(oversized, slices, rule, keep, triage))
     else:
         pieces = _overlay_whole_keys(rows, spec.keys, rule, keep, sizes.largest)
 
@@ -116,13 +125,20 @@ def _overlay_whole_keys(
 
 
 def _overlay_in_slices(
-    rows: DataFrame, slices: Slices, rule: Rule, keep: Sequence[str]
+    rows: DataFrame, slices: Slices, rule: Rule, keep: Sequence[str], triage: Triage | None
 ) -> DataFrame:
     group = [SLICE, *slices.by]
+    located, untouched = materialize(_located(rows, slices)), None
+    spanning = _spanning(located, slices)
+    if triage and located.agg(F.avg(F.col(_TAIL) - F.col(_HEAD)) > 1).first()[0]:
+        located, spanning, untouched = _set_aside(materialize(triage(located)), slices)
+
     tasks = max(rows.sparkSession.sparkContext.defaultParallelism, slices.cuts // _EFFORT)
-    parts = _slice(rows, slices, rule).repartition(tasks, *cols(group))
-    widths = _widths(slices.sizes.rows_per_slice, _CROWDED_ZOOM)
-    return _join_across_cuts(_zoom(parts, group, rule, keep, widths), slices, keep)
+    parts = _slice(located, spanning, slices, rule).repartition(tasks, *cols(group))
+    pieces = _zoom(parts, group, rule, keep, _widths(slices.sizes.rows_per_slice, _CROWDED_ZOOM))
+    if untouched is not None:
+        pieces = pieces.union(untouched.select(*cols(pieces.columns)))
+    return _join_across_cuts(pieces, slices, keep)
 
 
 def _zoom(
@@ -209,26 +225,79 @@ def _fuse(parts: DataFrame, stretch: WindowSpec, begin: Column, end: Column) ->
     )
 
 
-def _slice(rows: DataFrame, slices: Slices, rule: Rule) -> DataFrame:
-    """Cut the rows of oversized keys into a head, a tail and the whole slices between."""
-    start, stop, head, tail = F.col(_START), F.col(_STOP), F.col("__head"), F.col("__tail")
-    located = slices.locate(slices.with_cuts(rows, "inner"), __head=start, __tail=stop)
-    starts_at_cut = F.get(CUTS, head - 1).eqNullSafe(start)
-    stops_at_cut = F.get(CUTS, tail - 1).eqNullSafe(stop)
+def _located(rows: DataFrame, slices: Slices) -> DataFrame:
+    ends = {_HEAD: F.col(_START), _TAIL: F.col(_STOP)}
+    return slices.locate(slices.with_cuts(rows), **ends).drop(CUTS)
+
 
-    ends = F.when(~starts_at_cut & (head < tail), F.array(head, tail)).otherwise(F.array(tail))
-    partial = located.select(*cols(rows.columns), F.explode(ends).alias(SLICE))
+def _is_on_cut(bound: str, slice_no: str) -> Column:
+    return F.get(CUTS, F.col(slice_no) - 1).eqNullSafe(F.col(bound))
 
+
+def _spanning(located: DataFrame, slices: Slices) -> DataFrame:
+    """The distinct rows that span whole slices, with the ``_FIRST`` and ``_LAST`` of those."""
+    starts_at_cut, stops_at_cut = _is_on_cut(_START, _HEAD), _is_on_cut(_STOP, _TAIL)
     # Slices bound how many rows span the same slices, except for rows with both ends on a cut.
-    salt = F.pmod(F.hash(*cols(rows.columns)), slices.sizes.most_slices)
-    spanning = located.select(
-        *cols(rows.columns),
-        (head + (~starts_at_cut).cast("int")).alias(_FIRST),
-        (tail - 1).alias(_LAST),
-        F.when(starts_at_cut & stops_at_cut, salt).alias(_CELL),
+    salt = F.pmod(F.hash(*cols(located.columns)), slices.sizes.most_slices)
+    spans = {
+        _FIRST: F.col(_HEAD) + (~starts_at_cut).cast("int"),
+        _LAST: F.col(_TAIL) - 1,
+        _CELL: F.when(starts_at_cut & stops_at_cut, salt),
+    }
+    spanning = slices.with_cuts(located).withColumns(spans).drop(CUTS, _HEAD, _TAIL)
+    return spanning.where(F.col(_FIRST) <= F.col(_LAST)).distinct()
+
+
+def _set_aside(judged: DataFrame, slices: Slices) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The rows to overlay, the whole slices in which they need it, and the pieces that are final.
+
+    A row that neither hides nor yields is final as a whole. Any other is final where it spans slices
+    that no hiding row reaches.
+    """
+    is_involved = F.col(MAY_HIDE) | F.col(MAY_YIELD)
+    involved = judged.where(is_involved).drop(MAY_HIDE, MAY_YIELD)
+    runs = F.broadcast(_runs_of_slices(judged, slices))
+    spanning = (
+        join_null_safe(_spanning(involved, slices), runs, slices.by)
+        .withColumns({_FIRST: F.greatest(_FIRST, "__from"), _LAST: F.least(_LAST, "__to")})
+        .where(F.col(_FIRST) <= F.col(_LAST))
+        .drop("__from", "__to")
+    )
+    across = {
+        SLICE: F.col(_FIRST),
+        _START: F.get(CUTS, F.col(_FIRST) - 1),
+        _STOP: F.get(CUTS, F.col(_LAST)),
+    }
+    calm = slices.with_cuts(spanning.where("NOT __reached")).withColumns(across)
+    final = calm.unionByName(judged.where(~is_involved), allowMissingColumns=True)
+    return involved, spanning.where("__reached").drop("__reached"), final
+
+
+def _runs_of_slices(judged: DataFrame, slices: Slices) -> DataFrame:
+    """Each key's slices in runs, ``__from`` and ``__to``, that hiding rows have ``__reached`` or not."""
+    hides = F.col(MAY_HIDE).cast("int")
+    steps = F.explode(F.create_map(F.col(_HEAD), hides, F.col(_TAIL) + 1, -hides))
+    along = Window.partitionBy(*cols(slices.by)).orderBy("__from")
+    return materialize(
+        judged.select(*cols(slices.by), steps.alias("__from", "__step"))
+        .groupBy(*cols(slices.by), "__from")
+        .agg(F.sum("__step").alias("__step"))
+        .withColumn("__reached", F.sum("__step").over(along) > 0)
+        .withColumn("__as_before", F.col("__reached").eqNullSafe(F.lag("__reached").over(along)))
+        .where("NOT __as_before")
+        .withColumn("__to", F.lead("__from").over(along) - 1)
+        .drop("__step", "__as_before")
     )
-    whole = _thin_out(spanning.where(F.col(_FIRST) <= F.col(_LAST)).distinct(), slices, rule)
-    whole = whole.select(*cols(rows.columns), F.col(_CELL).cast("int").alias(SLICE))
+
+
+def _slice(located: DataFrame, spanning: DataFrame, slices: Slices, rule: Rule) -> DataFrame:
+    """Cut the rows of oversized keys into a head, a tail and the whole slices between."""
+    start, stop, head, tail = F.col(_START), F.col(_STOP), F.col(_HEAD), F.col(_TAIL)
+    has_head = ~_is_on_cut(_START, _HEAD) & (head < tail)
+    ends = F.explode(F.when(has_head, F.array(head, tail)).otherwise(F.array(tail)))
+    columns = cols(located.drop(_HEAD, _TAIL).columns)
+    partial = slices.with_cuts(located).select(*columns, ends.alias(SLICE))
+    whole = _thin_out(spanning, slices, rule).select(*columns, F.col(_CELL).cast("int").alias(SLICE))
 
     clipped = {
         _START: F.greatest(start, F.get(CUTS, F.col(SLICE) - 1)),

@@ -3,14 +3,17 @@ from __future__ import annotations
 from collections import Counter
 from datetime import datetime, timedelta
 
+import hypothesis
 import pytest
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 
 from spanwise import HistorySpec
 from spanwise.operators import repair
+from spanwise.plans import overlay
+from spanwise.plans.slices import SLICE_ROWS_SETTING
 from tests import brute_force
-from tests.support import CLOSED, HALF_OPEN, OPEN, bag, messy_rows, spans, table
+from tests.support import CLOSED, HALF_OPEN, OPEN, bag, messy_rows, settings, spans, table
 
 # Two rows side by side inside a third, and three rows inside one another.
 REVERTS = spans("a1-25 c11-15 b16-20", 1) + spans("a26-50 b31-45 c36-40", 2)
@@ -77,7 +80,7 @@ ROW = st.tuples(
 )
 
 
-@settings(max_examples=6, deadline=None, database=None, derandomize=True)
+@hypothesis.settings(max_examples=6, deadline=None, database=None, derandomize=True)
 @given(st.lists(ROW, min_size=60, max_size=120))
 def test_repair_keeps_the_days_that_each_key_covers(spark, rows):
     repaired = bag(repair.resolve_conflicts(table(spark, rows), CLOSED))
@@ -162,3 +165,23 @@ def test_unfit_arguments_fail_before_any_job(spark):
         repair.resolve_conflicts(history, HistorySpec("id", "data", "valid_to"))
     with pytest.raises(TypeError, match="maps"):
         repair.resolve_conflicts(history.selectExpr("*", "map(1, 2) AS tags"), CLOSED)
+
+
+@pytest.mark.parametrize("offset", [1, 3])
+def test_long_crossing_rows_with_a_few_nested_ones(spark, tiny_slices, offset):
+    rows = [(key, "a", 2 * step, 2 * step + 300) for step in range(140) for key in (0, 1, None)]
+    rows += spans("x150-151 y400-420 z3-330 b200-500 a200-500 _260-560", 0) + spans("a1-9 b2-3", 2)
+    spec = HistorySpec("id", offset=timedelta(days=offset))
+    assert bag(repair.resolve_conflicts(table(spark, rows), spec)) == brute_force.repair(rows, offset)
+
+
+@pytest.mark.parametrize("inner_rows", [0, 1])
+def test_work_on_crossing_rows_grows_with_their_number(spark, monkeypatch, inner_rows):
+    overlaid, zoom = [], overlay._zoom
+    monkeypatch.setattr(overlay, "_zoom", lambda rows, *rest: overlaid.append(rows) or zoom(rows, *rest))
+    for steps in (2000, 4000):
+        rows = [(0, "a", step, step + steps) for step in range(steps)]
+        rows += [(0, "b", steps, steps)] * inner_rows
+        with settings(spark, {SLICE_ROWS_SETTING: "400"}):
+            repair.resolve_conflicts(table(spark, rows), CLOSED)
+        assert overlaid[-1].count() <= 3 * steps * inner_rows
