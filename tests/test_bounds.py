@@ -26,6 +26,13 @@ READINGS = [
     ("%d.%m.%Y", "5/1/2015", None),
     ("%Y%m%d", "20150105", "2015-01-05"),
     ("%d %b %Y", "5 Jan 2015", "2015-01-05"),
+    ("%d/%m/%y", "01/01/98", "1998-01-01"),
+    ("%d/%m/%y", "31/12/05", "2005-12-31"),
+    ("%m%d%y", "010169", "1969-01-01"),
+    ("%y%m%d", "680229", "2068-02-29"),
+    ("%A %d %b %Y", "Wednesday 01 Jan 2020", "2020-01-01"),
+    ("%A %d %b %Y", "Wed 01 Jan 2020", None),
+    ("%a, %d %b %y %H:%M", "tue, 29 Feb 00 9:05", "2000-02-29 09:05:00"),
     ("%Y-%j", "2015-32", "2015-02-01"),
     ("%Y-%m-%d %H:%M:%S", "2021-3-28 2:17:0", "2021-03-28 02:17:00"),
     ("%Y-%m-%d %H:%M:%S", "2021-03-28 24:00:00", None),
