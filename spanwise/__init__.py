@@ -14,6 +14,7 @@ from spanwise.operators.repair import conflict_report, repair_summary, resolve_c
 from spanwise.operators.snapshots import snapshot_envelopes, snapshots_to_history
 from spanwise.plans.scratch import materialize
 from spanwise.sources.csv_table import read_history_csv, write_history_csv
+from spanwise.sources.published import publish
 from spanwise.sources.table import Table
 from spanwise.spec import HistorySpec, SnapshotSpec
 
@@ -33,6 +34,7 @@ __all__ = [
     "merge_adjacent",
     "parse_validity",
     "point_in_time_join",
+    "publish",
     "read_history_csv",
     "repair_csv_files",
     "repair_summary",

@@ -6,7 +6,7 @@ import argparse
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spanwise.functions.columns import total
@@ -16,10 +16,13 @@ from spanwise.jobs.csv_repair import repair_csv_files
 from spanwise.operators.merge import merge_adjacent
 from spanwise.operators.snapshots import snapshots_to_history
 from spanwise.queries.listing import all_queries
+from spanwise.sources.published import publish, read_published
+from spanwise.sources.table import Table
 from spanwise.spec import HistorySpec, SnapshotSpec
 
 _KEY_HELP = "name of the key column; separate several with commas"
 _OFFSET_HELP = "distance from one row's end to the next row's start, such as days=3,hours=4"
+_REPLACE_HELP = "take the place of an earlier output, which may be the source and is kept aside"
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -48,6 +51,7 @@ def _repair(options: argparse.Namespace) -> None:
         options.valid_to,
         options.format,
         options.offset,
+        replace_files=options.replace,
     )
     totals = result.log.where(F.col("entry") == "total")
     fixes, records = totals.agg(total(F.col("fixes")), total(F.col("records"))).first()
@@ -58,13 +62,26 @@ def _repair(options: argparse.Namespace) -> None:
 
 def _merge(options: argparse.Namespace) -> None:
     spec = HistorySpec(options.key.split(","), options.valid_from, options.valid_to, options.offset)
-    merge_adjacent(_session().read.parquet(options.source), spec).write.parquet(options.output)
+    _write(merge_adjacent(_read(options.source), spec), options)
 
 
 def _build(options: argparse.Namespace) -> None:
     spec = SnapshotSpec(options.key.split(","), options.taken_at, options.revision)
-    snapshots = _session().read.parquet(options.source)
-    snapshots_to_history(snapshots, spec).write.parquet(options.output)
+    _write(snapshots_to_history(_read(options.source), spec), options)
+
+
+def _read(path: str) -> DataFrame:
+    table = Table(_session(), path)
+    return table.read() if table.exists() else read_published(table.spark, path)
+
+
+def _write(rows: DataFrame, options: argparse.Namespace) -> None:
+    if not options.replace:
+        rows.write.parquet(options.output)
+    elif (table := Table(rows.sparkSession, options.output)).exists():
+        table.replace(rows)
+    else:
+        publish(rows, options.output)
 
 
 def _list_queries(_: argparse.Namespace) -> None:
@@ -85,8 +102,9 @@ def _parser() -> argparse.ArgumentParser:
     for command, run in ((repair, _repair), (merge, _merge), (build, _build)):
         command.set_defaults(run=run)
         command.add_argument("key", help=_KEY_HELP)
-        command.add_argument("source", help="file or folder to read")
+        command.add_argument("source", help="file, folder or stored table to read")
         command.add_argument("output", help="folder to write")
+        command.add_argument("--replace", action="store_true", help=_REPLACE_HELP)
     for command in (repair, merge):
         command.add_argument("valid_from", help="name of the column in which ranges start")
         command.add_argument("valid_to", help="name of the column in which ranges end")

@@ -1,13 +1,16 @@
 """Split CSV files into numbered records, in parallel even within one large file.
 
-A file of modest size is split where it is read, without a shuffle. A larger one cannot simply be
-read in blocks, since a block may begin inside a quoted cell. It is read as lines, and scans over
-the blocks work out which lines belong together.
+A file of modest size is split where it is read, without a shuffle. A larger or a compressed one is
+read as lines. If none of its cells spans lines, counting the lines of each block numbers them.
+Otherwise a block may begin inside a quoted cell, and scans over the blocks work out which lines
+belong together. All three ways give the same records, and none keeps a byte-order mark.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import re
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spanwise.functions import csv_text
@@ -19,17 +22,23 @@ from spanwise.plans.slices import source_bytes
 WHOLE_FILE_SETTING = "spark.spanwise.wholeFileBytes"
 DEFAULT_WHOLE_FILE_BYTES = 32 * 2**20
 
+# The endings of the names of files that Spark decompresses.
+COMPRESSED = r"\.(?:bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)$"
+
 
 def read_csv_records(spark: SparkSession, paths: list[str]) -> DataFrame:
     """The ``path``, ``line_no``, ``line_text`` and file ``header`` of every record."""
     limit = int(spark.conf.get(WHOLE_FILE_SETTING, str(DEFAULT_WHOLE_FILE_BYTES)))
     files = spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
-    is_large = F.col("_metadata.file_size") > limit
+    by_lines = (F.col("_metadata.file_size") > limit) | F.col("_metadata.file_name").rlike(COMPRESSED)
 
-    records = _split_whole_files(files.where(~is_large))
-    if source_bytes(files) > limit and not files.where(is_large).isEmpty():
+    records = _split_whole_files(files.where(~by_lines))
+    may_need_lines = source_bytes(files) > limit or any(
+        re.search(COMPRESSED, path) for path in files.inputFiles()
+    )
+    if may_need_lines and not files.where(by_lines).isEmpty():
         lines = spark.read.text(paths, lineSep="\n", recursiveFileLookup=True)
-        records = records.unionByName(_join_lines(lines.where(is_large)))
+        records = records.unionByName(_records_of_lines(lines.where(by_lines)))
 
     text = F.col("line_text")
     without_return = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
@@ -41,34 +50,55 @@ def _split_whole_files(files: DataFrame) -> DataFrame:
     def as_utf8(record: Column) -> Column:
         return F.encode(record, "ISO-8859-1").cast("string")
 
-    records = csv_text.split_records(F.decode("content", "ISO-8859-1"))
+    content, mark = F.col("content"), csv_text.BYTE_ORDER_MARK.encode()
+    skipped = F.when(content.substr(1, len(mark)) == F.lit(mark), len(mark)).otherwise(0)
+    records = csv_text.split_records(F.decode(F.substr(content, skipped + 1), "ISO-8859-1"))
     return (
         files.select(F.col("_metadata.file_path").alias("path"), records.alias("records"))
         .withColumn("header", csv_text.header_names(as_utf8(F.get("records", 0))))
         .select("path", "header", F.posexplode_outer("records"))
         .select(
             "path",
-            (F.col("pos") + 1).cast("bigint").alias("line_no"),
-            as_utf8(F.col("col")).alias("line_text"),
+            (F.zeroifnull("pos") + 1).cast("bigint").alias("line_no"),
+            as_utf8(F.coalesce("col", F.lit(""))).alias("line_text"),
             "header",
         )
     )
 
 
-def _join_lines(lines: DataFrame) -> DataFrame:
-    # Stored once, the lines keep their places and each scan reads only the columns it needs.
+def _records_of_lines(lines: DataFrame) -> DataFrame:
+    # Stored once, the lines keep their places and each later step reads only the columns it needs.
     lines = materialize(_with_quoting(lines))
-    header = csv_text.header_names(F.min_by("text", "place")).alias("header")
-    texts = F.sort_array(F.collect_list(F.struct("number", "text")))["text"]
-    records = (
-        _number_records(lines)
-        .groupBy("path", "line_no")
-        .agg(F.array_join(texts, "\n").alias("line_text"))
+    file = Window.partitionBy("path")
+    lines_before = F.zeroifnull(F.sum("lines").over(scans.earlier(file.orderBy("block"))))
+    blocks = materialize(
+        lines.groupBy("path", "block")
+        .agg(F.count("*").alias("lines"), F.min("place").alias("first"), F.max("opens").alias("opens"))
+        .select(
+            "path",
+            "block",
+            (lines_before + 1 - F.col("first")).alias("shift"),
+            F.max("opens").over(file).alias("spans_lines"),
+        )
+    )
+    records = lines.join(blocks.where("NOT spans_lines"), ["path", "block"]).select(
+        "path", (F.col("place") + F.col("shift")).alias("line_no"), F.col("text").alias("line_text")
     )
-    headers = lines.where(F.col("block") == 0).groupBy("path").agg(header)
+    if not (spanning := blocks.where("spans_lines")).isEmpty():
+        records = records.union(_joined_lines(lines.join(spanning, ["path", "block"], "left_semi")))
+    header = csv_text.header_names(F.col("line_text")).alias("header")
+    headers = materialize(records.where("line_no = 1").select("path", header))
     return join_null_safe(records, headers, ["path"])
 
 
+def _joined_lines(lines: DataFrame) -> DataFrame:
+    """The records that these lines form. Only those of several lines are grouped."""
+    numbered = materialize(_number_records(lines))
+    texts = F.sort_array(F.collect_list(F.struct("number", "text")))["text"]
+    joined = numbered.where("NOT is_alone").groupBy("path", "line_no").agg(F.array_join(texts, "\n"))
+    return numbered.where("is_alone").select("path", "line_no", "text").union(joined)
+
+
 def _with_quoting(lines: DataFrame) -> DataFrame:
     """Whether each line ends inside a quoted cell if it ``opens`` outside one or ``stays`` in one.
 
@@ -90,7 +120,7 @@ def _with_quoting(lines: DataFrame) -> DataFrame:
 
 
 def _number_records(lines: DataFrame) -> DataFrame:
-    """Give each line its own ``number`` and the ``line_no`` of its record.
+    """Each line's own ``number``, the ``line_no`` of its record, and whether it ``is_alone`` in it.
 
     A line either ends the same way wherever it began, or keeps the side it began on, or flips it.
     So the side on which a line begins is that of the last line of the first kind, flipped once for
@@ -101,6 +131,7 @@ def _number_records(lines: DataFrame) -> DataFrame:
     certain = F.struct(number, (opens.cast("int") - flips).alias("side"))
     begins_inside = (F.coalesce("certain.side", F.lit(0)) + flips - flip).bitwiseAND(1) == 1
     continues = begins_inside & F.coalesce(closes, "next_closes", F.lit(False))
+    is_alone = (~continues & ~F.col("goes_on").eqNullSafe(True)).alias("is_alone")
     return (
         scans.presliced_timelines(lines, ["path"], F.col("block"), [F.col("place")])
         .scan(
@@ -109,6 +140,6 @@ def _number_records(lines: DataFrame) -> DataFrame:
             next_closes=scans.next_seen(closes),
         )
         .scan(certain=scans.max_before(F.when(opens == stays, certain)))
-        .scan(line_no=scans.running_sum((~continues).cast("int")))
-        .rows
+        .scan(line_no=scans.running_sum((~continues).cast("int")), goes_on=scans.following(continues))
+        .rows.select("path", "line_no", "number", "text", is_alone)
     )

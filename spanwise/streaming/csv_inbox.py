@@ -29,10 +29,13 @@ def keep_repairing(
     Exports must be moved into the folder whole. The stream only discovers their names, at most
     ``files_per_batch`` at a time; their contents are read in blocks like those of a batch run.
     """
-    spark = ledger.spark
+    spark, folder = ledger.spark, Location(ledger.spark, inbox)
     ledger.create_if_missing(_LEDGER)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
+        # An empty file starts a batch but gives it no row.
+        if empty := folder.empty_files():
+            batch = batch.union(spark.range(1).select(F.explode(F.lit(empty))))
         # The parts of one export may be discovered in different batches.
         unseen = batch.join(ledger.read(), "file_name", "left_anti")
         if names := sorted({row.file_name for row in unseen.collect()}):
@@ -40,7 +43,6 @@ def keep_repairing(
             append_once(quarantine, repair.rejected_lines(), batch_id)
             ledger.append(repair.write(output), mark=batch_id)
 
-    folder = Location(spark, inbox)
     arrivals = (
         spark.readStream.format("binaryFile")
         .schema(_LISTING)

@@ -5,7 +5,7 @@ from datetime import timedelta
 
 import pytest
 
-from spanwise import cli
+from spanwise import Table, cli
 from tests.support import SNAPSHOTS, bag, spans, table
 
 
@@ -43,6 +43,15 @@ def test_build_and_merge(spark, tmp_path):
     assert bag(spark.read.parquet(merged)) == Counter(spans("a1-4 b3-3"))
 
 
+def test_merging_in_place_works_on_plain_folders_and_stored_tables(spark, tmp_path):
+    rows, plain, stored = table(spark, spans("a1-3 a3-5")), f"{tmp_path}/plain", Table(spark, tmp_path)
+    rows.write.parquet(plain)
+    stored.replace(rows)
+    for path in (plain, stored.path):
+        cli.main(["merge", "id", path, path, "valid_from", "valid_to", "--replace"])
+    assert bag(spark.read.parquet(plain)) == bag(stored.read()) == Counter(spans("a1-5"))
+
+
 def test_ready_made_queries_are_listed_and_run(spark, data_root, tmp_path, capsys):
     cli.main(["list"])
     assert "repair_summary: Total the fixes" in capsys.readouterr().out

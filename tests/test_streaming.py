@@ -119,9 +119,12 @@ def test_each_arriving_file_is_repaired_once(tmp_path, target, quarantine):
     drain_with_a_stop(writer, target, after=False)
     (inbox / "d.csv").write_text("other,header\n")
     drain(writer)
+    (inbox / "e.csv").touch()
+    drain(writer)
 
     assert bag(target.read()) == Counter(
-        [*((f"{name}.csv", "repaired", 2, 3) for name in "abc"), ("d.csv", "refused", 0, 0)]
+        [(f"{name}.csv", "repaired", 2, 3) for name in "abc"]
+        + [(f"{name}.csv", "refused", 0, 0) for name in "de"]
     )
     assert bag(quarantine.read().select("reason")) == {("cell_count",): 3, ("refused_file",): 1}
     assert [len(path.read_text().splitlines()) for path in output.glob("*.csv")] == [4, 4, 4]
