@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spanwise.functions.columns import cols, join_null_safe
+from spanwise.functions.instants import shift
 from spanwise.operators.bounds import split_at
 from spanwise.operators.corrections import STANDARD_EDITS, EditColumns, apply_corrections
 from spanwise.operators.merge import merge_adjacent
@@ -29,9 +30,16 @@ def compact_table(table: Table, spec: HistorySpec) -> None:
     table.replace(merge_adjacent(table.read(), spec))
 
 
+def within_reach(table: Table, arrivals: DataFrame, spec: HistorySpec) -> DataFrame:
+    """The rows of a table. If it is dated by their ends, the years before any arrival are left out."""
+    if table.head.dated_by != spec.valid_to:
+        return table.read()
+    return table.read(since=arrivals.select(spec.before(arrivals, F.min(spec.start))).scalar())
+
+
 def upsert_periods(table: Table, arrivals: DataFrame, spec: HistorySpec) -> DataFrame:
     """Merge new periods into a compacted table. Returns the rows written, with an ``outcome``."""
-    old, new = merge_into(table.read(), arrivals, spec)
+    old, new = merge_into(within_reach(table, arrivals, spec), arrivals, spec)
     written = materialize(new)
     table.upsert(written.drop("outcome"), arrivals.columns, removed=old)
     return written
@@ -39,24 +47,27 @@ def upsert_periods(table: Table, arrivals: DataFrame, spec: HistorySpec) -> Data
 
 def upsert_snapshots(
     table: Table, snapshots: DataFrame, spec: HistorySpec, snapshot_spec: SnapshotSpec
-) -> None:
+) -> int:
     """Apply a load of snapshots to a type-2 history. Rows closed before it are not even read.
 
     The last snapshot time is committed together with the rows, and snapshots up to that time are
-    skipped. So loads must come in time order, and offering one twice changes nothing.
+    skipped. So loads must come in time order, and offering one twice changes nothing. Returns the
+    number of rows skipped, which ``backfill_snapshots`` is for if they are late and not repeats.
     """
-    time = snapshot_spec.time
-    if applied := table.head.mark:
-        snapshots = snapshots.where(time > F.lit(applied))
-    first, last = snapshots.agg(F.min(time).cast("string"), F.max(time).cast("string")).first()
+    time, head = snapshot_spec.time, table.head
+    is_new = time > F.lit(head.mark) if head.mark else time.isNotNull()
+    ends = (end(F.when(is_new, time)).cast("string") for end in (F.min, F.max))
+    first, last, skipped = snapshots.agg(*ends, F.count_if(~is_new.eqNullSafe(True))).first()
     if last is None:
-        return
-    history = table.read()
-    earliest_end = spec.before(history, F.lit(first).cast(spec.time_type(history)))
-    recent = history.where(spec.end >= earliest_end)
+        return skipped
+    dtype = snapshots.schema[snapshot_spec.taken_at].dataType
+    earliest_end = shift(F.lit(first).cast(dtype), dtype, -spec.offset)
+    history = table.read(since=earliest_end if head.dated_by == spec.valid_to else None)
+    recent, snapshots = history.where(spec.end >= earliest_end), snapshots.where(is_new)
     changed = advance_open_rows(recent, snapshots, spec, snapshot_spec)
     # Every changed key has an open row again, and that displaces its earlier open rows.
     table.upsert(changed, [*spec.keys, spec.valid_to], mark=last)
+    return skipped
 
 
 def backfill_snapshots(

@@ -107,17 +107,21 @@ def advance_open_rows(
 
 
 def recut_history(
-    history: DataFrame, snapshots: DataFrame, arrivals: DataFrame, spec: SnapshotSpec
+    history: DataFrame,
+    snapshots: DataFrame,
+    arrivals: DataFrame,
+    spec: SnapshotSpec,
+    last_rows_only: bool = False,
 ) -> Revision:
     """Extend, split or fuse the stretches in ``history`` as the snapshots ``arrivals`` demand.
 
-    ``history`` is a result of ``snapshots_to_history``, or each key's last rows of one, and
+    ``history`` is a result of ``snapshots_to_history``, or the ``last_rows_only`` of its keys, and
     ``snapshots`` are all snapshots including the arrivals. A key is rebuilt from its last stretch
     that starts before its earliest arrival. If that stretch also ends before, its two bounds stand
     in for its snapshots, so arrivals that come in order never cause old snapshots to be read.
     """
     keys, payload = list(spec.keys), spec.payload(snapshots)
-    anchors = materialize(_anchors(history, arrivals, spec))
+    anchors = materialize(_anchors(history, arrivals, spec, last_rows_only))
     anchor, read_from = F.col("__anchor"), F.col("__read_from")
 
     recent = snapshots.where(spec.time >= anchors.select(F.min(read_from)).scalar())
@@ -147,7 +151,9 @@ def history_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
-def _anchors(history: DataFrame, arrivals: DataFrame, spec: SnapshotSpec) -> DataFrame:
+def _anchors(
+    history: DataFrame, arrivals: DataFrame, spec: SnapshotSpec, last_rows_only: bool
+) -> DataFrame:
     """Per key with arrivals, the stretch to rebuild from and the time to read snapshots from."""
     keys, earliest = cols(spec.keys), F.col("__earliest")
     timed = arrivals.where(spec.time.isNotNull())
@@ -156,7 +162,9 @@ def _anchors(history: DataFrame, arrivals: DataFrame, spec: SnapshotSpec) -> Dat
     anchor = F.max(F.when(F.col("valid_from") < earliest, stretch))
 
     in_order = (F.count("valid_from") == 0) | (anchor["valid_to"] < earliest)
-    beginning = moment(date.min, arrivals.schema[spec.taken_at].dataType)
+    # In a whole history, no snapshot lies before a key's first stretch.
+    dtype = arrivals.schema[spec.taken_at].dataType
+    beginning = moment(date.min, dtype) if last_rows_only else earliest
     read_from = F.when(in_order, earliest).otherwise(F.coalesce(anchor["valid_from"], beginning))
     return (
         join_null_safe(history, touched, spec.keys)

@@ -62,10 +62,12 @@ def load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[table]).parquet(f"{data_dir}/{table}.parquet")
 
 
-def new_tables(spark: SparkSession, job: str, *names: str) -> list[Table]:
+def new_tables(
+    spark: SparkSession, job: str, *names: str, dated_by: str | None = None
+) -> list[Table]:
     """Tables for the outputs of one run of a job."""
     folder = work_folder(spark, job)
-    return [Table(spark, f"{folder}/{name}") for name in names]
+    return [Table(spark, f"{folder}/{name}", dated_by) for name in names]
 
 
 def link_observations(polls: DataFrame) -> DataFrame:

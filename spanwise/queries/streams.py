@@ -53,7 +53,7 @@ def stream_snapshots_to_history(spark: SparkSession, data_dir: str) -> DataFrame
 
 def stream_repair_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the account history repaired while its rows arrive in no particular order."""
-    table, quarantine = new_tables(spark, "stream_repair_history", "repaired", "quarantine")
+    table, quarantine = new_tables(spark, "stream_repair_history", "repaired", "quarantine", dated_by="valid_to")
     rows = _stream(spark, data_dir, "account_history")
     drain(histories.keep_repaired(rows, ACCOUNTS, table, quarantine))
     return table.read()
@@ -61,7 +61,7 @@ def stream_repair_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_merge_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the renewal periods merged while they arrive in no particular order."""
-    (table,) = new_tables(spark, "stream_merge_periods", "merged")
+    (table,) = new_tables(spark, "stream_merge_periods", "merged", dated_by="valid_to")
     drain(histories.keep_merged(_stream(spark, data_dir, "renewal_periods"), PERIODS, table))
     return table.read()
 

@@ -2,7 +2,8 @@
 
 Each batch rewrites only the rows that it touches. Where a late row can undo earlier conclusions,
 the input is also kept, in a table under ``_received`` in the target's folder: a hot key's past can
-be larger than a state store should hold for one key.
+be larger than a state store should hold for one key. Make the target ``dated_by`` the end of its
+rows, so that a batch of recent rows does not read the old ones.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from spanwise.functions.columns import any_null, cols, fields
+from spanwise.jobs.maintain import within_reach
 from spanwise.operators.merge import merge_adjacent
 from spanwise.operators.repair import resolve_conflicts
 from spanwise.operators.snapshots import snapshot_envelopes, snapshots_to_history
@@ -35,7 +37,7 @@ def keep_history(snapshots: DataFrame, spec: SnapshotSpec, table: Table) -> Data
     """Keep ``snapshots_to_history`` of a stream in ``table``, re-cutting it around late rows."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        received = _receive(table, batch, batch_id)
+        received = _receive(table, batch, batch_id, spec.taken_at)
         if table.exists():
             old, new = recut_history(table.read(), received, batch, spec)
             table.upsert(new, [*spec.keys, "valid_from"], removed=old, mark=batch_id)
@@ -50,9 +52,9 @@ def keep_current_state(snapshots: DataFrame, spec: SnapshotSpec, table: Table) -
     values = [*spec.payload(snapshots), "valid_from", "valid_to"]
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        received = _receive(table, batch, batch_id)
+        received = _receive(table, batch, batch_id, spec.taken_at)
         if table.exists():
-            rebuilt = recut_history(table.read(), received, batch, spec).new
+            rebuilt = recut_history(table.read(), received, batch, spec, last_rows_only=True).new
         else:
             rebuilt = snapshots_to_history(received, spec)
         last = F.max_by(F.struct(*cols(values)), "valid_from").alias("__last")
@@ -70,7 +72,7 @@ def keep_repaired(
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         append_once(quarantine, batch.where(any_null(cols(spec.bounds))), batch_id)
-        received = _receive(table, batch.where(spec.holds_time), batch_id)
+        received = _receive(table, batch.where(spec.holds_time), batch_id, spec.valid_to)
         if table.exists():
             old, new = repair_into(table.read(), received, batch, spec)
             table.upsert(new, spec.roles, removed=old, mark=batch_id)
@@ -85,7 +87,7 @@ def keep_merged(periods: DataFrame, spec: HistorySpec, table: Table) -> DataStre
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         if table.exists():
-            old, new = merge_into(table.read(), batch, spec)
+            old, new = merge_into(within_reach(table, batch, spec), batch, spec)
             table.upsert(new.drop("outcome"), periods.columns, removed=old, mark=batch_id)
         else:
             table.replace(merge_adjacent(batch, spec), mark=batch_id)
@@ -93,8 +95,8 @@ def keep_merged(periods: DataFrame, spec: HistorySpec, table: Table) -> DataStre
     return into_table(periods.where(spec.holds_time), table, apply)
 
 
-def _receive(table: Table, batch: DataFrame, batch_id: int) -> DataFrame:
+def _receive(table: Table, batch: DataFrame, batch_id: int, dated_by: str) -> DataFrame:
     """Keep a batch's input, and return all input so far."""
-    received = Table(table.spark, f"{table.path}/_received")
+    received = Table(table.spark, f"{table.path}/_received", dated_by)
     append_once(received, batch, batch_id)
     return received.read()

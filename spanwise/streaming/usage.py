@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from spanwise.functions.columns import col, cols, total
 from spanwise.operators.in_force import flatten_history
 from spanwise.operators.joins import join_flat_history
-from spanwise.plans.scratch import materialize
+from spanwise.plans.scratch import materialize, scratch_folder
 from spanwise.sources.table import Table
 from spanwise.spec import HistorySpec
 from spanwise.streaming.batches import into_table
@@ -39,7 +39,9 @@ def keep_daily_usage(
     The state is the value of ``by`` in force in the fixed ``history``, or null. Redelivered facts
     count once, however late they come, and facts without a time are ignored.
     """
-    flat = materialize(flatten_history(history, spec.seamless(history), [by]))
+    # Stored by time, the history before a batch's earliest fact is skipped when it is read.
+    by_time = Table(table.spark, scratch_folder(table.spark), dated_by=spec.valid_to)
+    flat = by_time.replace(flatten_history(history, spec.seamless(history), [by]))
     at = col(columns.at)
 
     def apply(batch: DataFrame, batch_id: int) -> None:

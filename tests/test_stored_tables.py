@@ -7,10 +7,13 @@ from collections import Counter
 import pyarrow.parquet as pq
 import pytest
 
-from spanwise import Table, snapshots_to_history
+from spanwise import Table, merge_adjacent, publish, snapshots_to_history
 from spanwise.jobs import build, maintain
+from spanwise.plans.slices import SLICE_ROWS_SETTING
 from spanwise.sources import table as table_module
+from spanwise.sources.files import Location
 from spanwise.sources.ordered import history_order, write_numbered
+from spanwise.sources.published import read_published
 from tests import brute_force
 from tests.support import (
     CLOSED,
@@ -56,6 +59,52 @@ def test_upserts_replace_delete_and_are_folded(spark, stored, monkeypatch):
     assert bag(first_version) == Counter(spans("a1-2 a3-4 _1-2 b1-2"))
 
 
+def test_small_batches_neither_read_nor_rewrite_old_years(spark, tmp_path):
+    dated = Table(spark, tmp_path, dated_by="valid_to")
+    old = [(key, f"{hash(str(key)):x}", -900, -400 - key % 400) for key in range(8000)]
+    dated.replace(table(spark, old + spans("a1-10")))
+    base = dated.head.folders
+
+    # The old years are zeroed on purpose while the batches are applied, so reading one would fail.
+    contents = {file: file.read_bytes() for file in tmp_path.glob("data/*/__year=201[23]/*.parquet")}
+    for file, content in contents.items():
+        file.write_bytes(bytes(len(content)))
+    with settings(spark, {SLICE_ROWS_SETTING: "500"}):
+        for day in range(10, 30):
+            maintain.upsert_periods(dated, table(spark, [(1, "a", day, day + 1)]), HALF_OPEN)
+    for file, content in contents.items():
+        file.write_bytes(content)
+
+    assert contents and dated.head.folders == base
+    assert len(dated.head.patches) <= table_module.MAX_PATCHES
+    assert bag(dated.read()) == Counter(old + spans("a1-30"))
+
+
+def test_appends_are_folded(spark, stored):
+    rows = [(key, "a", 1, 2) for key in range(20)]
+    for row in rows:
+        stored.append(table(spark, [row]))
+    assert len(stored.head.folders) <= table_module.MAX_PATCHES
+    assert bag(stored.read()) == Counter(rows)
+
+
+@pytest.mark.parametrize("renames", [0, 1, 2])
+def test_a_stopped_publication_is_completed_by_a_rerun(spark, tmp_path, monkeypatch, renames):
+    path, move, allowed = f"{tmp_path}/ratings", Location.move_to, iter(range(renames))
+    publish(table(spark, spans("a1-5 a5-9")), path)
+
+    def move_or_stop(self, target):
+        if next(allowed, None) is None:
+            raise Stopped
+        move(self, target)
+
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(Location, "move_to", move_or_stop)
+        publish(merge_adjacent(read_published(spark, path), HALF_OPEN), path)
+    publish(merge_adjacent(read_published(spark, path), HALF_OPEN), path)
+    assert bag(spark.read.parquet(path)) == Counter(spans("a1-9"))
+
+
 def test_tables_refuse_other_columns(spark, stored):
     with pytest.raises(FileNotFoundError):
         stored.read()
@@ -120,9 +169,10 @@ def test_loads_equal_applying_each_snapshot_in_turn(spark, stored, load_ends):
     rows = [(key, data, -key, OPEN) for key in range(2, 14) for data in ["a", None][: key % 3]]
     rows += [(2, None, -2, 0), (3, "a", -9, -5)]
     stored.replace(table(spark, rows))
-    for end in load_ends:
+    for applied, end in zip([0, *load_ends], load_ends):
         load = table(spark, [row for row in dumps if row[2] <= end], SNAPSHOTS)
-        maintain.upsert_snapshots(stored, load, CLOSED, DUMPS)
+        skipped = maintain.upsert_snapshots(stored, load, CLOSED, DUMPS)
+        assert skipped == sum(row[2] <= applied for row in dumps)
 
     for (key, day), data in brute_force.winners(dumps).items():
         closing = [r for r in rows if r[0] == key and r[3] == OPEN and r[1] != data]
