@@ -13,16 +13,22 @@ from spanwise.spec import HistorySpec
 
 
 def point_in_time_join(
-    facts: DataFrame, at: str, history: DataFrame, spec: HistorySpec
+    facts: DataFrame,
+    at: str,
+    history: DataFrame,
+    spec: HistorySpec,
+    source: DataFrame | None = None,
 ) -> DataFrame:
     """Add to each fact the payload in force for its key at its time ``at``.
 
     ``state_from`` is the start of the row in force. Every fact comes out exactly once, with nulls
-    if no row holds its time.
+    if no row holds its time. If the facts are costly to compute, pass a ``source`` that has all of
+    their keys and times, and they are read only once.
     """
-    needed = _within_reach(history, facts, at, spec).withColumn("state_from", spec.start)
+    source = facts if source is None else source
+    needed = _within_reach(history, source, at, spec).withColumn("state_from", spec.start)
     flat = flatten_history(needed, spec.seamless(history), source=history)
-    return look_up(facts, at, flat, spec, source=_all_keys(spec, facts, history))
+    return look_up(facts, at, flat, spec, source=_all_keys(spec, source, history))
 
 
 def join_flat_history(facts: DataFrame, at: str, flat: DataFrame, spec: HistorySpec) -> DataFrame:

@@ -7,7 +7,6 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from spanwise.operators import in_force, joins
-from spanwise.plans.scratch import materialize
 from spanwise.queries import sql_parts as sql
 from spanwise.queries.catalog import ACCOUNTS, DEVICES, FIRST_DAY, LAST_DAY, PERIODS, load
 from spanwise.queries.sql_parts import ACCOUNT_PAYLOAD, DEVICE_PAYLOAD
@@ -49,9 +48,9 @@ MONTH_END_SNAPSHOTS_SQL = f"""
 def point_in_time_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each poll, once, with the mode and firmware that its device had at that moment."""
     polls = load(spark, data_dir, "device_polls")
-    facts = materialize(polls.select("poll_id", "device_id", "polled_at", "units_used").distinct())
+    facts = polls.select("poll_id", "device_id", "polled_at", "units_used").distinct()
     history = load(spark, data_dir, "device_history")
-    return joins.point_in_time_join(facts, "polled_at", history, DEVICES)
+    return joins.point_in_time_join(facts, "polled_at", history, DEVICES, source=polls)
 
 
 POINT_IN_TIME_JOIN_SQL = f"""
