@@ -62,11 +62,14 @@ def refuse_columns(available: Sequence[str], added: Iterable[str]) -> None:
 def join_null_safe(
     left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Equi-join in which null matches null. The join columns are taken from ``left``.
+    """Equi-join in which null matches null. The join columns appear once, in their left place.
 
     Such a join never inherits the partitioning of an aggregation below it, which leaves adaptive
     execution free to split the rows of a hot key over several tasks.
     """
     twins = {name: f"__right_{place}" for place, name in enumerate(on)}
     matches = [col(name).eqNullSafe(col(twin)) for name, twin in twins.items()]
-    return left.join(right.withColumnsRenamed(twins), matches, how).drop(*twins.values())
+    joined = left.join(right.withColumnsRenamed(twins), matches, how)
+    if how == "full":
+        joined = joined.withColumns({name: F.coalesce(col(name), twins[name]) for name in on})
+    return joined.drop(*twins.values())

@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from bisect import bisect_right
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType
 
-from spanwise.functions.columns import col, cols, join_null_safe
+from spanwise.functions.columns import col, cols, fields, join_null_safe
 from spanwise.functions.instants import from_ticks, to_ticks
 from spanwise.operators.merge import merge_runs
 from spanwise.operators.repair import outer_first
+from spanwise.plans.scans import earlier, last_seen, previous, timelines
 from spanwise.plans.scratch import materialize
 from spanwise.plans.slices import SLICE, colocate, find_slices
 from spanwise.plans.sweeps import SWEPT, Step, sweep
@@ -43,8 +43,12 @@ def nesting_depth(history: DataFrame, spec: HistorySpec) -> DataFrame:
         ranges = located.select(*cols(spec.roles), "__home", visits)
         group, at_home = [*group, SLICE], F.col(SLICE).eqNullSafe(F.col("__home"))
     distinct = (ranges if slices and slices.tied else colocate(ranges, group)).distinct()
+    in_order = Window.partitionBy(*cols(group)).orderBy(*outer_first(spec))
+    is_enclosed = F.max(spec.end).over(earlier(in_order)) >= spec.end
+    may_enclose = F.lead(spec.start).over(in_order) <= spec.end
+    outermost = F.when(~(is_enclosed | may_enclose).eqNullSafe(True), F.lit([0]))
     return (
-        sweep(distinct, group, outer_first(spec), [end], new_step)
+        sweep(distinct, group, outer_first(spec), [end], new_step, settled=outermost)
         .where(at_home)
         .select(*cols(spec.roles), F.col(SWEPT)[0].cast("int").alias("depth"))
     )
@@ -54,41 +58,69 @@ def extend_until_stable(history: DataFrame, spec: HistorySpec) -> DataFrame:
     """Merge along exact end-to-start links only, leaving rows that merely overlap apart.
 
     There is one row per state and start that nothing links to. It ends at the latest end that links
-    lead to, and ``hops`` is the fewest links needed to get there. The bounds must be dates:
-    copies are dropped first, so the calendar then limits the rows that one state can have.
+    lead to, and ``hops`` is the fewest links needed to get there. Scans first fuse the unbranched
+    chains, however long, so only the places where links fork or meet are walked one by one.
     """
 
     def new_step() -> Step:
-        # For each start seen, going backwards: the farthest stop and the negated links to it.
+        # For each junction seen, going backwards: the farthest stop and the negated rows to it.
         best: dict[int, tuple[int, int]] = {}
 
-        def follow(start: int, stop: int) -> tuple[int, int]:
-            farthest, hops = best.get(stop, (stop, 1))
-            found = (farthest, hops - 1)
-            best[start] = max(found, best.get(start, found))
+        def follow(start: int, stop: int, rows: int, is_head: bool) -> tuple[int, int]:
+            farthest, further_rows = best.get(stop, (stop, 0))
+            found = (farthest, further_rows - rows)
+            if not is_head:
+                best[start] = max(found, best.get(start, found))
             return found
 
         return follow
 
     state, dtype = spec.state(history), spec.time_type(history)
-    if dtype != DateType():
-        raise TypeError("chains of links can only be followed between dates")
-    usable = history.where(spec.holds_time)
-    stop = spec.after(history, spec.end)
-    inputs = [to_ticks(spec.start, dtype), to_ticks(stop, dtype)]
-    swept = sweep(usable.distinct(), state, [spec.start.desc()], inputs, new_step)
-    junctions = usable.select(*cols(state), stop.alias(spec.valid_from)).distinct()
+    stop = to_ticks(spec.after(history, spec.end), dtype)
+    inputs = [to_ticks(spec.start, dtype), stop, F.col("__rows"), F.col("__is_head")]
+    unlinked = F.when(F.col("__is_head") & F.col("__is_tail"), F.array(stop, -F.col("__rows")))
     best = F.max(SWEPT)
     return (
-        join_null_safe(swept, junctions, [*state, spec.valid_from], "left_anti")
+        sweep(unbranched_chains(history, spec), state, [spec.start.desc()], inputs, new_step, unlinked)
+        .where("__is_head")
         .groupBy(*cols(state), spec.start)
         .agg(
             spec.before(history, from_ticks(best[0], dtype)).alias(spec.valid_to),
-            (-best[1]).cast("int").alias("hops"),
+            (-best[1] - 1).cast("int").alias("hops"),
         )
     )
 
 
+def unbranched_chains(history: DataFrame, spec: HistorySpec) -> DataFrame:
+    """Fuse neighbouring rows of a state wherever just one row stops and just one starts.
+
+    A chain has its number of ``__rows``, and says whether no row links to it (``__is_head``) and
+    whether it links to none (``__is_tail``).
+    """
+    state, stop = spec.state(history), spec.after(history, spec.end)
+    rows = history.where(spec.holds_time).distinct()
+    junctions = materialize(
+        rows.select(*cols(state), F.posexplode(F.array(spec.start, stop)).alias("__stops", "__at"))
+        .groupBy(*cols(state), "__at")
+        .agg(F.sum("__stops").alias("__in"), F.sum(1 - F.col("__stops")).alias("__out"))
+    )
+    at_start = join_null_safe(rows.withColumn("__at", spec.start), junctions, [*state, "__at"])
+    continues = F.expr("__in = 1 AND __out = 1") & F.col("__stop_before").eqNullSafe(spec.start)
+    first_row = F.struct(spec.start, spec.end, (F.col("__in") == 0).alias("__is_head"))
+    chains = (
+        timelines(at_start, state, cols(spec.bounds), source=history, unique=True)
+        .scan(__stop_before=previous(stop))
+        .scan(__first=last_seen(F.when(~continues, first_row)))
+        .rows.groupBy(*cols(state), "__first")
+        .agg(F.max(spec.end).alias(spec.valid_to), F.count("*").alias("__rows"))
+    )
+    return join_null_safe(chains.withColumn("__at", stop), junctions, [*state, "__at"]).select(
+        *cols([*state, spec.valid_to, "__rows"]),
+        *fields("__first", [spec.valid_from, "__is_head"]),
+        (F.col("__out") == 0).alias("__is_tail"),
+    )
+
+
 def resolve_survivors(merges: DataFrame, old: str, new: str) -> DataFrame:
     """For each key that was merged away, the ``survivor`` at the end of its chain of merges.
 

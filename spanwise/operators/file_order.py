@@ -1,78 +1,68 @@
 """The order-dependent repair of sequential tools, to check what a switch away from them changes.
 
 Such a tool only ever compares a row with the row after it in the file, so it misses conflicts in
-unsorted files and some in deep nestings. Use ``resolve_conflicts`` for actual repairs.
+unsorted files and some in deep nestings, and on some inputs it never ends. Use
+``resolve_conflicts`` for actual repairs.
 """
 
 from __future__ import annotations
 
 import heapq
+from collections import deque
+from collections.abc import Callable
+from itertools import count
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spanwise.functions.columns import col, cols
+from spanwise.functions.columns import any_null, col, cols, join_null_safe, refuse_columns
 from spanwise.functions.instants import from_ticks, resolution, to_ticks
-from spanwise.plans.scans import max_before, previous, running_sum, timelines
+from spanwise.plans.scans import following, max_before, previous, running_sum, timelines
+from spanwise.plans.scratch import materialize
 from spanwise.plans.sweeps import SWEPT, Step, sweep
 from spanwise.spec import HistorySpec
 
+NEVER_ENDS = "never_ends"
+
 
 def repair_in_file_order(rows: DataFrame, spec: HistorySpec, file: str, line: str) -> DataFrame:
     """Repair closed ranges by looking at neighbouring rows of one key only.
 
     ``file`` and ``line`` identify and order the rows. A row that starts with its successor waits
-    until that has ended, and a row that contains its successor is split around it. Inverted rows
-    and pieces are dropped at once, which guarantees that the process ends.
+    until that has ended, and a row that contains its successor is split around it. An inverted row
+    or piece goes only when its own turn comes. Until then it acts as a successor, and as the last
+    of its key it stays. Rows with a null bound are ignored.
+
+    Splitting around an inverted piece can go on for ever. A key on which it does has no result: its
+    rows are returned as they came, with ``NEVER_ENDS`` set.
 
-    The rule is sequential, but only within a *tangle*: adjacent rows of a key of which each starts
-    before some earlier one has ended. Tangles are found by scans and worked on in parallel.
+    The rule is sequential, but only within a *tangle*: adjacent rows of a key of which none lies
+    clear after all earlier ones. Scans find the tangles, and those of several rows are walked.
     """
+    refuse_columns(rows.columns, [NEVER_ENDS])
     dtype = spec.time_type(rows)
     gap = spec.offset // resolution(dtype)
     if not gap:
         raise ValueError("the repair in file order is defined for closed ranges only")
 
-    def new_step() -> Step:
-        # Ranges are (start, end, line). Remainders of split rows wait for their turn in a heap.
-        waiting: list[tuple[int, int, int]] = []
-        placed: list[tuple[int, int, int]] = []
-
-        def place(newcomer: tuple[int, int, int]) -> None:
-            start, end, _ = newcomer
-            rest = None
-            if placed:
-                held_from, held_to, held_line = placed[-1]
-                if held_from == start or (held_from < start and end <= held_to):
-                    placed[-1] = (held_from, start - gap, held_line)
-                    rest = (end + gap, held_to, held_line) if end + gap <= held_to else None
-            placed.append(newcomer)
-            if rest and held_from == start:
-                placed.append(rest)
-            elif rest:
-                heapq.heappush(waiting, rest)
-
-        def admit(start: int, end: int, line_no: int, is_last: bool) -> list[int]:
-            while waiting and waiting[0][0] <= start:
-                place(heapq.heappop(waiting))
-            place((start, end, line_no))
-            while is_last and waiting:
-                place(heapq.heappop(waiting))
-            final = placed[: None if is_last else -1]
-            del placed[: len(final)]
-            return [number for piece in final if piece[0] <= piece[1] for number in piece]
-
-        return admit
-
-    usable = rows.where(spec.holds_time)
-    tangle = [file, "__tangle"]
-    is_last = F.isnull(F.lead(col(line)).over(Window.partitionBy(*cols(tangle)).orderBy(col(line))))
-    inputs = [to_ticks(spec.start, dtype), to_ticks(spec.end, dtype), col(line), is_last]
-    swept = sweep(_number_tangles(usable, spec, file, line), tangle, [col(line)], inputs, new_step)
+    dated = rows.where(~any_null(cols(spec.bounds)))
+    tangle, key = [file, "__tangle"], [file, *spec.keys]
+    in_tangle = Window.partitionBy(*cols(tangle)).orderBy(col(line))
+    is_first, is_last = (F.isnull(step(col(line)).over(in_tangle)) for step in (F.lag, F.lead))
+    piece = [to_ticks(spec.start, dtype), to_ticks(spec.end, dtype), col(line)]
+    as_it_is = F.when(spec.holds_time | F.col("__ends_key"), F.array(*piece)).otherwise(F.array())
+    swept = sweep(
+        _number_tangles(dated, spec, file, line),
+        tangle,
+        [col(line)],
+        [*piece, is_last, F.col("__ends_key")],
+        _walk(gap),
+        settled=F.when(is_first & is_last, as_it_is),
+    )
+    swept, numbers, at = materialize(swept.select(*cols(key), SWEPT)), F.col(SWEPT), F.col("__at")
 
-    numbers, at = F.col(SWEPT), F.col("__at")
     pieces = (
-        swept.where(F.size(numbers) > 0)
+        swept.where(F.size(numbers) > 1)
         .withColumn("__at", F.explode(F.sequence(F.lit(0), F.size(numbers) - 1, F.lit(3))))
         .select(
             col(file),
@@ -80,19 +70,78 @@ def repair_in_file_order(rows: DataFrame, spec: HistorySpec, file: str, line: st
             from_ticks(numbers[at + 1], dtype).alias(spec.valid_to),
             numbers[at + 2].alias(line),
         )
+        .join(dated.drop(*spec.bounds), [file, line])
     )
-    return pieces.join(usable.drop(*spec.bounds), [file, line]).select(*cols(rows.columns))
+    endless = swept.where(F.size(numbers) == 1).select(*cols(key)).distinct()
+    stuck = join_null_safe(dated, endless, key, "left_semi").withColumn(NEVER_ENDS, F.lit(True))
+    ended = join_null_safe(pieces, endless, key, "left_anti").withColumn(NEVER_ENDS, F.lit(False))
+    return stuck.unionByName(ended)
+
+
+def _walk(gap: int) -> Callable[[], Step]:
+    """A step returns start, end and line of each piece that is final, or one number if it loops."""
+
+    def new_step() -> Step:
+        # The pieces whose order is known, and a heap of remainders that belong after all of them.
+        ahead: deque[tuple[int, int, int]] = deque()
+        beyond: list[tuple[int, int, tuple[int, int, int]]] = []
+        newest_first = count(0, -1)
+        # Only an inverted successor can make a piece grow, so every loop meets one of them again.
+        meetings, is_looping = set(), False
+
+        def hold_back(rest: tuple[int, int, int]) -> None:
+            place = next((n for n, other in enumerate(ahead) if other[0] >= rest[0]), None)
+            if place is None:
+                heapq.heappush(beyond, (rest[0], next(newest_first), rest))
+            else:
+                ahead.insert(place, rest)
+
+        def admit(start: int, end: int, line: int, ends_tangle: bool, ends_key: bool) -> list[int]:
+            nonlocal is_looping
+            if is_looping:
+                return []
+            while beyond and beyond[0][0] <= start:
+                ahead.append(heapq.heappop(beyond)[-1])
+            ahead.append((start, end, line))
+
+            final = []
+            while len(ahead) > 1 or (ends_tangle and beyond):
+                if len(ahead) == 1:
+                    ahead.append(heapq.heappop(beyond)[-1])
+                since, until, origin = held = ahead.popleft()
+                next_from, next_to, _ = ahead[0]
+                if since > until or not (since == next_from or since < next_from and next_to <= until):
+                    final += held if since <= until else ()
+                    continue
+                if next_from > next_to:
+                    if is_looping := (held, ahead[0]) in meetings:
+                        return [line]
+                    meetings.add((held, ahead[0]))
+                if since == next_from:
+                    ahead.insert(1, (next_to + gap, until, origin))
+                else:
+                    ahead.appendleft((since, next_from - gap, origin))
+                    hold_back((next_to + gap, until, origin))
+            if ends_tangle and (ends_key or ahead[0][0] <= ahead[0][1]):
+                final += ahead[0]
+            return final
+
+        return admit
+
+    return new_step
 
 
 def _number_tangles(rows: DataFrame, spec: HistorySpec, file: str, line: str) -> DataFrame:
     key, block = F.struct(*cols(spec.keys)), F.col("__block")
-    start, end = (F.struct(block, bound.alias("at")) for bound in (spec.start, spec.end))
-    is_free = ~(start <= F.col("__reach")).eqNullSafe(True)
+    low = F.struct(block, F.least(spec.start, spec.end).alias("at"))
+    clear = F.struct(block, spec.after(rows, F.greatest(spec.start, spec.end)).alias("at"))
+    is_free = ~(low < F.col("__clear_from")).eqNullSafe(True)
+    ends_key = ~key.eqNullSafe(F.col("__key_after"))
     return (
         timelines(rows.select(*cols([file, line, *spec.roles])), [file], [col(line)], unique=True)
-        .scan(__key_before=previous(key))
+        .scan(__key_before=previous(key), __key_after=following(key))
         .scan(__block=running_sum((~key.eqNullSafe(F.col("__key_before"))).cast("int")))
-        .scan(__reach=max_before(end))
+        .scan(__clear_from=max_before(clear))
         .scan(__tangle=running_sum(is_free.cast("int")))
-        .rows.select(*cols([file, line, *spec.bounds, "__tangle"]))
+        .rows.select(*cols([file, line, *spec.roles, "__tangle"]), ends_key.alias("__ends_key"))
     )

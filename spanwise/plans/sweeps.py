@@ -26,15 +26,20 @@ def sweep(
     order: Sequence[Column],
     inputs: Sequence[Column],
     new_step: Callable[[], Step],
+    settled: Column,
 ) -> DataFrame:
     """Add ``SWEPT``, the array of integers that a stateful step returns for each row.
 
     ``new_step`` is called once per group, and the step with the integer ``inputs`` of each row.
     Define it inside a function: it is then sent to the executors along with the task.
+
+    ``settled`` is the result for the rows that neither need the step nor affect it, and else null.
+    It may use windows over the group. Those rows never leave the JVM.
     """
-    kept = len(rows.columns)
+    kept, names = len(rows.columns), [f"__input_{place}" for place in range(len(inputs))]
+    judged = rows.withColumns({SWEPT: settled.cast("array<bigint>"), **dict(zip(names, inputs))})
     is_first = F.row_number().over(Window.partitionBy(*cols(by)).orderBy(*order)) == 1
-    values = [value.alias(f"__input_{place}") for place, value in enumerate([is_first, *inputs])]
+    pending = judged.where(F.isnull(SWEPT)).select(*cols(rows.columns), is_first.alias("__new"), *names)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         step = None
@@ -48,4 +53,5 @@ def sweep(
             yield batch.select(range(kept)).append_column(SWEPT, swept)
 
     schema = StructType([*rows.schema, StructField(SWEPT, ArrayType(LongType()))])
-    return rows.select("*", *values).sortWithinPartitions(*cols(by), *order).mapInArrow(run, schema)
+    swept = pending.sortWithinPartitions(*cols(by), *order).mapInArrow(run, schema)
+    return swept.union(judged.where(F.isnotnull(SWEPT)).drop(*names))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterable
-from itertools import groupby
+from itertools import groupby, takewhile
 
 
 def nulls_first(value: object) -> tuple:
@@ -89,3 +89,21 @@ def stretches(snapshots: Iterable[tuple]) -> Counter:
     grouped = groupby(winners(snapshots).items(), lambda item: (item[0][0], item[1]))
     days = ((state, [day for (_, day), _ in items]) for state, items in grouped)
     return Counter((*state, seen[0], seen[-1]) for state, seen in days)
+
+
+def sequential_repair(rows: list[tuple], offset: int = 1) -> list[tuple] | None:
+    """Rewrite the front of one key's rows until none is left, or give up and return None."""
+    done = []
+    for _ in range(300):
+        if len(rows) < 2:
+            return done + rows
+        (key, data, start, end), successor, *later = rows
+        rest = (key, data, successor[3] + offset, end)
+        if start <= end and start == successor[2]:
+            rows = [successor, rest, *later]
+        elif start <= end and start < successor[2] and successor[3] <= end:
+            rows = [(key, data, start, successor[2] - offset), successor, *later]
+            rows.insert(len(list(takewhile(lambda row: row[2] < rest[2], rows))), rest)
+        else:
+            done, rows = done + rows[: start <= end], rows[1:]
+    return None
