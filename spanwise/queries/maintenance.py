@@ -11,12 +11,15 @@ from spanwise.functions.columns import join_null_safe
 from spanwise.functions.instants import day
 from spanwise.jobs import maintain
 from spanwise.operators import bounds, corrections
+from spanwise.operators.dimension import number_versions, splice_snapshots
 from spanwise.operators.in_force import flatten_history
 from spanwise.operators.merge import merge_adjacent
 from spanwise.operators.snapshots import snapshots_to_history
+from spanwise.plans.scratch import work_folder
 from spanwise.queries import sql_parts as sql
 from spanwise.queries.catalog import ACCOUNTS, DAILY_DUMPS, PERIODS, load, new_tables
 from spanwise.queries.sql_parts import ACCOUNT_PAYLOAD
+from spanwise.sources.published import publish
 
 _STATE = f"account_id, {ACCOUNT_PAYLOAD}"
 _VALID_EDITS = """(
@@ -26,7 +29,7 @@ _VALID_EDITS = """(
 
 def upsert_daily_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Carry the stored account history forward through the dumps, which come in two loads."""
-    (table,) = new_tables(spark, "upsert_daily_snapshots", "history")
+    (table,) = new_tables(spark, "upsert_daily_snapshots", "history", dated_by="valid_to")
     table.replace(load(spark, data_dir, "account_history").where(ACCOUNTS.holds_time).distinct())
 
     dumps, dated = load(spark, data_dir, "account_snapshots"), DAILY_DUMPS.time
@@ -118,7 +121,7 @@ def incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the ratings from July 2023 on into a table compacted before; say what each row is."""
     periods = load(spark, data_dir, "rating_periods").where(PERIODS.holds_time)
     is_new = PERIODS.start >= day(date(2023, 7, 1))
-    (table,) = new_tables(spark, "incremental_merge", "ratings")
+    (table,) = new_tables(spark, "incremental_merge", "ratings", dated_by="valid_to")
     table.replace(merge_adjacent(periods.where(~is_new), PERIODS))
     written = maintain.upsert_periods(table, periods.where(is_new), PERIODS)
     labelled = join_null_safe(table.read(), written, periods.columns, "left")
@@ -166,6 +169,32 @@ FLATTENED_ACCOUNT_HISTORY_SQL = "SELECT * FROM " + sql.merged(
 )
 
 
+def publish_account_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the accounts as a type-2 table of plain Parquet, and renew it with the later dumps."""
+    path = f"{work_folder(spark, 'publish_account_dimension')}/accounts"
+    history = load(spark, data_dir, "account_history")
+    published = publish(number_versions(flatten_history(history, ACCOUNTS), ACCOUNTS), path)
+
+    dumps = load(spark, data_dir, "account_snapshots")
+    spliced = splice_snapshots(published.select(history.columns), dumps, ACCOUNTS, DAILY_DUMPS)
+    return publish(number_versions(spliced, ACCOUNTS), path)
+
+
+PUBLISH_ACCOUNT_DIMENSION_SQL = f"""
+    WITH seams AS (SELECT account_id, min(snapshot_date) AS seam FROM account_snapshots GROUP BY ALL),
+    held AS (
+        SELECT {_STATE}, valid_from, least(valid_to, seam - 1) AS valid_to
+        FROM ({FLATTENED_ACCOUNT_HISTORY_SQL}) LEFT JOIN seams USING (account_id)
+        UNION ALL
+        SELECT {_STATE}, snapshot_date, coalesce(
+            lead(snapshot_date) OVER (PARTITION BY account_id ORDER BY snapshot_date) - 1,
+            if(snapshot_date = max(snapshot_date) OVER (), DATE '9999-12-31', snapshot_date))
+        FROM {sql.winners()})
+    SELECT account_id, row_number() OVER (PARTITION BY account_id ORDER BY valid_from) AS version_no,
+           {ACCOUNT_PAYLOAD}, valid_from, valid_to, valid_to = DATE '9999-12-31' AS is_current
+    FROM {sql.merged("(FROM held WHERE valid_from <= valid_to)", _STATE, "1")}"""
+
+
 def combine_histories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the corrections that set a payload to the account history, ready for a repair."""
     history = load(spark, data_dir, "account_history")
