@@ -61,9 +61,11 @@ def find_similar_vectors(
     matches = materialize(grid_join(distinct, threshold, block_values, sample_size))
 
     partners = matches.groupBy("node").agg(F.sum("partners").alias("partners"))
-    nodes = with_component(distinct.drop("group", "vector"), connected_components(matches))
-    names = nodes.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    verdicts = join_null_safe(nodes.join(partners, "node", "left"), names, ["component"])
+    linked = distinct.drop("group", "vector").join(partners, "node", "left")
+    linked = linked.filter("copies > 1 OR partners > 0")
+    linked = materialize(with_component(linked, connected_components(matches)))
+    names = linked.groupBy("component").agg(F.min("first_id").alias("component_id"))
+    verdicts = join_null_safe(linked, names, ["component"])
 
     component_id = F.coalesce("component_id", "id")
     return join_null_safe(rows.select("id", "digest"), verdicts, ["digest"], "left").select(

@@ -6,8 +6,9 @@ by their cells in a grid of that width on the leading principal axes. An interva
 then fills a small box, and two intervals whose boxes are over epsilon apart hold no pair.
 
 The join starts with the whole sequence against itself, and divides the intervals that it cannot
-rule out. Down to *blocks* of a bounded size that is done by Spark, on the boxes alone. Each pair of
-blocks that remains goes to a task, which divides on until a matrix product settles the rest.
+rule out. Down to *stretches* of a bounded size that is done by Spark, on the boxes alone. Each pair
+of stretches that remains goes to a task, which divides on until a matrix product settles the rest.
+The sequence is stored as *blocks*, a few to a stretch, which keeps the shuffled rows small.
 """
 
 from __future__ import annotations
@@ -27,23 +28,32 @@ from pyspark.sql import functions as F
 
 from spanwise.llm.arrays import DisjointSets
 from spanwise.llm.components import LINKS
-from spanwise.llm.tasks import Columns, annotate, as_lists, as_matrix, map_partitions, slices
+from spanwise.llm.tasks import (
+    Columns,
+    annotate,
+    as_lists,
+    as_matrix,
+    map_groups,
+    map_partitions,
+    slices,
+)
 from spanwise.plans.scratch import materialize
 
 AXES = 16
 BLOCK_VALUES = 1 << 17
 SAMPLE_SIZE = 2048
 
-_FAN_OUT = 16
+_FAN_OUT = 64
+_BLOCKS_PER_STRETCH = 8
 _LEAF_SIZE = 128
 _ROUNDING_SLACK = 1e-12
 _BLOCK = (
     "group string, low array<double>, high array<double>, "
-    "content struct<nodes: binary, copies: binary, units: binary>"
+    "nodes binary, copies binary, units binary"
 )
 
 
-class Block(NamedTuple):
+class Stretch(NamedTuple):
     """Consecutive vectors of the sequence, with their places on the principal axes."""
 
     nodes: np.ndarray
@@ -52,9 +62,12 @@ class Block(NamedTuple):
     places: np.ndarray
 
     @classmethod
-    def load(cls, content: dict[str, bytes], axes: np.ndarray) -> Block:
-        nodes, copies = (np.frombuffer(content[name], np.int64) for name in ("nodes", "copies"))
-        units = np.frombuffer(content["units"]).reshape(len(nodes), -1)
+    def load(cls, blocks: pa.Table, axes: np.ndarray) -> Stretch:
+        def joined(name: str, dtype: type) -> np.ndarray:
+            return np.frombuffer(b"".join(blocks[name].to_pylist()), dtype)
+
+        nodes, copies = joined("nodes", np.int64), joined("copies", np.int64)
+        units = joined("units", np.float64).reshape(len(nodes), -1)
         return cls(nodes, copies, units, _project(units, axes))
 
 
@@ -76,21 +89,23 @@ def grid_join(
     epsilon = math.sqrt(2 - 2 * threshold + _ROUNDING_SLACK)
     axes = _principal_axes(vectors, sample_size)
     blocks, positions = _sorted_blocks(vectors, axes, epsilon, block_values)
-    pairs = near_block_pairs(blocks, positions, epsilon)
-    for side in ("left", "right"):
-        contents = blocks.select(F.col("position").alias(side), F.col("content").alias(f"{side}_block"))
-        pairs = pairs.join(contents, side)
-    join = partial(_join_blocks, axes=axes, threshold=threshold, epsilon=epsilon)
-    return map_partitions(pairs, join, f"{LINKS}, partners long")
+    stretches = materialize(_intervals(blocks, _BLOCKS_PER_STRETCH))
+    pairs = near_intervals(stretches, math.ceil(positions / _BLOCKS_PER_STRETCH), epsilon)
 
+    needed = pairs.withColumn("stretch", F.explode(F.array_distinct(F.array("left", "right"))))
+    stored = blocks.withColumn("stretch", F.expr(f"position div {_BLOCKS_PER_STRETCH}"))
+    supplied = needed.join(stored.drop("low", "high"), ["group", "stretch"])
+    join = partial(_join_stretches, axes=axes, threshold=threshold, epsilon=epsilon)
+    return map_groups(supplied, ["group", "left", "right"], join, f"{LINKS}, partners long")
 
-def near_block_pairs(blocks: DataFrame, positions: int, epsilon: float) -> DataFrame:
-    """The positions ``left <= right`` of the blocks of one group whose boxes are within epsilon."""
+
+def near_intervals(boxes: DataFrame, positions: int, epsilon: float) -> DataFrame:
+    """Each ``group`` with the positions ``left <= right`` of its boxes that are within epsilon."""
     levels = max(1, math.ceil(math.log2(positions) / math.log2(_FAN_OUT)))
     whole = F.lit(0).cast("long")
-    pairs = blocks.select("group", whole.alias("left"), whole.alias("right")).distinct()
+    pairs = boxes.select("group", whole.alias("left"), whole.alias("right")).distinct()
     for level in reversed(range(levels)):
-        intervals = _intervals(blocks, _FAN_OUT**level)
+        intervals = materialize(_intervals(boxes, _FAN_OUT**level)) if level else boxes
         for side in ("left", "right"):
             parent = F.expr(f"position div {_FAN_OUT}").alias(side)
             part = F.struct("position", "low", "high").alias(f"{side}_part")
@@ -100,13 +115,13 @@ def near_block_pairs(blocks: DataFrame, positions: int, epsilon: float) -> DataF
         pairs = pairs.filter(is_near).select(
             "group", left["position"].alias("left"), right["position"].alias("right")
         )
-    return pairs.drop("group")
+    return pairs
 
 
 def close_pairs(
-    left: Block, right: Block, threshold: float, epsilon: float
+    left: Stretch, right: Stretch, threshold: float, epsilon: float
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Batches of matching rows of two blocks. A block with itself gives each pair once."""
+    """Batches of matching rows of two stretches. A stretch with itself gives each pair once."""
     waiting = [(slice(0, len(left.nodes)), slice(0, len(right.nodes)))]
     while waiting:
         one, other = waiting.pop()
@@ -170,13 +185,13 @@ def _cut_blocks(
             units = _units(block["vector"])
             places = _project(units, axes)
             arrays = block["node"].to_numpy(), block["copies"].to_numpy(), units
-            content = tuple(array.tobytes() for array in arrays)
-            yield block["group"][:1], [places.min(axis=0)], [places.max(axis=0)], [content]
+            box = [places.min(axis=0)], [places.max(axis=0)]
+            yield block["group"][:1], *box, *([array.tobytes()] for array in arrays)
 
 
-def _intervals(blocks: DataFrame, span: int) -> DataFrame:
+def _intervals(boxes: DataFrame, span: int) -> DataFrame:
     """The box around each ``span`` consecutive positions of a group."""
-    return blocks.groupBy("group", F.expr(f"position div {span}").alias("position")).agg(
+    return boxes.groupBy("group", F.expr(f"position div {span}").alias("position")).agg(
         F.array([F.min(F.col("low")[axis]) for axis in range(AXES)]).alias("low"),
         F.array([F.max(F.col("high")[axis]) for axis in range(AXES)]).alias("high"),
     )
@@ -190,21 +205,19 @@ def _squared_gap(one: Column, other: Column) -> Column:
     return reduce(add, (gap**2 for gap in gaps))
 
 
-def _join_blocks(
-    batches: Iterator[pa.RecordBatch], axes: np.ndarray, threshold: float, epsilon: float
-) -> Iterator[Columns]:
-    for pair in (row.as_py() for batch in batches for row in batch.to_struct_array()):
-        left = Block.load(pair["left_block"], axes)
-        right = left if pair["left"] == pair["right"] else Block.load(pair["right_block"], axes)
-        nodes = left.nodes if left is right else np.concatenate([left.nodes, right.nodes])
-        first_right = len(nodes) - len(right.nodes)
-        sets, partners = DisjointSets(len(nodes)), np.zeros(len(nodes), np.int64)
-        for rows, columns in close_pairs(left, right, threshold, epsilon):
-            np.add.at(partners, rows, right.copies[columns])
-            np.add.at(partners, first_right + columns, left.copies[rows])
-            sets.unite(rows, first_right + columns)
-        linked = np.flatnonzero(partners)
-        yield nodes[linked], nodes[sets.roots[linked]], partners[linked]
+def _join_stretches(blocks: pa.Table, axes: np.ndarray, threshold: float, epsilon: float) -> Columns:
+    """Join the one stretch that the blocks make with itself, or the two with each other."""
+    blocks = blocks.sort_by("position")
+    sides = [Stretch.load(blocks[run], axes) for run in _runs(blocks["stretch"].combine_chunks())]
+    left, right, nodes = sides[0], sides[-1], np.concatenate([side.nodes for side in sides])
+    first_right = len(nodes) - len(right.nodes)
+    sets, partners = DisjointSets(len(nodes)), np.zeros(len(nodes), np.int64)
+    for rows, columns in close_pairs(left, right, threshold, epsilon):
+        np.add.at(partners, rows, right.copies[columns])
+        np.add.at(partners, first_right + columns, left.copies[rows])
+        sets.unite(rows, first_right + columns)
+    linked = np.flatnonzero(partners)
+    return nodes[linked], nodes[sets.roots[linked]], partners[linked]
 
 
 def _units(lists: pa.Array) -> np.ndarray:

@@ -7,14 +7,14 @@ import numpy as np
 import pytest
 
 from spanwise.llm.embedding_dedup import find_similar_vectors
-from spanwise.llm.grid_join import AXES, Block, close_pairs, near_block_pairs
+from spanwise.llm.grid_join import AXES, Stretch, close_pairs, near_intervals
 from tests.llm.texts import by_id, least_reachable, with_clashing_columns
 from tests.support import bag, table
 
 VECTORS = "vec_id bigint, embedding array<double>, label int"
 
 
-@pytest.mark.parametrize(("dimensions", "block_values"), [(3, 12), (24, 240), (24, 1 << 17)])
+@pytest.mark.parametrize(("dimensions", "block_values"), [(3, 3), (24, 48), (24, 1 << 17)])
 def test_links_are_those_of_all_pairs(spark, dimensions, block_values):
     rng = np.random.default_rng(dimensions)
     centres = rng.normal(size=(12, dimensions))
@@ -32,20 +32,20 @@ def test_links_are_those_of_all_pairs(spark, dimensions, block_values):
     }
 
 
-def test_distant_blocks_are_never_paired(spark):
+def test_distant_stretches_are_never_paired(spark):
     rest = [0.0] * (AXES - 1)
     boxes = [("g", n, [n * 0.15, *rest], [n * 0.15 + 0.12, *rest]) for n in range(600)]
     blocks = table(spark, boxes, "group string, position long, low array<double>, high array<double>")
-    assert bag(near_block_pairs(blocks, 600, 0.2)) == Counter(
+    assert bag(near_intervals(blocks, 600, 0.2).drop("group")) == Counter(
         (n, other) for n in range(600) for other in range(n, min(n + 3, 600))
     )
 
 
-def test_distant_intervals_of_a_block_are_skipped():
+def test_distant_intervals_of_a_stretch_are_skipped():
     angles = np.linspace(0, 2 * math.pi, 4096, endpoint=False)
     units = np.column_stack([np.cos(angles), np.sin(angles)])
-    block = Block(np.arange(4096), np.ones(4096), units, units)
-    batches = list(close_pairs(block, block, 0.98, 0.2))
+    stretch = Stretch(np.arange(4096), np.ones(4096), units, units)
+    batches = list(close_pairs(stretch, stretch, 0.98, 0.2))
     assert sum(len(rows) for rows, _ in batches) == ((units @ units.T >= 0.98).sum() - 4096) / 2
     assert len(batches) <= 3 * 4096 / 128
 
