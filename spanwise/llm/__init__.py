@@ -2,9 +2,9 @@
 
 Nothing else in the library depends on this package. Its operators come in two kinds:
 
-- Those that judge each text by itself (``secrets``, ``language``, ``quality``, ``toxicity``, ``bpe``)
-  return their input with columns added. An input column that has the name of an added one is
-  replaced, and no text is shuffled.
+- Those that judge each text by itself (``secrets``, ``language``, ``quality``, ``toxicity`` and
+  ``bpe``) return their input with columns added. An input column that has the name of an added one
+  is replaced, and no text is shuffled.
 - Those that compare rows (``exact_dedup``, ``simhash``, ``line_dedup``, ``embedding_dedup``,
   ``packing``) read only the columns that they are told to, and return a table of their own.
 

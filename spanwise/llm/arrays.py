@@ -41,7 +41,7 @@ def scramble(values: np.ndarray) -> np.ndarray:
 
 
 class DisjointSets:
-    """Union-find over ``range(size)`` that takes many links at once. A set's root is its minimum."""
+    """Union-find over ``range(size)``, many links at a time. A set's root is its minimum."""
 
     def __init__(self, size: int) -> None:
         self.roots = np.arange(size)

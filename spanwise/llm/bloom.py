@@ -24,7 +24,7 @@ _SET_BITS_PER_WORD = 10
 
 @dataclass(frozen=True)
 class BloomFilter:
-    """A filter of ``size`` words. ``words`` has the ``word`` number and ``bits`` of those in use."""
+    """A filter of ``size`` words. ``words`` has the ``word`` and ``bits`` of those in use."""
 
     words: DataFrame
     size: int

@@ -82,7 +82,8 @@ class Codec:
         _refuse_unsupported(settings)
         vocabulary, suffix = model["vocab"], model.get("end_of_word_suffix") or ""
         pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"])
-        self._merges = MergeTable([(vocabulary[a], vocabulary[b], vocabulary[a + b]) for a, b in pairs])
+        merges = [(vocabulary[a], vocabulary[b], vocabulary[a + b]) for a, b in pairs]
+        self._merges = MergeTable(merges)
 
         bare = settings | {"model": model | {"vocab": {}, "merges": []}, "added_tokens": []}
         splitter = Tokenizer.from_str(json.dumps(bare))
@@ -177,7 +178,9 @@ def _refuse_unsupported(settings: dict) -> None:
     unsupported = {
         "add_prefix_space": last_step["add_prefix_space"],
         "this decoder": settings["decoder"] and settings["decoder"]["type"] != "ByteLevel",
-        **{name: model.get(name) for name in ("dropout", "continuing_subword_prefix", "ignore_merges")},
+        "dropout": model.get("dropout"),
+        "continuing_subword_prefix": model.get("continuing_subword_prefix"),
+        "ignore_merges": model.get("ignore_merges"),
         "added tokens that depend on their surroundings": any(
             " " in token["content"]
             or any(token[name] for name in ("single_word", "lstrip", "rstrip"))

@@ -25,7 +25,7 @@ def unused_name(rows: DataFrame, name: str) -> str:
 
 
 def settle(rows: DataFrame) -> DataFrame:
-    """``materialize`` the result of a large shuffle, and let the executors free its files at once."""
+    """``materialize`` the result of a large shuffle, and free the shuffle's files at once."""
     settings = rows.sparkSession.conf
     before = settings.get(_FREE_SHUFFLES)
     settings.set(_FREE_SHUFFLES, "true")

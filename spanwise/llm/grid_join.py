@@ -1,7 +1,7 @@
 """The epsilon grid order join (Böhm, Braunmüller, Krebs and Kriegel, 2001) for unit vectors.
 
-Unit vectors with a cosine of at least ``t`` lie within ``epsilon = sqrt(2 - 2t)`` of each other, and
-projecting them on orthonormal axes brings them no farther apart. The vectors of a group are sorted
+Unit vectors with a cosine of at least ``t`` lie within ``epsilon = sqrt(2 - 2t)`` of each other,
+and projecting them on orthonormal axes brings them no farther apart. A group's vectors are sorted
 by their cells in a grid of that width on the leading principal axes. An interval of this sequence
 then fills a small box, and two intervals whose boxes are over epsilon apart hold no pair.
 
@@ -111,8 +111,8 @@ def near_intervals(boxes: DataFrame, positions: int, epsilon: float) -> DataFram
             part = F.struct("position", "low", "high").alias(f"{side}_part")
             pairs = pairs.join(intervals.select("group", parent, part), ["group", side])
         left, right = F.col("left_part"), F.col("right_part")
-        is_near = (left["position"] <= right["position"]) & (_squared_gap(left, right) <= epsilon**2)
-        pairs = pairs.filter(is_near).select(
+        in_order = left["position"] <= right["position"]
+        pairs = pairs.filter(in_order & (_squared_gap(left, right) <= epsilon**2)).select(
             "group", left["position"].alias("left"), right["position"].alias("right")
         )
     return pairs
@@ -173,7 +173,8 @@ def _sorted_blocks(
     # A generated id has its partition in the bits from 33 up, and its row number below them.
     blocks = materialize(blocks.withColumn("number", F.monotonically_increasing_id()))
     partition, row = F.shiftright("number", 33), F.col("number") % (1 << 33)
-    partitions, rows = ((last or 0) + 1 for last in blocks.agg(F.max(partition), F.max(row)).first())
+    greatest = blocks.agg(F.max(partition), F.max(row)).first()
+    partitions, rows = ((number or 0) + 1 for number in greatest)
     return blocks.withColumn("position", partition * rows + row), partitions * rows
 
 
@@ -205,7 +206,9 @@ def _squared_gap(one: Column, other: Column) -> Column:
     return reduce(add, (gap**2 for gap in gaps))
 
 
-def _join_stretches(blocks: pa.Table, axes: np.ndarray, threshold: float, epsilon: float) -> Columns:
+def _join_stretches(
+    blocks: pa.Table, axes: np.ndarray, threshold: float, epsilon: float
+) -> Columns:
     """Join the one stretch that the blocks make with itself, or the two with each other."""
     blocks = blocks.sort_by("position")
     sides = [Stretch.load(blocks[run], axes) for run in _runs(blocks["stretch"].combine_chunks())]

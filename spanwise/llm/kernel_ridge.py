@@ -68,7 +68,7 @@ def fit_kernel_classifier(
     example, every probability is one half.
     """
     if not 2 <= n_features <= MAX_FEATURES or n_features % 2 or ridge <= 0:
-        raise ValueError(f"use an even number of up to {MAX_FEATURES} features, and a positive ridge")
+        raise ValueError(f"use a positive ridge and an even number of features to {MAX_FEATURES}")
     values = [F.col("inputs")[place] for place in range(dimensions)]
     count, means, scales = examples.agg(
         F.count("*"),

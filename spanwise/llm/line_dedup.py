@@ -83,7 +83,8 @@ def deduplicate_lines(
 
 def _lines(texts: DataFrame) -> DataFrame:
     """Each ``line`` that is not blank, with its ``digest`` and its ``place`` in the corpus."""
-    lines = texts.select("id", "text_hash", F.posexplode(F.split("text", "\n")).alias("number", "line"))
+    numbered = F.posexplode(F.split("text", "\n")).alias("number", "line")
+    lines = texts.select("id", "text_hash", numbered)
     # Trimming walks through every character, so a look at the outer bytes comes first.
     octets = F.col("line").cast("binary")
     is_padded = F.least(octets.substr(1, 1), octets.substr(-1, 1)) <= F.lit(b" ")
@@ -95,13 +96,14 @@ def _lines(texts: DataFrame) -> DataFrame:
 
 
 def _distinct_lines(lines: DataFrame, hasher: MinHasher) -> DataFrame:
-    """A ``node`` for each digest, with its ``first_place``, ``copies``, ``length`` and ``buckets``."""
+    """A ``node`` per digest, with its ``first_place``, ``copies``, ``length`` and ``buckets``."""
 
     def sign(texts: pa.Array) -> Columns:
         lengths = pc.utf8_length(texts).to_numpy()
         has_shingle = lengths >= hasher.shingle_chars
         buckets = hasher.buckets(texts.filter(has_shingle).to_pylist())
-        return lengths, pa.ListArray.from_arrays(offsets_of(has_shingle * hasher.bands), buckets.ravel())
+        offsets = offsets_of(has_shingle * hasher.bands)
+        return lengths, pa.ListArray.from_arrays(offsets, buckets.ravel())
 
     signed = annotate(lines, F.col("line"), sign, "length int, buckets array<long>")
     distinct = signed.groupBy("digest").agg(
@@ -118,8 +120,8 @@ def _shared_buckets(nodes: DataFrame) -> DataFrame:
     shared = settle(entries.groupBy("bucket").count().filter("count > 1").drop("count"))
     suspects, _ = BloomFilter.of_all(shared, F.col("bucket")).split(entries, F.col("bucket"))
     suspects = materialize(suspects)
-    pivots = suspects.groupBy("bucket").agg(F.min("node").alias("pivot"), F.count("*").alias("size"))
-    return join_null_safe(suspects, pivots.filter("size > 1").drop("size"), ["bucket"])
+    pivots = suspects.groupBy("bucket").agg(F.when(F.count("*") > 1, F.min("node")).alias("pivot"))
+    return join_null_safe(suspects, pivots.dropna(), ["bucket"])
 
 
 def _texts_of(members: DataFrame, nodes: DataFrame, lines: DataFrame) -> DataFrame:
@@ -150,9 +152,10 @@ def _stray_panels(members: DataFrame, block_lines: int) -> DataFrame:
         )
         .filter("stray_blocks > 0")
     )
-    is_stray, strays, draw = F.col("component") != F.col("main"), F.col("stray_blocks"), F.hash("node")
-    block = F.when(is_stray, F.pmod(draw, strays)).otherwise(strays + F.pmod(draw, "main_blocks"))
-    partners = F.sequence(F.lit(0), F.when(is_stray, F.col("main_blocks")).otherwise(0) + strays - 1)
+    is_stray, draw = F.col("component") != F.col("main"), F.hash("node")
+    strays, mains = F.col("stray_blocks"), F.col("main_blocks")
+    block = F.when(is_stray, F.pmod(draw, strays)).otherwise(strays + F.pmod(draw, mains))
+    partners = F.sequence(F.lit(0), F.when(is_stray, strays + mains).otherwise(strays) - 1)
     return (
         join_null_safe(members, divided, ["bucket"])
         .select("bucket", "node", block.alias("block"), F.explode(partners).alias("partner"))
@@ -171,19 +174,22 @@ def _verified_links(
     seated = seats.select("panel_id", F.explode("panel").alias("node")).join(texts, "node")
     filled = seated.groupBy("panel_id").agg(F.collect_list(F.struct("node", "line")).alias("seats"))
     compare = partial(_compare_panels, hasher=hasher, threshold=threshold)
-    return settle(map_partitions(filled.select("seats.node", "seats.line"), compare, LINKS).distinct())
+    links = map_partitions(filled.select("seats.node", "seats.line"), compare, LINKS)
+    return settle(links.distinct())
 
 
 def _compare_panels(
     batches: Iterator[pa.RecordBatch], hasher: MinHasher, threshold: float
 ) -> Iterator[Columns]:
-    for panels in (batch[part] for batch in batches for part in slices(pc.binary_join(batch["line"], ""))):
+    few = (batch[part] for batch in batches for part in slices(pc.binary_join(batch["line"], "")))
+    for panels in few:
         nodes = panels["node"].flatten().to_numpy()
         shingles = hasher.shingles(panels["line"].flatten().to_pylist())
         similar = [np.zeros((0, 2), np.int64)]
         for start, end in pairwise(offsets_of(panels["node"].value_lengths()).tolist()):
             if end - start > 2:
-                similar.append(start + np.argwhere(jaccard_matrix(shingles[start:end]) >= threshold))
+                is_similar = jaccard_matrix(shingles[start:end]) >= threshold
+                similar.append(start + np.argwhere(is_similar))
             elif jaccard(shingles[start], shingles[end - 1]) >= threshold:
                 similar.append([[start, end - 1]])
         sets = DisjointSets(len(nodes))
@@ -192,7 +198,7 @@ def _compare_panels(
 
 
 def _removed_lines(lines: DataFrame, nodes: DataFrame, components: DataFrame) -> DataFrame:
-    """For each document that loses any, the numbers of the lines that are not first of their kind."""
+    """For each document that has any, the numbers of the lines that are not first of their kind."""
     repeated = settle(
         nodes.join(components, "node", "left")
         .filter("copies > 1 OR component IS NOT NULL")
@@ -218,7 +224,7 @@ def _without_lines(texts: DataFrame, removed: DataFrame) -> DataFrame:
     staying = F.array_except(F.sequence(F.lit(0), F.array_size("lines") - 1), "removed_lines")
     return computed_once(texts, ["lines"]).select(
         "id",
-        F.array_join(F.transform(staying, lambda number: F.col("lines")[number]), "\n").alias("text"),
+        F.array_join(F.transform(staying, lambda n: F.col("lines")[n]), "\n").alias("text"),
         F.zeroifnull(F.array_size("lines")).alias("n_lines"),
         F.array_size("removed_lines").alias("n_removed"),
         "removed_lines",

@@ -33,12 +33,13 @@ class MergeTable:
         self._pairs = pd.Index(list(self._ranks), dtype=np.int64)
         self._leaf_of_pair = np.array([*(rank << 32 for rank in self._ranks.values()), _NO_MERGE])
 
-    def merge_words(self, symbols: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def merge_words(self, symbols: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
         """The tokens and offsets of consecutive words, given their symbols and offsets."""
         symbols, lengths = symbols.copy(), np.diff(offsets)
         widths = np.searchsorted(_WIDTHS, lengths + 2)
         for choice, width in enumerate(_WIDTHS):
-            words, step = np.flatnonzero((widths == choice) & (lengths > 1)), _LEAVES_AT_ONCE // width
+            words = np.flatnonzero((widths == choice) & (lengths > 1))
+            step = _LEAVES_AT_ONCE // width
             for start in range(0, len(words), step):
                 chosen = words[start : start + step]
                 sources = ranges(offsets[chosen], lengths[chosen])
@@ -79,7 +80,7 @@ class MergeTable:
         return symbols
 
     def _merge_side_by_side(self, symbols: np.ndarray, width: int) -> np.ndarray:
-        """The same for many words of ``width`` places each: every step merges once in all of them."""
+        """The same for many words of ``width`` places each, with one merge in each per step."""
         places = np.arange(len(symbols))
         following, preceding = np.roll(places, -1), places - 1
 

@@ -23,7 +23,7 @@ _COLUMNS_AT_ONCE = 4096
 
 @dataclass(frozen=True)
 class MinHasher:
-    """Signatures of ``bands`` times ``rows`` bins, over shingles of ``shingle_chars`` characters."""
+    """Signatures of ``bands`` times ``rows`` bins, over shingles of ``shingle_chars``."""
 
     shingle_chars: int = 7
     bands: int = 20

@@ -52,7 +52,7 @@ def pack_sequences(
     A document whose length is null, zero or negative has one empty piece, with null bin columns.
     Pieces of equal length are placed in id order, null ids last, so the result does not depend on
     the order or partitioning of the input. Repeated rows are each packed. Of sizes with equal cost
-    per token the largest is opened. Other columns are ignored, and an empty table gives an empty one.
+    per token the largest is opened. Other columns are ignored, and an empty table stays empty.
     """
     if not costs or min(costs) < 1 or min(costs.values()) <= 0:
         raise ValueError("give a positive cost for one or more positive sequence lengths")
@@ -76,7 +76,7 @@ def pack_sequences(
 
 
 def best_fit(sizes: list[int], costs: Mapping[int, float]) -> tuple[list[int], ...]:
-    """The bin and offset of each of these positive sizes, in the order given, and each bin's load."""
+    """The bin and offset of each of these positive sizes, placed in turn, and each bin's load."""
     by_unit_cost = sorted(costs, key=lambda length: (costs[length] / length, -length))
     gaps: list[int] = []
     bins_with_gap: dict[int, list[int]] = defaultdict(list)
@@ -102,13 +102,14 @@ def best_fit(sizes: list[int], costs: Mapping[int, float]) -> tuple[list[int], .
 
 
 def downsized(loads: list[int], costs: Mapping[int, float]) -> list[int]:
-    """The cheapest permitted length that holds each load, and of equally cheap ones the shortest."""
+    """The cheapest permitted length that holds each load, and on a tie the shortest."""
     by_cost = sorted(costs, key=lambda length: (costs[length], length))
     return [next(length for length in by_cost if length >= load) for load in loads]
 
 
 def _pack_shard(pieces: pa.Table, costs: Mapping[int, float]) -> Columns:
-    pieces = pieces.sort_by([("n_tokens", "descending"), ("id", "ascending"), ("piece", "ascending")])
+    order = [("n_tokens", "descending"), ("id", "ascending"), ("piece", "ascending")]
+    pieces = pieces.sort_by(order)
     sizes = [size for size in pieces["n_tokens"].to_pylist() if size]
     bins, offsets, loads = best_fit(sizes, costs)
     bins, first_id = np.array(bins, np.int64), pieces["shard"][0].as_py() << 32

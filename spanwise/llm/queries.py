@@ -89,7 +89,7 @@ FROM digests WINDOW copies AS (PARTITION BY text_sha256)
 
 
 def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document without the lines that repeat, or nearly repeat, an earlier one of the corpus."""
+    """Each document without the lines that repeat, or nearly repeat, any earlier line."""
     return deduplicate_lines(_table(spark, data_dir, "documents"))
 
 
@@ -101,7 +101,7 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each vector, its links to those of its label with a cosine of 0.98, and which one stays."""
+    """Each vector's links to those of its label at a cosine of 0.98, and which of them stays."""
     return find_similar_vectors(_table(spark, data_dir, "embeddings"))
 
 

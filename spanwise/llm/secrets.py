@@ -27,7 +27,8 @@ from spanwise.llm.tasks import Columns, annotate, map_partitions
 # length of that secret. A shorter match is dropped, and no other match starts within it.
 PATTERNS = {
     "assign": (
-        r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        r"(?i:password|passwd|secret|token|api_?key)"
+        r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
         12,
     ),
     "access": (r"(AKIA[A-Z0-9]+)", 18),

@@ -38,8 +38,8 @@ _QUOTATION_MARK = re.compile(r'["“”„«»]')
 _STEM_LENGTHS = (4, 5, 6, 7)
 _SCAN_SIZE = 1 << 22
 
-# A term is learned if this share of the texts that hold it is toxic, and if this many and this share
-# of those lack its most frequent companion in the lexicon.
+# A term is learned if this share of the texts that hold it is toxic, and if this many and this
+# share of those lack its most frequent companion in the lexicon.
 _MIN_PRECISION = 0.95
 _MIN_SUPPORT = 3
 _MIN_INDEPENDENCE = 0.25
@@ -54,7 +54,7 @@ def fit_lexicon(
     max_examples: int = 50_000,
     max_candidates: int = 200_000,
 ) -> dict[str, float]:
-    """Learn which words and stems mark the documents that ``labels`` calls toxic (1) and not clean (0).
+    """Learn which words and stems tell the documents labelled toxic (1) from the clean ones (0).
 
     At most ``max_examples`` labelled ids are used, chosen by their hash, and of their terms the
     ``max_candidates`` that most toxic texts hold. A term is learned if it is rare in clean texts
@@ -123,7 +123,7 @@ class ClauseMatcher:
         return pc.indices_nonzero(pc.match_substring_regex(texts, self._any_trigger)).to_pylist()
 
     def clauses(self, text: str) -> list[Clause]:
-        """The span and weight of each clause that matches. A quotation ends with its line at last."""
+        """The span and weight of each clause that matches. No quotation outlasts its line."""
         matches, quoted = [], False
         for clause in _CLAUSE.finditer(text):
             tokens = _TOKEN.findall('"' * quoted + clause[0].lower().replace("’", "'"))
@@ -162,8 +162,8 @@ def _term_uses(examples: DataFrame) -> DataFrame:
     def terms(texts: pa.Array) -> Columns:
         return [[list(some) for some in _terms_by_text(texts)]]
 
-    listed = annotate(examples.select("text").distinct(), F.col("text"), terms, "terms array<string>")
-    listed = listed.select(F.xxhash64("text").alias("example"), "terms")
+    distinct = examples.select(F.xxhash64("text").alias("example"), "text").distinct()
+    listed = annotate(distinct, F.col("text"), terms, "terms array<string>")
     return listed.select("example", F.explode("terms").alias("term"))
 
 

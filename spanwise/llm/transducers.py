@@ -1,4 +1,4 @@
-"""Weighted finite-state transducers. A path weighs the product of its arcs, and the best one wins."""
+"""Weighted finite-state transducers. A path weighs the product of its arcs, and the best wins."""
 
 from __future__ import annotations
 

@@ -35,7 +35,8 @@ def test_links_are_those_of_all_pairs(spark, dimensions, block_values):
 def test_distant_stretches_are_never_paired(spark):
     rest = [0.0] * (AXES - 1)
     boxes = [("g", n, [n * 0.15, *rest], [n * 0.15 + 0.12, *rest]) for n in range(600)]
-    blocks = table(spark, boxes, "group string, position long, low array<double>, high array<double>")
+    columns = "group string, position long, low array<double>, high array<double>"
+    blocks = table(spark, boxes, columns)
     assert bag(near_intervals(blocks, 600, 0.2).drop("group")) == Counter(
         (n, other) for n in range(600) for other in range(n, min(n + 3, 600))
     )

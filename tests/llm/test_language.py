@@ -38,8 +38,9 @@ def test_posteriors_are_those_of_naive_bayes(spark):
         seen = (gram for gram in ngrams(text).elements() if gram in known)
         return {"x": 1, "y": 2}[name] * math.prod((counts[name][g] + 0.5) / total for g in seen)
 
-    fitted = fit_language_model(table(spark, examples, EXAMPLES), hasher=NgramHasher(2), smoothing=0.5)
-    found = made.by_id(identify_language(made.documents(spark, texts), fitted), "lang_pred", "score")
+    rows, docs = table(spark, examples, EXAMPLES), made.documents(spark, texts)
+    fitted = fit_language_model(rows, hasher=NgramHasher(2), smoothing=0.5)
+    found = made.by_id(identify_language(docs, fitted), "lang_pred", "score")
     for n, text in enumerate(texts):
         likelihood, name = max((joint(text, name), name) for name in "xy")
         posterior = likelihood / (joint(text, "x") + joint(text, "y"))

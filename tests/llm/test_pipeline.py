@@ -52,4 +52,5 @@ def test_each_stage_acts_on_what_it_is_for(spark):
 )
 def test_run_with_nothing_to_learn_from(spark, tmp_path, rows, packed):
     table(spark, rows, DOCUMENTS).write.parquet(f"{tmp_path}/documents.parquet")
-    assert set(bag(corpus_pipeline.run(spark, str(tmp_path)).select("doc_id", "n_tokens"))) == packed
+    pieces = corpus_pipeline.run(spark, str(tmp_path))
+    assert set(bag(pieces.select("doc_id", "n_tokens"))) == packed

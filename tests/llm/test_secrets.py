@@ -51,7 +51,10 @@ def test_each_test_of_the_battery_rejects_its_own_pattern():
 def test_evidence_grows_with_length(encoding):
     rng = random.Random(encoding)
     assert infer_encoding(ENCODINGS[encoding]) == encoding
-    short, long = (sorted(p_value(key(rng, encoding, n), encoding) for _ in range(200)) for n in (20, 64))
+    short, long = (
+        sorted(p_value(key(rng, encoding, length), encoding) for _ in range(200))
+        for length in (20, 64)
+    )
     assert long[100] < short[100] / 100
     assert long[195] < 0.01
 

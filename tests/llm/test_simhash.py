@@ -43,7 +43,7 @@ def crowded_fingerprints(seed: int) -> list[int]:
 
 def test_fingerprints_and_components_match_their_definition(spark):
     rng = random.Random(3)
-    texts = [*made.ODD_TEXTS, "É a B", "é a b", "É A\tb", "one two three four", "hot text", "hot text"]
+    texts = [*made.ODD_TEXTS, "É a B", "é a b", "É A\tb", "one two three four", "copy", "copy"]
     for length in (150, 300, 600):
         chain = made.words(rng, length)
         for _ in range(25):
@@ -84,7 +84,7 @@ def test_tree_search_skips_most_nodes(monkeypatch):
     assert sum(compared) < 0.1 * 100 * len(values)
 
 
-@pytest.mark.parametrize(("most_nodes", "join"), [(10**6, "BroadcastHashJoin"), (0, "SortMergeJoin")])
+@pytest.mark.parametrize(("most_nodes", "join"), [(10**6, "BroadcastHash"), (0, "SortMerge")])
 def test_crowded_buckets_are_split_without_losing_links(spark, most_nodes, join):
     values = crowded_fingerprints(4)
     nodes = table(spark, zip(values), "node long")
