@@ -31,7 +31,7 @@ def compact_table(table: Table, spec: HistorySpec) -> None:
 
 
 def within_reach(table: Table, arrivals: DataFrame, spec: HistorySpec) -> DataFrame:
-    """The rows of a table. If it is dated by their ends, the years before any arrival are left out."""
+    """A table's rows, without the years before any arrival if it is dated by their ends."""
     if table.head.dated_by != spec.valid_to:
         return table.read()
     return table.read(since=arrivals.select(spec.before(arrivals, F.min(spec.start))).scalar())

@@ -79,9 +79,9 @@ def extend_until_stable(history: DataFrame, spec: HistorySpec) -> DataFrame:
     stop = to_ticks(spec.after(history, spec.end), dtype)
     inputs = [to_ticks(spec.start, dtype), stop, F.col("__rows"), F.col("__is_head")]
     unlinked = F.when(F.col("__is_head") & F.col("__is_tail"), F.array(stop, -F.col("__rows")))
-    best = F.max(SWEPT)
+    chains, best = unbranched_chains(history, spec), F.max(SWEPT)
     return (
-        sweep(unbranched_chains(history, spec), state, [spec.start.desc()], inputs, new_step, unlinked)
+        sweep(chains, state, [spec.start.desc()], inputs, new_step, settled=unlinked)
         .where("__is_head")
         .groupBy(*cols(state), spec.start)
         .agg(

@@ -34,18 +34,20 @@ def splice_snapshots(
         spec.valid_to, F.least(spec.end, spec.before(flat, F.col("__seam")))
     )
     both = earlier.drop("__seam").unionByName(later).where(spec.holds_time)
-    return merge_runs(both, spec, state, source=flat.select(cols(state)).union(snapshots.select(cols(state))))
+    source = flat.select(cols(state)).union(snapshots.select(cols(state)))
+    return merge_runs(both, spec, state, source=source)
 
 
-def number_versions(flat: DataFrame, spec: HistorySpec, source: DataFrame | None = None) -> DataFrame:
+def number_versions(flat: DataFrame, spec: HistorySpec) -> DataFrame:
     """Add each row's ``version_no`` within its key, from 1, and whether it ``is_current``.
 
-    The rows must not overlap. For ``source`` see ``find_slices``.
+    The rows must not overlap.
     """
     refuse_columns(flat.columns, ["version_no", "is_current"])
+    columns = [*spec.keys, "version_no", *spec.payload(flat), *spec.bounds]
     is_current = (spec.end >= moment(OPEN_END, spec.time_type(flat))).alias("is_current")
     return (
-        timelines(flat, spec.keys, [spec.start], source=source, unique=True)
+        timelines(flat, spec.keys, [spec.start], unique=True)
         .scan(version_no=running_sum(F.lit(1)))
-        .rows.select(*cols([*spec.keys, "version_no", *spec.payload(flat), *spec.bounds]), is_current)
+        .rows.select(*cols(columns), is_current)
     )

@@ -110,7 +110,8 @@ def _walk(gap: int) -> Callable[[], Step]:
                     ahead.append(heapq.heappop(beyond)[-1])
                 since, until, origin = held = ahead.popleft()
                 next_from, next_to, _ = ahead[0]
-                if since > until or not (since == next_from or since < next_from and next_to <= until):
+                conflicts = since == next_from or (since < next_from and next_to <= until)
+                if since > until or not conflicts:
                     final += held if since <= until else ()
                     continue
                 if next_from > next_to:

@@ -251,8 +251,8 @@ def _spanning(located: DataFrame, slices: Slices) -> DataFrame:
 def _set_aside(judged: DataFrame, slices: Slices) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The rows to overlay, the whole slices in which they need it, and the pieces that are final.
 
-    A row that neither hides nor yields is final as a whole. Any other is final where it spans slices
-    that no hiding row reaches.
+    A row that neither hides nor yields is final as a whole. Any other is final where it spans
+    slices that no hiding row reaches.
     """
     is_involved = F.col(MAY_HIDE) | F.col(MAY_YIELD)
     involved = judged.where(is_involved).drop(MAY_HIDE, MAY_YIELD)
@@ -274,7 +274,7 @@ def _set_aside(judged: DataFrame, slices: Slices) -> tuple[DataFrame, DataFrame,
 
 
 def _runs_of_slices(judged: DataFrame, slices: Slices) -> DataFrame:
-    """Each key's slices in runs, ``__from`` and ``__to``, that hiding rows have ``__reached`` or not."""
+    """The runs of slices, ``__from`` and ``__to``, that hiding rows have ``__reached`` or not."""
     hides = F.col(MAY_HIDE).cast("int")
     steps = F.explode(F.create_map(F.col(_HEAD), hides, F.col(_TAIL) + 1, -hides))
     along = Window.partitionBy(*cols(slices.by)).orderBy("__from")
@@ -297,7 +297,8 @@ def _slice(located: DataFrame, spanning: DataFrame, slices: Slices, rule: Rule)
     ends = F.explode(F.when(has_head, F.array(head, tail)).otherwise(F.array(tail)))
     columns = cols(located.drop(_HEAD, _TAIL).columns)
     partial = slices.with_cuts(located).select(*columns, ends.alias(SLICE))
-    whole = _thin_out(spanning, slices, rule).select(*columns, F.col(_CELL).cast("int").alias(SLICE))
+    whole = _thin_out(spanning, slices, rule)
+    whole = whole.select(*columns, F.col(_CELL).cast("int").alias(SLICE))
 
     clipped = {
         _START: F.greatest(start, F.get(CUTS, F.col(SLICE) - 1)),

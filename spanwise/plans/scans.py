@@ -3,7 +3,7 @@
 ``timelines(rows, by, order).scan(reach=max_before(end))`` means the same as the matching window
 function over ``partitionBy(by).orderBy(order)``, and is exactly that for groups of ordinary size.
 The rows of oversized groups are stored apart and windowed slice by slice. Each slice is also summed
-up in one row, the same scan runs over those few rows, and its stored result is joined to the slices.
+up in one row, the same scan runs over those few rows, and its stored result joins the slices.
 """
 
 from __future__ import annotations
@@ -68,7 +68,7 @@ def max_before(value: Column) -> Scan:
 
 
 def min_after(value: Column, order: Sequence[Column]) -> Scan:
-    """The least ``value`` in all later rows. It sorts them a second time, against their ``order``."""
+    """The least ``value`` in all later rows. This takes a second sort, against their ``order``."""
     backwards = [column.desc() for column in order]
     return Scan(
         within=lambda window: F.min(value).over(earlier(window.orderBy(*backwards))),

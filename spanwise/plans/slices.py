@@ -23,7 +23,7 @@ SLICE_ROWS_SETTING = "spark.spanwise.sliceRows"
 DEFAULT_SLICE_ROWS = 50_000
 
 # Slices grow with the oversized groups so that there are never more cuts than this. That bounds a
-# group's sample, the table of cuts and every table with a row per slice, which may thus be broadcast.
+# group's sample, the table of cuts and any table with a row per slice, which may thus be broadcast.
 MAX_SLICES = 32_768
 # Slicing takes extra passes, which pay off once a group would fill this many slices.
 OVERSIZED_SLICES = 4

@@ -39,7 +39,8 @@ def sweep(
     kept, names = len(rows.columns), [f"__input_{place}" for place in range(len(inputs))]
     judged = rows.withColumns({SWEPT: settled.cast("array<bigint>"), **dict(zip(names, inputs))})
     is_first = F.row_number().over(Window.partitionBy(*cols(by)).orderBy(*order)) == 1
-    pending = judged.where(F.isnull(SWEPT)).select(*cols(rows.columns), is_first.alias("__new"), *names)
+    handed_over = [*cols(rows.columns), is_first.alias("__is_first"), *names]
+    pending = judged.where(F.isnull(SWEPT)).select(handed_over)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         step = None

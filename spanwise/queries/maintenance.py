@@ -170,7 +170,7 @@ FLATTENED_ACCOUNT_HISTORY_SQL = "SELECT * FROM " + sql.merged(
 
 
 def publish_account_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the accounts as a type-2 table of plain Parquet, and renew it with the later dumps."""
+    """Publish the accounts as a type-2 table of plain Parquet, and renew it from the dumps."""
     path = f"{work_folder(spark, 'publish_account_dimension')}/accounts"
     history = load(spark, data_dir, "account_history")
     published = publish(number_versions(flatten_history(history, ACCOUNTS), ACCOUNTS), path)
@@ -181,7 +181,8 @@ def publish_account_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 PUBLISH_ACCOUNT_DIMENSION_SQL = f"""
-    WITH seams AS (SELECT account_id, min(snapshot_date) AS seam FROM account_snapshots GROUP BY ALL),
+    WITH seams AS (
+        SELECT account_id, min(snapshot_date) AS seam FROM account_snapshots GROUP BY ALL),
     held AS (
         SELECT {_STATE}, valid_from, least(valid_to, seam - 1) AS valid_to
         FROM ({FLATTENED_ACCOUNT_HISTORY_SQL}) LEFT JOIN seams USING (account_id)
@@ -190,7 +191,8 @@ PUBLISH_ACCOUNT_DIMENSION_SQL = f"""
             lead(snapshot_date) OVER (PARTITION BY account_id ORDER BY snapshot_date) - 1,
             if(snapshot_date = max(snapshot_date) OVER (), DATE '9999-12-31', snapshot_date))
         FROM {sql.winners()})
-    SELECT account_id, row_number() OVER (PARTITION BY account_id ORDER BY valid_from) AS version_no,
+    SELECT account_id,
+           row_number() OVER (PARTITION BY account_id ORDER BY valid_from) AS version_no,
            {ACCOUNT_PAYLOAD}, valid_from, valid_to, valid_to = DATE '9999-12-31' AS is_current
     FROM {sql.merged("(FROM held WHERE valid_from <= valid_to)", _STATE, "1")}"""
 

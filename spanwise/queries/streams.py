@@ -53,7 +53,8 @@ def stream_snapshots_to_history(spark: SparkSession, data_dir: str) -> DataFrame
 
 def stream_repair_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the account history repaired while its rows arrive in no particular order."""
-    table, quarantine = new_tables(spark, "stream_repair_history", "repaired", "quarantine", dated_by="valid_to")
+    names = "repaired", "quarantine"
+    table, quarantine = new_tables(spark, "stream_repair_history", *names, dated_by="valid_to")
     rows = _stream(spark, data_dir, "account_history")
     drain(histories.keep_repaired(rows, ACCOUNTS, table, quarantine))
     return table.read()

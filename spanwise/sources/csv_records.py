@@ -30,7 +30,8 @@ def read_csv_records(spark: SparkSession, paths: list[str]) -> DataFrame:
     """The ``path``, ``line_no``, ``line_text`` and file ``header`` of every record."""
     limit = int(spark.conf.get(WHOLE_FILE_SETTING, str(DEFAULT_WHOLE_FILE_BYTES)))
     files = spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
-    by_lines = (F.col("_metadata.file_size") > limit) | F.col("_metadata.file_name").rlike(COMPRESSED)
+    file = F.col("_metadata")
+    by_lines = (file["file_size"] > limit) | file["file_name"].rlike(COMPRESSED)
 
     records = _split_whole_files(files.where(~by_lines))
     may_need_lines = source_bytes(files) > limit or any(
@@ -73,7 +74,11 @@ def _records_of_lines(lines: DataFrame) -> DataFrame:
     lines_before = F.zeroifnull(F.sum("lines").over(scans.earlier(file.orderBy("block"))))
     blocks = materialize(
         lines.groupBy("path", "block")
-        .agg(F.count("*").alias("lines"), F.min("place").alias("first"), F.max("opens").alias("opens"))
+        .agg(
+            F.count("*").alias("lines"),
+            F.min("place").alias("first"),
+            F.max("opens").alias("opens"),
+        )
         .select(
             "path",
             "block",
@@ -95,7 +100,8 @@ def _joined_lines(lines: DataFrame) -> DataFrame:
     """The records that these lines form. Only those of several lines are grouped."""
     numbered = materialize(_number_records(lines))
     texts = F.sort_array(F.collect_list(F.struct("number", "text")))["text"]
-    joined = numbered.where("NOT is_alone").groupBy("path", "line_no").agg(F.array_join(texts, "\n"))
+    records = numbered.where("NOT is_alone").groupBy("path", "line_no")
+    joined = records.agg(F.array_join(texts, "\n"))
     return numbered.where("is_alone").select("path", "line_no", "text").union(joined)
 
 
@@ -140,6 +146,8 @@ def _number_records(lines: DataFrame) -> DataFrame:
             next_closes=scans.next_seen(closes),
         )
         .scan(certain=scans.max_before(F.when(opens == stays, certain)))
-        .scan(line_no=scans.running_sum((~continues).cast("int")), goes_on=scans.following(continues))
+        .scan(
+            line_no=scans.running_sum((~continues).cast("int")), goes_on=scans.following(continues)
+        )
         .rows.select("path", "line_no", "number", "text", is_alone)
     )

@@ -78,7 +78,7 @@ class Table:
     def read(self, since: Column | None = None) -> DataFrame:
         """The current rows. Later commits do not change the DataFrame.
 
-        A dated table may leave out the rows before the time ``since``, and does not open their files.
+        A dated table leaves out the years before the time ``since``, and does not open their files.
         """
         head = self.head
         if not head.version:

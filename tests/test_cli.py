@@ -44,7 +44,8 @@ def test_build_and_merge(spark, tmp_path):
 
 
 def test_merging_in_place_works_on_plain_folders_and_stored_tables(spark, tmp_path):
-    rows, plain, stored = table(spark, spans("a1-3 a3-5")), f"{tmp_path}/plain", Table(spark, tmp_path)
+    rows = table(spark, spans("a1-3 a3-5"))
+    plain, stored = f"{tmp_path}/plain", Table(spark, tmp_path / "stored")
     rows.write.parquet(plain)
     stored.replace(rows)
     for path in (plain, stored.path):

@@ -2,6 +2,7 @@ from __future__ import annotations
 
 from collections import Counter
 from datetime import datetime, timedelta
+from unittest import mock
 
 import hypothesis
 import pytest
@@ -172,16 +173,18 @@ def test_long_crossing_rows_with_a_few_nested_ones(spark, tiny_slices, offset):
     rows = [(key, "a", 2 * step, 2 * step + 300) for step in range(140) for key in (0, 1, None)]
     rows += spans("x150-151 y400-420 z3-330 b200-500 a200-500 _260-560", 0) + spans("a1-9 b2-3", 2)
     spec = HistorySpec("id", offset=timedelta(days=offset))
-    assert bag(repair.resolve_conflicts(table(spark, rows), spec)) == brute_force.repair(rows, offset)
+    repaired = repair.resolve_conflicts(table(spark, rows), spec)
+    assert bag(repaired) == brute_force.repair(rows, offset)
 
 
 @pytest.mark.parametrize("inner_rows", [0, 1])
 def test_work_on_crossing_rows_grows_with_their_number(spark, monkeypatch, inner_rows):
-    overlaid, zoom = [], overlay._zoom
-    monkeypatch.setattr(overlay, "_zoom", lambda rows, *rest: overlaid.append(rows) or zoom(rows, *rest))
+    zoom = mock.Mock(wraps=overlay._zoom)
+    monkeypatch.setattr(overlay, "_zoom", zoom)
     for steps in (2000, 4000):
         rows = [(0, "a", step, step + steps) for step in range(steps)]
         rows += [(0, "b", steps, steps)] * inner_rows
         with settings(spark, {SLICE_ROWS_SETTING: "400"}):
             repair.resolve_conflicts(table(spark, rows), CLOSED)
-        assert overlaid[-1].count() <= 3 * steps * inner_rows
+        overlaid = zoom.call_args.args[0]
+        assert overlaid.count() <= 3 * steps * inner_rows

@@ -56,10 +56,10 @@ def test_even_tables_are_not_sliced(skewed, tiny_slices):
     assert slices.SLICE not in ordered.table.columns
 
 
-@pytest.mark.parametrize("more_cold_rows", [0, 30_000])
-def test_slices_grow_with_the_hot_rows_alone(spark, skewed, tiny_slices, monkeypatch, more_cold_rows):
+@pytest.mark.parametrize("cold_rows", [0, 30_000])
+def test_slices_grow_with_the_hot_rows_alone(spark, skewed, tiny_slices, monkeypatch, cold_rows):
     monkeypatch.setattr(slices, "MAX_SLICES", 20)
-    cold = spark.range(more_cold_rows).selectExpr("-1 - id", "id", "0")
+    cold = spark.range(cold_rows).selectExpr("-1 - id", "id", "0")
     _, cuts = slices.find_slices(skewed.union(cold), ["key"], F.col("at"))
     assert cuts.sizes.rows_per_slice == 100
     assert 0 < cuts.cuts <= 20

@@ -66,7 +66,8 @@ def test_small_batches_neither_read_nor_rewrite_old_years(spark, tmp_path):
     base = dated.head.folders
 
     # The old years are zeroed on purpose while the batches are applied, so reading one would fail.
-    contents = {file: file.read_bytes() for file in tmp_path.glob("data/*/__year=201[23]/*.parquet")}
+    old_files = tmp_path.glob("data/*/__year=201[23]/*.parquet")
+    contents = {file: file.read_bytes() for file in old_files}
     for file, content in contents.items():
         file.write_bytes(bytes(len(content)))
     with settings(spark, {SLICE_ROWS_SETTING: "500"}):
