@@ -23,7 +23,7 @@ from spanwise.llm.frames import text_of, unused_name
 from spanwise.llm.randomness import infer_encoding, p_value
 from spanwise.llm.tasks import Columns, annotate, map_partitions
 
-# The kinds that are known by their form: a pattern whose last group is the secret, and the least
+# The kinds that are known by their form: a pattern whose group is the secret, and the least
 # length of that secret. A shorter match is dropped, and no other match starts within it.
 PATTERNS = {
     "assign": (
@@ -37,11 +37,11 @@ PATTERNS = {
 RANDOM = "random"
 
 Stratum = tuple[str, int]
-Span = tuple[str, int, int]
+Span = tuple[str, int, int, int]
 
 _TOKEN = r"([A-Za-z0-9+/_-]{20,})={0,2}"
 _ANY_CANDIDATE = "|".join([_TOKEN, *(pattern for pattern, _ in PATTERNS.values())])
-_SPANS = "array<struct<kind: string, start: long, end: long>>"
+_SPANS = "array<struct<kind: string, start: long, end: long, value_start: long>>"
 _SCAN_SIZE = 1 << 22
 
 # P-values are counted on a scale of decibels: 10 is one in ten, and 60 is one in a million.
@@ -77,9 +77,10 @@ def scan_secrets(
 ) -> DataFrame:
     """Add ``secrets``: the ``kind``, ``start`` and ``end`` of each finding in the whole text.
 
-    Positions count code points, and the end is exclusive. Findings of different kinds may overlap.
-    They are ordered by start, and on a tie as in ``PATTERNS`` with ``random`` last. A null or empty
-    text has none. Repeated rows get the same answer, and an empty table stays empty.
+    Positions count code points, and the end is exclusive. An assignment starts at its name, and the
+    secret itself at ``value_start``. Findings of different kinds may overlap. They are ordered by
+    start, and on a tie as in ``PATTERNS`` with ``random`` last. A null or empty text has none.
+    Repeated rows get the same answer, and an empty table stays empty.
     """
     scan = partial(_scan, thresholds=dict(thresholds))
     return annotate(docs, text_of(text_col), scan, f"secrets {_SPANS}", _SCAN_SIZE)
@@ -91,12 +92,14 @@ def redact_secrets(
     text_col: str = "text",
     placeholder: str = "[REDACTED]",
 ) -> DataFrame:
-    """Replace what ``scan_secrets`` finds, overlapping findings as one. Other texts, null ones
-    too, and all other columns stay as they are."""
+    """Replace the secrets that ``scan_secrets`` finds, overlapping ones as one.
+
+    Other texts, null ones too, and all other columns stay as they are.
+    """
 
     def redact(texts: pa.Array) -> Columns:
-        findings = zip(texts, *_scan(texts, thresholds), strict=True)
-        return [[_redacted(t.as_py(), spans, placeholder) if spans else None for t, spans in findings]]
+        (findings,) = _scan(texts, thresholds)
+        return [[_redacted(*found, placeholder) for found in zip(texts, findings, strict=True)]]
 
     changed = unused_name(docs, "redacted")
     docs = annotate(docs, text_of(text_col), redact, f"{changed} string", _SCAN_SIZE)
@@ -109,7 +112,7 @@ def _scan(texts: pa.Array, thresholds: Mapping[Stratum, int]) -> Columns:
         spans = list(_known_spans(text))
         for stratum, decibels, start, end in _tested_tokens(text):
             if decibels >= thresholds.get(stratum, math.inf):
-                spans.append((RANDOM, start, end))
+                spans.append((RANDOM, start, end, start))
         findings[row] = sorted(spans, key=lambda span: span[1])
     return [findings]
 
@@ -135,7 +138,7 @@ def _known_spans(text: str) -> Iterator[Span]:
     for kind, (pattern, least) in PATTERNS.items():
         for match in re.finditer(pattern, text, re.ASCII):
             if len(match[1]) >= least:
-                yield kind, *match.span(1)
+                yield kind, *match.span(), match.start(1)
 
 
 def _tested_tokens(text: str) -> Iterator[tuple[Stratum, int, int, int]]:
@@ -148,9 +151,11 @@ def _tested_tokens(text: str) -> Iterator[tuple[Stratum, int, int, int]]:
             yield (encoding, half_octaves), int(-10 * math.log10(chance)), *match.span()
 
 
-def _redacted(text: str, spans: list[Span], placeholder: str) -> str:
-    parts, done = [], 0
-    for _, start, end in spans:
+def _redacted(original: pa.Scalar, spans: list[Span], placeholder: str) -> str | None:
+    if not spans:
+        return None
+    text, parts, done = original.as_py(), [], 0
+    for start, end in sorted((value_start, end) for _, _, end, value_start in spans):
         if start >= done:
             parts += [text[done:start], placeholder]
         done = max(done, end)

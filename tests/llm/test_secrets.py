@@ -20,13 +20,13 @@ def key(rng: random.Random, encoding: str, length: int) -> str:
 
 def findings(docs, thresholds) -> dict[int, list[tuple]]:
     found = made.by_id(scan_secrets(docs, thresholds), "secrets")
-    return {doc_id: list(map(tuple, spans)) for doc_id, spans in found.items()}
+    return {doc_id: [span[:3] for span in spans] for doc_id, spans in found.items()}
 
 
 def test_known_forms_and_their_positions(spark):
     cases = {
-        '\U0001f642 API_KEY" : "made.up/value" x': [("assign", 14, 27)],
-        "passwd=0123456789abcdef": [("assign", 7, 23), ("hex", 7, 23)],
+        '\U0001f642 API_KEY" : "made.up/value" x': [("assign", 2, 27)],
+        "passwd=0123456789abcdef": [("assign", 0, 23), ("hex", 7, 23)],
         "token=elevenchars": [],
         "token: secret: not_seen_after_the_short_match": [],
         "toKen=kelvin_sign_is_no_k": [],
