@@ -3,54 +3,66 @@
 from __future__ import annotations
 
 from bisect import bisect_right
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spanwise.functions.columns import col, cols, fields, join_null_safe
 from spanwise.functions.instants import from_ticks, to_ticks
 from spanwise.operators.merge import merge_runs
 from spanwise.operators.repair import outer_first
-from spanwise.plans.scans import earlier, last_seen, previous, timelines
+from spanwise.plans.scans import earlier, last_seen, previous, running_sum, timelines
 from spanwise.plans.scratch import materialize
-from spanwise.plans.slices import SLICE, colocate, find_slices
+from spanwise.plans.slices import CUTS, SLICE, colocate, find_slices
 from spanwise.plans.sweeps import SWEPT, Step, sweep
 from spanwise.spec import HistorySpec
 
 
 def nesting_depth(history: DataFrame, spec: HistorySpec) -> DataFrame:
-    """Each distinct range of each key with its ``depth``: the longest chain of ranges around it."""
+    """Each distinct range of each key with its ``depth``: the longest chain of ranges around it.
 
-    def new_step() -> Step:
-        # For each depth, the latest end seen at that depth, negated to make the list ascend.
-        ends: list[int] = []
+    Whatever encloses a range holds its start, so a slice of a hot key needs the ranges that reach
+    it too. If those are many, each stack of ``nested_layers`` travels as one row.
+    """
+    ranges = history.where(spec.holds_time).select(*cols(spec.roles))
+    ranges, slices = find_slices(ranges, spec.keys, spec.start)
+    if not slices:
+        return _depths(colocate(ranges, spec.keys).distinct(), spec, spec.keys)
+
+    whole, oversized = slices.separate(ranges)
+    depths = _depths(colocate(whole, spec.keys).distinct(), spec, spec.keys)
+    located = slices.locate(slices.with_cuts(oversized), __home=spec.start, __last=spec.end)
+    located = materialize(located.drop(CUTS).distinct())
+    if located.agg(F.avg(F.col("__last") - F.col("__home")) <= 1).first()[0]:
+        return depths.union(_depths_in_slices(located, spec).select(*cols(depths.columns)))
+
+    layers, stack = materialize(nested_layers(located, spec)), [*spec.keys, "__stack"]
+    stacks = layers.groupBy(*cols(stack)).agg(
+        *(F.min(col(name)).alias(name) for name in (spec.valid_from, "__home")),
+        *(F.max(col(name)).alias(name) for name in (spec.valid_to, "__last")),
+        F.count("*").alias("__layers"),
+    )
+    outermost = _depths_in_slices(stacks, spec, F.col("__layers")).select(*cols(stack), "depth")
+    depth = (F.col("depth") + F.col("__place") - F.col("__stack")).cast("int")
+    return depths.union(join_null_safe(layers, outermost, stack).select(*cols(spec.roles), depth))
 
-        def depth_of(end: int) -> list[int]:
-            depth = bisect_right(ends, -end)
-            ends[depth : depth + 1] = [-end]
-            return [depth]
 
-        return depth_of
+def nested_layers(ranges: DataFrame, spec: HistorySpec) -> DataFrame:
+    """Give distinct ranges their ``__place`` from the outside in, and that of their ``__stack``.
 
-    end = to_ticks(spec.end, spec.time_type(history))
-    ranges = history.where(spec.holds_time).select(*cols(spec.roles))
-    ranges, slices = find_slices(ranges, spec.keys, spec.start)
-    group, at_home = list(spec.keys), F.lit(True)
-    if slices:
-        # Whatever encloses a range holds its start, so a slice needs only the ranges reaching it.
-        located = slices.locate(slices.with_cuts(ranges), __home=spec.start, __last=spec.end)
-        visits = F.explode_outer(F.sequence("__home", "__last")).alias(SLICE)
-        ranges = located.select(*cols(spec.roles), "__home", visits)
-        group, at_home = [*group, SLICE], F.col(SLICE).eqNullSafe(F.col("__home"))
-    distinct = (ranges if slices and slices.tied else colocate(ranges, group)).distinct()
-    in_order = Window.partitionBy(*cols(group)).orderBy(*outer_first(spec))
-    is_enclosed = F.max(spec.end).over(earlier(in_order)) >= spec.end
-    may_enclose = F.lead(spec.start).over(in_order) <= spec.end
-    outermost = F.when(~(is_enclosed | may_enclose).eqNullSafe(True), F.lit([0]))
+    A stack is ranges inside one another with no other bound between theirs. Any other range
+    encloses all of them or none, and lies inside all of them or none.
+    """
+    by_start = timelines(ranges, spec.keys, outer_first(spec), unique=True)
+    placed = materialize(by_start.scan(__place=running_sum(F.lit(1))).rows)
+    latest_end_first = [-to_ticks(spec.end, spec.time_type(ranges)), spec.start]
+    is_next_layer = F.col("__place").eqNullSafe(F.col("__place_before") + 1)
     return (
-        sweep(distinct, group, outer_first(spec), [end], new_step, settled=outermost)
-        .where(at_home)
-        .select(*cols(spec.roles), F.col(SWEPT)[0].cast("int").alias("depth"))
+        timelines(placed, spec.keys, latest_end_first, unique=True)
+        .scan(__place_before=previous(F.col("__place")))
+        .scan(__stack=last_seen(F.when(~is_next_layer, F.col("__place"))))
+        .rows
     )
 
 
@@ -164,3 +176,36 @@ def rekey_history(history: DataFrame, survivors: DataFrame, spec: HistorySpec) -
     )
     sources = F.count_distinct("__source").alias("source_keys")
     return merge_runs(moved, spec, spec.state(history), sources)
+
+
+def _depths_in_slices(located: DataFrame, spec: HistorySpec, layers: Column | int = 1) -> DataFrame:
+    visits = located.withColumn(SLICE, F.explode(F.sequence("__home", "__last")))
+    return _depths(visits, spec, [*spec.keys, SLICE], layers).where(F.col(SLICE) == F.col("__home"))
+
+
+def _depths(
+    ranges: DataFrame, spec: HistorySpec, group: Sequence[str], layers: Column | int = 1
+) -> DataFrame:
+    """Add the ``depth`` of each distinct range in its group, where each counts as its ``layers``."""
+
+    def new_step() -> Step:
+        # The negated ends of the ranges that still matter, and the depth inside each. Both ascend.
+        ends: list[int] = []
+        inside: list[int] = []
+
+        def depth_of(end: int, thickness: int) -> list[int]:
+            place = bisect_right(ends, -end)
+            depth = inside[place - 1] if place else 0
+            outdone = slice(place, bisect_right(inside, depth + thickness))
+            ends[outdone], inside[outdone] = [-end], [depth + thickness]
+            return [depth]
+
+        return depth_of
+
+    in_order = Window.partitionBy(*cols(group)).orderBy(*outer_first(spec))
+    is_enclosed = F.max(spec.end).over(earlier(in_order)) >= spec.end
+    may_enclose = F.lead(spec.start).over(in_order) <= spec.end
+    alone = F.when(~(is_enclosed | may_enclose).eqNullSafe(True), F.lit([0]))
+    inputs = [to_ticks(spec.end, spec.time_type(ranges)), F.lit(layers)]
+    swept = sweep(ranges, group, outer_first(spec), inputs, new_step, settled=alone)
+    return swept.withColumn("depth", F.col(SWEPT)[0].cast("int")).drop(SWEPT)
