@@ -36,6 +36,8 @@ BLOCK_LINES = 256
 
 # In a panel, a line counts as one for every so many characters.
 _CHARS_PER_LINE = 1024
+# Hashing passes over its characters many times, so they come in slices that fit a CPU's cache.
+_HASHED_AT_ONCE = 1 << 16
 _OUTER_SPACE = " \t\r\x0b\x0c"
 
 
@@ -105,7 +107,8 @@ def _distinct_lines(lines: DataFrame, hasher: MinHasher) -> DataFrame:
         offsets = offsets_of(has_shingle * hasher.bands)
         return lengths, pa.ListArray.from_arrays(offsets, buckets.ravel())
 
-    signed = annotate(lines, F.col("line"), sign, "length int, buckets array<long>")
+    signature = "length int, buckets array<long>"
+    signed = annotate(lines, F.col("line"), sign, signature, _HASHED_AT_ONCE)
     distinct = signed.groupBy("digest").agg(
         F.min("place").alias("first_place"),
         F.count("*").alias("copies"),
@@ -181,7 +184,11 @@ def _verified_links(
 def _compare_panels(
     batches: Iterator[pa.RecordBatch], hasher: MinHasher, threshold: float
 ) -> Iterator[Columns]:
-    few = (batch[part] for batch in batches for part in slices(pc.binary_join(batch["line"], "")))
+    few = (
+        batch[part]
+        for batch in batches
+        for part in slices(pc.binary_join(batch["line"], ""), _HASHED_AT_ONCE)
+    )
     for panels in few:
         nodes = panels["node"].flatten().to_numpy()
         shingles = hasher.shingles(panels["line"].flatten().to_pylist())
