@@ -11,6 +11,7 @@ Any pair that this leaves out is connected already, so the components are those
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import partial
 from itertools import pairwise
@@ -28,7 +29,7 @@ from spanwise.llm.components import LINKS, connected_components, with_component
 from spanwise.llm.frames import settle
 from spanwise.llm.minhash import MinHasher, jaccard, jaccard_matrix
 from spanwise.llm.survivors import row_identity
-from spanwise.llm.tasks import Columns, annotate, map_partitions, slices
+from spanwise.llm.tasks import Columns, annotate, map_groups, map_partitions, slices
 from spanwise.plans.scratch import materialize, scratch_folder, scratch_scope, store
 
 MIN_RECALL = 0.99
@@ -38,6 +39,7 @@ BLOCK_LINES = 256
 _CHARS_PER_LINE = 1024
 # Hashing passes over its characters many times, so they come in slices that fit a CPU's cache.
 _HASHED_AT_ONCE = 1 << 16
+_BUCKETS_PER_SHARD = 1 << 20
 _OUTER_SPACE = " \t\r\x0b\x0c"
 
 
@@ -68,7 +70,7 @@ def deduplicate_lines(
     result_folder = scratch_folder(docs.sparkSession)
     with scratch_scope():
         nodes = settle(_distinct_lines(lines, hasher))
-        members = settle(_shared_buckets(nodes))
+        members = settle(_members(nodes, settle(_shared_buckets(nodes, hasher.bands))))
         verify = partial(_verified_links, _texts_of(members, nodes, lines), hasher, threshold)
 
         others = members.filter("node != pivot")
@@ -117,10 +119,36 @@ def _distinct_lines(lines: DataFrame, hasher: MinHasher) -> DataFrame:
     return distinct.withColumn("node", F.monotonically_increasing_id())
 
 
-def _shared_buckets(nodes: DataFrame) -> DataFrame:
-    """The members of every ``bucket`` that has several, with the ``pivot`` among them."""
+def _shared_buckets(nodes: DataFrame, bands: int) -> DataFrame:
+    """Each ``bucket`` that several nodes are in.
+
+    Nearly all buckets have one node, so they are shuffled as packed parcels rather than as rows. A
+    batch sends a crowded bucket at most twice.
+    """
+    shards = max(1, math.ceil(nodes.count() * bands / _BUCKETS_PER_SHARD))
+    lower_bounds = np.arange(shards, dtype=np.uint64) * np.uint64((2**64 - 1) // shards)
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in batches:
+            buckets = np.sort(batch["buckets"].flatten().to_numpy().view(np.uint64))
+            buckets = np.concatenate([buckets[:2], buckets[2:][buckets[2:] != buckets[:-2]]])
+            homes = np.searchsorted(lower_bounds, buckets, "right")
+            starts = np.flatnonzero(np.diff(homes, prepend=0))
+            offsets = np.append(starts, len(buckets)) * buckets.itemsize
+            buffers = [None, pa.py_buffer(offsets), pa.py_buffer(buckets)]
+            yield homes[starts], pa.Array.from_buffers(pa.large_binary(), len(starts), buffers)
+
+    def repeated(parcels: pa.Table) -> Columns:
+        buckets = np.sort(np.frombuffer(b"".join(parcels["parcel"].to_pylist()), np.int64))
+        return [np.unique(buckets[1:][buckets[1:] == buckets[:-1]])]
+
+    parcels = map_partitions(nodes.select("buckets"), pack, "shard long, parcel binary")
+    return map_groups(parcels, ["shard"], repeated, "bucket long")
+
+
+def _members(nodes: DataFrame, shared: DataFrame) -> DataFrame:
+    """The nodes in each ``shared`` bucket, with the ``pivot`` among them."""
     entries = nodes.select(F.explode("buckets").alias("bucket"), "node", "length")
-    shared = settle(entries.groupBy("bucket").count().filter("count > 1").drop("count"))
     suspects, _ = BloomFilter.of_all(shared, F.col("bucket")).split(entries, F.col("bucket"))
     suspects = materialize(suspects)
     pivots = suspects.groupBy("bucket").agg(F.when(F.count("*") > 1, F.min("node")).alias("pivot"))
