@@ -52,7 +52,7 @@ def upsert_snapshots(
 
     The last snapshot time is committed together with the rows, and snapshots up to that time are
     skipped. So loads must come in time order, and offering one twice changes nothing. Returns the
-    number of rows skipped, which ``backfill_snapshots`` is for if they are late and not repeats.
+    number of rows skipped: repeated ones, late ones and those without a time.
     """
     time, head = snapshot_spec.time, table.head
     is_new = time > F.lit(head.mark) if head.mark else time.isNotNull()
