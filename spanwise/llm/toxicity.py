@@ -7,11 +7,10 @@ grammar in ``toxic_grammar`` then weighs each clause that holds such a word or a
 
 from __future__ import annotations
 
-import heapq
 import math
 import re
 from collections import Counter, defaultdict
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from functools import lru_cache
 
 import pyarrow as pa
@@ -29,13 +28,15 @@ from spanwise.plans.scratch import materialize, scratch_scope
 Lexicon = Mapping[str, float]
 Clause = tuple[int, int, float]
 
-STRONGEST_CLAUSES = 3
+PASSAGE_CLAUSES = 3
+PASSAGE_CHARS = 1000
 
 _WORD = re.compile(r"[^\W\d_]+")
 _TOKEN = re.compile(rf"""{_WORD.pattern}|'(?:t|ll)\b|["“”„«»,]""")
 _CLAUSE = re.compile(r"[^.!?;\n]+|\n")
 _QUOTATION_MARK = re.compile(r'["“”„«»]')
 _STEM_LENGTHS = (4, 5, 6, 7)
+_PASSAGE_WORDS = 150
 _SCAN_SIZE = 1 << 22
 
 # A term is learned if this share of the texts that hold it is toxic, and if this many and this
@@ -44,6 +45,12 @@ _MIN_PRECISION = 0.95
 _MIN_SUPPORT = 3
 _MIN_INDEPENDENCE = 0.25
 
+# A stem that harmless words share may still tell when a passage uses it twice. That is the term
+# ``stem*+``. Its stem gets a weight at which it takes a target or a second match to be toxic.
+_TWICE = "+"
+_MIN_PRECISION_TWICE = 0.8
+_AMBIGUOUS_WEIGHT = 0.5
+
 
 def fit_lexicon(
     docs: DataFrame,
@@ -53,13 +60,16 @@ def fit_lexicon(
     label_col: str = "toxic",
     max_examples: int = 50_000,
     max_candidates: int = 200_000,
+    terms_per_example: int = 64,
 ) -> dict[str, float]:
     """Learn which words and stems tell the documents labelled toxic (1) from the clean ones (0).
 
     At most ``max_examples`` labelled ids are used, chosen by their hash, and of their terms the
     ``max_candidates`` that most toxic texts hold. A term is learned if it is rare in clean texts
     and does not just accompany a better one, as the other words of a much copied toxic text do.
-    Known insults are reweighed by the same labels.
+    That is judged from the best ``terms_per_example`` of each toxic text, which bounds what is
+    collected. A stem that is only telling when repeated is learned with a lower weight. Known
+    insults are reweighed by the same labels.
 
     Null ids, null labels and ids with contradicting labels are left out, and equal toxic texts
     count once. Without any example the result is the list of known insults.
@@ -74,12 +84,13 @@ def fit_lexicon(
         toxic = _counter(frequent.orderBy(~is_known, F.desc("count"), "term").limit(max_candidates))
         clean = _count_texts(examples.filter("label = 0"), {*toxic, *grammar.KNOWN_INSULTS})
 
-        telling = [term for term, n in toxic.items() if n >= _MIN_PRECISION * (n + clean[term])]
-        wanted = docs.sparkSession.createDataFrame(pa.table({"term": pa.array(telling, "string")}))
-        learned = _independent_terms(uses.join(F.broadcast(wanted), "term").toArrow())
-    return {
+        telling = _telling_terms(toxic, clean)
+        learned = _independent_terms(_examples_of(telling, uses, terms_per_example), toxic)
+    ambiguous = [term.removesuffix(_TWICE) for term in learned if term.endswith(_TWICE)]
+    return dict.fromkeys(ambiguous, _AMBIGUOUS_WEIGHT) | {
         term: (toxic[term] + grammar.KNOWN_INSULTS.get(term, 0.0)) / (toxic[term] + clean[term] + 1)
         for term in [*grammar.KNOWN_INSULTS, *learned]
+        if not term.endswith(_TWICE)
     }
 
 
@@ -87,11 +98,12 @@ def score_toxicity(
     docs: DataFrame, lexicon: Lexicon = grammar.KNOWN_INSULTS, text_col: str = "text"
 ) -> DataFrame:
     """Add ``clauses``, the ``start``, ``end`` and ``weight`` of every match in the whole text, and
-    ``score``, the chance that any of the ``STRONGEST_CLAUSES`` best of them is an attack.
+    ``score``, the chance that the worst passage holds an attack.
 
-    So a long text does not become toxic by piling up faint matches. Positions count code points,
-    and the end is exclusive. A null or empty text scores 0. Repeated rows get the same answer, and
-    an empty table stays empty.
+    A passage is up to ``PASSAGE_CLAUSES`` successive matches within ``PASSAGE_CHARS``, so a long
+    text does not become toxic by piling up faint ones. Positions count code points, and the end is
+    exclusive. A null or empty text scores 0. Repeated rows get the same answer, and an empty table
+    stays empty.
     """
 
     def score(texts: pa.Array) -> Columns:
@@ -99,8 +111,7 @@ def score_toxicity(
         found: list[list[Clause]] = [[] for _ in range(len(texts))]
         for row in matcher.rows_with_trigger(texts):
             found[row] = matcher.clauses(texts[row].as_py())
-        strongest = (heapq.nlargest(STRONGEST_CLAUSES, (w for *_, w in some)) for some in found)
-        return [1.0 - math.prod(1 - weight for weight in some) for some in strongest], found
+        return [max(_passage_scores(clauses), default=0.0) for clauses in found], found
 
     schema = "score double, clauses array<struct<start: long, end: long, weight: double>>"
     return annotate(docs, text_of(text_col), score, schema, _SCAN_SIZE)
@@ -136,7 +147,7 @@ class ClauseMatcher:
         return matches
 
     def _look_up(self, token: str) -> Readings:
-        insult = max(self._lexicon.get(term, 0.0) for term in _terms({token}))
+        insult = max(self._lexicon.get(term, 0.0) for term in [token, *_stems([token])])
         readings = [
             (grammar.CONTEXT.get(token, grammar.WORD), 1.0),
             (grammar.INSULT, insult),
@@ -145,15 +156,30 @@ class ClauseMatcher:
         return [(symbol, weight) for symbol, weight in readings if weight]
 
 
-def _terms(words: set[str]) -> set[str]:
-    """The words and their stems."""
-    stems = {word[:length] for length in _STEM_LENGTHS for word in words if len(word) >= length}
-    return words | {f"{stem}*" for stem in stems}
+def _passage_scores(clauses: Sequence[Clause]) -> Iterator[float]:
+    """For the passage that starts at each clause, the chance that any of its matches is meant."""
+    for first, (_, end, _) in enumerate(clauses):
+        passage = clauses[first : first + PASSAGE_CLAUSES]
+        yield 1 - math.prod(1 - weight for at, _, weight in passage if at - end <= PASSAGE_CHARS)
+
+
+def _stems(words: Sequence[str]) -> list[str]:
+    return [f"{word[:n]}*" for n in _STEM_LENGTHS for word in words if len(word) >= n]
+
+
+def _terms(text: str) -> set[str]:
+    """The words of a text, their stems, and once more the stems that a passage repeats."""
+    words = _WORD.findall(text.lower())
+    terms = set(words)
+    for start in range(0, len(words), _PASSAGE_WORDS):
+        stems = Counter(_stems(words[start : start + _PASSAGE_WORDS]))
+        terms.update(stems, [stem + _TWICE for stem, uses in stems.items() if uses > 1])
+    return terms
 
 
 def _terms_by_text(texts: pa.Array) -> Iterator[set[str]]:
     for part in slices(texts):
-        yield from (_terms(set(_WORD.findall(text.lower()))) for text in texts[part].to_pylist())
+        yield from map(_terms, texts[part].to_pylist())
 
 
 def _term_uses(examples: DataFrame) -> DataFrame:
@@ -186,17 +212,38 @@ def _counter(counts: DataFrame) -> Counter[str]:
     return Counter(dict(zip(*counts.toArrow().to_pydict().values(), strict=True)))
 
 
-def _independent_terms(uses: pa.Table) -> list[str]:
-    """From the most used term down, those whose examples no one earlier choice accounts for."""
-    examples_of, chosen_in = defaultdict(list), defaultdict(list)
-    for term, example in zip(uses["term"].to_pylist(), uses["example"].to_pylist(), strict=True):
-        examples_of[term].append(example)
-    chosen = []
-    for term in sorted(examples_of, key=lambda t: (-len(examples_of[t]), t.endswith("*"), t)):
-        examples = examples_of[term]
+def _telling_terms(toxic: Counter[str], clean: Counter[str]) -> list[str]:
+    """The terms that are rare in clean texts, from the most used down. Plainer ones win a tie."""
+
+    def is_telling(term: str) -> bool:
+        precision = _MIN_PRECISION_TWICE if term.endswith(_TWICE) else _MIN_PRECISION
+        return toxic[term] >= precision * (toxic[term] + clean[term])
+
+    def merit(term: str) -> tuple:
+        return -toxic[term], term.endswith(_TWICE), term.endswith("*"), term
+
+    return sorted(filter(is_telling, toxic), key=merit)
+
+
+def _examples_of(terms: list[str], uses: DataFrame, per_example: int) -> dict[str, list[int]]:
+    """For each term in turn, the examples in which it is among the first ``per_example`` used."""
+    ranks = {"term": pa.array(terms, "string"), "rank": pa.array(range(len(terms)), "int32")}
+    ranked = uses.join(F.broadcast(uses.sparkSession.createDataFrame(pa.table(ranks))), "term")
+    first = F.slice(F.sort_array(F.collect_list("rank")), 1, per_example).alias("ranks")
+    examples_of: dict[str, list[int]] = {term: [] for term in terms}
+    for example, used in enumerate(ranked.groupBy("example").agg(first).toArrow()["ranks"]):
+        for rank in used.as_py():
+            examples_of[terms[rank]].append(example)
+    return examples_of
+
+
+def _independent_terms(examples_of: Mapping[str, list[int]], toxic: Counter[str]) -> list[str]:
+    """From the best term down, those whose examples no one earlier choice accounts for."""
+    chosen, chosen_in = [], defaultdict(list)
+    for term, examples in examples_of.items():
         companions = Counter(other for example in examples for other in chosen_in[example])
         unaccounted = len(examples) - max(companions.values(), default=0)
-        if unaccounted >= max(_MIN_SUPPORT, _MIN_INDEPENDENCE * len(examples)):
+        if unaccounted >= max(_MIN_SUPPORT, _MIN_INDEPENDENCE * toxic[term]):
             chosen.append(term)
             for example in examples:
                 chosen_in[example].append(term)

@@ -88,6 +88,25 @@ def test_new_insults_are_learned_and_harmless_words_unlearned(spark):
     assert lexicon["clown"] < 0.01
 
 
+def test_a_stem_that_clean_texts_share_needs_a_target_or_a_second_match(spark):
+    rng = random.Random(23)
+    labels = [int(n % 5 == 0) for n in range(400)]
+    texts = [
+        " ".join(f"{made.prose(rng, 2)} Snarf{end}." for end in made.words(rng, 1 + 2 * is_toxic))
+        for is_toxic in labels
+    ]
+    docs = made.documents(spark, [*texts, "You snarfling"])
+    lexicon = fit_lexicon(docs, table(spark, list(enumerate(labels[:300])), LABELS))
+    scores = made.by_id(score_toxicity(docs, lexicon), "score")
+    assert [int(scores[n] >= 0.3) for n in range(300, 401)] == [*labels[300:], 1]
+
+
+def test_faint_matches_add_up_only_within_a_passage(spark):
+    texts = ["Some snarf." + " Fine." * between + " More snarf." for between in (10, 1000)]
+    scores = made.by_id(score_toxicity(made.documents(spark, texts), {"snarf": 0.5}), "score")
+    assert scores[0] >= 0.3 > scores[1] > 0
+
+
 def test_odd_texts_and_tables(spark):
     long_text = "é. " * 300_000 + "You idiot"
     docs = made.documents(spark, [long_text, long_text, "Never an idiot. " * 500, *made.ODD_TEXTS])
