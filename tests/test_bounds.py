@@ -47,12 +47,28 @@ def test_formats_read_real_times_only(spark):
     assert spark.range(1).select(F.array(*parsed)).first()[0] == [time for *_, time in READINGS]
 
 
-@pytest.mark.parametrize("text", ["%Y-%m-%d %Z", "yyyy-MM-dd VV"])
+@pytest.mark.parametrize("text", ["%Y-%m-%d %Z", "yyyy-MM-dd VV", "%Y-%m-%d %z"])
 def test_formats_with_a_zone_are_refused(text):
     with pytest.raises(ValueError, match="unsupported"):
         TimeFormat.of(text)
 
 
+def test_times_with_an_offset_are_read_and_written_in_utc(spark):
+    rows = [
+        ("1", "a", "2021-03-28T04:30:00+0200", "2021-03-28T23:00:00-05:30"),
+        ("2", "a", "2021-03-28T02:30:00Z", "9999-12-31T23:59:59+0000"),
+    ]
+    fmt = TimeFormat.of("%Y-%m-%dT%H:%M:%S%z")
+    typed = bounds.parse_validity(table(spark, rows, TEXT_HISTORY), CLOSED, fmt)
+    assert set(bag(bounds.format_validity(typed, CLOSED, fmt))) == {
+        ("1", "a", "2021-03-28T02:30:00+0000", "2021-03-29T04:30:00+0000"),
+        ("2", "a", "2021-03-28T02:30:00+0000", "9999-12-31T23:59:59+0000"),
+    }
+    broken = [(f"2021-03-28T04:30:00{offset}",) for offset in ("", "+2", "+2500", "+0260", " CET")]
+    texts = table(spark, broken, "text string")
+    assert set(bag(texts.select(fmt.parse(texts["text"])))) == {(None,)}
+
+
 def test_times_survive_parsing_and_rendering_in_a_skipped_hour(spark):
     rows = [("1", "a", "28.03.2021 02:17:30", "31.12.9999 23:59:59"), ("2", None, None, None)]
     fmt = TimeFormat("dd.MM.yyyy HH:mm:ss")
