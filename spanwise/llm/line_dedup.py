@@ -92,30 +92,35 @@ def _lines(texts: DataFrame) -> DataFrame:
     is_padded = F.least(octets.substr(1, 1), octets.substr(-1, 1)) <= F.lit(b" ")
     line = F.when(is_padded, F.btrim("line", F.lit(_OUTER_SPACE))).otherwise(F.col("line"))
     place = F.struct(F.isnull("id").alias("is_nameless"), "id", "number", "text_hash")
-    return lines.filter(line != "").select(
-        line.alias("line"), F.unhex(F.md5(line)).alias("digest"), place.alias("place")
-    )
+    digest = F.struct(*(F.xxhash64(F.lit(half), "line").alias(half) for half in ("high", "low")))
+    lines = lines.select(line.alias("line"), place.alias("place")).filter(F.col("line") != "")
+    return lines.withColumn("digest", digest)
 
 
 def _distinct_lines(lines: DataFrame, hasher: MinHasher) -> DataFrame:
-    """A ``node`` per digest, with its ``first_place``, ``copies``, ``length`` and ``buckets``."""
+    """A ``node`` per digest, with its ``copies``, ``length`` and ``buckets`` of 8 bytes each."""
 
     def sign(texts: pa.Array) -> Columns:
         lengths = pc.utf8_length(texts).to_numpy()
         has_shingle = lengths >= hasher.shingle_chars
         buckets = hasher.buckets(texts.filter(has_shingle).to_pylist())
-        offsets = offsets_of(has_shingle * hasher.bands)
-        return lengths, pa.ListArray.from_arrays(offsets, buckets.ravel())
-
-    signed = annotate(lines, F.col("line"), sign, "length int, buckets array<long>")
-    distinct = signed.groupBy("digest").agg(
-        F.min("place").alias("first_place"),
-        F.count("*").alias("copies"),
-        *(F.first(name).alias(name) for name in ("length", "buckets")),
-    )
+        return lengths, _packed(buckets.ravel(), offsets_of(has_shingle * hasher.bands))
+
+    signed = annotate(lines, F.col("line"), sign, "length int, buckets binary")
+    distinct = signed.groupBy("digest", "length", "buckets").agg(F.count("*").alias("copies"))
     return distinct.withColumn("node", F.monotonically_increasing_id())
 
 
+def _packed(buckets: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """The runs of buckets between the offsets as byte strings, which Spark copies in one piece."""
+    buffers = [None, pa.py_buffer(offsets * buckets.itemsize), pa.py_buffer(buckets)]
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
+
+
+def _unpacked(runs: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return np.frombuffer(b"".join(runs.to_numpy(zero_copy_only=False)), np.int64)
+
+
 def _shared_buckets(nodes: DataFrame, bands: int) -> DataFrame:
     """Each ``bucket`` that several nodes are in.
 
@@ -127,16 +132,14 @@ def _shared_buckets(nodes: DataFrame, bands: int) -> DataFrame:
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
-            buckets = np.sort(batch["buckets"].flatten().to_numpy().view(np.uint64))
+            buckets = np.sort(_unpacked(batch["buckets"]).view(np.uint64))
             buckets = np.concatenate([buckets[:2], buckets[2:][buckets[2:] != buckets[:-2]]])
             homes = np.searchsorted(lower_bounds, buckets, "right")
             starts = np.flatnonzero(np.diff(homes, prepend=0))
-            offsets = np.append(starts, len(buckets)) * buckets.itemsize
-            buffers = [None, pa.py_buffer(offsets), pa.py_buffer(buckets)]
-            yield homes[starts], pa.Array.from_buffers(pa.large_binary(), len(starts), buffers)
+            yield homes[starts], _packed(buckets, np.append(starts, len(buckets)))
 
     def repeated(parcels: pa.Table) -> Columns:
-        buckets = np.sort(np.frombuffer(b"".join(parcels["parcel"].to_pylist()), np.int64))
+        buckets = np.sort(_unpacked(parcels["parcel"]))
         return [np.unique(buckets[1:][buckets[1:] == buckets[:-1]])]
 
     parcels = map_partitions(nodes.select("buckets"), pack, "shard long, parcel binary")
@@ -145,6 +148,13 @@ def _shared_buckets(nodes: DataFrame, bands: int) -> DataFrame:
 
 def _members(nodes: DataFrame, shared: DataFrame) -> DataFrame:
     """The nodes in each ``shared`` bucket, with the ``pivot`` among them."""
+
+    def listed(runs: pa.Array) -> Columns:
+        buckets = _unpacked(runs)
+        offsets = offsets_of(pc.binary_length(runs).to_numpy()) // buckets.itemsize
+        return [pa.ListArray.from_arrays(offsets, buckets)]
+
+    nodes = annotate(nodes, F.col("buckets"), listed, "buckets array<long>")
     entries = nodes.select(F.explode("buckets").alias("bucket"), "node", "length")
     suspects, _ = BloomFilter.of_all(shared, F.col("bucket")).split(entries, F.col("bucket"))
     suspects = materialize(suspects)
@@ -230,13 +240,14 @@ def _removed_lines(lines: DataFrame, nodes: DataFrame, components: DataFrame) ->
     repeated = settle(
         nodes.join(components, "node", "left")
         .filter("copies > 1 OR component IS NOT NULL")
-        .select("digest", "first_place", F.coalesce("component", "node").alias("component"))
+        .select("digest", F.coalesce("component", "node").alias("component"))
     )
-    firsts = repeated.groupBy("component").agg(F.min("first_place").alias("kept_place"))
     hashed = F.xxhash64("digest")
     suspects, _ = BloomFilter.of_all(repeated, hashed).split(lines.drop("line"), hashed)
+    places = settle(suspects.join(repeated, "digest").drop("digest"))
+    firsts = places.groupBy("component").agg(F.min("place").alias("kept_place"))
     return (
-        suspects.join(join_null_safe(repeated, firsts, ["component"]), "digest")
+        join_null_safe(places, firsts, ["component"])
         .filter("place != kept_place")
         .groupBy("place.id", "place.text_hash")
         .agg(F.sort_array(F.collect_set("place.number")).alias("removed_lines"))
