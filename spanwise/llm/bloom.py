@@ -17,8 +17,8 @@ from spanwise.llm.frames import unused_name
 from spanwise.plans.scratch import materialize
 
 MAX_WORDS = 1 << 22
+BITS_PER_HASH = 3
 
-_BITS_PER_HASH = 3
 _SET_BITS_PER_WORD = 10
 
 
@@ -32,7 +32,7 @@ class BloomFilter:
     @classmethod
     def of_all(cls, rows: DataFrame, hashed: Column, max_words: int = MAX_WORDS) -> BloomFilter:
         """A filter that holds the hash of every row. ``rows`` is read twice."""
-        return cls._of_cells(_cells(rows, hashed), rows.count() * _BITS_PER_HASH, max_words)
+        return cls._of_cells(_cells(rows, hashed), rows.count() * BITS_PER_HASH, max_words)
 
     @classmethod
     def of_repeated(
@@ -70,11 +70,11 @@ def _cells(rows: DataFrame, hashed: Column) -> DataFrame:
 
 
 def _word(hashed: Column) -> Column:
-    return F.shiftrightunsigned(hashed, 6 * _BITS_PER_HASH)
+    return F.shiftrightunsigned(hashed, 6 * BITS_PER_HASH)
 
 
 def _bits(hashed: Column) -> list[Column]:
-    shifted = (F.shiftrightunsigned(hashed, 6 * place) for place in range(_BITS_PER_HASH))
+    shifted = (F.shiftrightunsigned(hashed, 6 * place) for place in range(BITS_PER_HASH))
     return [value.bitwiseAND(63).cast("int") for value in shifted]
 
 

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from spanwise.functions.columns import col, computed_once, join_null_safe
 from spanwise.llm.arrays import DisjointSets, offsets_of
 from spanwise.llm.bloom import BloomFilter
+from spanwise.llm.bloom_arrays import suspected, words_of
 from spanwise.llm.components import LINKS, connected_components, with_component
 from spanwise.llm.frames import settle
 from spanwise.llm.minhash import MinHasher, jaccard, jaccard_matrix
@@ -68,7 +69,8 @@ def deduplicate_lines(
     result_folder = scratch_folder(docs.sparkSession)
     with scratch_scope():
         nodes = settle(_distinct_lines(lines, hasher))
-        members = settle(_members(nodes, settle(_shared_buckets(nodes, hasher.bands))))
+        shared = settle(_shared_buckets(nodes, hasher.bands))
+        members = settle(_members(nodes, shared, hasher.bands))
         verify = partial(_verified_links, _texts_of(members, nodes, lines), hasher, threshold)
 
         others = members.filter("node != pivot")
@@ -146,18 +148,19 @@ def _shared_buckets(nodes: DataFrame, bands: int) -> DataFrame:
     return map_groups(parcels, ["shard"], repeated, "bucket long")
 
 
-def _members(nodes: DataFrame, shared: DataFrame) -> DataFrame:
+def _members(nodes: DataFrame, shared: DataFrame, bands: int) -> DataFrame:
     """The nodes in each ``shared`` bucket, with the ``pivot`` among them."""
+    bloom = BloomFilter.of_all(shared, F.col("bucket"))
+    words = nodes.sparkSession.sparkContext.broadcast(words_of(bloom))
 
-    def listed(runs: pa.Array) -> Columns:
-        buckets = _unpacked(runs)
-        offsets = offsets_of(pc.binary_length(runs).to_numpy()) // buckets.itemsize
-        return [pa.ListArray.from_arrays(offsets, buckets)]
+    def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for few in (batch[part] for batch in batches for part in slices(batch["buckets"])):
+            buckets = _unpacked(few["buckets"])
+            found = suspected(words.value, buckets)
+            yield buckets[found], *(few[name].take(found // bands) for name in ("node", "length"))
 
-    nodes = annotate(nodes, F.col("buckets"), listed, "buckets array<long>")
-    entries = nodes.select(F.explode("buckets").alias("bucket"), "node", "length")
-    suspects, _ = BloomFilter.of_all(shared, F.col("bucket")).split(entries, F.col("bucket"))
-    suspects = materialize(suspects)
+    signed = nodes.filter(F.length("buckets") > 0).select("buckets", "node", "length")
+    suspects = materialize(map_partitions(signed, entries, "bucket long, node long, length int"))
     pivots = suspects.groupBy("bucket").agg(F.when(F.count("*") > 1, F.min("node")).alias("pivot"))
     return join_null_safe(suspects, pivots.dropna(), ["bucket"])
 
@@ -168,7 +171,7 @@ def _texts_of(members: DataFrame, nodes: DataFrame, lines: DataFrame) -> DataFra
     wanted = settle(nodes.select("node", "digest").join(candidates, "node", "left_semi"))
     hashed = F.xxhash64("digest")
     suspects, _ = BloomFilter.of_all(wanted, hashed).split(lines.drop("place"), hashed)
-    return settle(suspects.dropDuplicates(["digest"]).join(wanted, "digest").drop("digest"))
+    return settle(suspects.distinct().join(wanted, "digest").drop("digest"))
 
 
 def _stray_panels(members: DataFrame, block_lines: int) -> DataFrame:

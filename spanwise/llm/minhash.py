@@ -37,23 +37,33 @@ class MinHasher:
         """The distinct shingles of each text, which has at least one, as 64-bit hashes."""
         points, offsets = code_points(texts)
         hashes, overhang = self._hashes(points), self.shingle_chars - 1
-        ordered = (np.sort(hashes[start : end - overhang]) for start, end in pairwise(offsets))
-        return [np.concatenate([some[:1], some[1:][some[1:] != some[:-1]]]) for some in ordered]
+        for start, end in pairwise(offsets.tolist()):
+            hashes[start : end - overhang].sort()
+        is_new = hashes != np.roll(hashes, 1)
+        is_new[offsets[:-1]] = True
+        is_new[ranges(offsets[1:] - overhang, np.full(len(texts), overhang))] = False
+        places = np.flatnonzero(is_new)
+        distinct, bounds = hashes[places], np.searchsorted(places, offsets).tolist()
+        return [distinct[start:end] for start, end in pairwise(bounds)]
 
     def buckets(self, texts: list[str]) -> np.ndarray:
         """A row of one bucket per band for each text, which has at least one shingle."""
         weights = scramble(np.arange(1, self.bands * self.rows + 1, dtype=np.uint64)) | np.uint64(1)
-        terms = (self.signatures(texts) * weights).reshape(len(texts), self.bands, self.rows)
-        return terms.sum(axis=2).view(np.int64)
+        by_band = self.signatures(texts).astype(np.uint64).reshape(-1, self.bands, self.rows)
+        return np.einsum("tbr,br->tb", by_band, weights.reshape(self.bands, -1)).view(np.int64)
 
     def signatures(self, texts: list[str]) -> np.ndarray:
         """A row of minimal hashes for each text, which has at least one shingle."""
         width, overhang = self.bands * self.rows, self.shingle_chars - 1
         points, offsets = code_points(texts)
         hashes = self._hashes(points)
+        hashes ^= hashes >> 32
+        hashes *= _MULTIPLIER
         values = hashes.astype(np.uint32) >> 1
         values[ranges(offsets[1:] - overhang, np.full(len(texts), overhang))] = _EMPTY
-        cells = ((hashes >> 32) * np.uint64(width) >> 32).view(np.int64)
+        hashes >>= 32
+        hashes *= width
+        cells = np.right_shift(hashes, 32, out=hashes).view(np.int64)
         cells += np.repeat(np.arange(len(texts)) * width, np.diff(offsets))
         filled = np.full(len(texts) * width, _EMPTY, np.uint32)
         np.minimum.at(filled, cells, values)
@@ -69,13 +79,17 @@ class MinHasher:
         return signatures.reshape(len(texts), width)
 
     def _hashes(self, points: np.ndarray) -> np.ndarray:
-        """The hash of the shingle that starts at each position. The last few are incomplete."""
-        points = points.astype(np.uint64)
-        hashes = points * _MULTIPLIER
-        for shift in range(1, self.shingle_chars):
-            hashes[:-shift] += points[shift:]
-            hashes *= _MULTIPLIER
-        return scramble(hashes)
+        """The hash of the shingle that starts at each position. The last few are incomplete.
+
+        Each pass joins the hashes of two pieces, which at most doubles their length.
+        """
+        hashes, covered = points.astype(np.uint64), 1
+        scaled = np.empty_like(hashes)
+        multipliers = scramble(np.arange(self.shingle_chars, dtype=np.uint64)) | np.uint64(1)
+        while shift := min(covered, self.shingle_chars - covered):
+            hashes[:-shift] += np.multiply(hashes, multipliers[covered], out=scaled)[shift:]
+            covered += shift
+        return np.multiply(hashes, _MULTIPLIER, out=hashes)
 
     @cached_property
     def _steps_to_donors(self) -> np.ndarray:
@@ -87,15 +101,21 @@ class MinHasher:
 
 def jaccard(one: np.ndarray, other: np.ndarray) -> float:
     """The exact Jaccard similarity of two non-empty sets of shingles."""
-    shared = len(np.intersect1d(one, other, assume_unique=True))
+    both = np.concatenate([one, other])
+    # The stable sort merges two ascending runs in linear time.
+    both.sort(kind="stable")
+    shared = np.count_nonzero(both[1:] == both[:-1])
     return shared / (len(one) + len(other) - shared)
 
 
 def jaccard_matrix(sets: list[np.ndarray]) -> np.ndarray:
     """The same among several sets, as a product of the matrix of which set has which shingle."""
     sizes, shingles = np.array([len(some) for some in sets]), np.concatenate(sets)
-    order = np.argsort(shingles)
-    owners, shingles = np.repeat(np.arange(len(sets)), sizes)[order], shingles[order]
+    # With its set's number in place of a hash's lowest bits, one plain sort orders both.
+    bits = len(sets).bit_length()
+    tagged = shingles.view(np.int64) >> bits << bits | np.repeat(np.arange(len(sets)), sizes)
+    tagged.sort()
+    owners, shingles = tagged & ((1 << bits) - 1), tagged >> bits
     is_first = np.append(True, shingles[1:] != shingles[:-1])
     is_shared = ~(is_first & np.roll(is_first, -1))
     owners, columns = owners[is_shared], np.cumsum(is_first[is_shared]) - 1
