@@ -29,10 +29,8 @@ _supplied: weakref.WeakSet[SparkContext] = weakref.WeakSet()
 
 
 def slices(values: pa.Array, size: int = SLICE_SIZE) -> Iterator[slice]:
-    """Cut texts or lists into runs of at most ``size`` bytes or items. A larger value is alone."""
-    is_list = pa.types.is_nested(values.type)
-    lengths = pc.list_value_length(values) if is_list else pc.binary_length(values)
-    offsets = offsets_of(lengths.fill_null(0).to_numpy())
+    """Cut values into runs of at most ``size`` numbers or bytes of text. A larger one is alone."""
+    offsets = offsets_of(_sizes(values))
     start = 0
     while start < len(values):
         stop = max(start + 1, int(np.searchsorted(offsets, offsets[start] + size, "right")) - 1)
@@ -99,6 +97,20 @@ def as_matrix(lists: pa.Array) -> np.ndarray:
     return lists.flatten().to_numpy().reshape(len(lists), -1)
 
 
+def _sizes(values: pa.Array) -> np.ndarray:
+    """The numbers and bytes of text in each value, at any depth of lists and structs."""
+    if pa.types.is_primitive(values.type):
+        return np.ones(len(values), np.int64)
+    if pa.types.is_struct(values.type):
+        return sum(map(_sizes, values.flatten()))
+    if not pa.types.is_nested(values.type):
+        return pc.binary_length(values).fill_null(0).to_numpy()
+    lengths = pc.list_value_length(values).fill_null(0).to_numpy()
+    if pa.types.is_primitive(values.type.value_type):
+        return lengths
+    return np.diff(offsets_of(_sizes(values.flatten()))[offsets_of(lengths)])
+
+
 def _batch(columns: Columns, layout: pa.Schema) -> pa.RecordBatch:
     typed = [pa.array(values, kind) for values, kind in zip(columns, layout.types, strict=True)]
     return pa.RecordBatch.from_arrays(typed, schema=layout)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tests.support import table
 
 DOCS = "doc_id bigint, text string"
+TURNS = "conv_id bigint, turn bigint, role string, text string"
 
 SYLLABLES = {
     "aa": "ka ki ko mu na ri shi ta to yo".split(),
@@ -24,7 +25,8 @@ ODD_TEXTS = [None, "", " \t\r\n", "x", "two words", "12 + 34", "\U0001f642 a\x00
 
 # Names that the operators use for results or along the way.
 CLASHING_NAMES = """annotations bits bucket component copies digest group id inputs keep_id label
-    length line member node piece redacted SCORE shard text_hash word document""".split()
+    leaf length line member node part piece place redacted root SCORE shard text_hash tree turns
+    word document""".split()
 
 
 def words(rng: random.Random, count: int, language: str = "aa") -> list[str]:
