@@ -14,16 +14,11 @@ from pyspark.sql import functions as F
 
 from spanwise.functions.columns import cols, fields, total
 from spanwise.operators.in_force import precedence
-from spanwise.plans.overlay import MAY_HIDE, MAY_YIELD, hiding, overlay
-from spanwise.plans.scans import (
-    earlier,
-    following,
-    grouped_timelines,
-    max_before,
-    min_after,
-    previous,
-    timelines,
-)
+from spanwise.plans.nesting import subtract_nested
+from spanwise.plans.overlay import hiding, overlay
+from spanwise.plans.scans import earlier, following, grouped_timelines, max_before, previous
+from spanwise.plans.scratch import materialize
+from spanwise.plans.slices import Slices
 from spanwise.spec import HistorySpec
 
 
@@ -42,7 +37,7 @@ def resolve_conflicts(
         later_starts = earlier(cell.orderBy(*inner_first))
         return F.min(F.when(counts, spec.end)).over(later_starts) <= spec.end
 
-    return _cut_rows(history, spec, encloses_another, source)
+    return _cut_rows(history, spec, encloses_another, source, from_same_start=True)
 
 
 def split_containing(history: DataFrame, spec: HistorySpec) -> DataFrame:
@@ -56,7 +51,7 @@ def split_containing(history: DataFrame, spec: HistorySpec) -> DataFrame:
         later_starts = earlier(cell.orderBy(spec.start.desc(), spec.end.desc()))
         return F.min(F.when(counts, end_then_length)).over(later_starts) < end_then_length
 
-    return _cut_rows(history, spec, contains_another)
+    return _cut_rows(history, spec, contains_another, None, from_same_start=False)
 
 
 def defer_same_start(history: DataFrame, spec: HistorySpec) -> DataFrame:
@@ -137,20 +132,21 @@ def _cut_rows(
     history: DataFrame,
     spec: HistorySpec,
     is_hidden: Callable[[WindowSpec, Column], Column],
-    source: DataFrame | None = None,
+    source: DataFrame | None,
+    from_same_start: bool,
 ) -> DataFrame:
     # Keeping the original range stops the pieces of different rows from being fused.
-    origin = {"__row_from": spec.start, "__row_to": spec.end}
-    keep = [*origin, *spec.payload(history)]
-    order = [*outer_first(spec), *cols(spec.payload(history))]
-
-    def triage(rows: DataFrame) -> DataFrame:
-        scanned = timelines(rows.distinct(), spec.keys, order, source=rows, unique=True).scan(
-            __latest_before=max_before(spec.end), __earliest_after=min_after(spec.end, order)
-        )
-        is_nested = (F.col("__latest_before") >= spec.end).eqNullSafe(True).alias(MAY_HIDE)
-        encloses = (F.col("__earliest_after") <= spec.end).eqNullSafe(True).alias(MAY_YIELD)
-        return scanned.rows.select(*cols(rows.columns), is_nested, encloses)
-
-    pieces = overlay(history.withColumns(origin), spec, hiding(is_hidden), keep, source, triage)
+    origin, payload = {"__row_from": spec.start, "__row_to": spec.end}, spec.payload(history)
+    keep = [*origin, *payload]
+
+    def if_crowded(located: DataFrame, slices: Slices) -> DataFrame:
+        rows = located.distinct()
+        if from_same_start and payload:
+            # Of equal ranges, the greatest payload leaves nothing of the others.
+            others = cols(located.drop(*payload).columns)
+            rows = located.groupBy(*others).agg(F.max(F.struct(*cols(payload))).alias("__payload"))
+            rows = rows.select(*others, *fields("__payload", payload))
+        return subtract_nested(materialize(rows), slices, keep, from_same_start)
+
+    pieces = overlay(history.withColumns(origin), spec, hiding(is_hidden), keep, source, if_crowded)
     return pieces.select(*cols(history.columns))

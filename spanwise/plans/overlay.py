@@ -12,8 +12,7 @@ rows to the rows they overlap would be quadratic in a crowded timeline, so we zo
 4. Neighbouring fragments are fused into *pieces*, and segment numbers turn back into times.
 
 All of this happens behind one shuffle. An oversized key is first cut into time slices that are
-overlaid separately, and a second shuffle then joins the pieces that meet at a cut. If many of its
-rows span many slices without hiding each other, a *triage* keeps them out of those slices.
+overlaid separately, and a second shuffle then joins the pieces that meet at a cut.
 """
 
 from __future__ import annotations
@@ -23,37 +22,46 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from spanwise.functions.columns import cols, join_null_safe
+from spanwise.functions.columns import cols
+from spanwise.plans.ranges import (
+    FIRST,
+    HEAD,
+    LAST,
+    START,
+    STOP,
+    TAIL,
+    clip_to_slice,
+    detach_at_cuts,
+    ends_of,
+    locate_ranges,
+)
 from spanwise.plans.scans import earlier, so_far
 from spanwise.plans.scratch import materialize
-from spanwise.plans.slices import CUTS, SLICE, Slices, colocate, cut_groups, measure_groups
+from spanwise.plans.slices import SLICE, Slices, colocate, cut_groups, measure_groups
 from spanwise.spec import HistorySpec
 
 FILLS_CELL = "__fills_cell"
 CONTESTED = "__contested"
-MAY_HIDE, MAY_YIELD = "__may_hide", "__may_yield"
 
 Rule = Callable[[DataFrame, WindowSpec], DataFrame]
 """Takes fragments and the window of their cell. It applies the effects of the ``FILLS_CELL``
 fragments on the others, and marks as ``CONTESTED`` those on which the rest may yet have any."""
 
-Triage = Callable[[DataFrame], DataFrame]
-"""Takes whole keys and returns their distinct rows, with whether each ``MAY_HIDE`` another row and
-``MAY_YIELD`` to one. It suits rules under which a piece never joins that of another row."""
+CrowdedPlan = Callable[[DataFrame, Slices], DataFrame]
+"""Takes the stored ``locate_ranges`` of oversized keys and returns their pieces, as the rule and
+``detach_at_cuts`` would. A rule needs one if many long rows can survive it side by side."""
 
 # Each cell is this many times as wide as the next narrower one. Smaller steps take more sorts, but
 # make fewer fragments where many rows overlap, as they tend to in an oversized key.
 _ZOOM, _CROWDED_ZOOM = 16, 7
 # An overlay costs about as much per row as this many plain windows.
 _EFFORT = 4
+# Copying this many rows into a slice is cheaper than another plan, however small slices are.
+_FEW_COPIES = 128
 
-# A row's half-open time range within its slice, and the number of the bound at which it stops.
-_START, _STOP, _STOP_NO = "__start", "__stop", "__stop_no"
-# A fragment's first and last segment.
-_FIRST, _LAST = "__first", "__last"
+# The number of the bound at which a row stops. In a fragment, FIRST and LAST count segments.
+_STOP_NO = "__stop_no"
 _CELL, _FINISHED = "__cell", "__finished"
-# The slices in which a row starts and stops.
-_HEAD, _TAIL = "__head", "__tail"
 
 
 def hiding(is_hidden: Callable[[WindowSpec, Column], Column]) -> Rule:
@@ -86,33 +94,34 @@ def overlay(
     rule: Rule,
     keep: Sequence[str],
     source: DataFrame | None = None,
-    triage: Triage | None = None,
+    if_crowded: CrowdedPlan | None = None,
 ) -> DataFrame:
     """Apply ``rule`` at every instant and return what is left of the rows.
 
     The result has the keys, the ``keep`` columns and the bounds: one row for each maximal stretch
     over which the same ``keep`` values survive. Equal rows count once and rows that hold no time
-    are ignored. For ``source`` see ``find_slices``.
+    are ignored. For ``source`` see ``find_slices``. The plan ``if_crowded`` takes over the
+    oversized keys if more rows span some slice than it should hold.
     """
-    ranges = {_START: spec.start, _STOP: spec.after(history, spec.end)}
+    ranges = {START: spec.start, STOP: spec.after(history, spec.end)}
     rows = history.where(spec.holds_time).withColumns(ranges)
     sizes = measure_groups(history if source is None else source, spec.keys, _EFFORT)
     slices = None
     if sizes.skewed:
         rows = rows if source is None else materialize(rows)
-        slices = cut_groups(rows, spec.keys, F.explode(F.array(_START, _STOP)), sizes)
+        slices = cut_groups(rows, spec.keys, F.explode(F.array(START, STOP)), sizes)
 
     if slices:
         ordinary, oversized = slices.separate(rows)
         pieces = _overlay_whole_keys(ordinary, spec.keys, rule, keep, sizes.rows_per_slice)
-        pieces = pieces.unionByName(_overlay_in_slices(oversized, slices, rule, keep, triage))
+        pieces = pieces.unionByName(_overlay_in_slices(oversized, slices, rule, keep, if_crowded))
     else:
         pieces = _overlay_whole_keys(rows, spec.keys, rule, keep, sizes.largest)
 
     return pieces.select(
         *cols([*spec.keys, *keep]),
-        F.col(_START).alias(spec.valid_from),
-        spec.before(history, F.col(_STOP)).alias(spec.valid_to),
+        F.col(START).alias(spec.valid_from),
+        spec.before(history, F.col(STOP)).alias(spec.valid_to),
     ).where(spec.holds_time)
 
 
@@ -125,20 +134,20 @@ def _overlay_whole_keys(
 
 
 def _overlay_in_slices(
-    rows: DataFrame, slices: Slices, rule: Rule, keep: Sequence[str], triage: Triage | None
+    rows: DataFrame, slices: Slices, rule: Rule, keep: Sequence[str], if_crowded: CrowdedPlan | None
 ) -> DataFrame:
-    group = [SLICE, *slices.by]
-    located, untouched = materialize(_located(rows, slices)), None
-    spanning = _spanning(located, slices)
-    if triage and located.agg(F.avg(F.col(_TAIL) - F.col(_HEAD)) > 1).first()[0]:
-        located, spanning, untouched = _set_aside(materialize(triage(located)), slices)
-
+    group, located = [SLICE, *slices.by], materialize(locate_ranges(rows, slices))
+    room = max(slices.sizes.rows_per_slice, _FEW_COPIES)
+    if if_crowded and slices.most_copies(located, F.col(FIRST), F.col(LAST)) > room:
+        return _join_across_cuts(if_crowded(located, slices), slices, keep)
+
+    ends = ends_of(located)
+    whole = _thin_out(_spanning(located, slices), slices, rule)
+    whole = whole.withColumn(SLICE, F.col(_CELL).cast("int")).select(*cols(ends.columns))
     tasks = max(rows.sparkSession.sparkContext.defaultParallelism, slices.cuts // _EFFORT)
-    parts = _slice(located, spanning, slices, rule).repartition(tasks, *cols(group))
+    parts = clip_to_slice(ends.union(whole), slices).repartition(tasks, *cols(group))
     pieces = _zoom(parts, group, rule, keep, _widths(slices.sizes.rows_per_slice, _CROWDED_ZOOM))
-    if untouched is not None:
-        pieces = pieces.union(untouched.select(*cols(pieces.columns)))
-    return _join_across_cuts(pieces, slices, keep)
+    return _join_across_cuts(detach_at_cuts(pieces, slices), slices, keep)
 
 
 def _zoom(
@@ -152,8 +161,8 @@ def _zoom(
         fragments = fragments.withColumn(_FINISHED, F.col(FILLS_CELL) & ~F.col(CONTESTED))
 
     stretch = Window.partitionBy(*cols([*group, *keep])).orderBy(_CELL)
-    pieces = _fuse(_with_segment_times(fragments, group), stretch, F.col(_FIRST), F.col(_LAST) + 1)
-    return pieces.select(*cols([*group, *keep]), _START, _STOP)
+    pieces = _fuse(_with_segment_times(fragments, group), stretch, F.col(FIRST), F.col(LAST) + 1)
+    return pieces.select(*cols([*group, *keep]), START, STOP)
 
 
 def _widths(length: int, zoom: int) -> list[int]:
@@ -168,11 +177,11 @@ def _number_bounds(rows: DataFrame, group: Sequence[str]) -> DataFrame:
     """One fragment per distinct row, spanning all of its segments."""
     number = F.dense_rank().over(Window.partitionBy(*cols(group)).orderBy("__bound"))
     return (
-        rows.withColumn("__bound", F.explode(F.array(_START, _STOP)))
+        rows.withColumn("__bound", F.explode(F.array(START, STOP)))
         .withColumn("__number", number)
         .groupBy(*cols(rows.columns))
-        .agg(F.min("__number").alias(_FIRST), F.max("__number").alias(_STOP_NO))
-        .withColumns({_LAST: F.col(_STOP_NO) - 1, _FINISHED: F.lit(False)})
+        .agg(F.min("__number").alias(FIRST), F.max("__number").alias(_STOP_NO))
+        .withColumns({LAST: F.col(_STOP_NO) - 1, _FINISHED: F.lit(False)})
     )
 
 
@@ -182,7 +191,7 @@ def _cut_into_cells(fragments: DataFrame, width: int) -> DataFrame:
     A finished fragment stays whole and rides along in its first cell. Among single segments it
     also shows up in its last one, where the time of its end is found.
     """
-    first, last, finished = F.col(_FIRST), F.col(_LAST), F.col(_FINISHED)
+    first, last, finished = F.col(FIRST), F.col(LAST), F.col(_FINISHED)
     first_cell, last_cell = F.floor(first / width), F.floor(last / width)
     riding = F.array(first_cell, last_cell) if width == 1 else F.array(first_cell)
     cells = F.when(finished, riding).otherwise(F.sequence(first_cell, last_cell))
@@ -191,8 +200,8 @@ def _cut_into_cells(fragments: DataFrame, width: int) -> DataFrame:
     return fragments.withColumn(_CELL, F.explode(cells)).withColumns(
         {
             FILLS_CELL: (first <= cell_first) & (last >= cell_last),
-            _FIRST: F.when(finished, first).otherwise(F.greatest(first, cell_first)),
-            _LAST: F.when(finished, last).otherwise(F.least(last, cell_last)),
+            FIRST: F.when(finished, first).otherwise(F.greatest(first, cell_first)),
+            LAST: F.when(finished, last).otherwise(F.least(last, cell_last)),
         }
     )
 
@@ -203,15 +212,15 @@ def _with_segment_times(fragments: DataFrame, group: Sequence[str]) -> DataFrame
     That is only where a surviving row starts or stops, so the survivors know all times needed.
     """
     along = Window.partitionBy(*cols(group)).orderBy(_CELL)
-    stopping = F.when(F.col(_STOP_NO) == F.col(_CELL) + 1, F.col(_STOP))
+    stopping = F.when(F.col(_STOP_NO) == F.col(_CELL) + 1, F.col(STOP))
 
     def bound(ahead: int) -> Column:
         return F.greatest(
-            F.max(_START).over(along.rangeBetween(Window.unboundedPreceding, ahead)),
+            F.max(START).over(along.rangeBetween(Window.unboundedPreceding, ahead)),
             F.max(stopping).over(along.rangeBetween(Window.unboundedPreceding, ahead - 1)),
         )
 
-    return fragments.withColumns({_START: bound(0), _STOP: bound(1)})
+    return fragments.withColumns({START: bound(0), STOP: bound(1)})
 
 
 def _fuse(parts: DataFrame, stretch: WindowSpec, begin: Column, end: Column) -> DataFrame:
@@ -219,93 +228,19 @@ def _fuse(parts: DataFrame, stretch: WindowSpec, begin: Column, end: Column) ->
     continues = (F.lag(end).over(stretch) >= begin).eqNullSafe(True)
     goes_on = (F.lead(begin).over(stretch) <= end).eqNullSafe(True)
     return (
-        parts.withColumns({_START: F.when(~continues, F.col(_START)), "__goes_on": goes_on})
-        .withColumn(_START, F.max(_START).over(so_far(stretch)))
+        parts.withColumns({START: F.when(~continues, F.col(START)), "__goes_on": goes_on})
+        .withColumn(START, F.max(START).over(so_far(stretch)))
         .where(~F.col("__goes_on"))
     )
 
 
-def _located(rows: DataFrame, slices: Slices) -> DataFrame:
-    ends = {_HEAD: F.col(_START), _TAIL: F.col(_STOP)}
-    return slices.locate(slices.with_cuts(rows), **ends).drop(CUTS)
-
-
-def _is_on_cut(bound: str, slice_no: str) -> Column:
-    return F.get(CUTS, F.col(slice_no) - 1).eqNullSafe(F.col(bound))
-
-
 def _spanning(located: DataFrame, slices: Slices) -> DataFrame:
-    """The distinct rows that span whole slices, with the ``_FIRST`` and ``_LAST`` of those."""
-    starts_at_cut, stops_at_cut = _is_on_cut(_START, _HEAD), _is_on_cut(_STOP, _TAIL)
+    """The distinct rows that fill any slice."""
     # Slices bound how many rows span the same slices, except for rows with both ends on a cut.
+    on_cuts = (F.col(HEAD) == F.col(FIRST)) & (F.col(TAIL) == F.col(LAST))
     salt = F.pmod(F.hash(*cols(located.columns)), slices.sizes.most_slices)
-    spans = {
-        _FIRST: F.col(_HEAD) + (~starts_at_cut).cast("int"),
-        _LAST: F.col(_TAIL) - 1,
-        _CELL: F.when(starts_at_cut & stops_at_cut, salt),
-    }
-    spanning = slices.with_cuts(located).withColumns(spans).drop(CUTS, _HEAD, _TAIL)
-    return spanning.where(F.col(_FIRST) <= F.col(_LAST)).distinct()
-
-
-def _set_aside(judged: DataFrame, slices: Slices) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The rows to overlay, the whole slices in which they need it, and the pieces that are final.
-
-    A row that neither hides nor yields is final as a whole. Any other is final where it spans
-    slices that no hiding row reaches.
-    """
-    is_involved = F.col(MAY_HIDE) | F.col(MAY_YIELD)
-    involved = judged.where(is_involved).drop(MAY_HIDE, MAY_YIELD)
-    runs = F.broadcast(_runs_of_slices(judged, slices))
-    spanning = (
-        join_null_safe(_spanning(involved, slices), runs, slices.by)
-        .withColumns({_FIRST: F.greatest(_FIRST, "__from"), _LAST: F.least(_LAST, "__to")})
-        .where(F.col(_FIRST) <= F.col(_LAST))
-        .drop("__from", "__to")
-    )
-    across = {
-        SLICE: F.col(_FIRST),
-        _START: F.get(CUTS, F.col(_FIRST) - 1),
-        _STOP: F.get(CUTS, F.col(_LAST)),
-    }
-    calm = slices.with_cuts(spanning.where("NOT __reached")).withColumns(across)
-    final = calm.unionByName(judged.where(~is_involved), allowMissingColumns=True)
-    return involved, spanning.where("__reached").drop("__reached"), final
-
-
-def _runs_of_slices(judged: DataFrame, slices: Slices) -> DataFrame:
-    """The runs of slices, ``__from`` and ``__to``, that hiding rows have ``__reached`` or not."""
-    hides = F.col(MAY_HIDE).cast("int")
-    steps = F.explode(F.create_map(F.col(_HEAD), hides, F.col(_TAIL) + 1, -hides))
-    along = Window.partitionBy(*cols(slices.by)).orderBy("__from")
-    return materialize(
-        judged.select(*cols(slices.by), steps.alias("__from", "__step"))
-        .groupBy(*cols(slices.by), "__from")
-        .agg(F.sum("__step").alias("__step"))
-        .withColumn("__reached", F.sum("__step").over(along) > 0)
-        .withColumn("__as_before", F.col("__reached").eqNullSafe(F.lag("__reached").over(along)))
-        .where("NOT __as_before")
-        .withColumn("__to", F.lead("__from").over(along) - 1)
-        .drop("__step", "__as_before")
-    )
-
-
-def _slice(located: DataFrame, spanning: DataFrame, slices: Slices, rule: Rule) -> DataFrame:
-    """Cut the rows of oversized keys into a head, a tail and the whole slices between."""
-    start, stop, head, tail = F.col(_START), F.col(_STOP), F.col(_HEAD), F.col(_TAIL)
-    has_head = ~_is_on_cut(_START, _HEAD) & (head < tail)
-    ends = F.explode(F.when(has_head, F.array(head, tail)).otherwise(F.array(tail)))
-    columns = cols(located.drop(_HEAD, _TAIL).columns)
-    partial = slices.with_cuts(located).select(*columns, ends.alias(SLICE))
-    whole = _thin_out(spanning, slices, rule)
-    whole = whole.select(*columns, F.col(_CELL).cast("int").alias(SLICE))
-
-    clipped = {
-        _START: F.greatest(start, F.get(CUTS, F.col(SLICE) - 1)),
-        _STOP: F.least(stop, F.get(CUTS, F.col(SLICE))),
-    }
-    parts = slices.with_cuts(partial.unionByName(whole))
-    return parts.withColumns(clipped).where(start < stop).drop(CUTS)
+    spanning = located.withColumn(_CELL, F.when(on_cuts, salt)).drop(HEAD, TAIL)
+    return spanning.where(F.col(FIRST) <= F.col(LAST)).distinct()
 
 
 def _thin_out(spanning: DataFrame, slices: Slices, rule: Rule) -> DataFrame:
@@ -314,7 +249,7 @@ def _thin_out(spanning: DataFrame, slices: Slices, rule: Rule) -> DataFrame:
     They are cut in steps, and before each step the rows that span the same slices meet. So the long
     rows of a crowded key hide each other early instead of all landing in every slice.
     """
-    same_slices = Window.partitionBy(*cols(slices.by), _FIRST, _LAST, _CELL)
+    same_slices = Window.partitionBy(*cols(slices.by), FIRST, LAST, _CELL)
     for width in _widths(slices.cuts, _ZOOM):
         alike = spanning.withColumns({FILLS_CELL: F.lit(True), _FINISHED: F.lit(False)})
         spanning = _cut_into_cells(rule(alike, same_slices), width)
@@ -322,9 +257,7 @@ def _thin_out(spanning: DataFrame, slices: Slices, rule: Rule) -> DataFrame:
 
 
 def _join_across_cuts(pieces: DataFrame, slices: Slices, keep: Sequence[str]) -> DataFrame:
-    """Fuse the pieces that meet at a cut. Only those leave the company of their slice."""
-    start, stop, own = F.col(_START), F.col(_STOP), F.col(SLICE)
-    at_cut = F.get(CUTS, own - 1).eqNullSafe(start) | F.get(CUTS, own).eqNullSafe(stop)
-    regrouped = slices.with_cuts(pieces).withColumn(SLICE, F.when(~at_cut, own))
+    """Fuse the pieces that meet at a cut. Only those have left the company of their slice."""
+    start, stop = F.col(START), F.col(STOP)
     stretch = Window.partitionBy(*cols([*slices.by, SLICE, *keep])).orderBy(stop)
-    return _fuse(regrouped, stretch, start, stop).select(*cols([*slices.by, *keep]), start, stop)
+    return _fuse(pieces, stretch, start, stop).select(*cols([*slices.by, *keep]), start, stop)

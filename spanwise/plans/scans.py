@@ -59,12 +59,12 @@ def following(value: Column) -> Scan:
 
 def max_before(value: Column) -> Scan:
     """The greatest ``value`` in all earlier rows."""
-    return Scan(
-        within=lambda window: F.max(value).over(earlier(window)),
-        summary=lambda _: F.max(value),
-        across=lambda summary, window: F.max(summary).over(earlier(window)),
-        combine=F.greatest,
-    )
+    return _extreme_before(value, F.max, F.greatest)
+
+
+def min_before(value: Column) -> Scan:
+    """The least ``value`` in all earlier rows."""
+    return _extreme_before(value, F.min, F.least)
 
 
 def min_after(value: Column, order: Sequence[Column]) -> Scan:
@@ -113,6 +113,17 @@ def next_seen(value: Column) -> Scan:
     )
 
 
+def _extreme_before(
+    value: Column, of_rows: Callable[..., Column], of_values: Callable[..., Column]
+) -> Scan:
+    return Scan(
+        within=lambda window: of_rows(value).over(earlier(window)),
+        summary=lambda _: of_rows(value),
+        across=lambda summary, window: of_rows(summary).over(earlier(window)),
+        combine=of_values,
+    )
+
+
 def _neighbor(value: Column, step: Callable[..., Column], edge: Callable[..., Column]) -> Scan:
     # The struct tells a neighbour whose value is null from no neighbour in this slice.
     boxed = F.struct(value.alias("value"))

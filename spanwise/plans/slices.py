@@ -91,6 +91,18 @@ class Slices:
         """Add the ``SLICE`` of each row; null in a group of ordinary size."""
         return self.locate(self.with_cuts(rows), **{SLICE: position}).drop(CUTS)
 
+    def most_copies(self, rows: DataFrame, first: Column, last: Column) -> int:
+        """The most rows that a slice would get if each went to all from ``first`` to ``last``."""
+        steps = F.explode(F.create_map(first, F.lit(1), last + 1, F.lit(-1)))
+        along = Window.partitionBy(*cols(self.by)).orderBy(SLICE)
+        copies = (
+            rows.where(first <= last)
+            .select(*cols(self.by), steps.alias(SLICE, "__step"))
+            .groupBy(*cols(self.by), SLICE)
+            .agg(F.sum(F.sum("__step")).over(along).alias("__copies"))
+        )
+        return copies.agg(F.max("__copies")).first()[0] or 0
+
 
 def find_slices(
     rows: DataFrame,

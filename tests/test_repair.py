@@ -1,8 +1,8 @@
 from __future__ import annotations
 
+import random
 from collections import Counter
 from datetime import datetime, timedelta
-from unittest import mock
 
 import hypothesis
 import pytest
@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 
 from spanwise import HistorySpec
 from spanwise.operators import repair
-from spanwise.plans import overlay
+from spanwise.plans import nesting, overlay
 from spanwise.plans.slices import SLICE_ROWS_SETTING
 from tests import brute_force
 from tests.support import CLOSED, HALF_OPEN, OPEN, bag, messy_rows, settings, spans, table
@@ -177,14 +177,87 @@ def test_long_crossing_rows_with_a_few_nested_ones(spark, tiny_slices, offset):
     assert bag(repaired) == brute_force.repair(rows, offset)
 
 
-@pytest.mark.parametrize("inner_rows", [0, 1])
-def test_work_on_crossing_rows_grows_with_their_number(spark, monkeypatch, inner_rows):
-    zoom = mock.Mock(wraps=overlay._zoom)
-    monkeypatch.setattr(overlay, "_zoom", zoom)
-    for steps in (2000, 4000):
-        rows = [(0, "a", step, step + steps) for step in range(steps)]
-        rows += [(0, "b", steps, steps)] * inner_rows
+def crowded_shapes(steps: int) -> dict[str, list[tuple[int, int]]]:
+    """Timelines in which about ``steps`` long ranges are valid at once."""
+    rng = random.Random(steps)
+    stairs = [(step, step + steps) for step in range(steps)]
+    return {
+        "stairs": stairs,
+        "stairs around one row": [*stairs, (steps, steps)],
+        "stairs in one row": [*stairs, (-5, 2 * steps + 5)],
+        "stairs in two rows": [*stairs, (-5, 2 * steps + 5), (steps // 3, 3 * steps)],
+        "noisy stairs": [(a + rng.randrange(9), b + rng.randrange(9)) for a, b in stairs],
+        "stairs in stairs": [*stairs[::2], *((a, b + steps // 2) for a, b in stairs[1::2])],
+        "stairs on a chain": [*stairs, *((day, day + 2) for day in range(0, 2 * steps, 3))],
+        "random": [sorted(rng.choices(range(2 * steps), k=2)) for _ in range(2 * steps)],
+        "shared bounds": [*((0, b) for _, b in stairs), *((a, 3 * steps) for a, _ in stairs)],
+    }
+
+
+@pytest.mark.parametrize(
+    ("operator", "offset", "cuts"),
+    [
+        (repair.resolve_conflicts, 1, brute_force.is_nested),
+        (repair.resolve_conflicts, 3, brute_force.is_nested),
+        (repair.split_containing, 1, lambda inner, outer: inner[2] > outer[2]),
+    ],
+    ids=["repair", "wide offset", "split"],
+)
+def test_crowded_keys_match_the_definition(spark, tiny_slices, monkeypatch, operator, offset, cuts):
+    monkeypatch.setattr(nesting, "_GAPS_AT_ONCE", 2)
+    rng, keys = random.Random(offset), [messy_rows(8)]
+    for key, ranges in zip([None, *range(100, 199)], crowded_shapes(140).values()):
+        dots = [(day, day + rng.randrange(3)) for day in rng.sample(range(280), 25)]
+        keys.append([(key, rng.choice(["a", "b", None]), *r) for r in ranges + ranges[::9] + dots])
+    history = table(spark, [row for rows in keys for row in rows])
+    found = operator(history, HistorySpec("id", offset=timedelta(days=offset)))
+    assert bag(found) == sum((brute_force.repair(rows, offset, cuts) for rows in keys), Counter())
+
+
+@pytest.mark.parametrize("kind", ["timestamp", "timestamp_ntz"])
+def test_a_crowded_key_of_timestamps_with_awkward_names(spark, kind):
+    hours = f"timestampadd(HOUR, {{}}, {kind} '2021-03-20 00:00:00')".format
+    rows = [(None, *span) for span in crowded_shapes(300)["random"]] + [(None, 9, 69_939_000)]
+    history = table(spark, rows, "k int, a int, b int").selectExpr("k", hours("a"), hours("b"))
+    spec = HistorySpec.half_open("the.key", "from", "x`y")
+    expected = bag(repair.resolve_conflicts(history.toDF(*spec.roles), spec))
+    with settings(spark, {SLICE_ROWS_SETTING: "200"}):
+        assert bag(repair.resolve_conflicts(history.toDF(*spec.roles), spec)) == expected
+
+
+@pytest.fixture
+def rows_sent(spark, monkeypatch):
+    """Repairs ``crowded_shapes``, and counts the rows that go to a slice or a block of slices."""
+    sent = []
+
+    def watch(module, name, pick):
+        def watched(*arguments, step=getattr(module, name)):
+            sent.append(pick(arguments, result := step(*arguments)))
+            return result
+
+        monkeypatch.setattr(module, name, watched)
+
+    watch(overlay, "_zoom", lambda arguments, _: arguments[0])
+    watch(nesting, "_contested_ends", lambda _, result: result[0])
+    watch(nesting, "_contested_blocks", lambda _, result: result[1])
+
+    def count(steps: int) -> Counter:
+        shapes = crowded_shapes(steps)
+        rows = [(name, *span) for name, ranges in shapes.items() for span in ranges]
+        history = table(spark, rows, "id string, valid_from date, valid_to date")
+        sent.clear()
         with settings(spark, {SLICE_ROWS_SETTING: "400"}):
-            repair.resolve_conflicts(table(spark, rows), CLOSED)
-        overlaid = zoom.call_args.args[0]
-        assert overlaid.count() <= 3 * steps * inner_rows
+            repair.resolve_conflicts(history, CLOSED)
+        return sum((Counter(dict(it.groupBy("id").count().collect())) for it in sent), Counter())
+
+    return count
+
+
+def test_work_on_crossing_rows_grows_with_their_number(rows_sent):
+    sent = {steps: rows_sent(steps) for steps in (2000, 4000)}
+    for steps, rows in sent.items():
+        assert rows["stairs"] == 0
+        assert rows["stairs around one row"] <= 3 * steps
+        assert rows["stairs in one row"] <= 4 * steps
+        assert rows["stairs in two rows"] <= 5 * steps
+    assert all(rows <= 2.5 * sent[2000][shape] for shape, rows in sent[4000].items())
