@@ -1,9 +1,17 @@
-"""Follow chains of any length: ranges within ranges, rows linked end to start, keys into keys."""
+"""Follow chains of any length: ranges within ranges, rows linked end to start, keys into keys.
+
+The best chain to a row depends on the best chains to the rows before it, so a key is walked in
+order. The slices of an oversized key are instead walked side by side, in *rounds*. Each slice finds
+its best chains given what the last round knew of the others, and notes where each of them leaves
+the slice. Pointer doubling then adds up whole chains. Every value is that of a real chain and none
+gets worse, so a round that improves nothing has the exact answer. Two to four rounds are usual, and
+there are never more than a few per slice.
+"""
 
 from __future__ import annotations
 
 from bisect import bisect_right
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,59 +19,35 @@ from pyspark.sql import functions as F
 from spanwise.functions.columns import col, cols, fields, join_null_safe
 from spanwise.functions.instants import from_ticks, to_ticks
 from spanwise.operators.merge import merge_runs
-from spanwise.operators.repair import outer_first
-from spanwise.plans.scans import earlier, last_seen, previous, running_sum, timelines
+from spanwise.plans.pointers import NEXT, NODE, WEIGHT, follow_to_the_end
+from spanwise.plans.scans import earlier, last_seen, previous, so_far, timelines
 from spanwise.plans.scratch import materialize
-from spanwise.plans.slices import CUTS, SLICE, colocate, find_slices
+from spanwise.plans.slices import CUTS, SLICE, Slices, colocate, cut_groups, find_slices
 from spanwise.plans.sweeps import SWEPT, Step, sweep
 from spanwise.spec import HistorySpec
 
+# The bounds of a range as numbers.
+_FROM, _TO = "__from", "__to"
+# Bands are like slices, but cut a key's ranges by their ends, from the latest on.
+_BAND, _LAST_BAND = "__band", "__last_band"
+_NO_NODE = -1
+
 
 def nesting_depth(history: DataFrame, spec: HistorySpec) -> DataFrame:
     """Each distinct range of each key with its ``depth``: the longest chain of ranges around it.
 
     Whatever encloses a range holds its start, so a slice of a hot key needs the ranges that reach
-    it too. If those are many, each stack of ``nested_layers`` travels as one row.
+    it too. They are copied there if they are no more than its own, and otherwise it takes rounds.
     """
-    ranges = history.where(spec.holds_time).select(*cols(spec.roles))
-    ranges, slices = find_slices(ranges, spec.keys, spec.start)
-    if not slices:
-        return _depths(colocate(ranges, spec.keys).distinct(), spec, spec.keys)
-
-    whole, oversized = slices.separate(ranges)
-    depths = _depths(colocate(whole, spec.keys).distinct(), spec, spec.keys)
-    located = slices.locate(slices.with_cuts(oversized), __home=spec.start, __last=spec.end)
-    located = materialize(located.drop(CUTS).distinct())
-    if located.agg(F.avg(F.col("__last") - F.col("__home")) <= 1).first()[0]:
-        return depths.union(_depths_in_slices(located, spec).select(*cols(depths.columns)))
-
-    layers, stack = materialize(nested_layers(located, spec)), [*spec.keys, "__stack"]
-    stacks = layers.groupBy(*cols(stack)).agg(
-        *(F.min(col(name)).alias(name) for name in (spec.valid_from, "__home")),
-        *(F.max(col(name)).alias(name) for name in (spec.valid_to, "__last")),
-        F.count("*").alias("__layers"),
-    )
-    outermost = _depths_in_slices(stacks, spec, F.col("__layers")).select(*cols(stack), "depth")
-    depth = (F.col("depth") + F.col("__place") - F.col("__stack")).cast("int")
-    return depths.union(join_null_safe(layers, outermost, stack).select(*cols(spec.roles), depth))
+    dtype = spec.time_type(history)
+    ticks = {_FROM: to_ticks(spec.start, dtype), _TO: to_ticks(spec.end, dtype)}
+    ranges = history.where(spec.holds_time).select(*cols(spec.roles)).withColumns(ticks)
+    ranges, slices = find_slices(ranges, spec.keys, _pair(F.col(_FROM), -F.col(_TO)))
+    whole, oversized = slices.separate(ranges) if slices else (ranges, None)
 
-
-def nested_layers(ranges: DataFrame, spec: HistorySpec) -> DataFrame:
-    """Give distinct ranges their ``__place`` from the outside in, and that of their ``__stack``.
-
-    A stack is ranges inside one another with no other bound between theirs. Any other range
-    encloses all of them or none, and lies inside all of them or none.
-    """
-    by_start = timelines(ranges, spec.keys, outer_first(spec), unique=True)
-    placed = materialize(by_start.scan(__place=running_sum(F.lit(1))).rows)
-    latest_end_first = [-to_ticks(spec.end, spec.time_type(ranges)), spec.start]
-    is_next_layer = F.col("__place").eqNullSafe(F.col("__place_before") + 1)
-    return (
-        timelines(placed, spec.keys, latest_end_first, unique=True)
-        .scan(__place_before=previous(F.col("__place")))
-        .scan(__stack=last_seen(F.when(~is_next_layer, F.col("__place"))))
-        .rows
-    )
+    result = [*cols(spec.roles), F.col("depth").cast("int")]
+    depths = _depths(colocate(whole, spec.keys).distinct(), spec.keys).select(result)
+    return depths.union(_depths_in_slices(oversized, slices).select(result)) if slices else depths
 
 
 def extend_until_stable(history: DataFrame, spec: HistorySpec) -> DataFrame:
@@ -73,33 +57,25 @@ def extend_until_stable(history: DataFrame, spec: HistorySpec) -> DataFrame:
     lead to, and ``hops`` is the fewest links needed to get there. Scans first fuse the unbranched
     chains, however long, so only the places where links fork or meet are walked one by one.
     """
-
-    def new_step() -> Step:
-        # For each junction seen, going backwards: the farthest stop and the negated rows to it.
-        best: dict[int, tuple[int, int]] = {}
-
-        def follow(start: int, stop: int, rows: int, is_head: bool) -> tuple[int, int]:
-            farthest, further_rows = best.get(stop, (stop, 0))
-            found = (farthest, further_rows - rows)
-            if not is_head:
-                best[start] = max(found, best.get(start, found))
-            return found
-
-        return follow
-
     state, dtype = spec.state(history), spec.time_type(history)
-    stop = to_ticks(spec.after(history, spec.end), dtype)
-    inputs = [to_ticks(spec.start, dtype), stop, F.col("__rows"), F.col("__is_head")]
-    unlinked = F.when(F.col("__is_head") & F.col("__is_tail"), F.array(stop, -F.col("__rows")))
-    chains, best = unbranched_chains(history, spec), F.max(SWEPT)
-    return (
-        sweep(chains, state, [spec.start.desc()], inputs, new_step, settled=unlinked)
-        .where("__is_head")
-        .groupBy(*cols(state), spec.start)
-        .agg(
-            spec.before(history, from_ticks(best[0], dtype)).alias(spec.valid_to),
-            (-best[1] - 1).cast("int").alias("hops"),
-        )
+    links = unbranched_chains(history, spec).select(
+        *cols([*state, "__rows", "__is_head", "__is_tail"]),
+        to_ticks(spec.start, dtype).alias(_FROM),
+        to_ticks(spec.after(history, spec.end), dtype).alias(_TO),
+    )
+    position = _pair(F.col(_FROM), F.col(_TO))
+    links, slices = find_slices(links, state, position, source=history)
+    whole, oversized = slices.separate(links) if slices else (links, None)
+
+    junctions = _best_links(whole, state, state, F.col(_TO), F.lit(0))
+    if slices:
+        sliced = materialize(slices.assign(oversized, position))
+        junctions = junctions.union(_best_links_by_rounds(sliced, state))
+    return junctions.where("__is_head").select(
+        *cols(state),
+        from_ticks(F.col(NODE), dtype).alias(spec.valid_from),
+        spec.before(history, from_ticks(F.col("__farthest"), dtype)).alias(spec.valid_to),
+        (F.col("__rows") - 1).cast("int").alias("hops"),
     )
 
 
@@ -178,34 +154,156 @@ def rekey_history(history: DataFrame, survivors: DataFrame, spec: HistorySpec) -
     return merge_runs(moved, spec, spec.state(history), sources)
 
 
-def _depths_in_slices(located: DataFrame, spec: HistorySpec, layers: Column | int = 1) -> DataFrame:
-    visits = located.withColumn(SLICE, F.explode(F.sequence("__home", "__last")))
-    return _depths(visits, spec, [*spec.keys, SLICE], layers).where(F.col(SLICE) == F.col("__home"))
+def _pair(first: Column, second: Column) -> Column:
+    return F.struct(first.alias("first"), second.alias("second"))
 
 
-def _depths(
-    ranges: DataFrame, spec: HistorySpec, group: Sequence[str], layers: Column | int = 1
-) -> DataFrame:
-    """Add the ``depth`` of each distinct range in its group, where each counts as its ``layers``."""
+def _depths(ranges: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Add the ``depth`` of each distinct range within its group."""
+    start, end = F.col(_FROM), F.col(_TO)
+    in_order = Window.partitionBy(*cols(group)).orderBy(start, -end)
+    is_enclosed = F.max(end).over(earlier(in_order)) >= end
+    may_enclose = F.lead(start).over(in_order) <= end
+    alone = F.when(~(is_enclosed | may_enclose).eqNullSafe(True), F.lit([0]))
+    inputs = [end, F.lit(0), F.lit(_NO_NODE)]
+    swept = sweep(ranges, group, [start, -end], inputs, _frontier(builds_on=True), settled=alone)
+    return swept.withColumn("depth", F.col(SWEPT)[0])
+
+
+def _frontier(builds_on: bool) -> Callable[[], Step]:
+    """A step takes a range's end, depth and mark, outer ranges first. It returns the deepest chain
+    around the range so far, as the depth that it gives and the mark that it carries.
+
+    If the step ``builds_on`` its findings, the better of the two is both returned and remembered.
+    """
 
     def new_step() -> Step:
         # The negated ends of the ranges that still matter, and the depth inside each. Both ascend.
-        ends: list[int] = []
-        inside: list[int] = []
+        ends, inside, marks = [-(2**63)], [0], [_NO_NODE]
 
-        def depth_of(end: int, thickness: int) -> list[int]:
+        def enter(end: int, depth: int, mark: int) -> tuple[int, int]:
             place = bisect_right(ends, -end)
-            depth = inside[place - 1] if place else 0
-            outdone = slice(place, bisect_right(inside, depth + thickness))
-            ends[outdone], inside[outdone] = [-end], [depth + thickness]
-            return [depth]
+            found = inside[place - 1], marks[place - 1]
+            if builds_on:
+                found = depth, mark = found if found[0] >= depth else (depth, mark)
+            # Of equally deep hosts the innermost is remembered, as it stands to gain the most.
+            if depth + 1 >= found[0]:
+                outdone = slice(place, bisect_right(inside, depth + 1))
+                ends[outdone], inside[outdone], marks[outdone] = [-end], [depth + 1], [mark]
+            return found
 
-        return depth_of
+        return enter
 
-    in_order = Window.partitionBy(*cols(group)).orderBy(*outer_first(spec))
-    is_enclosed = F.max(spec.end).over(earlier(in_order)) >= spec.end
-    may_enclose = F.lead(spec.start).over(in_order) <= spec.end
-    alone = F.when(~(is_enclosed | may_enclose).eqNullSafe(True), F.lit([0]))
-    inputs = [to_ticks(spec.end, spec.time_type(ranges)), F.lit(layers)]
-    swept = sweep(ranges, group, outer_first(spec), inputs, new_step, settled=alone)
-    return swept.withColumn("depth", F.col(SWEPT)[0].cast("int")).drop(SWEPT)
+    return new_step
+
+
+def _depths_in_slices(ranges: DataFrame, slices: Slices) -> DataFrame:
+    start, end, home, last = map(F.col, [_FROM, _TO, "__home", "__last"])
+    positions = {"__home": _pair(start, -end), "__last": _pair(end, -end)}
+    located = slices.locate(slices.with_cuts(ranges), **positions)
+    located = materialize(located.drop(CUTS).distinct())
+    if slices.most_copies(located, home + 1, last) > slices.sizes.rows_per_slice:
+        return _depths_by_rounds(located.drop("__last").withColumnRenamed("__home", SLICE), slices)
+    visits = located.withColumn(SLICE, F.explode(F.sequence(home, last)))
+    return _depths(visits, [*slices.by, SLICE]).where(F.col(SLICE) == home)
+
+
+def _depths_by_rounds(sliced: DataFrame, slices: Slices) -> DataFrame:
+    """A round first finds each range's deepest known host, band by band, and then walks slices."""
+    keys, end, depth, swept = list(slices.by), F.col(_TO), F.col("depth"), F.col(SWEPT)
+    order = [F.col(_FROM), -end]
+    unknown = {NODE: F.monotonically_increasing_id(), "depth": F.lit(0).cast("bigint")}
+    ranges = materialize(_with_bands(sliced, slices).withColumns(unknown))
+    while True:
+        hosts = ranges.unionByName(_deepest_before_band(ranges, keys), allowMissingColumns=True)
+        known = [end, depth, F.col(NODE)]
+        hosted = sweep(hosts, [*keys, _BAND], order, known, _frontier(builds_on=False))
+        hosted = hosted.where(F.isnotnull(SLICE)).withColumnRenamed(SWEPT, "__host")
+        at_least = [end, F.col("__host")[0], F.col("__host")[1]]
+        walked = sweep(hosted, [*keys, SLICE], order, at_least, _frontier(builds_on=True))
+
+        # A range gains what its own walk gained, and all that the host of its chain gains.
+        gains = {NEXT: swept[1], WEIGHT: swept[0] - depth}
+        pointers = materialize(walked.withColumns(gains).drop("__host", SWEPT))
+        if pointers.where(F.col(WEIGHT) > 0).isEmpty():
+            return ranges
+        deeper = follow_to_the_end(pointers).withColumn("depth", depth + F.col(WEIGHT))
+        ranges = materialize(deeper.drop(NEXT, WEIGHT))
+
+
+def _with_bands(ranges: DataFrame, slices: Slices) -> DataFrame:
+    position = _pair(-F.col(_TO), F.col(_FROM))
+    if not (bands := cut_groups(ranges, slices.by, position, slices.sizes)):
+        return ranges.withColumns(dict.fromkeys([_BAND, _LAST_BAND], F.lit(0)))
+    numbers = {_BAND: F.zeroifnull(_BAND), _LAST_BAND: F.zeroifnull(F.array_size(CUTS))}
+    banded = bands.locate(bands.with_cuts(ranges), **{_BAND: position})
+    return banded.withColumns(numbers).drop(CUTS)
+
+
+def _deepest_before_band(ranges: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """For each band, the deepest range that each slice has in all bands before it.
+
+    Any of those encloses all that the band has of later slices, so one can stand for them all.
+    """
+    band, along = F.col(_BAND), Window.partitionBy(*cols(keys), SLICE).orderBy(_BAND)
+    deepest = F.max(F.struct("depth", _FROM, _TO, NODE))
+    until = F.coalesce(F.lead(band).over(along), _LAST_BAND).alias("__until")
+    return (
+        ranges.groupBy(*cols(keys), SLICE, band, _LAST_BAND)
+        .agg(F.max(deepest).over(so_far(along)).alias("__deepest"), until)
+        .where(band < F.col("__until"))
+        .withColumn(_BAND, F.explode(F.sequence(band + 1, "__until")))
+        .select(*cols(keys), band, "__deepest.*")
+    )
+
+
+def _best_links(
+    links: DataFrame, state: Sequence[str], group: Sequence[str], farthest: Column, rows: Column
+) -> DataFrame:
+    """Walk each group backwards. Each link is known to lead on to ``farthest`` by ``rows`` more.
+
+    Each start is a ``NODE`` with its ``__farthest`` stop and the fewest ``__rows`` to it. That way
+    leaves the group at ``NEXT``, after ``WEIGHT`` of the rows.
+    """
+
+    def new_step() -> Step:
+        # Rows are negated, so that the greatest way is the best.
+        best: dict[int, tuple[int, int, int, int]] = {}
+
+        def follow(start: int, stop: int, length: int, farthest: int, rows: int) -> Sequence[int]:
+            way = best.get(stop)
+            if not way or way[:2] < (farthest, -rows):
+                way = (farthest, -rows, 0, stop)
+            way = (way[0], way[1] - length, way[2] - length, way[3])
+            best[start] = max(way, best.get(start, way))
+            return way
+
+        return follow
+
+    start, stop, length, way = F.col(_FROM), F.col(_TO), F.col("__rows"), F.max(SWEPT)
+    unlinked = F.when(F.expr("__is_head AND __is_tail"), F.array(stop, -length, -length, stop))
+    inputs = [start, stop, length, farthest, rows]
+    return (
+        sweep(links, group, [start.desc()], inputs, new_step, settled=unlinked)
+        .groupBy(*cols(state), start.alias(NODE), "__is_head")
+        .agg(
+            way[0].alias("__farthest"),
+            (-way[1]).alias("__rows"),
+            (-way[2]).alias(WEIGHT),
+            way[3].alias(NEXT),
+        )
+    )
+
+
+def _best_links_by_rounds(links: DataFrame, state: Sequence[str]) -> DataFrame:
+    group = [*state, SLICE]
+    junctions = materialize(_best_links(links, state, group, F.col(_TO), F.lit(0)))
+    while True:
+        ways = follow_to_the_end(junctions, state).select(*cols(state), NODE, NEXT, WEIGHT)
+        ways = materialize(ways.toDF(*state, NODE, "__farthest", "__rows"))
+        onward = ways.withColumnsRenamed({NODE: _TO, "__rows": "__further_rows"})
+        informed = join_null_safe(links, onward, [*state, _TO], "left")
+        known = F.coalesce("__farthest", _TO), F.zeroifnull("__further_rows")
+        junctions = materialize(_best_links(informed, state, group, *known))
+        if join_null_safe(junctions, ways, ways.columns, "left_anti").isEmpty():
+            return junctions

@@ -24,9 +24,16 @@ from spanwise.spec import HistorySpec
 
 NEVER_ENDS = "never_ends"
 
+_LOOPS = -1
+
 
 def repair_in_file_order(rows: DataFrame, spec: HistorySpec, file: str, line: str) -> DataFrame:
-    """Repair closed ranges by looking at neighbouring rows of one key only.
+    """The pieces of a ``SequentialRepair``, each with the ``line`` that it comes from."""
+    return SequentialRepair(rows, spec, file, line).pieces()
+
+
+class SequentialRepair:
+    """Repairs closed ranges by looking at neighbouring rows of one key only.
 
     ``file`` and ``line`` identify and order the rows. A row that starts with its successor waits
     until that has ended, and a row that contains its successor is split around it. An inverted row
@@ -39,47 +46,77 @@ def repair_in_file_order(rows: DataFrame, spec: HistorySpec, file: str, line: st
     The rule is sequential, but only within a *tangle*: adjacent rows of a key of which none lies
     clear after all earlier ones. Scans find the tangles, and those of several rows are walked.
     """
-    refuse_columns(rows.columns, [NEVER_ENDS])
-    dtype = spec.time_type(rows)
-    gap = spec.offset // resolution(dtype)
-    if not gap:
-        raise ValueError("the repair in file order is defined for closed ranges only")
-
-    dated = rows.where(~any_null(cols(spec.bounds)))
-    tangle, key = [file, "__tangle"], [file, *spec.keys]
-    in_tangle = Window.partitionBy(*cols(tangle)).orderBy(col(line))
-    is_first, is_last = (F.isnull(step(col(line)).over(in_tangle)) for step in (F.lag, F.lead))
-    piece = [to_ticks(spec.start, dtype), to_ticks(spec.end, dtype), col(line)]
-    as_it_is = F.when(spec.holds_time | F.col("__ends_key"), F.array(*piece)).otherwise(F.array())
-    swept = sweep(
-        _number_tangles(dated, spec, file, line),
-        tangle,
-        [col(line)],
-        [*piece, is_last, F.col("__ends_key")],
-        _walk(gap),
-        settled=F.when(is_first & is_last, as_it_is),
-    )
-    swept, numbers, at = materialize(swept.select(*cols(key), SWEPT)), F.col(SWEPT), F.col("__at")
-
-    pieces = (
-        swept.where(F.size(numbers) > 1)
-        .withColumn("__at", F.explode(F.sequence(F.lit(0), F.size(numbers) - 1, F.lit(3))))
-        .select(
-            col(file),
-            from_ticks(numbers[at], dtype).alias(spec.valid_from),
-            from_ticks(numbers[at + 1], dtype).alias(spec.valid_to),
-            numbers[at + 2].alias(line),
+
+    def __init__(self, rows: DataFrame, spec: HistorySpec, file: str, line: str) -> None:
+        refuse_columns(rows.columns, [NEVER_ENDS])
+        dtype = spec.time_type(rows)
+        gap = spec.offset // resolution(dtype)
+        if not gap:
+            raise ValueError("the repair in file order is defined for closed ranges only")
+        self._spec, self._file, self._line, self._key = spec, file, line, [file, *spec.keys]
+        self._dated = rows.where(~any_null(cols(spec.bounds)))
+
+        tangle = [file, "__tangle"]
+        in_tangle = Window.partitionBy(*cols(tangle)).orderBy(col(line))
+        is_first, is_last = (F.isnull(step(col(line)).over(in_tangle)) for step in (F.lag, F.lead))
+        piece = [to_ticks(spec.start, dtype), to_ticks(spec.end, dtype), col(line)]
+        stays = spec.holds_time | F.col("__ends_key")
+        as_it_is = F.when(stays, F.array(F.lit(0), *piece)).otherwise(F.lit([0]))
+        swept = sweep(
+            _number_tangles(self._dated, spec, file, line),
+            tangle,
+            [col(line)],
+            [*piece, is_last, F.col("__ends_key")],
+            _walk(gap),
+            settled=F.when(is_first & is_last, as_it_is),
         )
-        .join(dated.drop(*spec.bounds), [file, line])
-    )
-    endless = swept.where(F.size(numbers) == 1).select(*cols(key)).distinct()
-    stuck = join_null_safe(dated, endless, key, "left_semi").withColumn(NEVER_ENDS, F.lit(True))
-    ended = join_null_safe(pieces, endless, key, "left_anti").withColumn(NEVER_ENDS, F.lit(False))
-    return stuck.unionByName(ended)
+        self._steps = materialize(swept.select(*cols([*self._key, line, "__block"]), SWEPT))
+        looping = self._steps.where(F.col(SWEPT)[0] == _LOOPS)
+        self._endless = looping.select(*cols(self._key)).distinct()
+
+    def pieces(self) -> DataFrame:
+        """What becomes of the rows, with the columns that they had and ``NEVER_ENDS``."""
+        return self._pieces_in_turn().drop("__turn")
+
+    def numbered_pieces(self, number: str) -> DataFrame:
+        """The pieces with their ``number`` in the order in which their file is written, from 1."""
+        pieces, turn = self._pieces_in_turn(), [F.col("__turn")]
+        ordered = timelines(pieces, [self._file], turn, source=self._steps, unique=True)
+        return ordered.scan(**{number: running_sum(F.lit(1))}).rows.drop("__turn")
+
+    def fix_log(self) -> DataFrame:
+        """The splits and deferrals, as ``fixes``, in each run of adjacent rows of a key.
+
+        A run is named by its first line. Runs without a fix and keys that never end are left out.
+        """
+        first_line = F.min(col(self._line)).alias(self._line)
+        runs = self._steps.groupBy(*cols(self._key), "__block")
+        runs = runs.agg(first_line, F.sum(F.col(SWEPT)[0]).alias("fixes")).drop("__block")
+        return join_null_safe(runs.where("fixes > 0"), self._endless, self._key, "left_anti")
+
+    def _pieces_in_turn(self) -> DataFrame:
+        spec, file, line = self._spec, self._file, self._line
+        numbers, at, dtype = F.col(SWEPT), F.col("__at"), spec.time_type(self._dated)
+        pieces = (
+            self._steps.where(F.size(numbers) > 1)
+            .withColumn("__at", F.explode(F.sequence(F.lit(1), F.size(numbers) - 1, F.lit(3))))
+            .select(
+                col(file),
+                from_ticks(numbers[at], dtype).alias(spec.valid_from),
+                from_ticks(numbers[at + 1], dtype).alias(spec.valid_to),
+                numbers[at + 2].alias(line),
+                F.array(col(line), at).alias("__turn"),
+            )
+            .join(self._dated.drop(*spec.bounds), [file, line])
+        )
+        stuck = join_null_safe(self._dated, self._endless, self._key, "left_semi")
+        stuck = stuck.withColumns({NEVER_ENDS: F.lit(True), "__turn": F.array(col(line))})
+        ended = join_null_safe(pieces, self._endless, self._key, "left_anti")
+        return stuck.unionByName(ended.withColumn(NEVER_ENDS, F.lit(False)))
 
 
 def _walk(gap: int) -> Callable[[], Step]:
-    """A step returns start, end and line of each piece that is final, or one number if it loops."""
+    """A step returns its fixes or ``_LOOPS``, and the start, end and line of each final piece."""
 
     def new_step() -> Step:
         # The pieces whose order is known, and a heap of remainders that belong after all of them.
@@ -99,12 +136,12 @@ def _walk(gap: int) -> Callable[[], Step]:
         def admit(start: int, end: int, line: int, ends_tangle: bool, ends_key: bool) -> list[int]:
             nonlocal is_looping
             if is_looping:
-                return []
+                return [_LOOPS]
             while beyond and beyond[0][0] <= start:
                 ahead.append(heapq.heappop(beyond)[-1])
             ahead.append((start, end, line))
 
-            final = []
+            fixes, final = 0, []
             while len(ahead) > 1 or (ends_tangle and beyond):
                 if len(ahead) == 1:
                     ahead.append(heapq.heappop(beyond)[-1])
@@ -116,8 +153,9 @@ def _walk(gap: int) -> Callable[[], Step]:
                     continue
                 if next_from > next_to:
                     if is_looping := (held, ahead[0]) in meetings:
-                        return [line]
+                        return [_LOOPS]
                     meetings.add((held, ahead[0]))
+                fixes += 1
                 if since == next_from:
                     ahead.insert(1, (next_to + gap, until, origin))
                 else:
@@ -125,7 +163,7 @@ def _walk(gap: int) -> Callable[[], Step]:
                     hold_back((next_to + gap, until, origin))
             if ends_tangle and (ends_key or ahead[0][0] <= ahead[0][1]):
                 final += ahead[0]
-            return final
+            return [fixes, *final]
 
         return admit
 
@@ -144,5 +182,6 @@ def _number_tangles(rows: DataFrame, spec: HistorySpec, file: str, line: str) ->
         .scan(__block=running_sum((~key.eqNullSafe(F.col("__key_before"))).cast("int")))
         .scan(__clear_from=max_before(clear))
         .scan(__tangle=running_sum(is_free.cast("int")))
-        .rows.select(*cols([file, line, *spec.roles, "__tangle"]), ends_key.alias("__ends_key"))
+        .rows.withColumn("__ends_key", ends_key)
+        .select(*cols([file, line, *spec.roles, "__block", "__tangle", "__ends_key"]))
     )

@@ -26,7 +26,7 @@ def sweep(
     order: Sequence[Column],
     inputs: Sequence[Column],
     new_step: Callable[[], Step],
-    settled: Column,
+    settled: Column | None = None,
 ) -> DataFrame:
     """Add ``SWEPT``, the array of integers that a stateful step returns for each row.
 
@@ -37,7 +37,8 @@ def sweep(
     It may use windows over the group. Those rows never leave the JVM.
     """
     kept, names = len(rows.columns), [f"__input_{place}" for place in range(len(inputs))]
-    judged = rows.withColumns({SWEPT: settled.cast("array<bigint>"), **dict(zip(names, inputs))})
+    known = F.lit(settled).cast("array<bigint>")
+    judged = rows.withColumns({SWEPT: known, **dict(zip(names, inputs))})
     is_first = F.row_number().over(Window.partitionBy(*cols(by)).orderBy(*order)) == 1
     handed_over = [*cols(rows.columns), is_first.alias("__is_first"), *names]
     pending = judged.where(F.isnull(SWEPT)).select(handed_over)

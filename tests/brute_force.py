@@ -91,18 +91,18 @@ def stretches(snapshots: Iterable[tuple]) -> Counter:
     return Counter((*state, seen[0], seen[-1]) for state, seen in days)
 
 
-def sequential_repair(rows: list[tuple], offset: int = 1) -> list[tuple] | None:
-    """Rewrite the front of one key's rows until none is left, or give up and return None."""
-    done = []
+def sequential_repair(rows: list[tuple], offset: int = 1) -> tuple[list[tuple], int] | None:
+    """Rewrite the front of one key's rows until none is left and count the fixes, or give up."""
+    done, fixes = [], 0
     for _ in range(300):
         if len(rows) < 2:
-            return done + rows
+            return done + rows, fixes
         (key, data, start, end), successor, *later = rows
         rest = (key, data, successor[3] + offset, end)
         if start <= end and start == successor[2]:
-            rows = [successor, rest, *later]
+            rows, fixes = [successor, rest, *later], fixes + 1
         elif start <= end and start < successor[2] and successor[3] <= end:
-            rows = [(key, data, start, successor[2] - offset), successor, *later]
+            rows, fixes = [(key, data, start, successor[2] - offset), successor, *later], fixes + 1
             rows.insert(len(list(takewhile(lambda row: row[2] < rest[2], rows))), rest)
         else:
             done, rows = done + rows[: start <= end], rows[1:]
