@@ -39,6 +39,14 @@ READINGS = [
     ("%Y-%m-%d %H:%M:%S", "2021-03-28", None),
     ("%Y-%m-%dT%H:%M:%S.%f", "2021-03-28T02:17:00.25", "2021-03-28 02:17:00.25"),
     ("%m/%d/%Y %I:%M %p", "3/28/2021 2:17 PM", "2021-03-28 14:17:00"),
+    ("%c", "Sun Mar 7 02:17:00 2021", "2021-03-07 02:17:00"),
+    ("%x %X %Z", "03/28/21 02:17:00 gmt", "2021-03-28 02:17:00"),
+    ("%x %X %Z", "03/28/21 02:17:00 CET", None),
+    ("%Y-%W-%w", "2021-0-1", "2020-12-28"),
+    ("%Y-%W-%w", "2021-54-1", None),
+    ("%Y-%W-%w", "2021-1-7", None),
+    ("%Y-%m-%d, week %U", "2021-03-28, week 1", "2021-03-28"),
+    ("%Y %U %a %H:%M%z", "2021 13 Sun 00:30+0200", "2021-03-27 22:30:00"),
 ]
 
 
@@ -47,6 +55,20 @@ def test_formats_read_real_times_only(spark):
     assert spark.range(1).select(F.array(*parsed)).first()[0] == [time for *_, time in READINGS]
 
 
+@pytest.mark.parametrize(
+    "text", ["%c", "%x %X %Z", "%Y-W%W-%w", "%Y%U%w", "%A of week %U, %y, %H:%M", "%w %j %W %Y"]
+)
+def test_formats_write_and_read_as_strftime_does(spark, text):
+    fmt = TimeFormat.of(text)
+    is_date = fmt.resolution == timedelta(days=1)
+    times = [datetime(2000, 1, 1, 2, 30, tzinfo=UTC) + timedelta(days=n) for n in range(10_500)]
+    given = [(time.replace(tzinfo=None), time.strftime(text)) for time in times]
+    rows = table(spark, [*given, (None, None)], "at timestamp_ntz, text string")
+    rows = rows.withColumn("at", F.col("at").cast("date")) if is_date else rows
+    written = fmt.render(F.col("at"), rows.schema["at"].dataType)
+    assert bag(rows.select(fmt.parse(F.col("text")), written)) == bag(rows)
+
+
 @pytest.mark.parametrize("text", ["%Y-%m-%d %Z", "yyyy-MM-dd VV", "%Y-%m-%d %z"])
 def test_formats_with_a_zone_are_refused(text):
     with pytest.raises(ValueError, match="unsupported"):
