@@ -3,13 +3,12 @@
 A file of modest size is split where it is read, without a shuffle. A larger or a compressed one is
 read as lines. If none of its cells spans lines, counting the lines of each block numbers them.
 Otherwise a block may begin inside a quoted cell, and scans over the blocks work out which lines
-belong together. All three ways give the same records, and none keeps a byte-order mark.
+belong together. All three ways give the same records, and none keeps a byte-order mark. Whether a
+file is compressed is told by its contents, not by its name.
 """
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -17,29 +16,37 @@ from spanwise.functions import csv_text
 from spanwise.functions.columns import join_null_safe
 from spanwise.plans import scans
 from spanwise.plans.scratch import materialize
-from spanwise.plans.slices import source_bytes
+from spanwise.sources.compression import FIRST_BYTES, signed_codec
+from spanwise.sources.text_lines import store_lines
 
 WHOLE_FILE_SETTING = "spark.spanwise.wholeFileBytes"
 DEFAULT_WHOLE_FILE_BYTES = 32 * 2**20
 
-# The endings of the names of files that Spark decompresses.
-COMPRESSED = r"\.(?:bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)$"
+# The number of the only record of a file that cannot be decompressed. Its text says why.
+DAMAGE_LINE_NO = 0
 
 
 def read_csv_records(spark: SparkSession, paths: list[str]) -> DataFrame:
     """The ``path``, ``line_no``, ``line_text`` and file ``header`` of every record."""
     limit = int(spark.conf.get(WHOLE_FILE_SETTING, str(DEFAULT_WHOLE_FILE_BYTES)))
-    files = spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
-    file = F.col("_metadata")
-    by_lines = (file["file_size"] > limit) | file["file_name"].rlike(COMPRESSED)
-
-    records = _split_whole_files(files.where(~by_lines))
-    may_need_lines = source_bytes(files) > limit or any(
-        re.search(COMPRESSED, path) for path in files.inputFiles()
-    )
-    if may_need_lines and not files.where(by_lines).isEmpty():
-        lines = spark.read.text(paths, lineSep="\n", recursiveFileLookup=True)
-        records = records.unionByName(_records_of_lines(lines.where(by_lines)))
+    files, file = spark.read.load(paths, "binaryFile", recursiveFileLookup=True), F.col("_metadata")
+    ending = F.lower(F.substring_index(file["file_name"], ".", -1))
+    is_streamed = (file["file_size"] > limit) | ending.isin(*FIRST_BYTES)
+    small, is_packed = files.where(~is_streamed), signed_codec(F.col("content")).isNotNull()
+
+    records, packed = _split_whole_files(small.where(~is_packed)), small.where(is_packed)
+    # One job names the files to stream, and adds a null if any small file is compressed.
+    streamed = files.where(is_streamed).select(file["file_path"])
+    if others := streamed.union(packed.select(F.lit(None)).distinct()).collect():
+        # Stored once, the lines keep their places and each later step reads only what it needs.
+        lines = store_lines(packed, [uri for (uri,) in others if uri], _with_quoting)
+        present = lines.select("path").distinct()
+        damaged, empty = lines.where(F.isnotnull("damage")), streamed.subtract(present)
+        records = (
+            records.unionByName(_records_of_lines(lines.where(F.isnull("damage"))))
+            .union(damaged.select("path", F.lit(DAMAGE_LINE_NO), "damage", F.lit(None)))
+            .union(empty.select("*", F.lit(1), F.lit(""), F.lit(None)))
+        )
 
     text = F.col("line_text")
     without_return = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
@@ -68,8 +75,6 @@ def _split_whole_files(files: DataFrame) -> DataFrame:
 
 
 def _records_of_lines(lines: DataFrame) -> DataFrame:
-    # Stored once, the lines keep their places and each later step reads only the columns it needs.
-    lines = materialize(_with_quoting(lines))
     file = Window.partitionBy("path")
     lines_before = F.zeroifnull(F.sum("lines").over(scans.earlier(file.orderBy("block"))))
     blocks = materialize(
@@ -115,8 +120,9 @@ def _with_quoting(lines: DataFrame) -> DataFrame:
     stays = F.when(closes, csv_text.reopens_cell(text)).when(~closes, opens).otherwise(True)
     shapes = {"opens": csv_text.opens_cell(text), "closes": csv_text.closes_cell(text)}
     return lines.withColumns(shapes).select(
-        F.col("_metadata.file_path").alias("path"),
-        F.col("_metadata.file_block_start").alias("block"),
+        "path",
+        "block",
+        "damage",
         F.monotonically_increasing_id().alias("place"),
         text.alias("text"),
         opens,

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import io
 import re
 import uuid
 from collections.abc import Iterable, Iterator
@@ -20,7 +21,7 @@ class Location:
     """A file or folder. Only names and small metadata files go through this class, never rows."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._spark = spark
+        self.spark = spark
         self._java = spark.sparkContext._jvm
         given = getattr(self._java, "org.apache.hadoop.fs.Path")(str(path))
         self._fs = given.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -30,7 +31,7 @@ class Location:
         return self._path.toString()
 
     def __truediv__(self, name: str) -> Location:
-        return Location(self._spark, f"{self}/{name}")
+        return Location(self.spark, f"{self}/{name}")
 
     @property
     def name(self) -> str:
@@ -38,7 +39,7 @@ class Location:
 
     @property
     def parent(self) -> Location:
-        return Location(self._spark, self._path.getParent().toString())
+        return Location(self.spark, self._path.getParent().toString())
 
     @property
     def depth(self) -> int:
@@ -95,14 +96,18 @@ class Location:
     def set_modified(self, epoch_seconds: int) -> None:
         self._fs.setTimes(self._path, epoch_seconds * 1000, -1)
 
-    def lines(self) -> Iterator[str]:
-        """The lines of a UTF-8 file that may be compressed, for reading the first few."""
-        io, stream = self._java.java.io, self._fs.open(self._path)
-        codecs = getattr(self._java, "org.apache.hadoop.io.compress.CompressionCodecFactory")
-        if codec := codecs(self._fs.getConf()).getCodec(self._path):
-            stream = codec.createInputStream(stream)
-        with closing(io.BufferedReader(io.InputStreamReader(stream, "UTF-8"))) as reader:
-            yield from iter(reader.readLine, None)
+    def read(self, limit: int = 2**31 - 1) -> bytes:
+        """The contents of a small file, or the first ``limit`` bytes of any."""
+        with closing(self._fs.open(self._path)) as stream:
+            return bytes(stream.readNBytes(limit))
+
+    def open(self, decompress: bool = False) -> io.BufferedReader:
+        """A stream for looking at how the file begins. Its name says how to ``decompress`` it."""
+        stream = self._fs.open(self._path)
+        if decompress:
+            codecs = getattr(self._java, "org.apache.hadoop.io.compress.CompressionCodecFactory")
+            stream = codecs(self._fs.getConf()).getCodec(self._path).createInputStream(stream)
+        return io.BufferedReader(_JavaStream(stream))
 
     def create(self, content: str | bytes) -> None:
         """Create a small file that appears either whole or not at all."""
@@ -131,3 +136,21 @@ class TemporaryFolder(Location):
     def remove(self) -> None:
         self._fs.delete(self._path, True)
         self._fs.cancelDeleteOnExit(self._path)
+
+
+class _JavaStream(io.RawIOBase):
+    def __init__(self, stream: JavaObject) -> None:
+        self._stream = stream
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        content = self._stream.readNBytes(len(buffer))
+        buffer[: len(content)] = content
+        return len(content)
+
+    def close(self) -> None:
+        if not self.closed:
+            self._stream.close()
+        super().close()

@@ -65,7 +65,7 @@ class Table:
             self._version += 1
         if not self._version:
             return Commit(dated_by=self._dated_by)
-        return Commit(**json.loads(next(self._commit_file(self._version).lines())))
+        return Commit(**json.loads(self._commit_file(self._version).read()))
 
     def exists(self) -> bool:
         return self.head.version > 0

@@ -89,6 +89,8 @@ def _odd_lines(rng: random.Random) -> list[dict]:
         "sub/földer": '\N{BYTE ORDER MARK}"ID",Note,Data,To,From',
         "twice.csv": "ID,Data,Note,From,To,To",
         "blank.csv": "",
+        "plain.csv.gz": "ID,Data,Note,From,To",
+        "upload._COPYING_": "ID,Data,Note,From,To",
     }
     lines = []
     for name, header in headers.items():
