@@ -6,15 +6,19 @@ history never multiplies its rows.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spanwise.functions.columns import cols, join_null_safe
+from spanwise.functions.instants import shift
 from spanwise.plans.slices import is_small
 from spanwise.spec import HistorySpec
 
+Stored = DataFrame | Callable[[Column], DataFrame]
+"""Rows, or a function like ``Table.read`` that may leave out those that end before a given time."""
+
 _FROM, _TO = "__extent_from", "__extent_to"
 
 
@@ -23,25 +27,30 @@ def extents(rows: DataFrame, by: Sequence[str], start: Column, end: Column) -> D
     return rows.groupBy(*cols(by)).agg(F.min(start).alias(_FROM), F.max(end).alias(_TO))
 
 
-def touching(history: DataFrame, extents: DataFrame, spec: HistorySpec) -> DataFrame:
+def since(rows: Stored, time: Column) -> DataFrame:
+    """At least those of the rows that last until ``time``."""
+    return rows if isinstance(rows, DataFrame) else rows(time)
+
+
+def touching(history: Stored, extents: DataFrame, spec: HistorySpec) -> DataFrame:
     """The rows that overlap, directly precede or directly follow the extent of their group."""
-    starts_in_time = spec.start <= spec.after(history, F.col(_TO))
-    lasts_until_then = spec.after(history, spec.end) >= F.col(_FROM)
-    return _matching(history, extents, spec, starts_in_time & lasts_until_then)
+    rows = _with_extents(history, extents, spec)
+    starts_in_time = spec.start <= spec.after(rows, F.col(_TO))
+    lasts_until_then = spec.after(rows, spec.end) >= F.col(_FROM)
+    return rows.where(starts_in_time & lasts_until_then).drop(_FROM, _TO)
 
 
-def inside(history: DataFrame, extents: DataFrame, spec: HistorySpec) -> DataFrame:
+def inside(history: Stored, extents: DataFrame, spec: HistorySpec) -> DataFrame:
     """The rows that lie within the extent of their group."""
     lies_within = (spec.start >= F.col(_FROM)) & (spec.end <= F.col(_TO))
-    return _matching(history, extents, spec, lies_within)
-
-
-def _matching(
-    history: DataFrame, extents: DataFrame, spec: HistorySpec, condition: Column
-) -> DataFrame:
-    if not is_small(history):
-        # New rows tend to be recent, and this bound lets the scan skip the files of older ones.
-        earliest_end = extents.select(spec.before(history, F.min(_FROM))).scalar()
-        history = history.where(spec.end >= earliest_end)
-    by = extents.drop(_FROM, _TO).columns
-    return join_null_safe(history, extents, by).where(condition).drop(_FROM, _TO)
+    return _with_extents(history, extents, spec).where(lies_within).drop(_FROM, _TO)
+
+
+def _with_extents(history: Stored, extents: DataFrame, spec: HistorySpec) -> DataFrame:
+    # New rows tend to be recent, and this bound lets the scan skip the files of older ones.
+    earliest_end = shift(F.min(_FROM), extents.schema[_FROM].dataType, -spec.offset)
+    earliest_end = extents.select(earliest_end).scalar()
+    rows = since(history, earliest_end)
+    if not is_small(rows):
+        rows = rows.where(spec.end >= earliest_end)
+    return join_null_safe(rows, extents, extents.drop(_FROM, _TO).columns)

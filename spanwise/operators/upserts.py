@@ -12,13 +12,13 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spanwise.functions.columns import cols, fields, join_null_safe
+from spanwise.functions.columns import col, cols, fields, join_null_safe
 from spanwise.functions.instants import OPEN_END, moment
 from spanwise.operators.bounds import combine_histories
-from spanwise.operators.extents import extents, inside, touching
+from spanwise.operators.extents import Stored, extents, inside, since, touching
 from spanwise.operators.merge import merge_runs
 from spanwise.operators.repair import resolve_conflicts
-from spanwise.operators.snapshots import FIRST_AT, NEXT_AT, snapshots_to_history, stretches
+from spanwise.operators.snapshots import FIRST_AT, NEXT_AT, snapshots_to_history, stretches, winners
 from spanwise.plans.scans import previous
 from spanwise.plans.scratch import materialize
 from spanwise.spec import HistorySpec, SnapshotSpec
@@ -54,7 +54,7 @@ def merge_into(merged: DataFrame, arrivals: DataFrame, spec: HistorySpec) -> Rev
 
 
 def repair_into(
-    repaired: DataFrame, received: DataFrame, arrivals: DataFrame, spec: HistorySpec
+    repaired: Stored, received: Stored, arrivals: DataFrame, spec: HistorySpec
 ) -> Revision:
     """Bring ``repaired`` up to date with ``arrivals``, which are the newest ``received`` rows.
 
@@ -108,7 +108,7 @@ def advance_open_rows(
 
 def recut_history(
     history: DataFrame,
-    snapshots: DataFrame,
+    snapshots: Stored,
     arrivals: DataFrame,
     spec: SnapshotSpec,
     last_rows_only: bool = False,
@@ -119,34 +119,37 @@ def recut_history(
     ``snapshots`` are all snapshots including the arrivals. A key is rebuilt from its last stretch
     that starts before its earliest arrival. If that stretch also ends before, its two bounds stand
     in for its snapshots, so arrivals that come in order never cause old snapshots to be read.
+    From ``last_rows_only``, only the last of each key's new rows is sure to be whole.
     """
-    keys, payload = list(spec.keys), spec.payload(snapshots)
+    keys, payload = list(spec.keys), spec.payload(arrivals)
     anchors = materialize(_anchors(history, arrivals, spec, last_rows_only))
     anchor, read_from = F.col("__anchor"), F.col("__read_from")
+    if last_rows_only and not anchors.where(read_from.isNull()).isEmpty():
+        anchors = materialize(_from_a_change(anchors, snapshots, spec))
 
-    recent = snapshots.where(spec.time >= anchors.select(F.min(read_from)).scalar())
+    earliest = anchors.select(F.min(read_from)).scalar()
+    recent = since(snapshots, earliest).where(spec.time >= earliest)
     needed = join_null_safe(recent, anchors, keys).where(spec.time >= read_from)
     stand_ins = anchors.where(anchor["valid_to"] < read_from).select(
         *cols(keys),
         *fields("__anchor", payload),
         F.explode(F.array(anchor["valid_from"], anchor["valid_to"])).alias(spec.taken_at),
     )
-    rows = needed.select(*cols(snapshots.columns)).unionByName(stand_ins, allowMissingColumns=True)
+    rows = needed.select(*cols(arrivals.columns)).unionByName(stand_ins, allowMissingColumns=True)
 
     is_rebuilt = anchor.isNull() | (F.col("valid_from") >= anchor["valid_from"])
     old = join_null_safe(history, anchors, keys).where(is_rebuilt).select(*cols(history.columns))
     return Revision(old, snapshots_to_history(rows, spec, recent))
 
 
-def history_changes(old: DataFrame, new: DataFrame) -> DataFrame:
-    """The rows to ``delete`` and to ``insert``, by ``change_kind``, to get from old to new."""
-    both = combine_histories({DELETE: old, INSERT: new}, "change_kind")
-    balance = F.sum(F.when(F.col("change_kind") == INSERT, 1).otherwise(-1))
-    kind = F.when(balance > 0, INSERT).when(balance < 0, DELETE)
+def history_changes(old: DataFrame, new: DataFrame, kind: str = "change_kind") -> DataFrame:
+    """The rows to ``delete`` and to ``insert``, by their ``kind``, to get from old to new."""
+    both = combine_histories({DELETE: old, INSERT: new}, kind)
+    balance = F.sum(F.when(col(kind) == INSERT, 1).otherwise(-1))
     return (
         both.groupBy(*cols(old.columns))
-        .agg(kind.alias("change_kind"))
-        .where(F.isnotnull("change_kind"))
+        .agg(F.when(balance > 0, INSERT).when(balance < 0, DELETE).alias(kind))
+        .where(col(kind).isNotNull())
         .select(*cols(both.columns))
     )
 
@@ -154,7 +157,7 @@ def history_changes(old: DataFrame, new: DataFrame) -> DataFrame:
 def _anchors(
     history: DataFrame, arrivals: DataFrame, spec: SnapshotSpec, last_rows_only: bool
 ) -> DataFrame:
-    """Per key with arrivals, the stretch to rebuild from and the time to read snapshots from."""
+    """Per key with arrivals, the stretch to rebuild from and the time to read from, if known."""
     keys, earliest = cols(spec.keys), F.col("__earliest")
     timed = arrivals.where(spec.time.isNotNull())
     touched = timed.groupBy(*keys).agg(F.min(spec.time).alias("__earliest"))
@@ -163,8 +166,7 @@ def _anchors(
 
     in_order = (F.count("valid_from") == 0) | (anchor["valid_to"] < earliest)
     # In a whole history, no snapshot lies before a key's first stretch.
-    dtype = arrivals.schema[spec.taken_at].dataType
-    beginning = moment(date.min, dtype) if last_rows_only else earliest
+    beginning = F.lit(None) if last_rows_only else earliest
     read_from = F.when(in_order, earliest).otherwise(F.coalesce(anchor["valid_from"], beginning))
     return (
         join_null_safe(history, touched, spec.keys)
@@ -172,3 +174,22 @@ def _anchors(
         .groupBy(*keys, earliest)
         .agg(anchor.alias("__anchor"), read_from.alias("__read_from"))
     )
+
+
+def _from_a_change(anchors: DataFrame, snapshots: Stored, spec: SnapshotSpec) -> DataFrame:
+    """Find a time to read from for the keys that have an arrival before their last stretch.
+
+    If a key's payload has changed since the year of that arrival began, nothing earlier matters.
+    """
+    keys, dtype = list(spec.keys), anchors.schema["__earliest"].dataType
+    new_year = F.trunc(F.col("__earliest").cast("date"), "year").cast(dtype).alias("__new_year")
+    late = anchors.where(F.isnull("__read_from")).select(*cols(keys), new_year)
+    recent = since(snapshots, late.select(F.min("__new_year")).scalar())
+    own = join_null_safe(recent, late, keys).where(spec.time >= F.col("__new_year"))
+
+    payload = F.struct(*cols(spec.payload(recent)))
+    before_change = F.when(F.min(payload) != F.max(payload), F.min(spec.time)).alias("__enough")
+    seen = winners(own.drop("__new_year"), spec, source=recent).rows
+    changes = seen.groupBy(*cols(keys)).agg(before_change)
+    read_from = F.coalesce("__read_from", "__enough", moment(date.min, dtype))
+    return join_null_safe(anchors, changes, keys, "left").withColumn("__read_from", read_from)

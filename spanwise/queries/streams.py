@@ -45,7 +45,7 @@ def stream_snapshot_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_snapshots_to_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the lossless account history as dumps, late rows and restatements are loaded."""
-    (table,) = new_tables(spark, "stream_snapshots_to_history", "history")
+    (table,) = new_tables(spark, "stream_snapshots_to_history", "history", dated_by="valid_to")
     dumps = _stream(spark, data_dir, "account_snapshots", "loaded_at")
     drain(histories.keep_history(dumps, DAILY_DUMPS, table))
     return table.read()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import math
 import time
 from collections.abc import Callable, Sequence
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from spanwise.plans.scratch import scratch_scope
-from spanwise.sources.files import Location
+from spanwise.sources.files import Location, literal
 from spanwise.sources.table import Table
 
 
@@ -34,7 +35,7 @@ def into_table(
 
     return (
         stream.writeStream.outputMode(mode)
-        .option("checkpointLocation", f"{table.path}/_checkpoint")
+        .option("checkpointLocation", _checkpoint(table))
         .foreachBatch(once)
     )
 
@@ -51,6 +52,25 @@ def append_once(table: Table, rows: DataFrame, batch_id: int) -> None:
         table.append(rows, mark=batch_id)
 
 
+def files_of_batch(table: Table, batch_id: int) -> DataFrame:
+    """The ``path`` of each file, empty ones too, in a batch of a file stream ``into_table``.
+
+    They are taken from the stream's checkpoint, so the watched folder is not listed again.
+    """
+    checkpoint = Location(table.spark, _checkpoint(table))
+
+    def last_listing(batch: int) -> int:
+        offsets = (checkpoint / f"offsets/{batch}").read().splitlines() if batch >= 0 else None
+        return json.loads(offsets[-1])["logOffset"] if offsets else -1
+
+    first, last = last_listing(batch_id - 1) + 1, last_listing(batch_id)
+    # Now and then Spark writes a listing together with all earlier ones, as a compact file.
+    names = (f"{n}{ending}" for n in range(first, last + 1) for ending in ("", ".compact"))
+    logs = [literal(log) for name in names if (log := checkpoint / f"sources/0/{name}").exists()]
+    entries = table.spark.read.schema("path string, batchId long").json(logs)
+    return entries.where(F.col("batchId").between(first, last)).select("path")
+
+
 def drain(writer: DataStreamWriter) -> None:
     """Process everything that has arrived, batch by batch, and then stop."""
     writer.trigger(availableNow=True).start().awaitTermination()
@@ -72,3 +92,7 @@ def replay(rows: DataFrame, arrival: Sequence[Column], inbox: str, batches: int
     per_batch = max(1, math.ceil(len(delivered) / batches))
     reader = spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", per_batch)
     return reader.parquet(inbox)
+
+
+def _checkpoint(table: Table) -> str:
+    return f"{table.path}/_checkpoint"

@@ -10,7 +10,7 @@ from spanwise.jobs.csv_repair import CsvRepair, ExportLayout
 from spanwise.sources.csv_exports import export_name, read_records
 from spanwise.sources.files import Location, literal
 from spanwise.sources.table import Table
-from spanwise.streaming.batches import append_once, into_table
+from spanwise.streaming.batches import append_once, files_of_batch, into_table
 
 _LISTING = "path string, modificationTime timestamp, length long, content binary"
 _LEDGER = "file_name string, outcome string, records bigint, rows_written bigint"
@@ -28,16 +28,17 @@ def keep_repairing(
 
     Exports must be moved into the folder whole. The stream only discovers their names, at most
     ``files_per_batch`` at a time; their contents are read in blocks like those of a batch run.
+    A file that is empty, damaged or has another header is listed as refused.
     """
     spark, folder = ledger.spark, Location(ledger.spark, inbox)
     ledger.create_if_missing(_LEDGER)
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        # An empty file starts a batch but gives it no row.
-        if empty := folder.empty_files():
-            batch = batch.union(spark.range(1).select(F.explode(F.lit(empty))))
+    def apply(_: DataFrame, batch_id: int) -> None:
+        # An empty file gives the batch no row, but is in the stream's record of its files.
+        files = files_of_batch(ledger, batch_id)
+        arrived = files.select(export_name(F.col("path"), folder).alias("file_name"))
         # The parts of one export may be discovered in different batches.
-        unseen = batch.join(ledger.read(), "file_name", "left_anti")
+        unseen = arrived.join(ledger.read(), "file_name", "left_anti")
         if names := sorted({row.file_name for row in unseen.collect()}):
             repair = CsvRepair(read_records(spark, inbox, names), layout)
             append_once(quarantine, repair.rejected_lines(), batch_id)
@@ -48,6 +49,6 @@ def keep_repairing(
         .schema(_LISTING)
         .options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True, maxFileAge="36500d")
         .load(literal(folder))
-        .select(export_name(F.col("_metadata.file_path"), folder).alias("file_name"))
+        .select("path")
     )
     return into_table(arrivals, ledger, apply)

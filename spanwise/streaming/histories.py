@@ -12,12 +12,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from spanwise.functions.columns import any_null, cols, fields
+from spanwise.functions.columns import any_null, cols, fields, join_null_safe
 from spanwise.jobs.maintain import within_reach
 from spanwise.operators.merge import merge_adjacent
 from spanwise.operators.repair import resolve_conflicts
 from spanwise.operators.snapshots import snapshot_envelopes, snapshots_to_history
 from spanwise.operators.upserts import merge_into, recut_history, repair_into
+from spanwise.plans.scratch import materialize
 from spanwise.sources.table import Table
 from spanwise.spec import HistorySpec, SnapshotSpec
 from spanwise.streaming.batches import append_once, into_table
@@ -39,10 +40,11 @@ def keep_history(snapshots: DataFrame, spec: SnapshotSpec, table: Table) -> Data
     def apply(batch: DataFrame, batch_id: int) -> None:
         received = _receive(table, batch, batch_id, spec.taken_at)
         if table.exists():
-            old, new = recut_history(table.read(), received, batch, spec)
+            history = _stretches_in_reach(table, batch, batch_id, spec)
+            old, new = recut_history(history, received.read, batch, spec)
             table.upsert(new, [*spec.keys, "valid_from"], removed=old, mark=batch_id)
         else:
-            table.replace(snapshots_to_history(received, spec), mark=batch_id)
+            table.replace(snapshots_to_history(received.read(), spec), mark=batch_id)
 
     return into_table(snapshots, table, apply)
 
@@ -54,9 +56,10 @@ def keep_current_state(snapshots: DataFrame, spec: SnapshotSpec, table: Table) -
     def apply(batch: DataFrame, batch_id: int) -> None:
         received = _receive(table, batch, batch_id, spec.taken_at)
         if table.exists():
-            rebuilt = recut_history(table.read(), received, batch, spec, last_rows_only=True).new
+            last_rows = table.read()
+            rebuilt = recut_history(last_rows, received.read, batch, spec, last_rows_only=True).new
         else:
-            rebuilt = snapshots_to_history(received, spec)
+            rebuilt = snapshots_to_history(received.read(), spec)
         last = F.max_by(F.struct(*cols(values)), "valid_from").alias("__last")
         current = rebuilt.groupBy(*cols(spec.keys)).agg(last)
         current = current.select(*cols(spec.keys), *fields("__last", values))
@@ -74,10 +77,11 @@ def keep_repaired(
         append_once(quarantine, batch.where(any_null(cols(spec.bounds))), batch_id)
         received = _receive(table, batch.where(spec.holds_time), batch_id, spec.valid_to)
         if table.exists():
-            old, new = repair_into(table.read(), received, batch, spec)
+            repaired = table.read if table.head.dated_by == spec.valid_to else table.read()
+            old, new = repair_into(repaired, received.read, batch, spec)
             table.upsert(new, spec.roles, removed=old, mark=batch_id)
         else:
-            table.replace(resolve_conflicts(received, spec), mark=batch_id)
+            table.replace(resolve_conflicts(received.read(), spec), mark=batch_id)
 
     return into_table(history, table, apply)
 
@@ -95,8 +99,36 @@ def keep_merged(periods: DataFrame, spec: HistorySpec, table: Table) -> DataStre
     return into_table(periods.where(spec.holds_time), table, apply)
 
 
-def _receive(table: Table, batch: DataFrame, batch_id: int, dated_by: str) -> DataFrame:
-    """Keep a batch's input, and return all input so far."""
+def _receive(table: Table, batch: DataFrame, batch_id: int, dated_by: str) -> Table:
+    """Keep a batch's input, and return the table of all input so far."""
     received = Table(table.spark, f"{table.path}/_received", dated_by)
     append_once(received, batch, batch_id)
-    return received.read()
+    return received
+
+
+def _stretches_in_reach(
+    table: Table, batch: DataFrame, batch_id: int, spec: SnapshotSpec
+) -> DataFrame:
+    """The history from the year of the batch's first snapshot on, unless it continues older rows.
+
+    A key that has no earlier stretch in those years may be new or long unseen. To tell which, the
+    time at which each key was first seen is kept beside the table.
+    """
+    if table.head.dated_by != "valid_to":
+        return table.read()
+    keys, start = cols(spec.keys), F.col("valid_from")
+    first_seen = Table(table.spark, f"{table.path}/_first_seen")
+    if not first_seen.exists():
+        first_seen.replace(table.read().groupBy(*keys).agg(F.min(start).alias("valid_from")))
+    timed = batch.where(spec.time.isNotNull())
+    arrivals = materialize(timed.groupBy(*keys).agg(F.min(spec.time).alias("__earliest")))
+
+    def preceded_in(rows: DataFrame) -> DataFrame:
+        earlier = join_null_safe(rows, arrivals, spec.keys).where(start < F.col("__earliest"))
+        return earlier.select(*cols(arrivals.columns))
+
+    continuing = preceded_in(first_seen.read())
+    append_once(first_seen, arrivals.subtract(continuing).toDF(*spec.keys, "valid_from"), batch_id)
+    earliest = arrivals.select(F.min("__earliest")).scalar()
+    recent = table.read(earliest).where(F.year("valid_to") >= F.year(earliest))
+    return recent if continuing.subtract(preceded_in(recent)).isEmpty() else table.read()

@@ -41,12 +41,14 @@ def keep_daily_usage(
     """
     # Stored by time, the history before a batch's earliest fact is skipped when it is read.
     by_time = Table(table.spark, scratch_folder(table.spark), dated_by=spec.valid_to)
-    flat = by_time.replace(flatten_history(history, spec.seamless(history), [by]))
+    by_time.replace(flatten_history(history, spec.seamless(history), [by]))
     at = col(columns.at)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         # The join reads its facts more than once, and the deduplication should run only once.
-        added = join_flat_history(materialize(batch), columns.at, flat, spec).select(
+        batch = materialize(batch)
+        flat = by_time.read(since=batch.select(F.min(at.cast(spec.time_type(history)))).scalar())
+        added = join_flat_history(batch, columns.at, flat, spec).select(
             at.cast("date").alias("fact_date"),
             col(by),
             F.lit(1).alias("fact_count"),

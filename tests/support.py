@@ -8,6 +8,7 @@ from collections import Counter
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from datetime import date, timedelta
+from pathlib import Path
 from unittest import mock
 
 import pyarrow as pa
@@ -16,6 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DateType, StructType
 
 from spanwise import HistorySpec, SnapshotSpec, Table
+from spanwise.plans.slices import SLICE_ROWS_SETTING
 from spanwise.sources.files import Location
 
 CLOSED = HistorySpec("id")
@@ -85,6 +87,20 @@ def stop_at_commit(stored: Table, skip: int = 0, after: bool = False) -> Iterato
         yield
 
 
+@contextmanager
+def without_old_years(spark: SparkSession, folder: Path) -> Iterator[None]:
+    """Zero the files of 2012 and 2013 in all dated tables below a folder, so reading one fails."""
+    contents = {file: file.read_bytes() for file in folder.glob("**/__year=201[23]/*.parquet")}
+    assert contents
+    for file, content in contents.items():
+        file.write_bytes(bytes(len(content)))
+    # Tables this small would otherwise be sized by the footers of all their files.
+    with settings(spark, {SLICE_ROWS_SETTING: "500"}):
+        yield
+    for file, content in contents.items():
+        file.write_bytes(content)
+
+
 def on(day_number: int) -> date:
     return DAY_ZERO + timedelta(days=day_number)
 

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import gzip
 from collections import Counter
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -10,6 +12,8 @@ from pyspark.sql import functions as F
 
 from spanwise import HistorySpec, Table
 from spanwise.jobs.csv_repair import ExportLayout
+from spanwise.plans.scratch import shared_folder
+from spanwise.sources.files import Location
 from spanwise.streaming import histories
 from spanwise.streaming.batches import drain, replay
 from spanwise.streaming.csv_inbox import keep_repairing
@@ -19,12 +23,16 @@ from tests.support import (
     CLOSED,
     DUMPS,
     HALF_OPEN,
+    HISTORY,
     SNAPSHOTS,
     bag,
     messy_rows,
     messy_snapshots,
+    settings,
+    spans,
     stop_at_commit,
     table,
+    without_old_years,
 )
 
 DUMP_ROWS = messy_snapshots(5)
@@ -107,6 +115,86 @@ def test_usage_counts_redelivered_facts_once(spark, scrambled, target):
     assert bag(target.read()) == Counter((*group, n, units[group]) for group, n in counts.items())
 
 
+def old_rows(*days: int) -> list[tuple]:
+    """Many keys' rows from 2012 and 2013, whose payloads do not compress."""
+    return [(key, f"{hash(str(key)):x}", *days) for key in range(100, 5000)]
+
+
+@pytest.fixture
+def old_then_recent(spark, tmp_path):
+    """Runs a stream over old rows, and then over recent ones while old years are unreadable."""
+
+    def run(start, columns, old, recent, folder=tmp_path):
+        inbox = str(tmp_path / "inbox")
+        table(spark, old, columns).write.parquet(inbox)
+        drain(writer := start(spark.readStream.schema(columns).parquet(inbox)))
+        table(spark, recent[:1], columns).write.parquet(inbox, "append")
+        drain(writer)
+        table(spark, recent[1:], columns).write.parquet(inbox, "append")
+        with without_old_years(spark, folder):
+            drain(writer)
+
+    return run
+
+
+@pytest.fixture
+def dated(spark, tmp_path):
+    return Table(spark, tmp_path / "target", dated_by="valid_to")
+
+
+OLD_DUMPS = old_rows(-500, 0) + [(1, "a", -500, 0), (1, "a", 3, 0), (1, "b", 6, 0), (2, "a", 5, 0)]
+# In order, late, restated, and of a new key.
+RECENT_DUMPS = [(2, "b", 8, 0), (2, "b", 9, 0), (1, "b", 4, 0), (1, "c", 6, 1), (3, "a", 9, 0)]
+
+
+def test_recent_snapshots_open_no_old_year(old_then_recent, dated):
+    def start(dumps):
+        return histories.keep_history(dumps, DUMPS, dated)
+
+    old_then_recent(start, SNAPSHOTS, OLD_DUMPS, RECENT_DUMPS)
+    assert bag(dated.read()) == brute_force.stretches(OLD_DUMPS + RECENT_DUMPS)
+
+
+def test_a_late_poll_opens_no_old_year(old_then_recent, target):
+    def start(dumps):
+        return histories.keep_current_state(dumps, DUMPS, target)
+
+    old_then_recent(start, SNAPSHOTS, OLD_DUMPS, RECENT_DUMPS)
+    last = {row[0]: row for row in brute_force.stretches(OLD_DUMPS + RECENT_DUMPS)}
+    assert bag(target.read()) == Counter(last.values())
+
+
+@pytest.mark.parametrize("keep", [histories.keep_history, histories.keep_current_state])
+def test_old_years_are_read_where_a_snapshot_continues_them(spark, tmp_path, dated, keep):
+    rows = [(key, data, 100 * day - 2000, load) for key, data, day, load in DUMP_ROWS]
+    dumps = replay(table(spark, rows, SNAPSHOTS), [F.col("load")], str(tmp_path / "inbox"), 4)
+    drain(keep(dumps, DUMPS, dated))
+    stretches = brute_force.stretches(rows)
+    last = Counter({row[0]: row for row in stretches}.values())
+    assert bag(dated.read()) == (stretches if keep is histories.keep_history else last)
+
+
+def test_recent_rows_are_repaired_without_opening_an_old_year(old_then_recent, dated, quarantine):
+    def start(rows):
+        return histories.keep_repaired(rows, CLOSED, dated, quarantine)
+
+    old, recent = old_rows(-900, -500), spans("a1-30 b10-12 c11-11 d25-40")
+    old_then_recent(start, HISTORY, old, recent)
+    assert bag(dated.read()) == Counter(old) + brute_force.repair(recent)
+
+
+def test_recent_facts_open_no_old_year_of_the_history(spark, old_then_recent, target):
+    history = table(spark, old_rows(-900, -500) + [(1, "a", -900, 5), (1, "b", 6, 9)])
+
+    def start(facts):
+        return keep_daily_usage(facts, FactColumns("n", "at", "x"), history, CLOSED, "data", target)
+
+    columns, folder = "n int, id bigint, at date, x int", shared_folder(spark).removeprefix("file:")
+    facts = [(0, 1, -600, 1), (1, 1, 5, 2), (2, 1, 5, 4), (3, 1, 7, 8)]
+    old_then_recent(start, columns, facts[:1], facts[1:], Path(folder) / "scratch")
+    assert bag(target.read()) == Counter([(-600, "a", 1, 1), (5, "a", 2, 6), (7, "b", 1, 8)])
+
+
 def test_each_arriving_file_is_repaired_once(tmp_path, target, quarantine):
     inbox, output = tmp_path / "inbox", tmp_path / "output"
     inbox.mkdir()
@@ -128,3 +216,30 @@ def test_each_arriving_file_is_repaired_once(tmp_path, target, quarantine):
     )
     assert bag(quarantine.read().select("reason")) == {("cell_count",): 3, ("refused_file",): 1}
     assert [len(path.read_text().splitlines()) for path in output.glob("*.csv")] == [4, 4, 4]
+
+
+def test_empty_and_damaged_files_are_refused_without_listing_the_inbox(
+    spark, tmp_path, target, quarantine, monkeypatch
+):
+    inbox, entries = tmp_path / "in box", Location._entries
+    inbox.mkdir()
+
+    def entries_elsewhere(folder):
+        assert folder.name != inbox.name
+        return entries(folder)
+
+    monkeypatch.setattr(Location, "_entries", entries_elsewhere)
+    # A made-up export, and a copy that is cut off on purpose.
+    sound = gzip.compress(b"K,A,B\n1,2020-01-01,2020-01-09\n")
+    deliveries = [{"cut.gz": sound[:-12], "sound.gz": sound}, {"no bytes+%": b""}, {"none": b""}]
+    layout = ExportLayout(["K", "A", "B"], HistorySpec("K", "A", "B"))
+    writer = keep_repairing(str(inbox), str(tmp_path / "output"), layout, target, quarantine)
+    with settings(spark, {"spark.sql.streaming.fileSource.log.compactInterval": "2"}):
+        for delivery in deliveries:
+            for name, content in delivery.items():
+                (inbox / name).write_bytes(content)
+            drain(writer)
+
+    refused = [(name, "refused", 0, 0) for name in ("cut.gz", "no bytes+%", "none")]
+    assert bag(target.read()) == Counter([("sound.gz", "repaired", 1, 1), *refused])
+    assert bag(quarantine.read().select("file_name", "reason")) == {("cut.gz", "damaged_file"): 1}
