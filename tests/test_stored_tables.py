@@ -9,7 +9,6 @@ import pytest
 
 from spanwise import Table, merge_adjacent, publish, snapshots_to_history
 from spanwise.jobs import build, maintain
-from spanwise.plans.slices import SLICE_ROWS_SETTING
 from spanwise.sources import table as table_module
 from spanwise.sources.files import Location
 from spanwise.sources.ordered import history_order, write_numbered
@@ -31,6 +30,7 @@ from tests.support import (
     spans,
     stop_at_commit,
     table,
+    without_old_years,
 )
 
 
@@ -65,18 +65,11 @@ def test_small_batches_neither_read_nor_rewrite_old_years(spark, tmp_path):
     dated.replace(table(spark, old + spans("a1-10")))
     base = dated.head.folders
 
-    # The old years are zeroed on purpose while the batches are applied, so reading one would fail.
-    old_files = tmp_path.glob("data/*/__year=201[23]/*.parquet")
-    contents = {file: file.read_bytes() for file in old_files}
-    for file, content in contents.items():
-        file.write_bytes(bytes(len(content)))
-    with settings(spark, {SLICE_ROWS_SETTING: "500"}):
+    with without_old_years(spark, tmp_path):
         for day in range(10, 30):
             maintain.upsert_periods(dated, table(spark, [(1, "a", day, day + 1)]), HALF_OPEN)
-    for file, content in contents.items():
-        file.write_bytes(content)
 
-    assert contents and dated.head.folders == base
+    assert dated.head.folders == base
     assert len(dated.head.patches) <= table_module.MAX_PATCHES
     assert bag(dated.read()) == Counter(old + spans("a1-30"))
 
@@ -102,6 +95,10 @@ def test_a_stopped_publication_is_completed_by_a_rerun(spark, tmp_path, monkeypa
     with monkeypatch.context() as patch, pytest.raises(Stopped):
         patch.setattr(Location, "move_to", move_or_stop)
         publish(merge_adjacent(read_published(spark, path), HALF_OPEN), path)
+    left_behind = set(tmp_path.rglob("*"))
+    visible = spans("a1-9" if renames > 1 else "a1-5 a5-9")
+    assert bag(read_published(spark, path)) == Counter(visible)
+    assert set(tmp_path.rglob("*")) == left_behind
     publish(merge_adjacent(read_published(spark, path), HALF_OPEN), path)
     assert bag(spark.read.parquet(path)) == Counter(spans("a1-9"))
 
