@@ -5,7 +5,9 @@ The most used operators are importable from here; the README has a map of all mo
 
 from spanwise.functions.formats import TimeFormat
 from spanwise.jobs.csv_repair import repair_csv_files
+from spanwise.jobs.maintain import compact_catalog_table
 from spanwise.operators.bounds import conform_history, format_validity, parse_validity
+from spanwise.operators.compaction import absorb_short_versions
 from spanwise.operators.corrections import apply_corrections
 from spanwise.operators.in_force import flatten_history, history_as_of
 from spanwise.operators.joins import align_histories, point_in_time_join
@@ -23,8 +25,10 @@ __all__ = [
     "SnapshotSpec",
     "Table",
     "TimeFormat",
+    "absorb_short_versions",
     "align_histories",
     "apply_corrections",
+    "compact_catalog_table",
     "conflict_report",
     "conform_history",
     "flatten_history",

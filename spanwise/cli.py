@@ -1,4 +1,4 @@
-"""The command line for the everyday jobs, build, repair and merge, and for ready-made queries."""
+"""The command line for the everyday jobs and for ready-made queries."""
 
 from __future__ import annotations
 
@@ -13,6 +13,7 @@ from spanwise.functions.columns import total
 from spanwise.functions.formats import ISO_DATE
 from spanwise.functions.instants import NO_TIME, ONE_DAY
 from spanwise.jobs.csv_repair import repair_csv_files
+from spanwise.jobs.maintain import compact_catalog_table
 from spanwise.operators.merge import merge_adjacent
 from spanwise.operators.snapshots import snapshots_to_history
 from spanwise.queries.listing import all_queries
@@ -52,6 +53,7 @@ def _repair(options: argparse.Namespace) -> None:
         options.format,
         options.offset,
         replace_files=options.replace,
+        line_ending="\r\n" if options.crlf else "\n",
     )
     totals = result.log.where(F.col("entry") == "total")
     fixes, records = totals.agg(total(F.col("fixes")), total(F.col("records"))).first()
@@ -65,6 +67,14 @@ def _merge(options: argparse.Namespace) -> None:
     _write(merge_adjacent(_read(options.source), spec), options)
 
 
+def _compact(options: argparse.Namespace) -> None:
+    spec = HistorySpec(options.key.split(","), options.valid_from, options.valid_to, options.offset)
+    skipped = compact_catalog_table(_session(), options.table, spec)
+    if options.report:
+        publish(skipped, options.report)
+    print(f"{skipped.count()} keys skipped, since merging would change what is in force")
+
+
 def _build(options: argparse.Namespace) -> None:
     spec = SnapshotSpec(options.key.split(","), options.taken_at, options.revision)
     _write(snapshots_to_history(_read(options.source), spec), options)
@@ -105,7 +115,12 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("source", help="file, folder or stored table to read")
         command.add_argument("output", help="folder to write")
         command.add_argument("--replace", action="store_true", help=_REPLACE_HELP)
-    for command in (repair, merge):
+    compact = commands.add_parser("compact", help="merge a catalog table in place, where safe")
+    compact.set_defaults(run=_compact)
+    compact.add_argument("key", help=_KEY_HELP)
+    compact.add_argument("table", help="name of the table in the session's catalog")
+    compact.add_argument("--report", help="folder to write the skipped keys to")
+    for command in (repair, merge, compact):
         command.add_argument("valid_from", help="name of the column in which ranges start")
         command.add_argument("valid_to", help="name of the column in which ranges end")
 
@@ -113,7 +128,9 @@ def _parser() -> argparse.ArgumentParser:
         "format", nargs="?", default=ISO_DATE.pattern, help="a Spark or strftime pattern"
     )
     repair.add_argument("offset", nargs="?", type=duration, default=ONE_DAY, help=_OFFSET_HELP)
-    merge.add_argument("offset", nargs="?", type=duration, default=NO_TIME, help=_OFFSET_HELP)
+    repair.add_argument("--crlf", action="store_true", help="end lines in CRLF instead of LF")
+    for command in (merge, compact):
+        command.add_argument("offset", nargs="?", type=duration, default=NO_TIME, help=_OFFSET_HELP)
     build.add_argument("taken_at", help="name of the column with the time of each snapshot")
     build.add_argument("--revision", help="column whose greatest value wins among restatements")
 

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spanwise.functions.columns import cols, join_null_safe
 from spanwise.functions.instants import shift
 from spanwise.operators.bounds import split_at
+from spanwise.operators.compaction import merge_where_safe
 from spanwise.operators.corrections import STANDARD_EDITS, EditColumns, apply_corrections
 from spanwise.operators.merge import merge_adjacent
 from spanwise.operators.upserts import (
@@ -21,6 +22,7 @@ from spanwise.operators.upserts import (
     recut_history,
 )
 from spanwise.plans.scratch import materialize
+from spanwise.sources.catalog_tables import CatalogTable
 from spanwise.sources.table import Table
 from spanwise.spec import HistorySpec, SnapshotSpec
 
@@ -30,6 +32,18 @@ def compact_table(table: Table, spec: HistorySpec) -> None:
     table.replace(merge_adjacent(table.read(), spec))
 
 
+def compact_catalog_table(spark: SparkSession, name: str, spec: HistorySpec) -> DataFrame:
+    """Merge the rows of the table called ``name`` in place, and return the keys that it skips.
+
+    Those are the keys for which a merge would change a payload in force; see ``merge_where_safe``.
+    """
+    table = CatalogTable(spark, name)
+    table.recover()
+    rows, skipped = merge_where_safe(table.read(), spec)
+    table.replace(rows)
+    return skipped
+
+
 def within_reach(table: Table, arrivals: DataFrame, spec: HistorySpec) -> DataFrame:
     """A table's rows, without the years before any arrival if it is dated by their ends."""
     if table.head.dated_by != spec.valid_to:
