@@ -44,33 +44,39 @@ _FIRST_STAND_IN = 0x200
 _MAY_START_SPACE = np.isin(np.arange(0x100), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
 
 
-def encode_texts(docs: DataFrame, tokenizer_file: str, text_col: str = "text") -> DataFrame:
-    """Add ``token_ids``, the encoding of each whole text, without truncation, padding or a frame
-    of special tokens. A special token that is written in a text gets its own id.
-
-    A null text is empty and has no tokens. Repeated rows get the same answer, and an empty table
-    stays empty. The file need only be readable where this function is called.
+def encode_texts(
+    docs: DataFrame, tokenizer_file: str, text_col: str = "text", ids_col: str = "token_ids"
+) -> DataFrame:
+    """Add ``ids_col``, the encoding of each whole text, without truncation, padding or a frame of
+    special tokens. A special token that is written in a text gets its own id.
+
+    Of pairs with the same rank, the leftmost is merged first. A null text is empty and has no
+    tokens. A very long one takes about 16 bytes of memory a character. Repeated rows get the same
+    answer, and an empty table stays empty. An input column of the added name is replaced. The file
+    need only be readable where this function is called.
     """
     definition = _share(docs, tokenizer_file)
 
     def encode(texts: pa.Array) -> Columns:
         return [_codec(definition.value).encode(texts)]
 
-    return annotate(docs, text_of(text_col), encode, "token_ids array<int>", _SLICE_SIZE)
+    return annotate(docs, text_of(text_col), encode, "ids array<int>", _SLICE_SIZE, [ids_col])
 
 
-def decode_tokens(docs: DataFrame, tokenizer_file: str, ids_col: str = "token_ids") -> DataFrame:
-    """Add ``decoded``, the text of each list of ids, special tokens included.
+def decode_tokens(
+    docs: DataFrame, tokenizer_file: str, ids_col: str = "token_ids", decoded_col: str = "decoded"
+) -> DataFrame:
+    """Add ``decoded_col``, the text of each list of ids, special tokens included.
 
     If the file has no decoder, that is the tokens joined by spaces. Null and unknown ids are
-    skipped, and a null list gives an empty text.
+    skipped, and a null list gives an empty text. An input column of the added name is replaced.
     """
     definition = _share(docs, tokenizer_file)
 
     def decode(ids: pa.Array) -> Columns:
         return [_codec(definition.value).decode(ids)]
 
-    return annotate(docs, col(ids_col), decode, "decoded string")
+    return annotate(docs, col(ids_col), decode, "decoded string", names=[decoded_col])
 
 
 class Codec:

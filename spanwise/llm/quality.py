@@ -44,18 +44,21 @@ def fit_quality_model(
         return fit_kernel_classifier(examples, len(STATISTICS), n_features)
 
 
-def score_quality(docs: DataFrame, model: KernelClassifier, text_col: str = "text") -> DataFrame:
-    """Add ``score``, the calibrated probability that a document is good.
+def score_quality(
+    docs: DataFrame, model: KernelClassifier, text_col: str = "text", score_col: str = "score"
+) -> DataFrame:
+    """Add ``score_col``, the calibrated probability that a document is good.
 
-    A null, empty or blank text scores 0. Repeated rows get the same answer, and an empty table
-    stays empty.
+    The calibration has flat steps, so different texts often tie. A null, empty or blank text scores
+    0. A very long one is measured whole, in about 20 bytes of memory a character. Repeated rows get
+    the same answer, and an empty table stays empty. An input column of the added name is replaced.
     """
 
     def score(texts: pa.Array) -> Columns:
         statistics = _statistics(texts)
         return [np.where(statistics.any(axis=1), model.predict(statistics).round(6), 0.0)]
 
-    return annotate(docs, text_of(text_col), score, "score double")
+    return annotate(docs, text_of(text_col), score, "score double", names=[score_col])
 
 
 def _statistics(texts: pa.Array) -> np.ndarray:

@@ -73,17 +73,21 @@ def fit_thresholds(
 
 
 def scan_secrets(
-    docs: DataFrame, thresholds: Mapping[Stratum, int], text_col: str = "text"
+    docs: DataFrame,
+    thresholds: Mapping[Stratum, int],
+    text_col: str = "text",
+    secrets_col: str = "secrets",
 ) -> DataFrame:
-    """Add ``secrets``: the ``kind``, ``start`` and ``end`` of each finding in the whole text.
+    """Add ``secrets_col``: the ``kind``, ``start`` and ``end`` of each finding in the whole text.
 
     Positions count code points, and the end is exclusive. An assignment starts at its name, and the
     secret itself at ``value_start``. Findings of different kinds may overlap. They are ordered by
     start, and on a tie as in ``PATTERNS`` with ``random`` last. A null or empty text has none.
-    Repeated rows get the same answer, and an empty table stays empty.
+    A very long text is scanned in one piece, in a few times its size. Repeated rows get the same
+    answer, and an empty table stays empty. An input column of the added name is replaced.
     """
     scan = partial(_scan, thresholds=dict(thresholds))
-    return annotate(docs, text_of(text_col), scan, f"secrets {_SPANS}", _SCAN_SIZE)
+    return annotate(docs, text_of(text_col), scan, f"secrets {_SPANS}", _SCAN_SIZE, [secrets_col])
 
 
 def redact_secrets(

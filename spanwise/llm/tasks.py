@@ -44,11 +44,12 @@ def annotate(
     compute: Callable[[pa.Array], Columns],
     schema: str,
     slice_size: int = SLICE_SIZE,
+    names: Sequence[str] | None = None,
 ) -> DataFrame:
     """Add the columns that ``compute`` derives from ``source``, replacing any of the same name.
 
-    Only ``source`` leaves the JVM. The result passes through a one-row generator, which keeps the
-    optimizer from computing it a second time for a filter.
+    They get the ``names`` given, or else those in ``schema``. Only ``source`` leaves the JVM. The
+    result passes through a one-row generator, so that a filter does not compute it a second time.
     """
     added, layout = _prepare(rows.sparkSession, schema)
 
@@ -57,9 +58,11 @@ def annotate(
             for part in slices(values, slice_size):
                 yield _batch(compute(values[part]), layout).to_struct_array()
 
-    holder = unused_name(rows, "annotations")
+    holder = unused_name(rows, "__annotations")
     rows = rows.withColumn(holder, F.explode(F.array(F.arrow_udf(annotations, added)(source))))
-    return rows.drop(*added.names).select("*", f"{holder}.*").drop(holder)
+    named = dict(zip(names or added.names, added.names, strict=True))
+    results = (F.col(holder)[field].alias(name) for name, field in named.items())
+    return rows.drop(*named).select("*", *results).drop(holder)
 
 
 def map_partitions(

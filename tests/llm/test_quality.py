@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import random
+from collections import defaultdict
 
 import numpy as np
 import pytest
@@ -64,6 +65,22 @@ def test_partitions_sum_to_the_ridge_solution_and_scores_are_calibrated(spark):
     assert np.abs(model.predict(inputs) - chance).mean() < 0.02
 
 
+def test_calibration_is_that_of_refitting_without_each_example(spark):
+    rng = np.random.default_rng(19)
+    inputs = rng.normal(size=(150, 2))
+    labels = (inputs[:, 0] + rng.normal(size=150) > 0).astype(int)
+    rows = table(spark, zip(inputs.tolist(), labels.tolist()), "inputs array<double>, label int")
+    model = fit_kernel_classifier(rows, 2, n_features=32, ridge=0.1)
+
+    steps, z = defaultdict(list), model.features(inputs)
+    for n in range(150):
+        others, targets = np.delete(z, n, axis=0), np.delete(labels, n)
+        weights = np.linalg.solve(others.T @ others + 0.1 * np.eye(32), others.T @ targets)
+        steps[round(z[n] @ weights * 500) / 500].append(labels[n])
+    expected = isotonic_curve(sorted((score, len(it), sum(it)) for score, it in steps.items()))
+    assert np.allclose((model.scores, model.probabilities), expected)
+
+
 def test_isotonic_curve_pools_violators_by_weight():
     scores, shares = isotonic_curve([(0.0, 2, 0), (0.2, 1, 1), (0.4, 3, 1), (0.9, 4, 4)])
     assert dict(zip(scores, shares)) == {0.0: 0, 0.2: 0.5, 0.4: 0.5, 0.9: 1}

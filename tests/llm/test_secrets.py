@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import math
 import random
-from collections import Counter
+from collections import Counter, defaultdict
+from itertools import groupby
+from string import ascii_letters, ascii_uppercase, digits
 
 import pytest
 
@@ -38,6 +41,72 @@ def test_known_forms_and_their_positions(spark):
     assert findings(made.documents(spark, cases), {}) == dict(enumerate(cases.values()))
 
 
+def skip(text: str, at: int, allowed: str, most: float = math.inf) -> int:
+    """The end of the run of allowed characters that begins at a position."""
+    start = at
+    while at < len(text) and text[at] in allowed and at - start < most:
+        at += 1
+    return at
+
+
+def match_at(kind: str, text: str, at: int) -> tuple[int, bool] | None:
+    """Where a known form that begins at a position ends, and whether its secret is long enough."""
+    if kind == "hex":
+        start, end = at, skip(text, at, digits + "abcdef")
+        return (end, end - start >= 16) if end > start else None
+    if kind == "access":
+        end = skip(text, at + 4, ascii_uppercase + digits)
+        return (end, end - at >= 18) if text.startswith("AKIA", at) and end > at + 4 else None
+    for name in ("password", "passwd", "secret", "token", "apikey", "api_key"):
+        sign = skip(text, skip(text, at + len(name), "'\"", 1), " ")
+        start = skip(text, skip(text, sign + 1, " "), "'\"", 1)
+        end = skip(text, start, ascii_letters + digits + "+/_.=-")
+        is_named = text[at : at + len(name)].lower() == name
+        if is_named and text[sign : sign + 1] in (":", "=") and end > start:
+            return end, end - start >= 12
+    return None
+
+
+def test_known_forms_are_those_found_character_by_character(spark):
+    rng = random.Random(27)
+    parts = [*"\"'  ::==é\n", "Token", "API_key", "apikey", "passwd", "secret", "AKIA", "AKIA"]
+    parts += ["c0ffee00", "12345678", "ABCDEFG", "x.y-z"] * 2
+    texts = ["".join(rng.choices(parts, k=40)) for _ in range(600)]
+    expected = defaultdict(list)
+    for n, text in enumerate(texts):
+        for kind in ("assign", "access", "hex"):
+            at = 0
+            while at < len(text):
+                end, counts = match_at(kind, text, at) or (at + 1, False)
+                expected[n] += [(kind, at, end)] * counts
+                at = end
+        expected[n].sort(key=lambda span: span[1])
+    assert min(Counter(span[0] for spans in expected.values() for span in spans).values()) > 30
+    assert findings(made.documents(spark, texts), {}) == expected
+
+
+@pytest.mark.parametrize("rate", [0.01, 0.2])
+def test_discoveries_are_those_of_a_plain_benjamini_hochberg_step(spark, rate):
+    rng = random.Random(28)
+    tokens = [key(rng, rng.choice(list(ENCODINGS)), rng.randint(20, 34)) for _ in range(500)]
+    tokens += ["".join(made.words(rng, 12))[: rng.randint(20, 34)] for _ in range(1500)]
+    strata = defaultdict(list)
+    for n, token in enumerate(tokens):
+        chance = p_value(token, encoding := infer_encoding(token))
+        # P-values are rounded up to a tenth of a power of ten, which errs on the safe side.
+        rounded = 10 ** (math.ceil(10 * math.log10(max(chance, 1e-15))) / 10)
+        strata[encoding, int(2 * math.log2(len(token)))].append((rounded, n))
+    expected = set()
+    for tested in map(sorted, strata.values()):
+        passing = (k for k, (p, _) in enumerate(tested, 1) if p <= rate * k / len(tested))
+        expected |= {n for _, n in tested[: max(passing, default=0)]}
+
+    docs = made.documents(spark, tokens)
+    found = findings(docs, fit_thresholds(docs, false_discovery_rate=rate))
+    assert {n for n in found if any(span[0] == "random" for span in found[n])} == expected
+    assert 100 < len(expected) < 600
+
+
 def test_each_test_of_the_battery_rejects_its_own_pattern():
     alphabet = ENCODINGS["hex"]
     assert randomness.uniformity_test("deadbeef" * 5, alphabet)[0] > 4
