@@ -12,23 +12,28 @@ from functools import cache, reduce
 
 from spanwise.llm.transducers import Arc, Transducer
 
-WORD, PAUSE, QUOTE = "word", "pause", "quote"
+WORD, PAUSE, CONTRAST, QUOTE = "word", "pause", "contrast", "quote"
 INSULT, VIOLENCE = "insult", "violence"
-INTENSIFIER, INTENT, TARGET = "intensifier", "intent", "target"
-NEGATION, REPORT = "negation", "report"
+INTENSIFIER, INTENT, TARGET, TARGET_VERB = "intensifier", "intent", "target", "target verb"
+NEGATION, OPINION, REPORT, SPEAKER = "negation", "opinion", "report", "speaker"
 
 # The words of each class of context, in English, German, French and Spanish.
 _CONTEXT_WORDS = {
     INTENSIFIER: "absolute bloody complete damn fucking such total utter verdammter sale maldito",
     INTENT: "'ll gonna going hope shall should want will werde werden vais allons voy vamos",
-    TARGET: """her him them u you your yourself yourselves dich dir du euch toi tu vous eres tú
-        usted ustedes""",
+    TARGET: """her him them u you your yourself yourselves dich dir du euch toi tu vous tú usted
+        ustedes""",
+    TARGET_VERB: "eres sois",
     NEGATION: """'t cannot hardly neither never no nobody nor not kein keine nicht nie jamais pas
         jamás nunca""",
+    OPINION: """believe believes call calling consider find make makes mean say saying think thinks
+        thought denke finde glaube crois pense creo pienso""",
     REPORT: """according alleged called claimed claims quoted quotes reported said says shouted
         tweeted wrote yelled nannte sagte schrieb déclaré dit écrit dijo escribió llamó""",
+    SPEAKER: "i we ich wir j je nous yo nosotros",
     QUOTE: '" “ ” „ « »',
-    PAUSE: ", but however aber mais pero",
+    PAUSE: ",",
+    CONTRAST: "but however aber mais pero",
 }
 CONTEXT = {word: symbol for symbol, words in _CONTEXT_WORDS.items() for word in words.split()}
 
@@ -53,11 +58,17 @@ WITHOUT_TARGET = 0.5
 NEGATED = 0.1
 REPORTED = 0.25
 
-# The number of tokens over which an intent, a target or a negation acts.
+# The number of tokens over which an intent, a target or a negation acts, and a subject.
 REACH = 4
+SUBJECT_REACH = 2
 
 _ABUSE, _THREAT = "abuse", "threat"
 _ATTACKS = (_ABUSE, _THREAT)
+_TARGETS, _BREAKS = (TARGET, TARGET_VERB), (PAUSE, CONTRAST)
+# What a negation bears on: all that is near, only a threat that is near, or a whole statement.
+_NEAR, _THREAT_ONLY, _STATEMENT = "near", "threat only", "statement"
+# Whose words follow a verb of saying.
+_OWN, _OTHER = "own", "other"
 _INPUTS = (WORD, INSULT, VIOLENCE, *_CONTEXT_WORDS)
 _SYMBOLS = (*_INPUTS, *_ATTACKS)
 
@@ -65,14 +76,19 @@ _SYMBOLS = (*_INPUTS, *_ATTACKS)
 @cache
 def clause_grammar() -> Transducer:
     """The five transducers composed into one."""
-    cascade = [
+    return reduce(Transducer.then, cascade())
+
+
+@cache
+def cascade() -> list[Transducer]:
+    """The five transducers. Each reads what the one before it writes."""
+    return [
         Transducer.explore(_INPUTS, False, _insult),
         Transducer.explore(_SYMBOLS, 0, _threat),
         Transducer.explore(_SYMBOLS, (None, 0), _target, _target_weight),
-        Transducer.explore(_SYMBOLS, 0, _negation),
-        Transducer.explore(_SYMBOLS, (False, False), _reported_speech),
+        Transducer.explore(_SYMBOLS, (None, 0), _negation),
+        Transducer.explore(_SYMBOLS, (False, None, 0), _reported_speech),
     ]
-    return reduce(Transducer.then, cascade)
 
 
 def _insult(intensified: bool, symbol: str) -> Iterable[Arc]:
@@ -95,9 +111,9 @@ def _target(state: tuple[str | None, int], symbol: str) -> Iterable[Arc]:
     if symbol in _ATTACKS:
         if not found:
             yield symbol, 1.0, (TARGET, 0) if reach else (symbol, REACH)
-    elif symbol == TARGET and not found:
+    elif symbol in _TARGETS and not found:
         yield symbol, 1.0, (None, REACH)
-    elif symbol == TARGET and reach:
+    elif symbol in _TARGETS and reach:
         yield symbol, 1.0, (TARGET, 0)
     else:
         yield symbol, 1.0, (found, max(reach - 1, 0))
@@ -108,23 +124,47 @@ def _target_weight(state: tuple[str | None, int]) -> float:
     return {TARGET: 1.0, _ABUSE: WITHOUT_TARGET}.get(state[0], 0.0)
 
 
-def _negation(reach: int, symbol: str) -> Iterable[Arc]:
-    weight = NEGATED if reach and symbol in _ATTACKS else 1.0
-    yield symbol, weight, _reach_after(symbol, NEGATION, reach)
+def _negation(state: tuple[str | None, int], symbol: str) -> Iterable[Arc]:
+    """The state holds the scope of the last negation, and for how many more tokens it acts.
+
+    Abuse after a target addresses them, as in "no you idiot", and a new speaker starts a new
+    statement. But a negated verb of opinion or of saying denies all that follows it.
+    """
+    scope, reach = state
+    is_denied = scope and (symbol == _THREAT or (symbol == _ABUSE and scope != _THREAT_ONLY))
+    if symbol == NEGATION:
+        state = _NEAR, REACH
+    elif symbol in _BREAKS or not scope:
+        state = None, 0
+    elif scope == _STATEMENT or symbol in (OPINION, REPORT):
+        state = _STATEMENT, 0
+    elif symbol == SPEAKER or reach == 1:
+        state = None, 0
+    else:
+        state = _THREAT_ONLY if symbol == TARGET else scope, reach - 1
+    yield symbol, NEGATED if is_denied else 1.0, state
+
 
+def _reported_speech(state: tuple[bool, str | None, int], symbol: str) -> Iterable[Arc]:
+    """The state holds whether a quotation is open, whose words these are, and how near "I" is.
 
-def _reported_speech(state: tuple[bool, bool], symbol: str) -> Iterable[Arc]:
-    """Speech is reported within quotation marks, and after a verb of saying until one is closed."""
-    quoted, introduced = state
+    Speech is reported within quotation marks, and after a verb of saying until one is closed or a
+    contrast begins. What speakers report of themselves is still their own.
+    """
+    quoted, voice, subject = state
+    weight = REPORTED if voice == _OTHER and symbol in _ATTACKS else 1.0
     if symbol == QUOTE:
-        yield symbol, 1.0, (not quoted, False)
-    else:
-        weight = REPORTED if (quoted or introduced) and symbol in _ATTACKS else 1.0
-        yield symbol, weight, (quoted, introduced or symbol == REPORT)
+        state = (False, None, 0) if quoted else (True, voice or _OTHER, 0)
+    elif symbol == REPORT and voice != _OTHER:
+        state = quoted, _OWN if subject else _OTHER, 0
+    elif not quoted:
+        subject = SUBJECT_REACH if symbol == SPEAKER else max(subject - 1, 0)
+        state = False, None if symbol == CONTRAST else voice, subject
+    yield symbol, weight, state
 
 
 def _reach_after(symbol: str, opener: str, reach: int) -> int:
     """For how many more tokens the last ``opener`` acts. A pause ends its scope."""
     if symbol == opener:
         return REACH
-    return 0 if symbol == PAUSE else max(reach - 1, 0)
+    return 0 if symbol in _BREAKS else max(reach - 1, 0)

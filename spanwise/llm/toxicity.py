@@ -9,17 +9,21 @@ from __future__ import annotations
 
 import math
 import re
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
-from functools import lru_cache
+from functools import lru_cache, reduce
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from spanwise.functions.columns import col
 from spanwise.llm import toxic_grammar as grammar
+from spanwise.llm.bloom import BloomFilter
+from spanwise.llm.bloom_arrays import suspected, words_of
 from spanwise.llm.frames import binary_labels, text_of
 from spanwise.llm.tasks import Columns, annotate, map_partitions, slices
 from spanwise.llm.transducers import Readings
@@ -34,10 +38,19 @@ PASSAGE_CHARS = 1000
 _WORD = re.compile(r"[^\W\d_]+")
 _TOKEN = re.compile(rf"""{_WORD.pattern}|'(?:t|ll)\b|["“”„«»,]""")
 _CLAUSE = re.compile(r"[^.!?;\n]+|\n")
-_QUOTATION_MARK = re.compile(r'["“”„«»]')
+_MARKS = '"“”„«»'
+_QUOTATION_MARK = re.compile(f"[{_MARKS}]")
+# A quotation that is closed on its line, or else a stray mark.
+_QUOTATION = re.compile(rf"((?<!\w)[{_MARKS}][^{_MARKS}\n]*[{_MARKS}])|[{_MARKS}]")
 _STEM_LENGTHS = (4, 5, 6, 7)
 _PASSAGE_WORDS = 150
 _SCAN_SIZE = 1 << 22
+_SPARK_HASH_SEED = 42
+
+# How much is handled at once. None of these changes a result.
+_TERMS_PER_FLUSH = 400_000
+_TERMS_PER_ROUND = 128
+_TRIGGERS_PER_PATTERN = 2000
 
 # A term is learned if this share of the texts that hold it is toxic, and if this many and this
 # share of those lack its most frequent companion in the lexicon.
@@ -59,17 +72,14 @@ def fit_lexicon(
     text_col: str = "text",
     label_col: str = "toxic",
     max_examples: int = 50_000,
-    max_candidates: int = 200_000,
-    terms_per_example: int = 64,
 ) -> dict[str, float]:
     """Learn which words and stems tell the documents labelled toxic (1) from the clean ones (0).
 
-    At most ``max_examples`` labelled ids are used, chosen by their hash, and of their terms the
-    ``max_candidates`` that most toxic texts hold. A term is learned if it is rare in clean texts
-    and does not just accompany a better one, as the other words of a much copied toxic text do.
-    That is judged from the best ``terms_per_example`` of each toxic text, which bounds what is
-    collected. A stem that is only telling when repeated is learned with a lower weight. Known
-    insults are reweighed by the same labels.
+    At most ``max_examples`` labelled ids are used, chosen by their hash. Spark counts all terms of
+    their whole texts. A term is learned if it is rare in clean texts and does not just accompany a
+    better one, as the other words of a much copied toxic text do. Of equally good terms, a word is
+    better than a stem, and then the first in sort order. A stem that is only telling when repeated
+    is learned with a lower weight. Known insults are reweighed by the same labels.
 
     Null ids, null labels and ids with contradicting labels are left out, and equal toxic texts
     count once. Without any example the result is the list of known insults.
@@ -79,31 +89,37 @@ def fit_lexicon(
     with scratch_scope():
         examples = texts.join(F.broadcast(materialize(sample.limit(max_examples))), "id")
         uses = materialize(_term_uses(examples.filter("label = 1")))
-        is_known = F.col("term").isin(list(grammar.KNOWN_INSULTS))
-        frequent = uses.groupBy("term").count().filter(is_known | (F.col("count") >= _MIN_SUPPORT))
-        toxic = _counter(frequent.orderBy(~is_known, F.desc("count"), "term").limit(max_candidates))
-        clean = _count_texts(examples.filter("label = 0"), {*toxic, *grammar.KNOWN_INSULTS})
-
-        telling = _telling_terms(toxic, clean)
-        learned = _independent_terms(_examples_of(telling, uses, terms_per_example), toxic)
-    ambiguous = [term.removesuffix(_TWICE) for term in learned if term.endswith(_TWICE)]
+        counts = materialize(_count_terms(uses, examples.filter("label = 0")))
+        known = counts.filter(F.col("term").isin(*grammar.KNOWN_INSULTS)).collect()
+
+        twice = F.col("term").endswith(_TWICE)
+        precision = F.when(twice, _MIN_PRECISION_TWICE).otherwise(_MIN_PRECISION)
+        telling = counts.filter(F.col("toxic") >= precision * (F.col("toxic") + F.col("clean")))
+        listed = uses.join(telling, "term").groupBy(counts.columns)
+        learned = _independent_terms(listed.agg(F.collect_list("example").alias("examples")))
+    ambiguous = [term.removesuffix(_TWICE) for term, _, _ in learned if term.endswith(_TWICE)]
     return dict.fromkeys(ambiguous, _AMBIGUOUS_WEIGHT) | {
-        term: (toxic[term] + grammar.KNOWN_INSULTS.get(term, 0.0)) / (toxic[term] + clean[term] + 1)
-        for term in [*grammar.KNOWN_INSULTS, *learned]
+        term: (toxic + grammar.KNOWN_INSULTS.get(term, 0.0)) / (toxic + clean + 1)
+        for term, toxic, clean in [*sorted(known), *learned]
         if not term.endswith(_TWICE)
     }
 
 
 def score_toxicity(
-    docs: DataFrame, lexicon: Lexicon = grammar.KNOWN_INSULTS, text_col: str = "text"
+    docs: DataFrame,
+    lexicon: Lexicon = grammar.KNOWN_INSULTS,
+    text_col: str = "text",
+    score_col: str = "score",
+    clauses_col: str = "clauses",
 ) -> DataFrame:
-    """Add ``clauses``, the ``start``, ``end`` and ``weight`` of every match in the whole text, and
-    ``score``, the chance that the worst passage holds an attack.
+    """Add ``clauses_col``, the ``start``, ``end`` and ``weight`` of every match in the whole text,
+    and ``score_col``, the chance that the worst passage holds an attack.
 
     A passage is up to ``PASSAGE_CLAUSES`` successive matches within ``PASSAGE_CHARS``, so a long
-    text does not become toxic by piling up faint ones. Positions count code points, and the end is
+    text does not become toxic by piling up faint ones, and equally bad passages score as one does.
+    A very long text is read a clause at a time. Positions count code points, and the end is
     exclusive. A null or empty text scores 0. Repeated rows get the same answer, and an empty table
-    stays empty.
+    stays empty. An input column with the name of an added one is replaced, and all others stay.
     """
 
     def score(texts: pa.Array) -> Columns:
@@ -114,7 +130,7 @@ def score_toxicity(
         return [max(_passage_scores(clauses), default=0.0) for clauses in found], found
 
     schema = "score double, clauses array<struct<start: long, end: long, weight: double>>"
-    return annotate(docs, text_of(text_col), score, schema, _SCAN_SIZE)
+    return annotate(docs, text_of(text_col), score, schema, _SCAN_SIZE, [score_col, clauses_col])
 
 
 class ClauseMatcher:
@@ -127,14 +143,18 @@ class ClauseMatcher:
             re.escape(term[:-1]) if term.endswith("*") else f"{re.escape(term)}(?:$|[^a-z])"
             for term in [*lexicon, *grammar.VIOLENT_VERBS]
         ]
-        self._any_trigger = f"(?i)(?:^|[^a-z])(?:{'|'.join(triggers)})"
+        starts = range(0, len(triggers), _TRIGGERS_PER_PATTERN)
+        choices = ("|".join(triggers[start : start + _TRIGGERS_PER_PATTERN]) for start in starts)
+        self._patterns = [f"(?i)(?:^|[^a-z])(?:{choice})" for choice in choices]
 
     def rows_with_trigger(self, texts: pa.Array) -> list[int]:
         """The rows that may hold a trigger, found by Arrow's linear-time matcher."""
-        return pc.indices_nonzero(pc.match_substring_regex(texts, self._any_trigger)).to_pylist()
+        matches = (pc.match_substring_regex(texts, pattern) for pattern in self._patterns)
+        return pc.indices_nonzero(reduce(pc.or_, matches)).to_pylist()
 
     def clauses(self, text: str) -> list[Clause]:
-        """The span and weight of each clause that matches. No quotation outlasts its line."""
+        """The span and weight of each clause that matches. A quotation must close on its line."""
+        text = _QUOTATION.sub(lambda quotation: quotation[1] or " ", text)
         matches, quoted = [], False
         for clause in _CLAUSE.finditer(text):
             tokens = _TOKEN.findall('"' * quoted + clause[0].lower().replace("’", "'"))
@@ -143,7 +163,7 @@ class ClauseMatcher:
             if has_trigger and (weight := grammar.clause_grammar().best_weight(readings)):
                 matches.append((*clause.span(), weight))
             marks = quoted + len(_QUOTATION_MARK.findall(clause[0]))
-            quoted = marks % 2 == 1 and clause[0] != "\n"
+            quoted = marks % 2 == 1
         return matches
 
     def _look_up(self, token: str) -> Readings:
@@ -193,58 +213,82 @@ def _term_uses(examples: DataFrame) -> DataFrame:
     return listed.select("example", F.explode("terms").alias("term"))
 
 
-def _count_texts(examples: DataFrame, terms: set[str]) -> Counter[str]:
-    """How many of the texts hold each of these terms."""
-    wanted = examples.sparkSession.sparkContext.broadcast(terms)
+def _count_terms(uses: DataFrame, clean_texts: DataFrame) -> DataFrame:
+    """How many ``toxic`` and ``clean`` texts hold each ``term`` that is known or has support."""
+    known = F.explode(F.lit(list(grammar.KNOWN_INSULTS)))
+    listed = uses.union(uses.sparkSession.range(1).select(F.lit(None), known)).groupBy("term")
+    listed = listed.agg(F.count("example").alias("toxic"), F.count("*").alias("rows"))
+    terms = materialize(listed.filter(f"toxic >= {_MIN_SUPPORT} OR rows > toxic").drop("rows"))
+    bloom = BloomFilter.of_all(terms, F.xxhash64("term"))
+    words = uses.sparkSession.sparkContext.broadcast(words_of(bloom))
+
+    def likely_wanted(counts: Counter[str]) -> Columns:
+        hashes = (xxh64_intdigest(term.encode(), _SPARK_HASH_SEED) for term in counts)
+        found = suspected(words.value, np.fromiter(hashes, np.uint64).view(np.int64))
+        columns = pa.array(counts.keys(), "string"), pa.array(counts.values(), "int64")
+        return [column.take(found) for column in columns]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         counts: Counter[str] = Counter()
-        for batch in batches:
-            for some in _terms_by_text(batch["text"]):
-                counts.update(some & wanted.value)
-        yield list(counts), list(counts.values())
+        for some in (some for batch in batches for some in _terms_by_text(batch["text"])):
+            counts.update(some)
+            if len(counts) > _TERMS_PER_FLUSH:
+                yield likely_wanted(counts)
+                counts.clear()
+        yield likely_wanted(counts)
 
-    counts = map_partitions(examples.select("text"), count, "term string, n long")
-    return _counter(counts.groupBy("term").agg(F.sum("n")))
+    counts = map_partitions(clean_texts.select("text"), count, "term string, clean long")
+    totals = terms.unionByName(counts, allowMissingColumns=True).groupBy("term")
+    clean = F.zeroifnull(F.sum("clean")).alias("clean")
+    return totals.agg(F.sum("toxic").alias("toxic"), clean).filter(F.isnotnull("toxic"))
 
 
-def _counter(counts: DataFrame) -> Counter[str]:
-    return Counter(dict(zip(*counts.toArrow().to_pydict().values(), strict=True)))
+class _Companions:
+    """Which of a few terms each toxic example holds."""
 
+    def __init__(self, examples_by_term: Sequence[np.ndarray]) -> None:
+        self._examples = np.unique(np.concatenate(examples_by_term))
+        self._holds = np.column_stack([np.isin(self._examples, it) for it in examples_by_term])
 
-def _telling_terms(toxic: Counter[str], clean: Counter[str]) -> list[str]:
-    """The terms that are rare in clean texts, from the most used down. Plainer ones win a tie."""
+    def shared(self, examples: np.ndarray) -> np.ndarray:
+        """For each of the terms, how many of these examples hold it."""
+        places = np.searchsorted(self._examples, examples).clip(max=len(self._examples) - 1)
+        return self._holds[places[self._examples[places] == examples]].sum(axis=0)
 
-    def is_telling(term: str) -> bool:
-        precision = _MIN_PRECISION_TWICE if term.endswith(_TWICE) else _MIN_PRECISION
-        return toxic[term] >= precision * (toxic[term] + clean[term])
 
-    def merit(term: str) -> tuple:
-        return -toxic[term], term.endswith(_TWICE), term.endswith("*"), term
+def _is_independent(examples: np.ndarray, shared: np.ndarray) -> bool:
+    """Whether enough of a term's examples lack even its most frequent companion."""
+    unaccounted = len(examples) - shared.max(initial=0)
+    return bool(unaccounted >= max(_MIN_SUPPORT, _MIN_INDEPENDENCE * len(examples)))
 
-    return sorted(filter(is_telling, toxic), key=merit)
 
+def _independent_terms(candidates: DataFrame) -> list[tuple[str, int, int]]:
+    """From the best term down, those whose ``examples`` no one earlier choice accounts for.
 
-def _examples_of(terms: list[str], uses: DataFrame, per_example: int) -> dict[str, list[int]]:
-    """For each term in turn, the examples in which it is among the first ``per_example`` used."""
-    ranks = {"term": pa.array(terms, "string"), "rank": pa.array(range(len(terms)), "int32")}
-    ranked = uses.join(F.broadcast(uses.sparkSession.createDataFrame(pa.table(ranks))), "term")
-    first = F.slice(F.sort_array(F.collect_list("rank")), 1, per_example).alias("ranks")
-    examples_of: dict[str, list[int]] = {term: [] for term in terms}
-    for example, used in enumerate(ranked.groupBy("example").agg(first).toArrow()["ranks"]):
-        for rank in used.as_py():
-            examples_of[terms[rank]].append(example)
-    return examples_of
-
-
-def _independent_terms(examples_of: Mapping[str, list[int]], toxic: Counter[str]) -> list[str]:
-    """From the best term down, those whose examples no one earlier choice accounts for."""
-    chosen, chosen_in = [], defaultdict(list)
-    for term, examples in examples_of.items():
-        companions = Counter(other for example in examples for other in chosen_in[example])
-        unaccounted = len(examples) - max(companions.values(), default=0)
-        if unaccounted >= max(_MIN_SUPPORT, _MIN_INDEPENDENCE * toxic[term]):
-            chosen.append(term)
-            for example in examples:
-                chosen_in[example].append(term)
-    return chosen
+    Each round decides on the best few that are left. Spark then removes all that its choices
+    account for, which after the first round is nearly all.
+    """
+    term, learned = F.col("term"), []
+    merit = F.desc("toxic"), term.endswith(_TWICE), term.endswith("*"), term
+    candidates = materialize(candidates.filter(F.col("toxic") >= _MIN_SUPPORT))
+    while len(best := candidates.orderBy(*merit).limit(_TERMS_PER_ROUND).toArrow()):
+        examples = [listed.values.to_numpy() for listed in best["examples"]]
+        rivals, chosen = _Companions(examples), []
+        for place, own in enumerate(examples):
+            if _is_independent(own, rivals.shared(own)[chosen]):
+                chosen.append(place)
+        learned += zip(*best.select(["term", "toxic", "clean"]).take(chosen).to_pydict().values())
+        if len(best) < _TERMS_PER_ROUND:
+            break
+        candidates = materialize(_apart_from(candidates, [examples[place] for place in chosen]))
+    return learned
+
+
+def _apart_from(candidates: DataFrame, chosen: Sequence[np.ndarray]) -> DataFrame:
+    companions = candidates.sparkSession.sparkContext.broadcast(_Companions(chosen))
+
+    def judge(lists: pa.Array) -> Columns:
+        examples = (listed.values.to_numpy() for listed in lists)
+        return [[_is_independent(own, companions.value.shared(own)) for own in examples]]
+
+    return annotate(candidates, F.col("examples"), judge, "stays boolean").filter("stays")

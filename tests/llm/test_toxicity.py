@@ -3,9 +3,14 @@
 from __future__ import annotations
 
 import random
+import string
+from collections import Counter, defaultdict
 
 import pytest
 
+from spanwise.llm import toxic_grammar as grammar
+from spanwise.llm import toxicity
+from spanwise.llm.language import fit_language_model, identify_language
 from spanwise.llm.toxic_grammar import KNOWN_INSULTS
 from spanwise.llm.toxicity import ClauseMatcher, fit_lexicon, score_toxicity
 from spanwise.llm.transducers import Transducer
@@ -30,6 +35,15 @@ def weight(text: str) -> float:
         "That is not true. You idiot.",
         'She said "hello" to that idiot',
         "Du bist ein Dummkopf",
+        "I am not kidding you moron",
+        "No you idiot",
+        "No you are an idiot",
+        "I said you are an idiot",
+        'I already wrote "you idiot"',
+        '"You idiot',
+        'A 5" nail? You idiot. A 6" nail!',
+        "He said hello but you are an idiot",
+        "I am not joking I will kill you",
     ],
 )
 def test_attacks(text):
@@ -47,6 +61,12 @@ def test_attacks(text):
         "I will kill the process",
         "Take out the trash",
         "An idiotic idiom",
+        "I don't think that you are an idiot",
+        "That does not make you a loser",
+        "I never called you stupid",
+        "I heard he said you are an idiot",
+        "No eres idiota",
+        "Je ne vais pas vous tuer",
     ],
 )
 def test_the_same_words_in_harmless_clauses(text):
@@ -66,6 +86,92 @@ def test_composition_multiplies_weights_and_keeps_the_best_path():
     assert guess.then(alternate).best_weight([[("a", 1.0)]] * 3) == 0.5 * 0.25 * 0.5 * 0.5**3
 
 
+def paths(machine: Transducer, tokens: list, state: int = 0) -> list[tuple[list[str], float]]:
+    """What every accepted path writes, with its weight."""
+    if not tokens:
+        return [([], machine.finals[state])]
+    return [
+        ([written, *rest], likelihood * weight * more)
+        for symbol, likelihood in tokens[0]
+        for written, weight, to in machine.arcs[state][symbol]
+        for rest, more in paths(machine, tokens[1:], to)
+    ]
+
+
+def test_a_clause_weighs_as_the_best_of_all_paths_through_the_five_transducers():
+    rng, weights = random.Random(24), set()
+    words = [*{symbol: word for word, symbol in grammar.CONTEXT.items()}.values(), "so", "you"]
+    words += ["idiot", "stupid", "kill", "hurt"]
+    attacks = {grammar.INSULT: KNOWN_INSULTS, grammar.VIOLENCE: grammar.VIOLENT_VERBS}
+    for _ in range(3000):
+        clause = rng.choices(words, k=rng.randint(1, 9))
+        clause += ["»"] * (clause.count("»") % 2)
+        readings = [
+            [(grammar.CONTEXT.get(word, grammar.WORD), 1.0)]
+            + [(symbol, known[word]) for symbol, known in attacks.items() if word in known]
+            for word in clause
+        ]
+        ways = [(readings, 1.0)]
+        for machine in grammar.cascade():
+            onward = ((path, so_far) for tokens, so_far in ways for path in paths(machine, tokens))
+            ways = [([[(s, 1.0)] for s in path[0]], so_far * path[1]) for path, so_far in onward]
+        weights.add(best := max(so_far for _, so_far in ways))
+        assert weight(" ".join(clause)) == pytest.approx(best)
+    assert len(weights) > 25
+
+
+def random_words(rng: random.Random, count: int) -> str:
+    return " ".join("".join(rng.choices(string.ascii_lowercase, k=8)) for _ in range(count))
+
+
+def plain_fit(texts: list[str], labels: list[int]) -> dict[str, float]:
+    examples, clean = defaultdict(set), Counter()
+    for text, is_toxic in zip(texts, labels, strict=True):
+        terms = toxicity._terms(text)
+        clean.update(() if is_toxic else terms)
+        for term in terms if is_toxic else ():
+            examples[term].add(text)
+
+    def merit(term: str) -> tuple:
+        return -len(examples[term]), term.endswith("+"), term.endswith("*"), term
+
+    chosen = []
+    for term in sorted((term for term in examples if len(examples[term]) >= 3), key=merit):
+        own, precision = examples[term], 0.8 if term.endswith("+") else 0.95
+        is_telling = len(own) >= precision * (len(own) + clean[term])
+        if is_telling and all(len(own - examples[it]) >= max(3, len(own) / 4) for it in chosen):
+            chosen.append(term)
+    lexicon = {term[:-1]: 0.5 for term in chosen if term.endswith("+")}
+    for term in (term for term in [*KNOWN_INSULTS, *chosen] if not term.endswith("+")):
+        toxic = len(examples[term])
+        lexicon[term] = (toxic + KNOWN_INSULTS.get(term, 0)) / (toxic + clean[term] + 1)
+    return lexicon
+
+
+def test_a_rare_insult_is_learned_among_very_many_harmless_terms(spark):
+    rng = random.Random(25)
+    filler = random_words(rng, 45_000)
+    assert len(toxicity._terms(filler)) > 200_000
+    texts = [f"{filler} {n} {'größ' * (n < 3)}" for n in range(8)]
+    labels = [1] * 5 + [0] * 3
+    lexicon = fit_lexicon(made.documents(spark, texts), table(spark, enumerate(labels), LABELS))
+    assert lexicon == plain_fit(texts, labels) and lexicon["größ"] == 0.75
+
+
+def test_terms_chosen_in_many_rounds_are_those_of_a_plain_fit(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "_TERMS_PER_ROUND", 24)
+    monkeypatch.setattr(toxicity, "_TERMS_PER_FLUSH", 100)
+    rng = random.Random(26)
+    phrases = [random_words(rng, rng.choice([1, 1, 3, 40])) for _ in range(20)]
+    labels = [int(n % 3 == 0) for n in range(300)]
+    texts = [
+        " ".join([made.prose(rng, 3), "fool" * (n % 4 == 0), *rng.sample(phrases, 2 * is_toxic)])
+        for n, is_toxic in enumerate(labels)
+    ]
+    lexicon = fit_lexicon(made.documents(spark, texts), table(spark, enumerate(labels), LABELS))
+    assert lexicon == plain_fit(texts, labels) and len(lexicon) > len(KNOWN_INSULTS) + 5
+
+
 def test_new_insults_are_learned_and_harmless_words_unlearned(spark):
     rng = random.Random(19)
     labels = [int(rng.random() < 0.15) for _ in range(600)]
@@ -107,6 +213,14 @@ def test_faint_matches_add_up_only_within_a_passage(spark):
     assert scores[0] >= 0.3 > scores[1] > 0
 
 
+def test_scores_of_several_operators_can_stand_side_by_side(spark):
+    docs = table(spark, [("You idiot", "en", "mine")], "text string, lang string, score string")
+    docs = identify_language(docs, fit_language_model(docs), score_col="lang.score")
+    found = score_toxicity(docs, score_col="toxicity", clauses_col="attacks").first()
+    assert (found.score, found["lang.score"], len(found.attacks)) == ("mine", 1, 1)
+    assert found.toxicity == pytest.approx(0.81)
+
+
 def test_odd_texts_and_tables(spark):
     long_text = "é. " * 300_000 + "You idiot"
     docs = made.documents(spark, [long_text, long_text, "Never an idiot. " * 500, *made.ODD_TEXTS])
