@@ -3,6 +3,9 @@
 Texts are lower-cased, and everything between words becomes one space, so digits and symbols carry
 no weight. A slice of texts is a sparse matrix with a row per text and a one for each n-gram, in
 compressed-row form. Scoring multiplies it by the broadcast matrix of log-probabilities.
+
+The posterior only compares the known languages, and is near 1 even for a text in none of them. So
+each prediction also has a *fit*: how many of the text's longest n-grams are usual in that language.
 """
 
 from __future__ import annotations
@@ -11,6 +14,8 @@ from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache, partial
+from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -19,17 +24,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spanwise.functions.columns import col
-from spanwise.llm.arrays import all_characters, code_points, offsets_of
+from spanwise.llm.arrays import all_characters, code_points, offsets_of, ranges
 from spanwise.llm.frames import text_of
 from spanwise.llm.tasks import SLICE_SIZE, Columns, annotate, map_partitions, slices
 
 UNDETERMINED = "und"
 MAX_MODEL_CELLS = 1 << 25
 
+# The rarest n-grams of a language, which together make up this share of it, are not usual.
+_UNUSUAL_SHARE = 0.01
+# Every text is credited with this many usual n-grams, so that a short one is not judged harshly.
+_BENEFIT_OF_DOUBT = 16
+
 _SPACE = ord(" ")
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
+class SparseRows(NamedTuple):
+    """The column indices and row starts of a matrix of n-grams of one ``length``."""
+
+    length: int
+    buckets: np.ndarray
+    starts: np.ndarray
+
+
 @dataclass(frozen=True)
 class NgramHasher:
     """Hashes the n-grams of 1 to ``longest`` characters into ``2 ** bits`` buckets."""
@@ -39,46 +57,69 @@ class NgramHasher:
 
     @property
     def unused(self) -> int:
-        """One further bucket, for the n-grams that would run past the end of their text."""
+        """One further bucket, for n-grams that run past their window or were counted before."""
         return 1 << self.bits
 
-    def sparse_rows(self, texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Column indices and row starts of sparse matrices that add up to the n-gram counts.
+    def sparse_rows(self, texts: list[str], window: int = SLICE_SIZE) -> Iterator[SparseRows]:
+        """Sparse matrices that add up to the n-gram counts of the texts.
 
-        A very long text is read in windows, whose edges count as the ends of words.
+        A very long text is read a ``window`` of characters at a time. Each window begins with the
+        last few letters of the one before, so the counts are the same at any size.
         """
-        for start in range(0, max(map(len, texts)), SLICE_SIZE):
-            points, offsets = _words([text[start : start + SLICE_SIZE] for text in texts])
-            hashes = np.zeros(len(points), np.uint64)
+        texts, carried = [f" {text} " for text in texts], [""] * len(texts)
+        longest_text = max(map(len, texts))
+        for start in range(0, longest_text, window):
+            pieces = [old + text[start : start + window] for old, text in zip(carried, texts)]
+            points, offsets = _words(pieces)
+            seen, hashes = np.array([len(old) for old in carried]), np.zeros(len(points), np.uint64)
             for shift in range(min(self.longest, len(points))):
                 hashes[: len(points) - shift] += points[shift:]
                 hashes *= _MULTIPLIER
                 buckets = (hashes >> (64 - self.bits)).view(np.int64)
                 buckets[(offsets[1:, None] - np.arange(1, shift + 1)).clip(min=0)] = self.unused
-                yield buckets, offsets[:-1]
+                buckets[ranges(offsets[:-1], (seen - shift).clip(min=0))] = self.unused
+                yield SparseRows(shift + 1, buckets, offsets[:-1])
+            if start + window < longest_text:
+                tails = (points[first:end][-self.longest :] for first, end in pairwise(offsets))
+                carried = ["".join(map(chr, tail)) for tail in tails]
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Sorted languages, with a log prior and a row of n-gram log-probabilities for each."""
+    """Sorted languages, with a log prior and a row of n-gram log-probabilities for each.
+
+    ``usual`` marks each language's usual buckets, and ``usual_share`` is the share of a new text's
+    longest n-grams that can be expected in them.
+    """
 
     hasher: NgramHasher
     languages: list[str]
     log_priors: np.ndarray
     log_probabilities: np.ndarray
+    usual: np.ndarray
+    usual_share: np.ndarray
 
     def predict(self, texts: pa.Array) -> Columns:
-        """The likeliest language of each text, and its posterior probability."""
+        """The likeliest language of each text, its posterior probability, and the text's fit."""
         if not self.languages:
-            return [UNDETERMINED] * len(texts), np.zeros(len(texts))
+            return [UNDETERMINED] * len(texts), np.zeros(len(texts)), np.zeros(len(texts))
         joint = np.repeat(self.log_priors[:, None], len(texts), axis=1)
-        for buckets, starts in self.hasher.sparse_rows(texts.to_pylist()):
+        usual, longest = np.zeros(joint.shape), np.zeros(len(texts))
+        for length, buckets, starts in self.hasher.sparse_rows(texts.to_pylist()):
             for total, weights in zip(joint, self.log_probabilities, strict=True):
                 total += np.add.reduceat(weights.take(buckets, mode="clip"), starts)
+            if length == self.hasher.longest:
+                count = partial(np.add.reduceat, indices=starts, dtype=np.int32)
+                longest += count(buckets != self.hasher.unused)
+                usual += [count(marks.take(buckets, mode="clip")) for marks in self.usual]
+
+        best = joint.argmax(axis=0)
         posterior = 1 / np.exp(joint - joint.max(axis=0)).sum(axis=0)
-        best = np.array(self.languages, object)[joint.argmax(axis=0)]
+        credited = usual[best, np.arange(len(texts))] / self.usual_share[best] + _BENEFIT_OF_DOUBT
+        fit = np.minimum(credited / (longest + _BENEFIT_OF_DOUBT), 1)
         has_letter = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
-        return np.where(has_letter, best, UNDETERMINED), np.where(has_letter, posterior, 0.0)
+        names = np.where(has_letter, np.array(self.languages, object)[best], UNDETERMINED)
+        return names, posterior * has_letter, fit * has_letter
 
 
 def fit_language_model(
@@ -116,22 +157,46 @@ def fit_language_model(
     log_probabilities = np.zeros(counts.shape, np.float32)
     log_probabilities[:, seen] = np.log(smoothed / smoothed.sum(axis=1, keepdims=True))
     documents = np.array(list(sizes.values()), float)
-    return LanguageModel(hasher, languages, np.log(documents / documents.sum()), log_probabilities)
-
+    log_priors = np.log(documents / documents.sum())
+    return LanguageModel(hasher, languages, log_priors, log_probabilities, *_usual(counts, hasher))
 
-def identify_language(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
-    """Add ``lang_pred`` and ``score``, its posterior probability, judging each whole text alone.
 
-    A text that is null or has no letter gets ``und`` and 0, as does every text if the model knows
-    no language. Of equally likely languages, the first in sort order wins. Repeated rows get the
-    same answer, and an empty table stays empty.
+def identify_language(
+    docs: DataFrame,
+    model: LanguageModel,
+    text_col: str = "text",
+    lang_col: str = "lang_pred",
+    score_col: str = "score",
+    fit_col: str = "fit",
+) -> DataFrame:
+    """Add each whole text's likeliest language, its posterior probability and its fit.
+
+    The fit is near 1 for a text of that language, and under one half for another script or random
+    letters. A text that is null or has no letter gets ``und`` and zeros, as does every text if the
+    model knows no language. A very long one is read in windows, which changes no count. Of equally
+    likely languages, the first in sort order wins. Repeated rows get the same answer, and an empty
+    table stays empty. An input column with the name of an added one is replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def predict(texts: pa.Array) -> Columns:
         return shared.value.predict(texts)
 
-    return annotate(docs, text_of(text_col), predict, "lang_pred string, score double")
+    schema = "language string, score double, fit double"
+    return annotate(docs, text_of(text_col), predict, schema, names=[lang_col, score_col, fit_col])
+
+
+def _usual(counts: np.ndarray, hasher: NgramHasher) -> tuple[np.ndarray, np.ndarray]:
+    """Which buckets are usual in each language, and the share of new n-grams expected in them."""
+    usual, shares = np.zeros(counts.shape, bool), np.ones(len(counts))
+    for language, row in enumerate(counts):
+        ascending = np.sort(row)
+        rarest = np.searchsorted(ascending.cumsum(), _UNUSUAL_SHARE * row.sum(), "right")
+        usual[language] = row >= ascending[rarest]
+        # Unseen n-grams are about as common as those seen once (Good, 1953). Rare ones are long.
+        missed = row[~usual[language] | (row == 1)].sum() * hasher.longest / row.sum()
+        shares[language] = max(1 - missed, _UNUSUAL_SHARE)
+    return usual, shares
 
 
 def _count_ngrams(
@@ -142,16 +207,16 @@ def _count_ngrams(
         for language in batch["lang"].unique():
             texts = batch["text"].filter(pc.equal(batch["lang"], language))
             for part in slices(texts):
-                for buckets, _ in hasher.sparse_rows(texts[part].to_pylist()):
-                    np.add.at(counts[language.as_py()], buckets, 1)
+                for rows in hasher.sparse_rows(texts[part].to_pylist()):
+                    np.add.at(counts[language.as_py()], rows.buckets, 1)
     for language, row in counts.items():
         used = np.flatnonzero(row[: hasher.unused])
         yield np.full(len(used), languages.index(language)), used, row[used]
 
 
 def _words(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Code points and offsets of the texts in lower case, with one space around each word."""
-    points, offsets = code_points([f" {text} " for text in texts])
+    """Code points and offsets of non-empty texts in lower case, with one space between words."""
+    points, offsets = code_points(texts)
     points = _folding_table().take(points)
     in_word = points != _SPACE
     keep = in_word | np.roll(in_word, 1)

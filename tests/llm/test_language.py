@@ -3,8 +3,10 @@ from __future__ import annotations
 import math
 import random
 import re
+import string
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -60,6 +62,32 @@ def test_a_long_text_is_judged_as_a_whole(spark, model):
     assert identify_language(made.documents(spark, [text]), model).first().lang_pred == "cc"
 
 
+@pytest.mark.parametrize("hasher", [NgramHasher(), NgramHasher(1)])
+def test_counts_are_the_same_at_any_window_size(hasher):
+    rng = random.Random(21)
+    texts = ["".join(rng.choices("aÉİß   1.\U00010400", k=size)) for size in (0, 1, 5, 90, 400)]
+
+    def counts(window: int) -> list[Counter]:
+        found = [Counter() for _ in texts]
+        for length, buckets, starts in hasher.sparse_rows(texts, window):
+            for own, row in zip(found, np.split(buckets, starts[1:]), strict=True):
+                own.update((length, bucket) for bucket in row if bucket != hasher.unused)
+        return found
+
+    assert all(counts(window) == counts(1000) for window in (1, 2, 3, 7, 64))
+
+
+def test_texts_in_no_known_language_do_not_fit(spark, model):
+    rng = random.Random(22)
+    known = [made.prose(rng, rng.randint(1, 9), name) for name in list(made.SYLLABLES) * 25]
+    alphabets = [string.ascii_lowercase, string.ascii_letters + string.digits, "αβγδεζηθικλμνξοπ"]
+    alphabets.append("".join(map(chr, range(0x4E00, 0x5000))))
+    others = ["".join(rng.choices(it + "   ", k=size)) for it in alphabets for size in (60, 3000)]
+    fits = made.by_id(identify_language(made.documents(spark, known + others), model), "fit")
+    assert min(fits[n] for n in range(len(known))) > 0.8
+    assert max(fits[n] for n in range(len(known), len(fits))) < 0.4
+
+
 def test_texts_without_letters_are_undetermined(spark, model):
     texts = [None, "", " \n", "12 + 34", "\U0001f642́", "я", "я"]
     docs = made.with_clashing_columns(made.documents(spark, texts))
@@ -67,14 +95,14 @@ def test_texts_without_letters_are_undetermined(spark, model):
     found = made.by_id(judged, "lang_pred", "score")
     assert [found[n] for n in range(5)] == [("und", 0.0)] * 5
     assert found[5] == found[6] and found[5][0] == "dd"
-    assert judged.columns == [*docs.drop("score").columns, "lang_pred", "score"]
+    assert judged.columns == [*docs.drop("score").columns, "lang_pred", "score", "fit"]
     assert made.plan(judged.filter(F.col("score") > 0.5)).count("ArrowEvalPython") == 1
 
 
 def test_ties_and_empty_tables(spark, model):
     docs = made.documents(spark, ["same"])
     tied = fit_language_model(table(spark, [("same", "y"), ("same", "x")], EXAMPLES))
-    assert identify_language(docs, tied).first()[2:] == ("x", 0.5)
+    assert identify_language(docs, tied).first()[2:] == ("x", 0.5, 1.0)
     blank = fit_language_model(table(spark, [], EXAMPLES))
-    assert identify_language(docs, blank).first()[2:] == ("und", 0.0)
+    assert identify_language(docs, blank).first()[2:] == ("und", 0.0, 0.0)
     assert identify_language(made.documents(spark, []), model).isEmpty()
