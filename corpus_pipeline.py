@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spanwise.llm.exact_dedup import drop_exact_duplicates
-from spanwise.llm.frames import is_held_out
+from spanwise.llm.frames import is_held_out, unused_name
 from spanwise.llm.language import fit_language_model, identify_language
 from spanwise.llm.queries import pack_words
 from spanwise.llm.secrets import fit_thresholds, redact_secrets
@@ -23,19 +23,25 @@ from spanwise.plans.scratch import scratch_scope, store, work_folder
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 MIN_LANGUAGE_SCORE = 0.5
+MIN_LANGUAGE_FIT = 0.5
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents for which no language is likelier than all others together.
+    """Drop the documents that are not clearly in one of the languages that the corpus labels.
 
-    That includes null texts and those without a letter. If there is no document with a ``lang`` to
-    learn from, only those go. Repeated rows stay or go together.
+    A document stays if a language is likelier than all others together, and if its n-grams fit that
+    language. So other scripts and random letters go, as do null texts and those without a letter.
+    Where ``lang`` is null it gets the prediction. If no document has a ``lang`` to learn from, only
+    those without a letter go. A very long text is judged whole, and repeated rows stay together.
     """
     model = fit_language_model(docs.filter(~is_held_out()))
     if not model.languages:
         return docs.filter(F.col("text").rlike(r"\p{L}"))
-    judged = identify_language(docs.select(F.struct("*").alias("document"), "text"), model)
-    return judged.filter(F.col("score") >= MIN_LANGUAGE_SCORE).select("document.*")
+    added = language, score, fit = [unused_name(docs, name) for name in ("pred", "score", "fit")]
+    judged = identify_language(docs, model, "text", *added)
+    kept = judged.filter((F.col(score) >= MIN_LANGUAGE_SCORE) & (F.col(fit) >= MIN_LANGUAGE_FIT))
+    predicted = F.col(language).cast(docs.schema["lang"].dataType)
+    return kept.withColumn("lang", F.coalesce("lang", predicted)).drop(*added)
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,7 +70,12 @@ def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the words of every row in a sequence. A null or blank text gets a row without a bin."""
+    """Place the words of every row in a sequence of 512 to 8,192 words.
+
+    These are white-space separated words, not a model's tokens, of which a word has two or more. A
+    very long text is cut into pieces, and a null or blank one gets a row without a bin. Pieces of
+    one length are placed in id order, and repeated rows are each packed.
+    """
     return pack_words(docs)
 
 
