@@ -27,17 +27,21 @@ def test_each_stage_acts_on_what_it_is_for(spark):
         43: (long_text, "aa"),
         44: (long_text + " kato", "aa"),
         45: (with_secret, "aa"),
+        46: ("Αυτό το κείμενο δεν είναι γραμμένο σε καμία από τις γνωστές γλώσσες.", None),
+        47: ("".join(rng.choices("abcdefghijklmnopqrstuvwxyz    ", k=400)), None),
+        48: (made.prose(rng, 2, "cc"), None),
         None: (made.prose(rng, 3), "aa"),
     }
     rows = [(n, text, lang, None, len(text or "")) for n, (text, lang) in texts.items()]
     docs = first = made.with_clashing_columns(table(spark, [*rows, rows[1]], DOCUMENTS))
 
     remaining = set(texts)
-    for (_, stage), gone in zip(corpus_pipeline.STAGES, [{40, 41}, {42}, {44}, set()]):
+    for (_, stage), gone in zip(corpus_pipeline.STAGES, [{40, 41, 46, 47}, {42}, {44}, set()]):
         docs, remaining = materialize(stage(spark, docs, "")), remaining - gone
         assert docs.dtypes == first.dtypes
         assert {doc_id for (doc_id,) in bag(docs.select("doc_id"))} == remaining
 
+    assert made.by_id(docs, "lang") == {n: texts[n][1] or "cc" for n in remaining}
     final = made.by_id(docs, "text", "n_chars", "SCORE")
     assert final.pop(45) == ("Kato password=[REDACTED] nari.", 30, "mine")
     assert final == {n: (texts[n][0], len(texts[n][0]), "mine") for n in remaining - {45}}
