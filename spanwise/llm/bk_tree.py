@@ -1,4 +1,4 @@
-"""BK-trees over 64-bit fingerprints, built and searched a whole level at a time.
+"""A BK-tree over 64-bit fingerprints, built and searched a whole level at a time.
 
 A node's children are keyed by their Hamming distance to it, and everything below a child has that
 same distance to the node. By the triangle inequality, a search within ``radius`` of a fingerprint
@@ -12,27 +12,25 @@ from typing import NamedTuple
 
 import numpy as np
 
-from spanwise.llm.arrays import ranges
+from spanwise.llm.arrays import offsets_of, ranges
 
 _DISTANCES = 65
 _PROBES_AT_ONCE = 512
 
 
-class BKForest(NamedTuple):
-    """One tree for each bucket, in breadth-first order.
+class BKTree(NamedTuple):
+    """The nodes in breadth-first order, from the root.
 
-    Node ``i`` is the root of ``buckets[i]``. Edge ``j`` leads to node ``len(buckets) + j`` and is
-    stored as ``parent * 65 + distance``. Both ``buckets`` and ``edges`` ascend.
+    Edge ``j`` leads to node ``j + 1`` and is stored as ``parent * 65 + distance``. Edges ascend.
     """
 
-    buckets: np.ndarray
     fingerprints: np.ndarray
     edges: np.ndarray
 
     @classmethod
-    def build(cls, buckets: np.ndarray, fingerprints: np.ndarray) -> BKForest:
-        """Insert each fingerprint, in the order given, into the tree of its bucket."""
-        keys, waiting, size = buckets, fingerprints, 0
+    def build(cls, fingerprints: np.ndarray) -> BKTree:
+        """Insert one or more fingerprints, in the order given."""
+        keys, waiting, size = np.zeros(len(fingerprints), np.int64), fingerprints, 0
         level_keys, level_nodes = [], []
         while len(waiting):
             slots, firsts, slot_of = np.unique(keys, return_index=True, return_inverse=True)
@@ -41,27 +39,25 @@ class BKForest(NamedTuple):
             keys = (size + slot_of) * _DISTANCES + hamming(waiting, waiting[firsts][slot_of])
             keys, waiting = np.delete(keys, firsts), np.delete(waiting, firsts)
             size += len(slots)
-        roots, edges = np.split(np.concatenate(level_keys), [len(level_keys[0])])
-        return cls(roots, np.concatenate(level_nodes), edges)
+        return cls(np.concatenate(level_nodes), np.concatenate(level_keys)[1:])
 
-    def search(
-        self, buckets: np.ndarray, probes: np.ndarray, radius: int
-    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Batches of probes, each paired with a fingerprint of its bucket within ``radius``."""
-        roots = np.searchsorted(self.buckets, buckets).clip(max=len(self.buckets) - 1)
-        has_tree = np.flatnonzero(self.buckets[roots] == buckets)
-        for start in range(0, len(has_tree), _PROBES_AT_ONCE):
-            chosen = has_tree[start : start + _PROBES_AT_ONCE]
-            sought, nodes = probes[chosen], roots[chosen]
+    def search(self, probes: np.ndarray, radius: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Batches of probes, each paired with a fingerprint of the tree within ``radius``."""
+        slots = len(self.fingerprints) * _DISTANCES
+        edges_before = offsets_of(np.bincount(self.edges, minlength=slots))
+        for start in range(0, len(probes), _PROBES_AT_ONCE):
+            sought = probes[start : start + _PROBES_AT_ONCE]
+            nodes = np.zeros(len(sought), np.int64)
             while len(nodes):
                 found = self.fingerprints[nodes]
                 distances = hamming(sought, found)
-                yield sought[distances <= radius], found[distances <= radius]
+                if (is_near := distances <= radius).any():
+                    yield sought[is_near], found[is_near]
                 nearest = nodes * _DISTANCES + np.maximum(distances - radius, 0)
                 farthest = nodes * _DISTANCES + np.minimum(distances + radius, _DISTANCES - 1)
-                first = np.searchsorted(self.edges, nearest)
-                counts = np.searchsorted(self.edges, farthest, "right") - first
-                sought, nodes = np.repeat(sought, counts), len(self.buckets) + ranges(first, counts)
+                first = edges_before[nearest]
+                counts = edges_before[farthest + 1] - first
+                sought, nodes = np.repeat(sought, counts), 1 + ranges(first, counts)
 
 
 def hamming(left: np.ndarray, right: np.ndarray) -> np.ndarray:

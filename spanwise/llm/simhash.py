@@ -1,9 +1,9 @@
 """Near-duplicate documents by SimHash fingerprints, searched with BK-trees.
 
-Documents with one fingerprint are searched once. Two fingerprints within the radius agree on whole
-blocks of bits, so only those that share such a *bucket* can be linked. Buckets are hashed into
-*groups*, and a group is cut into as many *shards* of bounded size as it needs: one, unless it holds
-a crowded bucket. Each shard's BK-trees are sent to the shards of its group, which probe them.
+Documents with one fingerprint are searched once. Two fingerprints within the radius agree on a
+whole block of bits, and those *buckets* only route them: each is hashed to a *group*. A group is
+cut into as many *shards* of bounded size as it needs, which is one unless a bucket is crowded.
+Each shard has one BK-tree, which is sent to the shards of its group and finds their links.
 """
 
 from __future__ import annotations
@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from spanwise.functions.columns import join_null_safe
-from spanwise.llm.arrays import DisjointSets
-from spanwise.llm.bk_tree import BKForest
+from spanwise.llm.arrays import DisjointSets, scramble
+from spanwise.llm.bk_tree import BKTree
 from spanwise.llm.components import LINKS, connected_components, with_component
 from spanwise.llm.frames import text_of
 from spanwise.llm.survivors import keep_one_per_group, row_identity
@@ -33,10 +33,7 @@ MAX_BROADCAST_NODES = 500_000
 
 _SEED = 42
 _HASHES_AT_ONCE = 1 << 15
-_SHARD = (
-    "group long, shard long, probe_buckets array<long>, probes array<long>, "
-    "buckets array<long>, fingerprints array<long>, edges array<long>"
-)
+_SHARD = "group long, shard long, fingerprints array<long>, edges array<long>"
 
 
 def find_near_duplicates(
@@ -52,8 +49,9 @@ def find_near_duplicates(
     (the smallest id of its group) and ``component_size``.
 
     Null, empty and blank texts have the fingerprint zero and are linked like any other. A null id
-    names a group only if it has no other. Repeated rows each count and get the same answer. Other
-    columns are ignored, and an empty table gives an empty one.
+    names a group only if it has no other. Repeated rows each count and get the same answer. A very
+    long text takes about 9 bytes of memory a character. Other columns are ignored, and an empty
+    table gives an empty one.
     """
     return _groups(docs, id_col, text_col, shingle_words, max_distance).select(
         F.col("id").alias(id_col),
@@ -101,7 +99,7 @@ def link_fingerprints(
     """Enough ``LINKS`` to connect all distinct values of ``node`` that are within ``radius`` bits.
 
     The trees are broadcast if they have at most ``max_broadcast_nodes`` nodes, of 16 bytes each.
-    Beyond that, a shuffle brings each shard's trees to just the shards that probe them.
+    Beyond that, a shuffle brings each shard's tree to just the shards that probe it.
     """
     if not 0 <= radius < 32:
         raise ValueError("the radius must be from 0 to 31 bits")
@@ -115,9 +113,9 @@ def link_fingerprints(
     entries = entries.withColumn("shard", F.pmod(F.xxhash64("node"), F.col("shards")))
     shards = materialize(map_groups(entries, ["group", "shard"], _build_shard, _SHARD))
 
-    trees = shards.select("group", F.col("shard").alias("target"), *BKForest._fields)
+    trees = shards.select("group", F.col("shard").alias("target"), *BKTree._fields)
     targets = F.explode(F.sequence(F.lit(0), F.col("shard"))).alias("target")
-    probes = shards.select("group", targets, "probe_buckets", "probes")
+    probes = shards.select("group", targets, F.col("fingerprints").alias("probes"))
     if nodes <= max_broadcast_nodes:
         trees = F.broadcast(trees)
     meetings = probes.join(trees, ["group", "target"])
@@ -169,19 +167,20 @@ def _bucket_masks(radius: int, count: int) -> list[int]:
 
 
 def _build_shard(entries: pa.Table) -> Columns:
-    buckets, nodes = entries["bucket"].to_numpy(), entries["node"].to_numpy()
-    place = entries["group"][0].as_py(), entries["shard"][0].as_py()
-    return [[value] for value in (*place, buckets, nodes, *BKForest.build(buckets, nodes))]
+    nodes = np.unique(entries["node"].to_numpy())
+    # In a scrambled order, near copies do not line up in a long branch.
+    tree = BKTree.build(nodes[scramble(nodes.view(np.uint64)).argsort()])
+    return [[value] for value in (entries["group"][0].as_py(), entries["shard"][0].as_py(), *tree)]
 
 
 def _probe_trees(batches: Iterator[pa.RecordBatch], radius: int) -> Iterator[Columns]:
-    """Search each row's trees for its probes, and thin the matches to a spanning forest."""
+    """Search each row's tree for its probes, and thin the matches to a spanning forest."""
     for batch in batches:
-        for row in zip(*batch.select(["probe_buckets", "probes", *BKForest._fields]).columns):
-            buckets, probes, *trees = (cell.values.to_numpy() for cell in row)
-            forest = BKForest(*trees)
-            nodes = np.union1d(probes, forest.fingerprints)
+        for row in zip(*batch.select(["probes", *BKTree._fields]).columns):
+            probes, *stored = (cell.values.to_numpy() for cell in row)
+            tree = BKTree(*stored)
+            nodes = np.union1d(probes, tree.fingerprints)
             sets = DisjointSets(len(nodes))
-            for sought, found in forest.search(buckets, probes, radius):
+            for sought, found in tree.search(probes, radius):
                 sets.unite(np.searchsorted(nodes, sought), np.searchsorted(nodes, found))
             yield [nodes[places] for places in sets.spanning_links()]

@@ -3,13 +3,14 @@ from __future__ import annotations
 import random
 import re
 from collections import Counter
+from unittest import mock
 
 import numpy as np
 import pytest
 import xxhash
 
 from spanwise.llm import bk_tree, simhash
-from spanwise.llm.bk_tree import BKForest
+from spanwise.llm.bk_tree import BKTree
 from spanwise.llm.simhash import drop_near_duplicates, find_near_duplicates, link_fingerprints
 from tests.llm import texts as made
 from tests.support import bag, settings, table
@@ -63,25 +64,29 @@ def test_fingerprints_and_components_match_their_definition(spark):
 @pytest.mark.parametrize("radius", [0, 2, 5])
 def test_tree_finds_exactly_what_is_within_the_radius(radius):
     values = np.array(crowded_fingerprints(radius))
-    forest = BKForest.build(values[::2] & 1, values[::2])
-    found = Counter(
-        pair for batch in forest.search(values & 3, values, radius) for pair in zip(*batch)
-    )
-    assert found == Counter(
+    batches = BKTree.build(values[::2]).search(values, radius)
+    assert Counter(pair for batch in batches for pair in zip(*batch)) == Counter(
         (probe, stored)
         for probe in values.tolist()
         for stored in values[::2].tolist()
-        if probe & 3 == stored & 1 and distance(probe, stored) <= radius
+        if distance(probe, stored) <= radius
     )
 
 
-def test_tree_search_skips_most_nodes(monkeypatch):
+def test_links_come_from_one_tree_per_shard_that_skips_most_nodes(spark, monkeypatch):
     values = np.random.default_rng(0).integers(-(2**63), 2**63, 4000)
-    forest, compared = BKForest.build(values * 0, values), []
-    hamming = bk_tree.hamming
+    probing = mock.Mock(wraps=simhash.map_partitions)
+    monkeypatch.setattr(simhash, "map_partitions", probing)
+    link_fingerprints(table(spark, zip([*values.tolist(), *(values ^ 3).tolist()]), "node long"), 2)
+    meetings, probe, _ = probing.call_args.args
+    meetings, compared, hamming = meetings.toArrow(), [], bk_tree.hamming
+    sizes = np.array([len(tree) for tree in meetings["fingerprints"]])
+    assert sizes.min() > simhash.SHARD_SIZE / 4
+
     monkeypatch.setattr(bk_tree, "hamming", lambda a, b: compared.append(len(a)) or hamming(a, b))
-    list(forest.search(values[:100] * 0, values[:100], 2))
-    assert sum(compared) < 0.1 * 100 * len(values)
+    links = {frozenset(link) for columns in probe(meetings.to_batches()) for link in zip(*columns)}
+    assert links == {frozenset([value, value ^ 3]) for value in values}
+    assert sum(compared) < 0.1 * (sizes**2).sum()
 
 
 @pytest.mark.parametrize(("most_nodes", "join"), [(10**6, "BroadcastHash"), (0, "SortMerge")])
