@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import uuid
+from contextlib import suppress
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spanwise.functions.columns import col
-from spanwise.plans.scratch import materialize
+from spanwise.plans.scratch import scratch_folder
+from spanwise.sources.files import literal
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -25,14 +30,23 @@ def unused_name(rows: DataFrame, name: str) -> str:
 
 
 def settle(rows: DataFrame) -> DataFrame:
-    """``materialize`` the result of a large shuffle, and free the shuffle's files at once."""
-    settings = rows.sparkSession.conf
-    before = settings.get(_FREE_SHUFFLES)
-    settings.set(_FREE_SHUFFLES, "true")
+    """``materialize`` the result of a large shuffle, and free the shuffle's files at once.
+
+    That takes a setting, so a session of its own does the writing and the caller's is untouched.
+    """
+    spark, view = rows.sparkSession, f"settled_{uuid.uuid4().hex}"
+    own, path = spark.newSession(), f"{scratch_folder(spark)}/rows"
+    for name, value in spark.conf.getAll.items() - own.conf.getAll.items():
+        # A setting of the whole application cannot be set again, and applies anyway.
+        with suppress(AnalysisException):
+            own.conf.set(name, value)
+    own.conf.set(_FREE_SHUFFLES, "true")
+    rows.createGlobalTempView(view)
     try:
-        return materialize(rows)
+        own.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}").write.parquet(path)
     finally:
-        settings.set(_FREE_SHUFFLES, before)
+        spark.catalog.dropGlobalTempView(view)
+    return spark.read.schema(rows.schema).parquet(literal(path))
 
 
 def is_held_out(id_col: str = "doc_id") -> Column:
