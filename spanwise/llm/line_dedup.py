@@ -7,19 +7,22 @@ A bucket's pairs are never listed. First, each member is compared with just the
 which connects most of a crowd of near copies at linear cost. Then only the *strays*, those outside
 their bucket's largest component, are compared with the other members, in panels of bounded size.
 Any pair that this leaves out is connected already, so the components are those of all candidates.
+
+A bucket is *crowded* if its strays exceed one panel, as with the lines of a template. Comparing
+those would be quadratic, so ``prefix_filter`` first deals its lines into much finer buckets.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spanwise.functions.columns import col, computed_once, join_null_safe
@@ -29,6 +32,7 @@ from spanwise.llm.bloom_arrays import suspected, words_of
 from spanwise.llm.components import LINKS, connected_components, with_component
 from spanwise.llm.frames import settle
 from spanwise.llm.minhash import MinHasher, jaccard, jaccard_matrix
+from spanwise.llm.prefix_filter import rare_shingle_buckets
 from spanwise.llm.survivors import row_identity
 from spanwise.llm.tasks import Columns, annotate, map_groups, map_partitions, slices
 from spanwise.plans.scratch import materialize, scratch_folder, scratch_scope, store
@@ -59,7 +63,8 @@ def deduplicate_lines(
     Lines end at line feeds and are compared without their outer white space. Blank lines always
     stay, and one that is shorter than a shingle matches only its exact copies. A null text stays
     null and has no lines. A null id comes last. Repeated rows are one document and get the same
-    answer. Other columns are ignored, and an empty table gives an empty one.
+    answer. A very long line is compared whole, in about 20 bytes of memory a character. Other
+    columns are ignored, and an empty table gives an empty one.
     """
     if not 0 < threshold <= 1 or hasher.recall(threshold) < MIN_RECALL:
         raise ValueError(f"these bands would miss pairs at {threshold}; use more or shorter ones")
@@ -71,14 +76,8 @@ def deduplicate_lines(
         nodes = settle(_distinct_lines(lines, hasher))
         shared = settle(_shared_buckets(nodes, hasher.bands))
         members = settle(_members(nodes, shared, hasher.bands))
-        verify = partial(_verified_links, _texts_of(members, nodes, lines), hasher, threshold)
-
-        others = members.filter("node != pivot")
-        pairs = others.select(F.array("pivot", "node").alias("panel"))
-        around_pivots = connected_components(verify(pairs))
-        panels = _stray_panels(with_component(others, around_pivots), block_lines)
-        components = connected_components(verify(panels).union(around_pivots))
-
+        candidates = _texts_of(members, nodes, lines)
+        components = _link_candidates(members, candidates, hasher, threshold, block_lines)
         removed = settle(_removed_lines(lines, nodes, components))
         removed = store(removed, f"{result_folder}/rows")
 
@@ -174,26 +173,80 @@ def _texts_of(members: DataFrame, nodes: DataFrame, lines: DataFrame) -> DataFra
     return settle(suspects.distinct().join(wanted, "digest").drop("digest"))
 
 
-def _stray_panels(members: DataFrame, block_lines: int) -> DataFrame:
-    """Panels in which each stray meets every other member of its bucket.
-
-    A bucket's strays are dealt over its first blocks and the other members over the rest. A panel
-    is a block of strays with any one other block.
+def _link_candidates(
+    members: DataFrame, texts: DataFrame, hasher: MinHasher, threshold: float, block_lines: int
+) -> DataFrame:
+    """The components of the lines that share a bucket and reach the threshold."""
+    verify = partial(_verified_links, texts, hasher, threshold)
+    components = connected_components(verify(_pairs_with_pivots(members)))
+    others = members.filter("node != pivot").withColumn("is_guest", F.lit(False))
+    others = with_component(others, components)
+    divided = materialize(_divide(others, block_lines))
+    panels = _stray_panels(others, divided.filter(~_is_crowded()))
+
+    if not (crowded := divided.filter(_is_crowded())).isEmpty():
+        crowd = members.join(crowded, "bucket", "left_semi").select("node").distinct()
+        crowd = settle(texts.join(crowd, "node", "left_semi"))
+        finer = settle(rare_shingle_buckets(crowd, hasher, threshold))
+        components, more = _panels_of_crowd(finer, components, verify, block_lines)
+        panels = panels.union(more)
+    return connected_components(verify(panels).union(components))
+
+
+def _panels_of_crowd(
+    members: DataFrame,
+    components: DataFrame,
+    verify: Callable[[DataFrame], DataFrame],
+    block_lines: int,
+) -> tuple[DataFrame, DataFrame]:
+    """The components after trying the pivots of buckets that are still crowded, and all panels."""
+    divided = materialize(_divide(with_component(members, components), block_lines))
+    if not (crowded := divided.filter(_is_crowded())).isEmpty():
+        pairs = _pairs_with_pivots(members.join(crowded, "bucket", "left_semi"))
+        components = connected_components(verify(pairs).union(components))
+        divided = _divide(with_component(members, components), block_lines)
+    return components, _stray_panels(with_component(members, components), divided)
+
+
+def _pairs_with_pivots(members: DataFrame) -> DataFrame:
+    return members.filter("node != pivot").select(F.array("pivot", "node").alias("panel"))
+
+
+def _is_crowded() -> Column:
+    return F.col("stray_blocks") > 1
+
+
+def _divide(members: DataFrame, block_lines: int) -> DataFrame:
+    """For each bucket with strays, its ``main`` component and the blocks that either side fills.
+
+    Guests need not meet each other either, so they are the main side, as null, if they are more.
     """
-    size = F.sum(F.ceil(F.col("length") / _CHARS_PER_LINE)).alias("size")
-    largest = F.max(F.struct("size", "component"))
-    divided = (
-        members.groupBy("bucket", "component")
-        .agg(size)
+    sides = F.when(F.col("is_guest"), F.array("component", F.lit(None)))
+    side = F.explode(sides.otherwise(F.array("component"))).alias("side")
+    size, largest = F.col("size"), F.max(F.struct("size", "side"))
+    strays = F.sum(F.when(F.isnotnull("side"), size)) - largest["size"]
+    return (
+        members.select("bucket", "length", side)
+        .groupBy("bucket", "side")
+        .agg(F.sum(F.ceil(F.col("length") / _CHARS_PER_LINE)).alias("size"))
         .groupBy("bucket")
         .agg(
-            largest["component"].alias("main"),
+            largest["side"].alias("main"),
             F.ceil(largest["size"] / block_lines).alias("main_blocks"),
-            F.ceil((F.sum("size") - largest["size"]) / block_lines).alias("stray_blocks"),
+            F.ceil(strays / block_lines).alias("stray_blocks"),
         )
         .filter("stray_blocks > 0")
     )
-    is_stray, draw = F.col("component") != F.col("main"), F.hash("node")
+
+
+def _stray_panels(members: DataFrame, divided: DataFrame) -> DataFrame:
+    """Panels in which each stray meets every other member of its bucket.
+
+    A bucket's strays are dealt over its first blocks and the other members over the rest. A panel
+    is a block of strays with any one other block.
+    """
+    is_stray = F.coalesce(F.col("component") != F.col("main"), ~F.col("is_guest"))
+    draw = F.hash("node")
     strays, mains = F.col("stray_blocks"), F.col("main_blocks")
     block = F.when(is_stray, F.pmod(draw, strays)).otherwise(strays + F.pmod(draw, mains))
     partners = F.sequence(F.lit(0), F.when(is_stray, strays + mains).otherwise(strays) - 1)

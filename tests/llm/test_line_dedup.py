@@ -3,10 +3,12 @@ from __future__ import annotations
 import random
 from collections import Counter
 from functools import cache
+from itertools import combinations
 
 import numpy as np
 import pytest
 
+from spanwise.llm import line_dedup, prefix_filter
 from spanwise.llm.line_dedup import deduplicate_lines
 from spanwise.llm.minhash import MinHasher, jaccard, jaccard_matrix
 from tests.llm import texts as made
@@ -56,6 +58,52 @@ def test_first_line_of_each_component_stays(spark, block_lines):
     assert made.by_id(found, "text", "n_lines", "n_removed", "removed_lines") == expected
 
 
+def templated(rng: random.Random, filling: int) -> str:
+    code = "".join(rng.choices("abcdefghijklmnopqrstuvwxyz0123456789", k=filling))
+    return f"Thank you for your order, whose number is {code}, and please visit our shop again soon"
+
+
+def test_templated_lines_around_the_threshold_get_the_components_of_all_pairs(spark):
+    rng = random.Random(8)
+    lines = [templated(rng, rng.randint(1, 14)) for _ in range(500)]
+    lines += [edited(rng, line, 1) for line in lines[:150]]
+    first = made.least_reachable(range(650), lambda a, b: similarity(lines[a], lines[b]) >= 0.8)
+    assert 200 < len(set(first.values())) < 500
+    found = deduplicate_lines(made.documents(spark, lines), block_lines=8)
+    assert made.by_id(found, "n_removed") == {n: int(n != least) for n, least in first.items()}
+
+
+def test_work_on_templated_lines_grows_with_their_number(spark, monkeypatch):
+    verify, compared = line_dedup._verified_links, []
+
+    def counted(*arguments):
+        pairs = "ifnull(sum(size(panel) * (size(panel) - 1) / 2), 0)"
+        compared[-1] += arguments[-1].distinct().selectExpr(pairs).first()[0]
+        return verify(*arguments)
+
+    monkeypatch.setattr(line_dedup, "_verified_links", counted)
+    rng = random.Random(9)
+    for count in (1500, 3000):
+        compared.append(0)
+        lines = [templated(rng, 10) for _ in range(count)]
+        deduplicate_lines(made.documents(spark, lines), block_lines=16)
+    assert compared[1] <= 2.5 * compared[0] and compared[1] <= 25 * 3000
+
+
+@pytest.mark.parametrize("threshold", [0.5, 0.8, 1.0])
+def test_similar_sets_share_a_rare_shingle_whatever_is_taken_for_rare(threshold):
+    rng = np.random.default_rng(10)
+    sets = [np.unique(rng.integers(12, size=rng.integers(1, 25)).astype("u8")) for _ in range(300)]
+    counts = rng.integers(2, 5, 1 << prefix_filter.COUNTER_BITS).astype(np.uint32)
+    reaches = [{} for _ in sets]
+    for owner, shingle, _, reach in zip(*prefix_filter.rarest_shingles(sets, counts, threshold)):
+        reaches[owner][shingle] = reach
+    for (one, here), (other, there) in combinations(zip(sets, reaches), 2):
+        if jaccard(one, other) >= threshold:
+            shared = here.keys() & there.keys()
+            assert any(here[it] >= len(other) and there[it] >= len(one) for it in shared)
+
+
 @pytest.mark.parametrize("length", [75, 140, 700, 4000])
 def test_bands_find_pairs_at_the_threshold(length):
     rng, hasher = random.Random(length), MinHasher()
