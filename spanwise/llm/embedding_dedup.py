@@ -35,10 +35,11 @@ def find_similar_vectors(
     """
     if not -1 <= threshold <= 1:
         raise ValueError("a cosine lies between -1 and 1")
+    is_single = embeddings.select(col(vector_col)).dtypes[0][1] == "array<float>"
     rows = embeddings.select(
         col(id_col).alias("id"),
         (col(label_col).cast("string") if label_col else F.lit("")).alias("label"),
-        col(vector_col).cast("array<double>").alias("vector"),
+        col(vector_col).cast("array<float>" if is_single else "array<double>").alias("vector"),
     )
     is_usable = (
         F.col("label").isNotNull()

@@ -8,7 +8,10 @@ then fills a small box, and two intervals whose boxes are over epsilon apart hol
 The join starts with the whole sequence against itself, and divides the intervals that it cannot
 rule out. Down to *stretches* of a bounded size that is done by Spark, on the boxes alone. Each pair
 of stretches that remains goes to a task, which divides on until a matrix product settles the rest.
-The sequence is stored as *blocks*, a few to a stretch, which keeps the shuffled rows small.
+The sequence is stored as *blocks*, many to a stretch, which keeps the shuffled rows small.
+
+A stretch is copied once for each partner, so it is as large as a task's memory comfortably allows,
+and its vectors travel as they were given. Only the task widens and normalizes them.
 """
 
 from __future__ import annotations
@@ -37,6 +40,7 @@ from spanwise.llm.tasks import (
     map_partitions,
     slices,
 )
+from spanwise.plans.scans import running_sum, timelines
 from spanwise.plans.scratch import materialize
 
 AXES = 16
@@ -44,12 +48,12 @@ BLOCK_VALUES = 1 << 17
 SAMPLE_SIZE = 2048
 
 _FAN_OUT = 64
-_BLOCKS_PER_STRETCH = 8
-_LEAF_SIZE = 128
+_BLOCKS_PER_STRETCH = 32
+_LEAF_SIZE = 256
 _ROUNDING_SLACK = 1e-12
 _BLOCK = (
     "group string, low array<double>, high array<double>, "
-    "nodes binary, copies binary, units binary"
+    "n_values long, nodes binary, copies binary, vectors binary"
 )
 
 
@@ -63,11 +67,12 @@ class Stretch(NamedTuple):
 
     @classmethod
     def load(cls, blocks: pa.Table, axes: np.ndarray) -> Stretch:
-        def joined(name: str, dtype: type) -> np.ndarray:
+        def joined(name: str, dtype: str) -> np.ndarray:
             return np.frombuffer(b"".join(blocks[name].to_pylist()), dtype)
 
-        nodes, copies = joined("nodes", np.int64), joined("copies", np.int64)
-        units = joined("units", np.float64).reshape(len(nodes), -1)
+        nodes, copies = joined("nodes", "i8"), joined("copies", "i8")
+        width = blocks["vectors"][0].as_buffer().size // blocks["n_values"][0].as_py()
+        units = _normalized(joined("vectors", f"f{width}").reshape(len(nodes), -1))
         return cls(nodes, copies, units, _project(units, axes))
 
 
@@ -80,21 +85,27 @@ def grid_join(
     """Find all pairs of one ``group`` whose ``vector`` has a cosine of at least ``threshold``.
 
     ``vectors`` is a stored table with a unique ``node``, its number of ``copies``, and finite,
-    non-zero vectors that have one length per group. The pairs are not listed. The result has enough
-    ``LINKS`` to connect them, and ``partners``, which adds up to the copies that a node matches.
+    non-zero vectors of floats or doubles, of one length per group. The pairs are not listed. The
+    result has enough ``LINKS`` to connect them, and ``partners``, which adds up to the copies that
+    a node matches.
 
     The axes are fitted on ``sample_size`` vectors, and a block holds ``block_values`` numbers.
-    Neither changes which pairs are found.
+    Neither changes which pairs are found. A task holds two stretches, by default of 32 MB each.
     """
     epsilon = math.sqrt(2 - 2 * threshold + _ROUNDING_SLACK)
     axes = _principal_axes(vectors, sample_size)
-    blocks, positions = _sorted_blocks(vectors, axes, epsilon, block_values)
-    stretches = materialize(_intervals(blocks, _BLOCKS_PER_STRETCH))
-    pairs = near_intervals(stretches, math.ceil(positions / _BLOCKS_PER_STRETCH), epsilon)
-
-    needed = pairs.withColumn("stretch", F.explode(F.array_distinct(F.array("left", "right"))))
-    stored = blocks.withColumn("stretch", F.expr(f"position div {_BLOCKS_PER_STRETCH}"))
-    supplied = needed.join(stored.drop("low", "high"), ["group", "stretch"])
+    blocks = _sorted_blocks(vectors, axes, epsilon, block_values)
+    outlines = blocks.select("group", "number", "n_values", "low", "high")
+    in_order = timelines(outlines, ["group"], [F.col("number")], unique=True)
+    stretch = F.expr(f"(filled - n_values) div {block_values * _BLOCKS_PER_STRETCH}")
+    outlines = in_order.scan(filled=running_sum(F.col("n_values"))).rows
+    outlines = materialize(outlines.withColumn("position", stretch))
+    most_stretches = (outlines.agg(F.max("position")).first()[0] or 0) + 1
+    pairs = near_intervals(materialize(_intervals(outlines, 1)), most_stretches, epsilon)
+
+    needed = pairs.withColumn("position", F.explode(F.array_distinct(F.array("left", "right"))))
+    needed = needed.join(outlines.select("group", "position", "number"), ["group", "position"])
+    supplied = materialize(needed).join(blocks.drop("group", "low", "high"), "number")
     join = partial(_join_stretches, axes=axes, threshold=threshold, epsilon=epsilon)
     return map_groups(supplied, ["group", "left", "right"], join, f"{LINKS}, partners long")
 
@@ -156,8 +167,8 @@ def _principal_axes(vectors: DataFrame, sample_size: int) -> np.ndarray:
 
 def _sorted_blocks(
     vectors: DataFrame, axes: np.ndarray, epsilon: float, block_values: int
-) -> tuple[DataFrame, int]:
-    """The sequence in blocks, each with its box and ``position``, and a bound on the positions."""
+) -> DataFrame:
+    """The stored sequence in blocks, each with its box and a ``number`` that ascends."""
 
     def cells(lists: pa.Array) -> Columns:
         alike = _runs(pc.list_value_length(lists))
@@ -169,13 +180,7 @@ def _sorted_blocks(
     ordered = placed.repartitionByRange(*order).sortWithinPartitions(*order)
     cut = partial(_cut_blocks, axes=axes, block_values=block_values)
     blocks = map_partitions(ordered.select("group", "node", "copies", "vector"), cut, _BLOCK)
-
-    # A generated id has its partition in the bits from 33 up, and its row number below them.
-    blocks = materialize(blocks.withColumn("number", F.monotonically_increasing_id()))
-    partition, row = F.shiftright("number", 33), F.col("number") % (1 << 33)
-    greatest = blocks.agg(F.max(partition), F.max(row)).first()
-    partitions, rows = ((number or 0) + 1 for number in greatest)
-    return blocks.withColumn("position", partition * rows + row), partitions * rows
+    return materialize(blocks.withColumn("number", F.monotonically_increasing_id()))
 
 
 def _cut_blocks(
@@ -183,11 +188,11 @@ def _cut_blocks(
 ) -> Iterator[Columns]:
     for members in (batch[run] for batch in batches for run in _runs(batch["group"])):
         for block in (members[part] for part in slices(members["vector"], block_values)):
-            units = _units(block["vector"])
-            places = _project(units, axes)
-            arrays = block["node"].to_numpy(), block["copies"].to_numpy(), units
+            given = as_matrix(block["vector"])
+            places = _project(_normalized(given), axes)
+            arrays = block["node"].to_numpy(), block["copies"].to_numpy(), given
             box = [places.min(axis=0)], [places.max(axis=0)]
-            yield block["group"][:1], *box, *([array.tobytes()] for array in arrays)
+            yield block["group"][:1], *box, [given.size], *([it.tobytes()] for it in arrays)
 
 
 def _intervals(boxes: DataFrame, span: int) -> DataFrame:
@@ -210,8 +215,8 @@ def _join_stretches(
     blocks: pa.Table, axes: np.ndarray, threshold: float, epsilon: float
 ) -> Columns:
     """Join the one stretch that the blocks make with itself, or the two with each other."""
-    blocks = blocks.sort_by("position")
-    sides = [Stretch.load(blocks[run], axes) for run in _runs(blocks["stretch"].combine_chunks())]
+    blocks = blocks.sort_by("number")
+    sides = [Stretch.load(blocks[run], axes) for run in _runs(blocks["position"].combine_chunks())]
     left, right, nodes = sides[0], sides[-1], np.concatenate([side.nodes for side in sides])
     first_right = len(nodes) - len(right.nodes)
     sets, partners = DisjointSets(len(nodes)), np.zeros(len(nodes), np.int64)
@@ -224,10 +229,15 @@ def _join_stretches(
 
 
 def _units(lists: pa.Array) -> np.ndarray:
+    return _normalized(as_matrix(lists))
+
+
+def _normalized(vectors: np.ndarray) -> np.ndarray:
     """Vectors of length one. Scaling by the largest component first avoids overflow."""
-    matrix = as_matrix(lists).astype(np.float64)
-    matrix /= np.abs(matrix).max(axis=1, keepdims=True)
-    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+    matrix = vectors.astype(np.float64)
+    matrix /= np.abs(vectors).max(axis=1, keepdims=True)
+    matrix /= np.sqrt(np.einsum("ij,ij->i", matrix, matrix))[:, None]
+    return matrix
 
 
 def _project(units: np.ndarray, axes: np.ndarray) -> np.ndarray:

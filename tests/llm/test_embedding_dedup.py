@@ -2,10 +2,12 @@ from __future__ import annotations
 
 import math
 from collections import Counter
+from unittest import mock
 
 import numpy as np
 import pytest
 
+from spanwise.llm import grid_join
 from spanwise.llm.embedding_dedup import find_similar_vectors
 from spanwise.llm.grid_join import AXES, Stretch, close_pairs, near_intervals
 from tests.llm.texts import by_id, least_reachable, with_clashing_columns
@@ -14,24 +16,38 @@ from tests.support import bag, table
 VECTORS = "vec_id bigint, embedding array<double>, label int"
 
 
-@pytest.mark.parametrize(("dimensions", "block_values"), [(3, 3), (24, 48), (24, 1 << 17)])
-def test_links_are_those_of_all_pairs(spark, dimensions, block_values):
+@pytest.mark.parametrize(
+    ("dimensions", "block_values", "kind"),
+    [(3, 1, "double"), (24, 48, "float"), (24, 1 << 17, "double")],
+)
+def test_links_are_those_of_all_pairs(spark, dimensions, block_values, kind):
     rng = np.random.default_rng(dimensions)
     centres = rng.normal(size=(12, dimensions))
     points = centres[rng.integers(12, size=500)] + rng.normal(size=(500, dimensions)) * 0.15
     points = np.vstack([points, points[[0] * 150], points[:20] * 3])
+    points = points.astype(np.float32).astype(float) if kind == "float" else points
     labels = rng.choice(3, len(points), p=[0.7, 0.2, 0.1])
     units = points / np.linalg.norm(points, axis=1, keepdims=True)
     linked = (units @ units.T >= 0.98) & (labels[:, None] == labels)
     least = least_reachable(range(len(points)), lambda *pair: linked[pair])
 
     rows = table(spark, zip(range(len(points)), points.tolist(), labels.tolist()), VECTORS)
+    rows = rows.withColumn("embedding", rows["embedding"].cast(f"array<{kind}>"))
     found = find_similar_vectors(rows, block_values=block_values, sample_size=50)
     assert by_id(found, "n_links", "component_id", "kept") == {
         n: (linked[n].sum() - 1, first, n == first) for n, first in least.items()
     }
 
 
+def test_floats_travel_as_floats_and_once_if_their_label_fits_a_stretch(spark, monkeypatch):
+    joining = mock.Mock(wraps=grid_join.map_groups)
+    monkeypatch.setattr(grid_join, "map_groups", joining)
+    vector = "transform(sequence(1, 64), n -> float(hash(id, n))) AS embedding"
+    find_similar_vectors(spark.range(6000).selectExpr("id AS vec_id", vector, "id % 2 AS label"))
+    supplied = joining.call_args.args[0]
+    assert supplied.selectExpr("sum(length(vectors))").first()[0] == 6000 * 64 * 4
+
+
 def test_distant_stretches_are_never_paired(spark):
     rest = [0.0] * (AXES - 1)
     boxes = [("g", n, [n * 0.15, *rest], [n * 0.15 + 0.12, *rest]) for n in range(600)]
