@@ -32,7 +32,7 @@ class BloomFilter:
     @classmethod
     def of_all(cls, rows: DataFrame, hashed: Column, max_words: int = MAX_WORDS) -> BloomFilter:
         """A filter that holds the hash of every row. ``rows`` is read twice."""
-        return cls._of_cells(_cells(rows, hashed), rows.count() * BITS_PER_HASH, max_words)
+        return cls._of_patterns(_patterns(rows, hashed), rows.count(), max_words)
 
     @classmethod
     def of_repeated(
@@ -40,46 +40,46 @@ class BloomFilter:
     ) -> BloomFilter:
         """A filter that holds every hash that occurs in more than one row.
 
-        The hashes go into a counting filter, which grows with the input and stays distributed.
-        Tasks add up their own hits first, so a frequent hash is no hot key. The cells that were
-        hit twice are then folded into the filter that is broadcast.
+        The hashes go into a counting filter, which grows with the input and stays distributed. A
+        counter stands for a word with one pattern of bits, and tasks add up their own hits first.
+        So a task sends one record per distinct hash at most, and a frequent hash is no hot key. The
+        patterns that were hit twice are then folded into the filter that is broadcast.
         """
         counting_words = _power_of_two(rows.count())
-        hits = _cells(rows, hashed).withColumn("word", F.col("word") % counting_words)
-        twice = materialize(hits.groupBy("word", "bit").count().filter("count > 1").drop("count"))
-        return cls._of_cells(twice, twice.count(), min(max_words, counting_words))
+        hits = _patterns(rows, hashed).withColumn("word", F.col("word") % counting_words)
+        twice = materialize(hits.groupBy("word", "bits").count().filter("count > 1").drop("count"))
+        return cls._of_patterns(twice, twice.count(), min(max_words, counting_words))
 
     @classmethod
-    def _of_cells(cls, cells: DataFrame, count: int, max_words: int) -> BloomFilter:
-        size = min(_power_of_two(count // _SET_BITS_PER_WORD), _power_of_two(max_words + 1) // 2)
-        by_word = cells.groupBy((F.col("word") % size).alias("word"))
-        return cls(by_word.agg(F.bit_or(_mask(F.col("bit"))).alias("bits")), size)
+    def _of_patterns(cls, patterns: DataFrame, count: int, max_words: int) -> BloomFilter:
+        wanted = _power_of_two(count * BITS_PER_HASH // _SET_BITS_PER_WORD)
+        size = min(wanted, _power_of_two(max_words + 1) // 2)
+        by_word = patterns.groupBy((F.col("word") % size).alias("word"))
+        return cls(by_word.agg(F.bit_or("bits").alias("bits")), size)
 
     def split(self, rows: DataFrame, hashed: Column) -> tuple[DataFrame, DataFrame]:
         """The rows whose hash may be in the filter, and the others. Neither are shuffled."""
         word, bits = unused_name(rows, "word"), unused_name(rows, "bits")
         words = F.broadcast(self.words.toDF(word, bits))
         probed = rows.join(words, _word(hashed) % self.size == F.col(word), "left")
-        wanted = reduce(lambda one, other: one.bitwiseOR(other), map(_mask, _bits(hashed)))
+        wanted = _bits(hashed)
         found = F.coalesce(F.col(bits), F.lit(0)).bitwiseAND(wanted).eqNullSafe(wanted)
         return probed.filter(found).drop(word, bits), probed.filter(~found).drop(word, bits)
 
 
-def _cells(rows: DataFrame, hashed: Column) -> DataFrame:
-    return rows.select(_word(hashed).alias("word"), F.explode(F.array(_bits(hashed))).alias("bit"))
+def _patterns(rows: DataFrame, hashed: Column) -> DataFrame:
+    return rows.select(_word(hashed).alias("word"), _bits(hashed).alias("bits"))
 
 
 def _word(hashed: Column) -> Column:
     return F.shiftrightunsigned(hashed, 6 * BITS_PER_HASH)
 
 
-def _bits(hashed: Column) -> list[Column]:
+def _bits(hashed: Column) -> Column:
     shifted = (F.shiftrightunsigned(hashed, 6 * place) for place in range(BITS_PER_HASH))
-    return [value.bitwiseAND(63).cast("int") for value in shifted]
-
-
-def _mask(bit: Column) -> Column:
-    return F.call_function("shiftleft", F.lit(1).cast("long"), bit)
+    places = (value.bitwiseAND(63).cast("int") for value in shifted)
+    masks = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
+    return reduce(lambda one, other: one.bitwiseOR(other), masks)
 
 
 def _power_of_two(at_least: int) -> int:

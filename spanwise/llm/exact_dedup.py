@@ -32,8 +32,8 @@ def find_exact_duplicates(
     ``group_size``, ``kept`` and ``text_sha256``, the digest of the normalized text.
 
     A null text is empty. A null id is kept only if its group has no other. Repeated rows each
-    count in ``group_size`` and get the same answer. Other columns are ignored, and an empty table
-    gives an empty one.
+    count in ``group_size`` and get the same answer. A very long text is hashed whole where it is
+    read, and never shuffled. Other columns are ignored, and an empty table gives an empty one.
     """
     return _groups(docs, id_col, text_col, max_filter_words).select(
         F.col("id").alias(id_col),
