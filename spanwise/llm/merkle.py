@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spanwise.functions.columns import col, cols, refuse_columns
-from spanwise.plans.scans import following, running_sum, timelines
+from spanwise.plans.scans import following, presliced_timelines, running_sum
 from spanwise.plans.scratch import materialize
 
 PROOF = "array<struct<before: array<string>, after: array<string>>>"
@@ -112,7 +112,11 @@ def proof_digest(proof: Column) -> Column:
 
 def _roll_up(leaves: DataFrame, order: Sequence[Column], shape: TreeShape) -> list[DataFrame]:
     """The stored blocks of each tier from the bottom up. The last has one block per ``tree``."""
-    ranked = timelines(leaves, ["tree"], order).scan(
+    # Ranges of about equal size split a large tree, and its origin splits a run of equal leaves.
+    ranges = leaves.withColumn("origin", F.spark_partition_id())
+    ranges = ranges.repartitionByRange("tree", *order, "origin")
+    ranges = materialize(ranges.select("tree", "node", F.spark_partition_id().alias("range")))
+    ranked = presliced_timelines(ranges, ["tree"], F.col("range"), order).scan(
         rank=running_sum(F.lit(1)), more=following(F.lit(True))
     )
     place = (F.col("rank") - 1).alias("position"), F.isnull("more").alias("is_last")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from spanwise.llm.merkle import TreeShape, build_manifest, leaf_hash, proof_digest, verify_leaves
 from tests.brute_force import nulls_first
 from tests.llm import texts as made
-from tests.support import bag, table
+from tests.support import bag, settings, table
 
 ROWS = "doc_id bigint, source string, text string"
 FIELDS = ["doc_id", "source", "text"]
@@ -53,8 +53,9 @@ def digested(manifest) -> Counter:
     return bag(manifest.withColumn("proof", proof_digest(F.col("proof"))))
 
 
+@pytest.mark.parametrize("is_one_range", ["true", "false"])
 @pytest.mark.parametrize("shape", [TreeShape(), TreeShape(3, 2), TreeShape(2, 3)])
-def test_proofs_are_those_of_the_plain_tree(spark, either_plan, shape):
+def test_proofs_are_those_of_the_plain_tree(spark, shape, is_one_range):
     rng = random.Random(41)
     sizes = {"hot": 244, None: 3, "": 1, "B": 2, "a": 4, "é": 9, "￿": 10, "\U0001f642": 28}
     rows = [
@@ -64,7 +65,8 @@ def test_proofs_are_those_of_the_plain_tree(spark, either_plan, shape):
     ]
     rows += [(None, "a", "no id"), *[(7, "hot", "repeated")] * 70]
     docs = made.with_clashing_columns(table(spark, rows, ROWS))
-    manifest = build_manifest(docs, FIELDS, shape=shape)
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": is_one_range}):
+        manifest = build_manifest(docs, FIELDS, shape=shape)
     assert digested(manifest) == plain_manifest(rows, shape.fan_out)
     assert verify_leaves(manifest, F.col("leaf")).filter("NOT verified").isEmpty()
 
