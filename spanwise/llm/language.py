@@ -5,7 +5,7 @@ no weight. A slice of texts is a sparse matrix with a row per text and a one for
 compressed-row form. Scoring multiplies it by the broadcast matrix of log-probabilities.
 
 The posterior only compares the known languages, and is near 1 even for a text in none of them. So
-each prediction also has a *fit*: how many of the text's longest n-grams are usual in that language.
+each text also gets a *fit*: the greatest share of its longest n-grams that is usual in one of them.
 """
 
 from __future__ import annotations
@@ -115,7 +115,7 @@ class LanguageModel:
 
         best = joint.argmax(axis=0)
         posterior = 1 / np.exp(joint - joint.max(axis=0)).sum(axis=0)
-        credited = usual[best, np.arange(len(texts))] / self.usual_share[best] + _BENEFIT_OF_DOUBT
+        credited = (usual / self.usual_share[:, None]).max(axis=0) + _BENEFIT_OF_DOUBT
         fit = np.minimum(credited / (longest + _BENEFIT_OF_DOUBT), 1)
         has_letter = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
         names = np.where(has_letter, np.array(self.languages, object)[best], UNDETERMINED)
@@ -171,11 +171,13 @@ def identify_language(
 ) -> DataFrame:
     """Add each whole text's likeliest language, its posterior probability and its fit.
 
-    The fit is near 1 for a text of that language, and under one half for another script or random
-    letters. A text that is null or has no letter gets ``und`` and zeros, as does every text if the
-    model knows no language. A very long one is read in windows, which changes no count. Of equally
-    likely languages, the first in sort order wins. Repeated rows get the same answer, and an empty
-    table stays empty. An input column with the name of an added one is replaced.
+    The fit is near 1 for a text of any known language, and under one half for another script or
+    random letters.
+
+    A text that is null or has no letter gets ``und`` and zeros, as does every text if the model
+    knows no language. A very long one is read in windows, which changes no count. Of equally likely
+    languages, the first in sort order wins. Repeated rows get the same answer, and an empty table
+    stays empty. An input column with the name of an added one is replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
