@@ -10,6 +10,7 @@ which the overall best path enters and leaves are then handed back down to each
 
 from __future__ import annotations
 
+from dataclasses import astuple
 from functools import lru_cache, partial
 
 import pyarrow as pa
@@ -39,7 +40,7 @@ from spanwise.llm.turn_edits import (
     layers_of,
     resulting_turns,
 )
-from spanwise.plans.scans import Timelines, previous, timelines
+from spanwise.plans.scans import Timelines, previous, running_sum, timelines
 from spanwise.plans.scratch import materialize
 
 COUNTS = ("gaps", "blank", "duplicate", "truncated", "illegal", "cost")
@@ -95,6 +96,17 @@ def repair_conversations(
     )
 
 
+def repaired_turns(repaired: DataFrame, columns: TurnColumns = TurnColumns()) -> DataFrame:
+    """The result of ``repair_conversations`` as a row per turn again, numbered anew from 0."""
+    parts = timelines(repaired, [columns.conversation], [F.col("part")], unique=True)
+    turns = parts.scan(__until=running_sum(F.size("turns"))).rows.select(
+        col(columns.conversation).alias("id"),
+        (F.col("__until") - F.size("turns")).alias("first"),
+        F.posexplode("turns").alias("place", "kept"),
+    )
+    return turns.selectExpr("id", "first + place", "kept.role", "kept.text").toDF(*astuple(columns))
+
+
 def repair_report(
     repaired: DataFrame, expected: DataFrame | None = None, id_col: str = "conv_id"
 ) -> DataFrame:

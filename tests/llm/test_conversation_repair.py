@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from functools import cache
 from hashlib import sha256
@@ -12,13 +12,13 @@ from itertools import pairwise, product
 
 import pytest
 
-from spanwise.llm.conversation_repair import repair_conversations, repair_report
+from spanwise.llm.conversation_repair import repair_conversations, repair_report, repaired_turns
 from spanwise.llm.conversations import PartSize, TurnColumns
 from spanwise.llm.edit_lattice import Edge, cheapest_path, contract
 from spanwise.llm.turn_edits import CLOSE, END, START, EditCosts, layers_of
 from tests.brute_force import nulls_first
 from tests.llm import texts as made
-from tests.support import table
+from tests.support import bag, table
 
 SOUND_ROLES = re.compile("(s?(ua)+)?")
 COSTS = [EditCosts(), EditCosts(1, 1, 1, 1), EditCosts(5, 9, 1, 0), EditCosts(0, 0, 2, 0)]
@@ -173,6 +173,9 @@ def test_repaired_turns_keep_their_numbers_and_texts(spark):
         (4, "user", "Hm."),
         (None, "assistant", ""),
     ]
+    rows = repaired_turns(parts, columns)
+    assert rows.columns == turns.columns
+    assert bag(rows.select("n", "r")) == Counter(enumerate(["system", *["user", "assistant"] * 2]))
     assert repair_report(parts, turns, "a.b").first()[:8] == ("c", 1, 0, 0, 0, 1, 2, "KIKKI")
 
 
