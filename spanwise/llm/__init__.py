@@ -3,10 +3,11 @@
 Nothing else in the library depends on this package. Its operators come in two kinds:
 
 - Those that judge each text by itself (``secrets``, ``language``, ``quality``, ``toxicity`` and
-  ``bpe``) return their input with columns added. An input column that has the name of an added one
-  is replaced, and no text is shuffled.
-- Those that compare rows (``exact_dedup``, ``simhash``, ``line_dedup``, ``embedding_dedup``,
-  ``packing``) read only the columns that they are told to, and return a table of their own.
+  ``bpe``) return their input with columns added, whose names the caller may choose. An input column
+  that has such a name is replaced, and no text is shuffled.
+- Those that combine rows (``exact_dedup``, ``simhash``, ``line_dedup``, ``embedding_dedup``,
+  ``packing``, ``merkle``, ``chat_format``, ``conversation_repair``) read only the columns that they
+  are told to, and return a table of their own.
 
 Intermediate results are written below ``spark.checkpoint.dir``, so calling an operator runs jobs
 right away, and the loss of an executor costs only the step that is under way.
