@@ -47,7 +47,8 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of texts that differ only in white space, keep one row, that with the smallest id.
 
-    A null text is a copy of an empty one, and a null id comes last.
+    A null text is a copy of an empty one, and a null id comes last. A repeated row stays once, and
+    a very long text is compared whole.
     """
     return drop_exact_duplicates(docs)
 
@@ -55,13 +56,18 @@ def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of texts linked by 2 bits or fewer, keep one row, that with the smallest id.
 
-    Null and blank texts form one group, and a null id comes last.
+    Null and blank texts form one group, and a null id comes last. A repeated row stays once. A very
+    long text counts whole, and takes about 9 bytes of memory a character.
     """
     return drop_near_duplicates(docs, shingle_words=3, max_distance=2)
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Redact every secret and bring ``n_chars`` up to date. All rows stay, and null stays null."""
+    """Redact every secret, overlapping ones as one, and bring ``n_chars`` up to date.
+
+    All rows stay, repeated ones too. A null or empty text is unchanged, and a very long one is
+    scanned whole.
+    """
     redacted = redact_secrets(docs, fit_thresholds(docs))
     if "n_chars" not in docs.columns:
         return redacted
