@@ -114,7 +114,7 @@ def stream_csv_repair(spark: SparkSession, data_dir: str) -> DataFrame:
         for name in names[delivery::BATCHES]:
             (source / name).move_to(inbox / name)
         drain(watcher)
-    return with_archived_names(ledger.read())
+    return with_archived_names(ledger.read(), data_dir)
 
 
 STREAM_CSV_REPAIR_SQL = f"""

@@ -38,8 +38,9 @@ def read_csv_records(spark: SparkSession, paths: list[str]) -> DataFrame:
     # One job names the files to stream, and adds a null if any small file is compressed.
     streamed = files.where(is_streamed).select(file["file_path"])
     if others := streamed.union(packed.select(F.lit(None)).distinct()).collect():
+        uris = [uri for (uri,) in others if uri]
         # Stored once, the lines keep their places and each later step reads only what it needs.
-        lines = store_lines(packed, [uri for (uri,) in others if uri], _with_quoting)
+        lines = store_lines(packed.where(F.lit(len(uris) < len(others))), uris, _with_quoting)
         present = lines.select("path").distinct()
         damaged, empty = lines.where(F.isnotnull("damage")), streamed.subtract(present)
         records = (

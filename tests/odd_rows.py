@@ -91,6 +91,9 @@ def _odd_lines(rng: random.Random) -> list[dict]:
         "blank.csv": "",
         "plain.csv.gz": "ID,Data,Note,From,To",
         "upload._COPYING_": "ID,Data,Note,From,To",
+        "": "ID,Data,Note,From,To",
+        "ü" * 25: "ID,Data,Note,From,To",
+        "too long " * 40: "ID,Data,Note,From,To",
     }
     lines = []
     for name, header in headers.items():
