@@ -56,8 +56,8 @@ CrowdedPlan = Callable[[DataFrame, Slices], DataFrame]
 _ZOOM, _CROWDED_ZOOM = 16, 7
 # An overlay costs about as much per row as this many plain windows.
 _EFFORT = 4
-# Copying this many rows into a slice is cheaper than another plan, however small slices are.
-_FEW_COPIES = 128
+# A key is crowded if more rows than this are valid at one of its cuts.
+_CROWD = 128
 
 # The number of the bound at which a row stops. In a fragment, FIRST and LAST count segments.
 _STOP_NO = "__stop_no"
@@ -101,7 +101,7 @@ def overlay(
     The result has the keys, the ``keep`` columns and the bounds: one row for each maximal stretch
     over which the same ``keep`` values survive. Equal rows count once and rows that hold no time
     are ignored. For ``source`` see ``find_slices``. The plan ``if_crowded`` takes over the
-    oversized keys if more rows span some slice than it should hold.
+    oversized keys if very many of their rows are valid at once.
     """
     ranges = {START: spec.start, STOP: spec.after(history, spec.end)}
     rows = history.where(spec.holds_time).withColumns(ranges)
@@ -137,8 +137,7 @@ def _overlay_in_slices(
     rows: DataFrame, slices: Slices, rule: Rule, keep: Sequence[str], if_crowded: CrowdedPlan | None
 ) -> DataFrame:
     group, located = [SLICE, *slices.by], materialize(locate_ranges(rows, slices))
-    room = max(slices.sizes.rows_per_slice, _FEW_COPIES)
-    if if_crowded and slices.most_copies(located, F.col(FIRST), F.col(LAST)) > room:
+    if if_crowded and slices.most_copies(located, F.col(FIRST), F.col(TAIL)) > _CROWD:
         return _join_across_cuts(if_crowded(located, slices), slices, keep)
 
     ends = ends_of(located)
