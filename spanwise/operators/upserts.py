@@ -84,17 +84,23 @@ def advance_open_rows(
 
     seen = materialize(stretches(snapshots, snapshot_spec).scan(__later=previous(F.lit(1))).rows)
     firsts, laters = seen.where(F.isnull("__later")), seen.where(F.isnotnull("__later"))
-    open_states = history.where(is_open).select(*cols(state)).distinct()
-    opened = join_null_safe(firsts, open_states, state, "left_anti").unionByName(laters)
 
-    # An open row lasts until the first snapshot, or through the first stretch if that confirms it.
+    # A key is unchanged if all of its open rows agree with its one and only stretch.
     verdicts = firsts.select(*cols(keys), payload.alias("__seen"), FIRST_AT, NEXT_AT)
-    replaced_at = F.when(payload == F.col("__seen"), F.col(NEXT_AT)).otherwise(F.col(FIRST_AT))
-    only_state = F.when(F.count("*") == 1, F.max(payload)).alias("__open")
-    stands = F.col("__open").eqNullSafe(F.col("__seen")) & F.isnull(NEXT_AT)
-    open_now = open_states.groupBy(*cols(keys)).agg(only_state)
-    changed = join_null_safe(verdicts, open_now, keys, "left").where(~stands)
+    open_rows = history.where(is_open).select(*cols(keys), payload.alias("__open"))
+    agrees = F.col("__open") == F.col("__seen")
+    changed = materialize(
+        join_null_safe(open_rows, verdicts, keys)
+        .unionByName(verdicts, allowMissingColumns=True)
+        .groupBy(*cols(verdicts.columns))
+        .agg(F.count_if(agrees).alias("__agreeing"), F.count_if(~agrees).alias("__differing"))
+        .where(F.expr("__agreeing = 0 OR __differing > 0") | F.isnotnull(NEXT_AT))
+    )
+    unconfirmed = changed.where("__agreeing = 0").select("*", "__seen.*")
+    opened = unconfirmed.unionByName(laters, allowMissingColumns=True)
 
+    # An open row lasts until the first snapshot, or through the first stretch if that confirms it.
+    replaced_at = F.when(payload == F.col("__seen"), F.col(NEXT_AT)).otherwise(F.col(FIRST_AT))
     closed_end = F.coalesce(F.when(is_open, spec.before(history, replaced_at)), spec.end)
     old_rows = join_null_safe(history, changed, keys).withColumn(spec.valid_to, closed_end)
     new_rows = opened.withColumns(
