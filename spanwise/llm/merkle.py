@@ -15,11 +15,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spanwise.functions.columns import col, cols, refuse_columns
-from spanwise.plans.scans import following, presliced_timelines, running_sum
+from spanwise.plans.scans import earlier, so_far
 from spanwise.plans.scratch import materialize
 
 PROOF = "array<struct<before: array<string>, after: array<string>>>"
@@ -112,15 +112,7 @@ def proof_digest(proof: Column) -> Column:
 
 def _roll_up(leaves: DataFrame, order: Sequence[Column], shape: TreeShape) -> list[DataFrame]:
     """The stored blocks of each tier from the bottom up. The last has one block per ``tree``."""
-    # Ranges of about equal size split a large tree, and its origin splits a run of equal leaves.
-    ranges = leaves.withColumn("origin", F.spark_partition_id())
-    ranges = ranges.repartitionByRange("tree", *order, "origin")
-    ranges = materialize(ranges.select("tree", "node", F.spark_partition_id().alias("range")))
-    ranked = presliced_timelines(ranges, ["tree"], F.col("range"), order).scan(
-        rank=running_sum(F.lit(1)), more=following(F.lit(True))
-    )
-    place = (F.col("rank") - 1).alias("position"), F.isnull("more").alias("is_last")
-    nodes = materialize(ranked.rows.select("tree", *place, "node"))
+    nodes = materialize(_ranked(leaves, order))
     last_position, height = nodes.agg(F.max("position")).first()[0] or 0, 1
     while shape.fan_out**height <= last_position:
         height += 1
@@ -133,6 +125,24 @@ def _roll_up(leaves: DataFrame, order: Sequence[Column], shape: TreeShape) -> li
     return tiers
 
 
+def _ranked(leaves: DataFrame, order: Sequence[Column]) -> DataFrame:
+    """Each ``node`` with its ``position`` in its ``tree``, and whether it ``is_last`` there."""
+    # Ranges of about equal size split a large tree, and its origin splits a run of equal leaves.
+    ranges = leaves.withColumn("origin", F.spark_partition_id())
+    ranges = ranges.repartitionByRange("tree", *order, "origin")
+    ranges = materialize(ranges.select("tree", "node", F.spark_partition_id().alias("range")))
+
+    # Each range is led by one more row, which counts the leaves before it and in all of its tree.
+    tree, size = Window.partitionBy("tree"), F.sum(F.count("*"))
+    before = F.zeroifnull(size.over(earlier(tree.orderBy("range")))).alias("before")
+    leaders = ranges.groupBy("tree", "range").agg(before, size.over(tree).alias("total"))
+    led = so_far(Window.partitionBy("tree", "range").orderBy(F.isnotnull("node"), *order))
+    rank = F.first("before").over(led) + F.count("node").over(led)
+    place = (rank - 1).alias("position"), (rank == F.first("total").over(led)).alias("is_last")
+    both = ranges.unionByName(leaders, allowMissingColumns=True)
+    return both.select("tree", *place, "node").filter(F.isnotnull("node"))
+
+
 def _blocks(nodes: DataFrame, fan_out: int, levels: int) -> DataFrame:
     """Nest the nodes of each ``block`` ``levels`` deep. All the groupings share one shuffle."""
     digits = {f"digit_{n}": F.expr(f"position div {fan_out**n}") % fan_out for n in range(levels)}
