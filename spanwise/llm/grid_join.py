@@ -18,7 +18,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from functools import partial, reduce
+from functools import cache, partial, reduce
 from itertools import pairwise
 from operator import add
 from typing import NamedTuple
@@ -50,7 +50,7 @@ SAMPLE_SIZE = 2048
 _FAN_OUT = 64
 _BLOCKS_PER_STRETCH = 32
 _LEAF_SIZE = 256
-_ROUNDING_SLACK = 1e-12
+_ROUNDING_SLACK, _SINGLE_SLACK = 1e-12, 1e-4
 _BLOCK = (
     "group string, low array<double>, high array<double>, "
     "n_values long, nodes binary, copies binary, vectors binary"
@@ -133,24 +133,41 @@ def close_pairs(
     left: Stretch, right: Stretch, threshold: float, epsilon: float
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Batches of matching rows of two stretches. A stretch with itself gives each pair once."""
-    waiting = [(slice(0, len(left.nodes)), slice(0, len(right.nodes)))]
+    boxes = [cache(partial(_box, side.places)) for side in (left, right)]
+    here, there = _distance_factors(left.places, right.places)
+    waiting = [((0, len(left.nodes)), (0, len(right.nodes)))]
     while waiting:
         one, other = waiting.pop()
-        if left is right and one.start >= other.stop:
+        if left is right and one[0] >= other[1]:
             continue
-        here, there = left.places[one], right.places[other]
-        gaps = np.maximum(here.min(0) - there.max(0), there.min(0) - here.max(0)).clip(min=0)
+        (low, high), (other_low, other_high) = boxes[0](*one), boxes[1](*other)
+        gaps = np.maximum(np.maximum(low - other_high, other_low - high), 0)
         if gaps @ gaps > epsilon**2:
             continue
-        if max(len(here), len(there)) <= _LEAF_SIZE:
-            rows, columns = np.nonzero(left.units[one] @ right.units[other].T >= threshold)
-            rows, columns = rows + one.start, columns + other.start
-            wanted = (rows < columns) | (left is not right)
-            yield rows[wanted], columns[wanted]
-        elif len(here) >= len(there):
-            waiting += [(half, other) for half in _halves(one)]
+        size, other_size = one[1] - one[0], other[1] - other[0]
+        if size > _LEAF_SIZE and size >= other_size:
+            waiting += [(half, other) for half in _halves(*one)]
+        elif other_size > _LEAF_SIZE:
+            waiting += [(one, half) for half in _halves(*other)]
         else:
-            waiting += [(one, half) for half in _halves(other)]
+            # Distances on the axes are cheap, and leave few rows for the exact product.
+            nearest = (here[slice(*one)] @ there[slice(*other)].T).min(axis=1)
+            near = one[0] + np.flatnonzero(nearest <= epsilon**2 + _SINGLE_SLACK)
+            rows, columns = np.nonzero(left.units[near] @ right.units[slice(*other)].T >= threshold)
+            rows, columns = near[rows], columns + other[0]
+            if (wanted := (rows < columns) | (left is not right)).any():
+                yield rows[wanted], columns[wanted]
+
+
+def _box(places: np.ndarray, start: int, stop: int) -> tuple[np.ndarray, np.ndarray]:
+    return places[start:stop].min(axis=0), places[start:stop].max(axis=0)
+
+
+def _distance_factors(one: np.ndarray, other: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Two matrices whose rows multiply to the squared distances of these, in single precision."""
+    left = np.column_stack([-2 * one, (one**2).sum(axis=1), np.ones(len(one))])
+    right = np.column_stack([other, np.ones(len(other)), (other**2).sum(axis=1)])
+    return left.astype(np.float32), right.astype(np.float32)
 
 
 def _principal_axes(vectors: DataFrame, sample_size: int) -> np.ndarray:
@@ -251,6 +268,5 @@ def _runs(values: pa.Array) -> list[slice]:
     return [slice(start, end) for start, end in pairwise([0, *ends])]
 
 
-def _halves(interval: slice) -> tuple[slice, slice]:
-    middle = (interval.start + interval.stop) // 2
-    return slice(interval.start, middle), slice(middle, interval.stop)
+def _halves(start: int, stop: int) -> list[tuple[int, int]]:
+    return list(pairwise([start, (start + stop) // 2, stop]))

@@ -58,13 +58,15 @@ def test_distant_stretches_are_never_paired(spark):
     )
 
 
-def test_distant_intervals_of_a_stretch_are_skipped():
+def test_distant_intervals_of_a_stretch_are_skipped(monkeypatch):
+    halves = mock.Mock(wraps=grid_join._halves)
+    monkeypatch.setattr(grid_join, "_halves", halves)
     angles = np.linspace(0, 2 * math.pi, 4096, endpoint=False)
     units = np.column_stack([np.cos(angles), np.sin(angles)])
     stretch = Stretch(np.arange(4096), np.ones(4096), units, units)
     batches = list(close_pairs(stretch, stretch, 0.98, 0.2))
     assert sum(len(rows) for rows, _ in batches) == ((units @ units.T >= 0.98).sum() - 4096) / 2
-    assert len(batches) <= 3 * 4096 / 128
+    assert len(batches) <= halves.call_count <= 3 * 4096 / 128
 
 
 def test_odd_vectors_link_with_nothing(spark):
