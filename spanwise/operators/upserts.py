@@ -77,8 +77,7 @@ def advance_open_rows(
     opens a row of its own unless one with its payload is open already. Any number of snapshot
     dates is applied in one pass.
     """
-    keys, state = list(spec.keys), spec.state(history)
-    payload = F.struct(*cols(spec.payload(history)))
+    keys, payload = list(spec.keys), F.struct(*cols(spec.payload(history)))
     open_end = moment(OPEN_END, spec.time_type(history))
     is_open = spec.end >= open_end
 

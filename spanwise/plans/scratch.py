@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack, contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from spanwise.sources.files import TemporaryFolder, literal
@@ -54,6 +56,18 @@ def scratch_scope() -> Iterator[None]:
         yield
 
 
+def side_by_side(spark: SparkSession, *steps: Callable[[], DataFrame]) -> list[DataFrame]:
+    """The results of steps that do not depend on each other, run at once in the current scope.
+
+    One step's stages then use the cores that another's leave idle. All end before any error shows.
+    """
+    # Each step needs a copy of its own of this thread's job properties.
+    steps = [inheritable_thread_target(spark)(step) for step in steps]
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(copy_context().run, step) for step in steps]
+    return [step.result() for step in running]
+
+
 def store(rows: DataFrame, path: str) -> DataFrame:
     """Write ``rows`` as Parquet to a new folder and return them as read from there."""
     rows.write.parquet(path)

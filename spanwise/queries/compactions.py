@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from spanwise.functions.columns import join_null_safe
 from spanwise.jobs.maintain import compact_catalog_table
 from spanwise.operators import compaction
-from spanwise.plans.scratch import store, work_folder
+from spanwise.plans.scratch import side_by_side, store, work_folder
 from spanwise.queries import sql_parts as sql
 from spanwise.queries.catalog import ACCOUNTS, DEVICES, PERIODS, load
 from spanwise.queries.lookups import FLATTEN_HISTORY_SQL
@@ -29,14 +29,16 @@ def compact_catalog_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     folder, database = work_folder(spark, "compact_catalog_tables"), f"history_{uuid.uuid4().hex}"
     spark.sql(f"CREATE DATABASE {database} LOCATION :folder", args={"folder": f"{folder}/tables"})
-    results = []
-    for table, spec in _TABLES.items():
-        name = f"{database}.{table}"
+
+    def compacted(table: str) -> DataFrame:
+        name, spec = f"{database}.{table}", _TABLES[table]
         load(spark, data_dir, table).write.saveAsTable(name, "parquet")
         skipped = store(compact_catalog_table(spark, name, spec), f"{folder}/skipped/{table}")
         rows = spark.sql(f"SELECT '{table}' AS table_name, * FROM {name}")
         flags = skipped.withColumn("skipped", F.lit(True))
-        results.append(join_null_safe(rows, flags, spec.keys, "left").fillna({"skipped": False}))
+        return join_null_safe(rows, flags, spec.keys, "left").fillna({"skipped": False})
+
+    results = side_by_side(spark, *(partial(compacted, table) for table in _TABLES))
     rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), results)
     last = [*ACCOUNTS.bounds, "skipped"]
     return rows.select(*rows.drop(*last).columns, *last)

@@ -7,6 +7,7 @@ import re
 import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import closing
+from functools import cached_property
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -23,19 +24,28 @@ class Location:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self._java = spark.sparkContext._jvm
-        given = getattr(self._java, "org.apache.hadoop.fs.Path")(str(path))
+        self._path_of = getattr(self._java, "org.apache.hadoop.fs.Path")
+        given = self._path_of(str(path))
         self._fs = given.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        self._path = self._fs.makeQualified(given)
+        self._text = self._fs.makeQualified(given).toString()
 
     def __str__(self) -> str:
-        return self._path.toString()
+        return self._text
 
     def __truediv__(self, name: str) -> Location:
-        return Location(self.spark, f"{self}/{name}")
+        # Jobs name several paths for each of their files, so this takes no call into the JVM.
+        child = object.__new__(Location)
+        child.spark, child._java, child._path_of = self.spark, self._java, self._path_of
+        child._fs, child._text = self._fs, f"{self._text.rstrip('/')}/{name}"
+        return child
+
+    @cached_property
+    def _path(self) -> JavaObject:
+        return self._path_of(self._text)
 
     @property
     def name(self) -> str:
-        return self._path.getName()
+        return self._text.rpartition("/")[2]
 
     @property
     def parent(self) -> Location:
