@@ -5,7 +5,6 @@ from __future__ import annotations
 import math
 import random
 from collections import Counter, defaultdict
-from itertools import groupby
 from string import ascii_letters, ascii_uppercase, digits
 
 import pytest
