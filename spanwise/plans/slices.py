@@ -136,7 +136,7 @@ def measure_groups(rows: DataFrame, by: Sequence[str], effort: float = 1) -> Gro
     fraction = min(1.0, SAMPLES_PER_SLICE / least)
     rows_to_cut, largest = (
         rows.select(*cols(by))
-        .sample(fraction, seed=0)
+        .sample(fraction=fraction, seed=0)
         .groupBy(*cols(by))
         .agg((F.count("*") / fraction).alias("__rows"))
         .agg(F.sum(F.when(F.col("__rows") > least, F.col("__rows"))), F.max("__rows"))
@@ -154,7 +154,7 @@ def cut_groups(
     fraction = min(1.0, SAMPLES_PER_SLICE / sizes.rows_per_slice)
     place = F.row_number().over(Window.partitionBy(*group).orderBy("__position"))
     table = materialize(
-        rows.sample(fraction, seed=1)
+        rows.sample(fraction=fraction, seed=1)
         .select(*group, position.alias("__position"))
         .withColumn(SLICE, F.floor((place - 1) / (sizes.rows_per_slice * fraction)))
         .where(F.col(SLICE) > 0)

@@ -70,3 +70,10 @@ def test_a_hot_key_is_found_however_well_it_compresses(spark, tmp_path):
     rows = spark.read.parquet(f"{tmp_path}/a b%20")
     assert slices.source_bytes(rows) < 500_000
     assert slices.measure_groups(rows, ["key"]).most_slices > 300
+
+
+def test_the_same_rows_get_the_same_cuts(spark):
+    rows = spark.range(50_000).selectExpr("0 AS key", "id")
+    with settings(spark, {slices.SLICE_ROWS_SETTING: "1000"}):
+        first, second = (slices.find_slices(rows, ["key"], F.col("id"))[1] for _ in range(2))
+    assert first.table.collect() == second.table.collect()
