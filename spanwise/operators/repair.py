@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from spanwise.functions.columns import cols, fields, total
 from spanwise.operators.in_force import precedence
-from spanwise.plans.nesting import subtract_nested
+from spanwise.plans.nesting import subtract_nested, subtract_nested_by_key
 from spanwise.plans.overlay import hiding, overlay
 from spanwise.plans.scans import earlier, following, grouped_timelines, max_before, previous
 from spanwise.plans.scratch import materialize
@@ -139,13 +139,15 @@ def _cut_rows(
     origin, payload = {"__row_from": spec.start, "__row_to": spec.end}, spec.payload(history)
     keep = [*origin, *payload]
 
-    def if_crowded(located: DataFrame, slices: Slices) -> DataFrame:
+    def if_crowded(located: DataFrame, slices: Slices | None) -> DataFrame:
         rows = located.distinct()
         if from_same_start and payload:
             # Of equal ranges, the greatest payload leaves nothing of the others.
             others = cols(located.drop(*payload).columns)
             rows = located.groupBy(*others).agg(F.max(F.struct(*cols(payload))).alias("__payload"))
             rows = rows.select(*others, *fields("__payload", payload))
+        if slices is None:
+            return subtract_nested_by_key(rows, spec.keys, keep, from_same_start)
         return subtract_nested(materialize(rows), slices, keep, from_same_start)
 
     pieces = overlay(history.withColumns(origin), spec, hiding(is_hidden), keep, source, if_crowded)

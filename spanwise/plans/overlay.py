@@ -18,11 +18,12 @@ overlaid separately, and a second shuffle then joins the pieces that meet at a c
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from spanwise.functions.columns import cols
+from spanwise.functions.columns import cols, join_null_safe
 from spanwise.plans.ranges import (
     FIRST,
     HEAD,
@@ -31,6 +32,7 @@ from spanwise.plans.ranges import (
     STOP,
     TAIL,
     clip_to_slice,
+    deep_keys,
     detach_at_cuts,
     ends_of,
     locate_ranges,
@@ -47,9 +49,10 @@ Rule = Callable[[DataFrame, WindowSpec], DataFrame]
 """Takes fragments and the window of their cell. It applies the effects of the ``FILLS_CELL``
 fragments on the others, and marks as ``CONTESTED`` those on which the rest may yet have any."""
 
-CrowdedPlan = Callable[[DataFrame, Slices], DataFrame]
+CrowdedPlan = Callable[[DataFrame, Slices | None], DataFrame]
 """Takes the stored ``locate_ranges`` of oversized keys and returns their pieces, as the rule and
-``detach_at_cuts`` would. A rule needs one if many long rows can survive it side by side."""
+``detach_at_cuts`` would. Without slices, it takes the ranges of keys that each fit into a task and
+returns their final pieces. A rule needs one if many long rows can stay in doubt side by side."""
 
 # Each cell is this many times as wide as the next narrower one. Smaller steps take more sorts, but
 # make fewer fragments where many rows overlap, as they tend to in an oversized key.
@@ -58,6 +61,8 @@ _ZOOM, _CROWDED_ZOOM = 16, 7
 _EFFORT = 4
 # A key is crowded if more rows than this are valid at one of its cuts.
 _CROWD = 128
+# A key without cuts is crowded if about this many are valid at once, which a thin sample can tell.
+_UNCUT_CROWD = 1024
 
 # The number of the bound at which a row stops. In a fragment, FIRST and LAST count segments.
 _STOP_NO = "__stop_no"
@@ -100,24 +105,28 @@ def overlay(
 
     The result has the keys, the ``keep`` columns and the bounds: one row for each maximal stretch
     over which the same ``keep`` values survive. Equal rows count once and rows that hold no time
-    are ignored. For ``source`` see ``find_slices``. The plan ``if_crowded`` takes over the
-    oversized keys if very many of their rows are valid at once.
+    are ignored. For ``source`` see ``find_slices``. The plan ``if_crowded`` takes over the keys in
+    which very many rows are valid at once.
     """
     ranges = {START: spec.start, STOP: spec.after(history, spec.end)}
-    rows = history.where(spec.holds_time).withColumns(ranges)
-    sizes = measure_groups(history if source is None else source, spec.keys, _EFFORT)
-    slices = None
-    if sizes.skewed:
-        rows = rows if source is None else materialize(rows)
-        slices = cut_groups(rows, spec.keys, F.explode(F.array(START, STOP)), sizes)
-
-    if slices:
-        ordinary, oversized = slices.separate(rows)
-        pieces = _overlay_whole_keys(ordinary, spec.keys, rule, keep, sizes.rows_per_slice)
-        pieces = pieces.unionByName(_overlay_in_slices(oversized, slices, rule, keep, if_crowded))
-    else:
-        pieces = _overlay_whole_keys(rows, spec.keys, rule, keep, sizes.largest)
-
+    rows, keys = history.where(spec.holds_time).withColumns(ranges), spec.keys
+    crowd = _UNCUT_CROWD if if_crowded else None
+    sizes = measure_groups(history if source is None else source, keys, _EFFORT, down_to=crowd)
+    may_be_crowded = crowd and sizes.largest >= crowd
+    if source is not None and (sizes.skewed or may_be_crowded):
+        rows = materialize(rows)
+
+    results, largest = [], sizes.largest
+    if sizes.skewed and (slices := cut_groups(rows, keys, F.explode(F.array(START, STOP)), sizes)):
+        rows, oversized = slices.separate(rows)
+        results.append(_overlay_in_slices(oversized, slices, rule, keep, if_crowded))
+        largest = sizes.rows_per_slice
+    if may_be_crowded and (crowded := deep_keys(rows, keys, crowd)) is not None:
+        results.append(if_crowded(join_null_safe(rows, crowded, keys, "left_semi"), None))
+        rows = join_null_safe(rows, crowded, keys, "left_anti")
+
+    ordinary = _overlay_whole_keys(rows, keys, rule, keep, largest)
+    pieces = reduce(DataFrame.unionByName, results, ordinary)
     return pieces.select(
         *cols([*spec.keys, *keep]),
         F.col(START).alias(spec.valid_from),

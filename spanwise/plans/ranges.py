@@ -7,10 +7,14 @@ Slices bound how many ends they get, since an instant that very many rows share
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spanwise.plans.slices import CUTS, SLICE, Slices
+from spanwise.functions.columns import cols
+from spanwise.plans.scratch import materialize
+from spanwise.plans.slices import CUTS, SAMPLES_PER_SLICE, SLICE, Slices
 
 START, STOP = "__start", "__stop"
 HEAD, TAIL, FIRST, LAST = "__head", "__tail", "__first", "__last"
@@ -51,5 +55,25 @@ def detach_at_cuts(pieces: DataFrame, slices: Slices) -> DataFrame:
     return slices.with_cuts(pieces).withColumn(SLICE, F.when(~at_cut, own)).drop(CUTS)
 
 
+def deep_keys(rows: DataFrame, keys: Sequence[str], depth: int) -> DataFrame | None:
+    """The keys in which a sample shows about ``depth`` or more ranges to hold at once, if any.
+
+    No key may be oversized. The answer is stored, so that all of its readers see the same keys.
+    """
+    fraction = min(1.0, SAMPLES_PER_SLICE / depth)
+    steps = F.explode(F.create_map(F.col(START), F.lit(1), F.col(STOP), F.lit(-1)))
+    along = Window.partitionBy(*cols(keys)).orderBy("__at")
+    deep = (
+        rows.select(*cols(keys), START, STOP)
+        .sample(fraction=fraction, seed=2)
+        .select(*cols(keys), steps.alias("__at", "__step"))
+        .withColumn("__depth", F.sum("__step").over(along))
+        .where(F.col("__depth") >= depth * fraction)
+        .select(*cols(keys))
+        .distinct()
+    )
+    return None if deep.isEmpty() else materialize(deep)
+
+
 def _begins_at(slice_no: Column, bound: str) -> Column:
     return F.get(CUTS, slice_no - 1).eqNullSafe(F.col(bound))

@@ -124,16 +124,20 @@ def find_slices(
     return rows, cut_groups(rows, by, position, sizes)
 
 
-def measure_groups(rows: DataFrame, by: Sequence[str], effort: float = 1) -> GroupSizes:
+def measure_groups(
+    rows: DataFrame, by: Sequence[str], effort: float = 1, down_to: int | None = None
+) -> GroupSizes:
     """Estimate the sizes of the ``by`` groups, reading only those columns.
 
-    Work that costs ``effort`` windows per row gets slices that are that much smaller. An input too
-    small to hold an oversized group is not read at all.
+    Work that costs ``effort`` windows per row gets slices that are that much smaller. Estimates are
+    good for groups of a slice, or ``down_to`` fewer rows. An input of only a few times that many
+    rows is not read at all.
     """
     least = max(1, int(_least_slice_rows(rows) / effort))
-    if is_small(rows, effort):
+    noticed = min(least, down_to or least)
+    if is_small(rows, effort * least / noticed):
         return GroupSizes(0, least)
-    fraction = min(1.0, SAMPLES_PER_SLICE / least)
+    fraction = min(1.0, SAMPLES_PER_SLICE / noticed)
     rows_to_cut, largest = (
         rows.select(*cols(by))
         .sample(fraction=fraction, seed=0)

@@ -194,6 +194,15 @@ def crowded_shapes(steps: int) -> dict[str, list[tuple[int, int]]]:
     }
 
 
+@pytest.fixture(params=["sliced", "uncut"])
+def either_crowded_plan(request, monkeypatch):
+    """Makes a key of a hundred overlapping rows oversized, or else crowded without any cuts."""
+    if request.param == "sliced":
+        request.getfixturevalue("tiny_slices")
+    else:
+        monkeypatch.setattr(overlay, "_UNCUT_CROWD", 16)
+
+
 @pytest.mark.parametrize(
     ("operator", "offset", "cuts"),
     [
@@ -203,7 +212,8 @@ def crowded_shapes(steps: int) -> dict[str, list[tuple[int, int]]]:
     ],
     ids=["repair", "wide offset", "split"],
 )
-def test_crowded_keys_match_the_definition(spark, tiny_slices, monkeypatch, operator, offset, cuts):
+@pytest.mark.usefixtures("either_crowded_plan")
+def test_crowded_keys_match_the_definition(spark, monkeypatch, operator, offset, cuts):
     monkeypatch.setattr(nesting, "_GAPS_AT_ONCE", 2)
     rng, keys = random.Random(offset), [messy_rows(8)]
     for key, ranges in zip([None, *range(100, 199)], crowded_shapes(140).values()):
@@ -215,7 +225,7 @@ def test_crowded_keys_match_the_definition(spark, tiny_slices, monkeypatch, oper
 
 
 @pytest.mark.parametrize("kind", ["timestamp", "timestamp_ntz"])
-def test_a_crowded_key_of_timestamps_with_awkward_names(spark, kind):
+def test_a_crowded_key_of_timestamps_with_awkward_names(spark, monkeypatch, kind):
     hours = f"timestampadd(HOUR, {{}}, {kind} '2021-03-20 00:00:00')".format
     rows = [(None, *span) for span in crowded_shapes(300)["random"]] + [(None, 9, 69_939_000)]
     history = table(spark, rows, "k int, a int, b int").selectExpr("k", hours("a"), hours("b"))
@@ -223,6 +233,28 @@ def test_a_crowded_key_of_timestamps_with_awkward_names(spark, kind):
     expected = bag(repair.resolve_conflicts(history.toDF(*spec.roles), spec))
     with settings(spark, {SLICE_ROWS_SETTING: "200"}):
         assert bag(repair.resolve_conflicts(history.toDF(*spec.roles), spec)) == expected
+    monkeypatch.setattr(overlay, "_UNCUT_CROWD", 16)
+    assert bag(repair.resolve_conflicts(history.toDF(*spec.roles), spec)) == expected
+
+
+def test_a_crowded_key_too_small_for_slices_stays_out_of_the_overlay(spark, monkeypatch):
+    steps, overlaid = 6000, []
+    chain = [(day, day + 2) for day in range(0, 2 * steps, 3)]
+    rows = [(0, "a", step, step + steps) for step in range(steps)] + [(0, "b", *r) for r in chain]
+    calm = [(1, "b", *link) for link in chain]
+
+    def zoom(ranges, *arguments, original=overlay._zoom):
+        overlaid.extend(key for (key,) in ranges.select("id").distinct().collect())
+        return original(ranges, *arguments)
+
+    monkeypatch.setattr(overlay, "_zoom", zoom)
+    repaired = repair.resolve_conflicts(table(spark, rows + calm), CLOSED)
+    assert overlaid == [1]
+
+    # A long row keeps only the days of the links that stick out at its two ends.
+    heads = [(0, "a", day, day + 2 - day % 3) for day in range(steps) if day % 3]
+    tails = [(0, "a", day - day % 3, day) for day in range(steps, 2 * steps) if day % 3 < 2]
+    assert bag(repaired) == Counter(heads + tails + rows[steps:] + calm)
 
 
 @pytest.fixture
