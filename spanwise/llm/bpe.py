@@ -1,14 +1,12 @@
 """Encode and decode texts with a byte-level BPE vocabulary in the ``tokenizers`` JSON format.
 
-The file's own normalizer and pre-tokenizer cut text into words, so that Unicode is treated exactly
-as it was when the vocabulary was made. The merges are applied by the segment trees of ``merges``.
-Texts are first cut into chunks before spaces, and each distinct chunk is encoded only once.
+``bpe_words`` cuts texts into chunks and those into words, and the segment trees of ``merges`` turn
+the words into tokens. Each distinct chunk is encoded only once.
 """
 
 from __future__ import annotations
 
 import json
-import re
 from functools import lru_cache
 from pathlib import Path
 
@@ -17,10 +15,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
-from tokenizers import Tokenizer
 
 from spanwise.functions.columns import col
-from spanwise.llm.arrays import code_points, offsets_of
+from spanwise.llm.arrays import offsets_of
+from spanwise.llm.bpe_words import BYTE_OF, FIRST_STAND_IN, WordCutter, steps_of
 from spanwise.llm.frames import text_of
 from spanwise.llm.merges import MergeTable
 from spanwise.llm.tasks import Columns, annotate
@@ -31,18 +29,6 @@ _SLICE_SIZE = 1 << 20
 _CACHED_CHUNKS = 200_000
 _LONGEST_CACHED_CHUNK = 32
 
-# Byte-level vocabularies write these bytes as themselves, and the others from U+0100 on.
-_VISIBLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-_BYTE_OF = {chr(byte): byte for byte in _VISIBLE_BYTES} | {
-    chr(0x100 + place): byte
-    for place, byte in enumerate(sorted(set(range(0x100)).difference(_VISIBLE_BYTES)))
-}
-# Added tokens stand in a word as one character each, numbered from here.
-_FIRST_STAND_IN = 0x200
-
-# The bytes with which a white-space character may start in UTF-8.
-_MAY_START_SPACE = np.isin(np.arange(0x100), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
-
 
 def encode_texts(
     docs: DataFrame, tokenizer_file: str, text_col: str = "text", ids_col: str = "token_ids"
@@ -90,15 +76,7 @@ class Codec:
         pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"])
         merges = [(vocabulary[a], vocabulary[b], vocabulary[a + b]) for a, b in pairs]
         self._merges = MergeTable(merges)
-
-        bare = settings | {"model": model | {"vocab": {}, "merges": []}, "added_tokens": []}
-        splitter = Tokenizer.from_str(json.dumps(bare))
-        self._normalize = splitter.normalizer.normalize_str if splitter.normalizer else str
-        self._split = splitter.pre_tokenizer.pre_tokenize_str
-
-        self._stand_ins = {t["content"]: chr(_FIRST_STAND_IN + n) for n, t in enumerate(added)}
-        longest_first = sorted(self._stand_ins, key=len, reverse=True)
-        self._added = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
+        self._cutter = WordCutter(settings)
         self._inner_symbol, self._last_symbol = (
             _symbol_table(vocabulary, ending, [token["id"] for token in added])
             for ending in ("", suffix)
@@ -110,22 +88,23 @@ class Codec:
         self._spellings = pa.array(
             [spell(tokens[n]) if n in tokens else None for n in range(max(tokens) + 2)], pa.binary()
         )
-        self._cache: dict[str, bytes] = {}
+        self._cache = pa.array([], pa.large_string()), pa.array([], pa.list_(pa.int32()))
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The list of token ids of each text."""
-        chunks, first_chunks = _chunks(texts)
-        coded = chunks.dictionary_encode()
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        if len(self._cache) > _CACHED_CHUNKS:
-            self._cache = {chunk: self._cache[chunk] for chunk in distinct if chunk in self._cache}
-        new = self._encode_chunks([chunk for chunk in distinct if chunk not in self._cache])
-        packed = [new[chunk] if chunk in new else self._cache[chunk] for chunk in distinct]
-        self._cache |= {c: ids for c, ids in new.items() if len(c) <= _LONGEST_CACHED_CHUNK}
-
-        tokens = np.frombuffer(b"".join(packed), np.int32)
-        ends = offsets_of(list(map(len, packed))) // tokens.itemsize
-        by_chunk = pa.ListArray.from_arrays(ends, tokens).take(coded.indices)
+        chunks, first_chunks = self._cutter.chunks(texts)
+        known, known_ids = self._cache
+        # Chunks are numbered as they first appear, so the cached ones keep their places.
+        coded = pa.concat_arrays([known, chunks]).dictionary_encode()
+        distinct, used = coded.dictionary, coded.indices[len(known) :].to_numpy()
+        ids = pa.concat_arrays([known_ids, self._encode_chunks(distinct[len(known) :])])
+
+        stays = pc.binary_length(distinct).to_numpy() <= _LONGEST_CACHED_CHUNK
+        if len(distinct) > _CACHED_CHUNKS:
+            stays &= np.bincount(used, minlength=len(distinct)) > 0
+        self._cache = tuple(part.take(np.flatnonzero(stays)) for part in (distinct, ids))
+
+        by_chunk = ids.take(used)
         return pa.ListArray.from_arrays(by_chunk.offsets.take(first_chunks), by_chunk.values)
 
     def decode(self, lists: pa.Array) -> pa.Array:
@@ -141,25 +120,13 @@ class Codec:
         joined = pc.binary_join(spelled, b"").to_pylist()
         return pa.array([text.decode(errors="replace") for text in joined], pa.string())
 
-    def _encode_chunks(self, chunks: list[str]) -> dict[str, bytes]:
-        """The token ids of each chunk, as the bytes of 32-bit integers."""
-        words = [self._words(chunk) for chunk in chunks]
-        points, offsets = code_points([word for some in words for word in some])
+    def _encode_chunks(self, chunks: pa.Array) -> pa.Array:
+        by_chunk = self._cutter.words(chunks)
+        points, offsets = by_chunk.values.values.to_numpy(), by_chunk.values.offsets.to_numpy()
         symbols, lasts = self._inner_symbol[points], offsets[1:] - 1
         symbols[lasts] = self._last_symbol[points[lasts]]
         tokens, offsets = self._merges.merge_words(symbols, offsets)
-        ends = (offsets[offsets_of(list(map(len, words)))] * tokens.itemsize).tolist()
-        packed = tokens.tobytes()
-        return {chunk: packed[start:end] for chunk, start, end in zip(chunks, ends, ends[1:])}
-
-    def _words(self, chunk: str) -> list[str]:
-        words = []
-        for part in self._added.split(chunk):
-            if part in self._stand_ins:
-                words.append(self._stand_ins[part])
-            else:
-                words += [word for word, _ in self._split(self._normalize(part))]
-        return words
+        return pa.ListArray.from_arrays(offsets[by_chunk.offsets.to_numpy()], tokens)
 
 
 @lru_cache(maxsize=2)
@@ -177,12 +144,13 @@ def _share(docs: DataFrame, tokenizer_file: str) -> Broadcast[str]:
 
 
 def _refuse_unsupported(settings: dict) -> None:
-    model, first_step = settings["model"], settings["pre_tokenizer"] or {}
-    last_step = first_step.get("pretokenizers", [first_step])[-1]
+    model, steps = settings["model"], steps_of(settings, "pre_tokenizer")
+    last_step = steps[-1] if steps else {}
     if model["type"] != "BPE" or last_step.get("type") != "ByteLevel":
         raise ValueError("only byte-level BPE tokenizers are supported")
     unsupported = {
         "add_prefix_space": last_step["add_prefix_space"],
+        "no rule for words": len(steps) == 1 and not last_step.get("use_regex", True),
         "this decoder": settings["decoder"] and settings["decoder"]["type"] != "ByteLevel",
         "dropout": model.get("dropout"),
         "continuing_subword_prefix": model.get("continuing_subword_prefix"),
@@ -200,27 +168,10 @@ def _refuse_unsupported(settings: dict) -> None:
 
 def _symbol_table(vocabulary: dict[str, int], ending: str, added_ids: list[int]) -> np.ndarray:
     """The id of each single character of a word, by code point."""
-    table = np.array([0] * _FIRST_STAND_IN + added_ids, np.int32)
-    table[list(map(ord, _BYTE_OF))] = [vocabulary[character + ending] for character in _BYTE_OF]
+    table = np.array([0] * FIRST_STAND_IN + added_ids, np.int32)
+    table[list(map(ord, BYTE_OF))] = [vocabulary[character + ending] for character in BYTE_OF]
     return table
 
 
 def _token_bytes(token: str) -> bytes:
-    return bytes(map(_BYTE_OF.get, token)) if _BYTE_OF.keys() >= set(token) else token.encode()
-
-
-def _chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The texts cut before each space that no white space follows, and each text's first chunk.
-
-    No word reaches across such a place, whether the pre-tokenizer drops the space or keeps it.
-    """
-    encoded = texts.cast(pa.binary()).to_pylist()
-    data, offsets = b"".join(encoded), offsets_of(list(map(len, encoded)))
-    octets = np.frombuffer(data, np.uint8)
-    is_cut = np.zeros(len(data) + 1, bool)
-    spaces = np.flatnonzero(octets[:-1] == ord(" "))
-    is_cut[spaces] = ~_MAY_START_SPACE[octets[spaces + 1]]
-    is_cut[offsets] = True
-    cuts = np.flatnonzero(is_cut)
-    chunks = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
-    return chunks, np.searchsorted(cuts, offsets)
+    return bytes(map(BYTE_OF.get, token)) if BYTE_OF.keys() >= set(token) else token.encode()

@@ -3,16 +3,19 @@ from __future__ import annotations
 import json
 import os
 import random
+from itertools import product
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings, strategies
-from tokenizers import Tokenizer
+from tokenizers import Regex, Tokenizer, normalizers, pre_tokenizers
 
+from spanwise.llm import bpe
 from spanwise.llm.arrays import offsets_of
 from spanwise.llm.bpe import Codec, decode_tokens, encode_texts
+from spanwise.llm.bpe_words import LETTERS, WordCutter
 from spanwise.llm.merges import MergeTable
 from tests.llm import texts as made
 from tests.support import table
@@ -20,6 +23,7 @@ from tests.support import table
 FRAGMENTS = [
     *" \t\n\x0b\x1c\x85  ​　'.7ΣİßǄ½漢́가\U0001f642",
     *["  ", "'s", "'LL", "the", "ing", "<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "</w>"],
+    *[" The", "Z", ",", "?!", ".\n", "\n\n", "\r\n", ":;", " ing"],
 ]
 
 
@@ -66,6 +70,44 @@ def test_any_text_is_encoded_like_the_library_does(tokenizer_file):
     check()
 
 
+def test_all_short_mixes_of_letters_marks_and_spaces_match_the_library(tokenizer_file):
+    texts = ["".join(text) for text in product(["s", "B", ".", "'", " ", "\n", "é"], repeat=5)]
+    texts += [f"{a}{b} {a}{b}.\n{b}{a}\n{b}" for a, b in product(LETTERS, [*FRAGMENTS, "É", "×"])]
+    definition, library = Path(tokenizer_file).read_text(), Tokenizer.from_file(tokenizer_file)
+    expected = [found.ids for found in library.encode_batch(texts, add_special_tokens=False)]
+    assert WordCutter(json.loads(definition)).is_familiar
+    assert Codec(definition).encode(pa.array(texts)).to_pylist() == expected
+
+
+@pytest.mark.parametrize("change", ["normalizer", "spaces", "split", "added word", "added mark"])
+def test_unfamiliar_steps_decide_for_plain_words_too(tokenizer_file, change):
+    library = Tokenizer.from_file(tokenizer_file)
+    as_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False)
+    if change == "normalizer":
+        library.normalizer = normalizers.Replace("g.", "k")
+    elif change == "spaces":
+        library.normalizer = normalizers.Replace(Regex(r"\s+"), " ")
+        library.pre_tokenizer = as_bytes
+    elif change == "split":
+        steps = [pre_tokenizers.Split("in", "isolated"), as_bytes]
+        library.pre_tokenizer = pre_tokenizers.Sequence(steps)
+    else:
+        library.add_special_tokens(["ngi" if change == "added word" else "g."])
+    text = "Singing is a thing.\nRinging, too"
+    assert not WordCutter(json.loads(library.to_str())).is_familiar
+    (found,) = Codec(library.to_str()).encode(pa.array([text])).to_pylist()
+    assert found == library.encode(text, add_special_tokens=False).ids
+
+
+def test_a_full_cache_changes_no_result(tokenizer_file, monkeypatch):
+    monkeypatch.setattr(bpe, "_CACHED_CHUNKS", 40)
+    codec, library = Codec(Path(tokenizer_file).read_text()), Tokenizer.from_file(tokenizer_file)
+    rng = random.Random(3)
+    for text in [made.prose(rng, 25) + " " + "long" * 20 for _ in range(12)] * 2 + [""]:
+        expected = library.encode(text, add_special_tokens=False).ids
+        assert codec.encode(pa.array([text])).to_pylist() == [expected]
+
+
 def test_tables_are_encoded_and_decoded(spark, tokenizer_file):
     rng, library = random.Random(8), Tokenizer.from_file(tokenizer_file)
     texts = [made.prose(rng, 9, language) for language in made.SYLLABLES] + made.ODD_TEXTS * 2
@@ -94,3 +136,10 @@ def test_settings_that_would_change_the_result_are_refused(tokenizer_file):
     definition["model"]["dropout"] = 0.1
     with pytest.raises(ValueError, match="dropout"):
         Codec(json.dumps(definition))
+
+
+def test_a_tokenizer_that_would_merge_across_spaces_is_refused(tokenizer_file):
+    library = Tokenizer.from_file(tokenizer_file)
+    library.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+    with pytest.raises(ValueError, match="no rule for words"):
+        Codec(library.to_str())
