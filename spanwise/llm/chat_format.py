@@ -48,7 +48,7 @@ def format_chats(
     A conversation is one row unless it exceeds ``size``. It is then cut between turns into parts
     that are each a valid chat; a very long text is never cut, and needs a few times its size in
     memory. A null role or text is empty, and rows with a null id are one conversation. Null turn
-    numbers come first, ties are ordered by role and text, and repeated rows are each written.
+    numbers come first, ties are ordered as in ``place_turns``, and repeated rows are each written.
     Other columns are ignored, and an empty table gives an empty one.
     """
     beyond = len(template.end) if loss_on_end else 0

@@ -70,8 +70,8 @@ def repair_conversations(
 
     A conversation is one row unless it exceeds ``size``, which changes no edit. A very long text
     is never cut. A null role or text is empty, and rows with a null id are one conversation. Null
-    turn numbers come first, ties are ordered by role and text, and a repeated row is a duplicate.
-    Other columns are ignored, and an empty table gives an empty one.
+    turn numbers come first, ties are ordered as in ``place_turns``, and a repeated row is a
+    duplicate. Other columns are ignored, and an empty table gives an empty one.
     """
     parts = materialize(_diagnosed_parts(place_turns(turns, columns, size)))
     routed = parts.filter(is_whole()).withColumns({"source": F.lit(START), "target": F.lit(END)})
