@@ -25,9 +25,11 @@ from spanwise.llm.tasks import Columns, annotate
 
 MAX_DEFINITION_BYTES = 1 << 26
 
-_SLICE_SIZE = 1 << 20
+_SLICE_SIZE = 1 << 22
 _CACHED_CHUNKS = 200_000
 _LONGEST_CACHED_CHUNK = 32
+# What a use still counts one slice later, so that the cache follows a change of language.
+_FADING = 0.95
 
 
 def encode_texts(
@@ -66,7 +68,7 @@ def decode_tokens(
 
 
 class Codec:
-    """The tables of one tokenizer, and a bounded cache of the chunks that it has encoded."""
+    """The tables of one tokenizer, and a bounded cache of the chunks that it has met most often."""
 
     def __init__(self, definition: str) -> None:
         settings = json.loads(definition)
@@ -89,6 +91,7 @@ class Codec:
             [spell(tokens[n]) if n in tokens else None for n in range(max(tokens) + 2)], pa.binary()
         )
         self._cache = pa.array([], pa.large_string()), pa.array([], pa.list_(pa.int32()))
+        self._uses = np.zeros(0)
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The list of token ids of each text."""
@@ -98,11 +101,7 @@ class Codec:
         coded = pa.concat_arrays([known, chunks]).dictionary_encode()
         distinct, used = coded.dictionary, coded.indices[len(known) :].to_numpy()
         ids = pa.concat_arrays([known_ids, self._encode_chunks(distinct[len(known) :])])
-
-        stays = pc.binary_length(distinct).to_numpy() <= _LONGEST_CACHED_CHUNK
-        if len(distinct) > _CACHED_CHUNKS:
-            stays &= np.bincount(used, minlength=len(distinct)) > 0
-        self._cache = tuple(part.take(np.flatnonzero(stays)) for part in (distinct, ids))
+        self._remember(distinct, ids, used)
 
         by_chunk = ids.take(used)
         return pa.ListArray.from_arrays(by_chunk.offsets.take(first_chunks), by_chunk.values)
@@ -120,6 +119,15 @@ class Codec:
         joined = pc.binary_join(spelled, b"").to_pylist()
         return pa.array([text.decode(errors="replace") for text in joined], pa.string())
 
+    def _remember(self, chunks: pa.Array, ids: pa.Array, used: np.ndarray) -> None:
+        """Cache the most used of these distinct chunks, which begin with the cached ones."""
+        uses = np.bincount(used, minlength=len(chunks)).astype(float)
+        uses[: len(self._uses)] += _FADING * self._uses
+        kept = np.flatnonzero(pc.binary_length(chunks).to_numpy() <= _LONGEST_CACHED_CHUNK)
+        if len(kept) > _CACHED_CHUNKS:
+            kept = np.sort(kept[np.argpartition(-uses[kept], _CACHED_CHUNKS)[:_CACHED_CHUNKS]])
+        self._cache, self._uses = (chunks.take(kept), ids.take(kept)), uses[kept]
+
     def _encode_chunks(self, chunks: pa.Array) -> pa.Array:
         by_chunk = self._cutter.words(chunks)
         points, offsets = by_chunk.values.values.to_numpy(), by_chunk.values.offsets.to_numpy()

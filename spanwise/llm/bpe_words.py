@@ -13,7 +13,7 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Sequence
-from string import ascii_letters
+from string import ascii_letters, digits, punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -32,17 +32,17 @@ _POINT_OF = np.array([ord(character) for character in sorted(BYTE_OF, key=BYTE_O
 # Added tokens stand in a word as one character each, numbered from here.
 FIRST_STAND_IN = 0x200
 
-# The common letters: ASCII, and the small Western European, Greek and Russian ones.
-LETTERS = (
-    ascii_letters
-    + "ßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿœ"
+# The common letters: ASCII, and the Western European, Greek and Russian ones.
+_OTHER_LETTERS = (
+    "ßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿœ"
     + "αβγδεζηθικλμνξοπρςστυφχψω"
     + "абвгдеёжзийклмнопрстуфхцчшщъыьэюя"
 )
+LETTERS = ascii_letters + _OTHER_LETTERS + _OTHER_LETTERS.replace("ß", "").upper()
 _STOPS = ".,;:!?"
 _PLAIN = rf"\A ?[{LETTERS}]+\z"
 
-# Steps that keep a run of those letters in one piece, and change at most the case of A to Z.
+# Steps that keep a run of those letters in one piece, and change at most their case.
 _FAMILIAR_NORMALIZERS = [{"type": "Lowercase"}, {"type": "NFC"}]
 _SQUEEZE_SPACES = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
 _FAMILIAR_SPLIT = {
@@ -53,7 +53,6 @@ _FAMILIAR_SPLIT = {
 }
 
 _BYTES = np.arange(0x100)
-_IS_STOP = np.isin(_BYTES, list(_STOPS.encode()))
 # The bytes with which a white-space character may start in UTF-8.
 _MAY_START_SPACE = np.isin(_BYTES, [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
 
@@ -83,12 +82,15 @@ class WordCutter:
         longest_first = sorted(added, key=len, reverse=True)
         self._added = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
         self.is_familiar = _is_familiar(settings)
+        # A cut at a mark that an added token has could fall inside that token.
+        marks = set(punctuation + digits).difference(*added)
+        self._is_mark = np.isin(_BYTES, list(map(ord, marks)))
 
     def chunks(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """The chunks of all texts, and each text's first one.
 
         A text is cut before each space that no white space follows. With familiar steps it is also
-        cut between a letter and a punctuation mark, and around a line feed that stands alone.
+        cut between a letter and a punctuation mark or digit, and around a lone line feed.
         """
         encoded = texts.cast(pa.binary()).to_pylist()
         data, offsets = b"".join(encoded), offsets_of(list(map(len, encoded)))
@@ -98,7 +100,7 @@ class WordCutter:
         is_cut[spaces] = ~_MAY_START_SPACE[octets[spaces + 1]]
         is_cut[offsets] = True
         if self.is_familiar:
-            is_cut[_cuts_at_marks(octets)] = True
+            is_cut[_cuts_at_marks(octets, self._is_mark)] = True
         cuts = np.flatnonzero(is_cut)
         chunks = pa.LargeStringArray.from_buffers(len(cuts) - 1, *map(pa.py_buffer, (cuts, data)))
         return chunks, np.searchsorted(cuts, offsets)
@@ -117,7 +119,7 @@ class WordCutter:
     def _plain_words(self, chunks: pa.Array) -> pa.ListArray:
         # One example shows what becomes of a leading space and of capitals.
         (example,) = self._words_of(" A")
-        words = pc.ascii_lower(chunks) if example.endswith("a") else chunks
+        words = pc.utf8_lower(chunks) if example.endswith("a") else chunks
         words = pc.ascii_ltrim(words, " ") if len(example) == 1 else words
         offsets = offsets_of(pc.binary_length(words).to_numpy())
         octets = np.frombuffer(words.buffers()[-1], np.uint8, offsets[-1])
@@ -139,13 +141,13 @@ def steps_of(settings: dict, stage: str) -> list[dict]:
     return step.get(stage.replace("_", "") + "s", [step]) if step else []
 
 
-def _cuts_at_marks(octets: np.ndarray) -> np.ndarray:
-    """The places between a letter and a stop, and on both sides of a line feed that is alone."""
+def _cuts_at_marks(octets: np.ndarray, is_mark: np.ndarray) -> np.ndarray:
+    """The places between a letter and a mark, and on both sides of a line feed that is alone."""
     inner = octets[2:-1]
-    marks = np.flatnonzero(_IS_STOP[inner] | (inner == ord("\n"))) + 2
-    is_stop, before = _IS_STOP[octets[marks]], octets[marks - 1]
+    marks = np.flatnonzero(is_mark[inner] | (inner == ord("\n"))) + 2
+    is_stop, before = is_mark[octets[marks]], octets[marks - 1]
     after_letter = _ENDS_LETTER[octets[marks - 2], before]
-    is_alone = (after_letter | _IS_STOP[before]) & ~_MAY_START_SPACE[octets[marks + 1]]
+    is_alone = (after_letter | is_mark[before]) & ~_MAY_START_SPACE[octets[marks + 1]]
     feeds = marks[~is_stop & is_alone]
     return np.concatenate([marks[is_stop & after_letter], feeds, feeds + 1])
 

@@ -22,6 +22,8 @@ _NO_MERGE = 1 << 62
 # Words whose trees have one of these widths are merged side by side, this many leaves at a time.
 _WIDTHS = (4, 8, 16, 32, 64, 128)
 _LEAVES_AT_ONCE = 1 << 16
+# Words begin as single bytes, which tend to have the lowest ids. Their pairs need no hashing.
+_LOW_IDS = 520
 
 
 class MergeTable:
@@ -32,6 +34,8 @@ class MergeTable:
         self._merged = np.array([merged for _, _, merged in merges], np.int64)
         self._pairs = pd.Index(list(self._ranks), dtype=np.int64)
         self._leaf_of_pair = np.array([*(rank << 32 for rank in self._ranks.values()), _NO_MERGE])
+        low = np.arange(_GAP, _LOW_IDS)
+        self._leaf_of_low_pair = self._look_up(np.repeat(low, len(low)), np.tile(low, len(low)))
 
     def merge_words(self, symbols: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
         """The tokens and offsets of consecutive words, given their symbols and offsets."""
@@ -53,6 +57,11 @@ class MergeTable:
         is_token = symbols != _GAP
         return symbols[is_token], offsets_of(is_token)[offsets]
 
+    def _look_up(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The leaf of each pair, without its position."""
+        pairs = pd.Index(left << 32 | right, copy=False)
+        return self._leaf_of_pair[self._pairs.get_indexer(pairs)]
+
     def _merge_long_word(self, symbols: list[int]) -> list[int]:
         """Merge one word in place, leaving a gap where each right half was."""
         width = 1 << (len(symbols) - 1).bit_length()
@@ -84,22 +93,27 @@ class MergeTable:
         places = np.arange(len(symbols))
         following, preceding = np.roll(places, -1), places - 1
 
-        def leaves(places: np.ndarray) -> np.ndarray:
-            pairs = symbols[places] << 32 | symbols[following[places]]
-            return self._leaf_of_pair[self._pairs.get_indexer(pairs)] | places
+        if symbols.max() < _LOW_IDS:
+            numbers = symbols - _GAP
+            leaves = self._leaf_of_low_pair[numbers * (_LOW_IDS - _GAP) + np.roll(numbers, -1)]
+        else:
+            leaves = self._look_up(symbols, np.roll(symbols, -1))
 
         # The trees lie next to each other on every level, from the leaves up to their roots.
-        levels = [leaves(places)]
+        levels = [leaves | places]
         while len(levels[-1]) > len(symbols) // width:
             levels.append(np.minimum(levels[-1][::2], levels[-1][1::2]))
 
         while len(roots := levels[-1][levels[-1] < _NO_MERGE]):
             left = roots & _POSITION
             right = following[left]
-            symbols[left], symbols[right] = self._merged[roots >> 32], _GAP
-            following[left], preceding[following[right]] = following[right], left
-            nodes = np.concatenate([preceding[left], right, left])
-            least = leaves(nodes)
+            before, after, merged = preceding[left], following[right], self._merged[roots >> 32]
+            symbols[left], symbols[right] = merged, _GAP
+            following[left], preceding[after] = after, left
+            trio = np.concatenate([symbols[before], merged, symbols[after]])
+            changed = self._look_up(trio[: -len(left)], trio[len(left) :])
+            nodes = np.concatenate([before, left, right])
+            least = np.concatenate([changed, np.full(len(right), _NO_MERGE)]) | nodes
             for level in levels[:-1]:
                 level[nodes] = least
                 nodes, least = nodes >> 1, np.minimum(least, level[nodes ^ 1])

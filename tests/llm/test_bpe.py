@@ -5,6 +5,8 @@ import os
 import random
 from itertools import product
 from pathlib import Path
+from string import digits, punctuation
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
@@ -108,6 +110,28 @@ def test_a_full_cache_changes_no_result(tokenizer_file, monkeypatch):
         assert codec.encode(pa.array([text])).to_pylist() == [expected]
 
 
+def test_a_frequent_word_outlasts_a_flood_of_rare_ones(tokenizer_file, monkeypatch):
+    monkeypatch.setattr(bpe, "_CACHED_CHUNKS", 40)
+    codec = Codec(Path(tokenizer_file).read_text())
+    codec.encode(pa.array([" often" * 50]))
+    codec.encode(pa.array([" ".join(map("".join, product("abcde", repeat=3)))]))
+    with mock.patch.object(codec, "_encode_chunks", wraps=codec._encode_chunks) as encode:
+        codec.encode(pa.array([" often new"]))
+    assert encode.call_args.args[0].to_pylist() == [" new"]
+
+
+def test_capitals_and_words_before_any_mark_are_spelled_in_bulk(tokenizer_file):
+    codec, library = Codec(Path(tokenizer_file).read_text()), Tokenizer.from_file(tokenizer_file)
+    marks = punctuation + digits
+    with mock.patch.object(codec._cutter, "_words_of", wraps=codec._cutter._words_of) as singly:
+        codec.encode(pa.array([f" Éword{mark} on" for mark in marks if mark not in "<|>"]))
+    assert not [call for call in singly.call_args_list if "word" in call.args[0]]
+
+    texts = [f"Éa{a}{b} it{a}\n{b}{a}s{a}{a}" for a, b in product(marks, [*FRAGMENTS, "\u0338"])]
+    expected = [found.ids for found in library.encode_batch(texts, add_special_tokens=False)]
+    assert codec.encode(pa.array(texts)).to_pylist() == expected
+
+
 def test_tables_are_encoded_and_decoded(spark, tokenizer_file):
     rng, library = random.Random(8), Tokenizer.from_file(tokenizer_file)
     texts = [made.prose(rng, 9, language) for language in made.SYLLABLES] + made.ODD_TEXTS * 2
