@@ -39,7 +39,7 @@ from spanwise.plans.ranges import (
 )
 from spanwise.plans.scans import earlier, so_far
 from spanwise.plans.scratch import materialize
-from spanwise.plans.slices import SLICE, Slices, colocate, cut_groups, measure_groups
+from spanwise.plans.slices import SLICE, Slices, colocate, cut_groups, measure_groups, spread
 from spanwise.spec import HistorySpec
 
 FILLS_CELL = "__fills_cell"
@@ -125,7 +125,7 @@ def overlay(
         results.append(if_crowded(join_null_safe(rows, crowded, keys, "left_semi"), None))
         rows = join_null_safe(rows, crowded, keys, "left_anti")
 
-    ordinary = _overlay_whole_keys(rows, keys, rule, keep, largest)
+    ordinary = _overlay_whole_keys(colocate(rows, keys, sizes.total), keys, rule, keep, largest)
     pieces = reduce(DataFrame.unionByName, results, ordinary)
     return pieces.select(
         *cols([*spec.keys, *keep]),
@@ -139,7 +139,7 @@ def _overlay_whole_keys(
 ) -> DataFrame:
     # Every key pays for a further width, so the largest key has to be well past needing it.
     widths = _widths(max(largest // 4, _ZOOM**3), _ZOOM)
-    return _zoom(colocate(rows, keys), keys, rule, keep, widths)
+    return _zoom(rows, keys, rule, keep, widths)
 
 
 def _overlay_in_slices(
@@ -266,6 +266,7 @@ def _thin_out(spanning: DataFrame, slices: Slices, rule: Rule) -> DataFrame:
 
 def _join_across_cuts(pieces: DataFrame, slices: Slices, keep: Sequence[str]) -> DataFrame:
     """Fuse the pieces that meet at a cut. Only those have left the company of their slice."""
-    start, stop = F.col(START), F.col(STOP)
-    stretch = Window.partitionBy(*cols([*slices.by, SLICE, *keep])).orderBy(stop)
-    return _fuse(pieces, stretch, start, stop).select(*cols([*slices.by, *keep]), start, stop)
+    start, stop, group = F.col(START), F.col(STOP), [*slices.by, SLICE, *keep]
+    stretch = Window.partitionBy(*cols(group)).orderBy(stop)
+    fused = _fuse(spread(pieces, group, slices.total), stretch, start, stop)
+    return fused.select(*cols([*slices.by, *keep]), start, stop)

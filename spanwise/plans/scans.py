@@ -17,7 +17,15 @@ from pyspark.sql.types import DateType
 
 from spanwise.functions.columns import cols, join_null_safe
 from spanwise.plans.scratch import materialize
-from spanwise.plans.slices import SLICE, Slices, colocate, cut_groups, find_slices, measure_groups
+from spanwise.plans.slices import (
+    SLICE,
+    Slices,
+    colocate,
+    cut_groups,
+    cut_if_skewed,
+    measure_groups,
+    spread,
+)
 
 _SALT = "__salt"
 
@@ -140,7 +148,8 @@ class Timelines:
     """Rows in groups, each in ascending order. The functions below make these.
 
     A group is either in ``whole`` or, with a ``SLICE`` column, in ``sliced``. With ``few_slices``,
-    their number is bounded and a table with one row for each may be broadcast.
+    their number is bounded and a table with one row for each may be broadcast. The first scan has
+    about ``whole_count`` and ``sliced_count`` rows to ``spread``.
     """
 
     by: Sequence[str]
@@ -148,6 +157,8 @@ class Timelines:
     whole: DataFrame | None
     sliced: DataFrame | None = None
     few_slices: bool = True
+    whole_count: int = 0
+    sliced_count: int = 0
 
     @property
     def table(self) -> DataFrame:
@@ -177,13 +188,15 @@ class Timelines:
         """
         whole, sliced = self.whole, self.sliced
         if whole is not None:
+            whole = spread(whole, self.by, self.whole_count)
             whole = self._windowed(whole, self.by, scans, lambda _: F.lit(None))
         if sliced is not None:
             partition, carries = [*self.by, SLICE], materialize(self._carries(scans))
             carries = F.broadcast(carries) if self.few_slices else carries
             sliced = join_null_safe(sliced, carries, partition, "left")
+            sliced = spread(sliced, partition, self.sliced_count)
             sliced = self._windowed(sliced, partition, scans, F.col("__carried").getField)
-        return replace(self, whole=whole, sliced=sliced)
+        return replace(self, whole=whole, sliced=sliced, whole_count=0, sliced_count=0)
 
     def _windowed(
         self,
@@ -228,13 +241,16 @@ def timelines(
     """
     if unique and _is_one_date(rows, order):
         return Timelines(by, order, rows)
-    rows, slices = find_slices(rows, by, _position(order), source)
+    sizes = measure_groups(rows if source is None else source, by)
+    rows, slices = cut_if_skewed(rows, by, _position(order), sizes, source)
     if slices is None:
-        return Timelines(by, order, rows)
+        return Timelines(by, order, rows, whole_count=sizes.total)
     whole, oversized = slices.separate(rows)
     if slices.tied:
-        return Timelines(by, order, whole, _salted(oversized, order, slices))
-    return Timelines(by, order, whole, materialize(slices.assign(oversized, _position(order))))
+        sliced = _salted(oversized, order, slices)
+    else:
+        sliced = materialize(slices.assign(oversized, _position(order)))
+    return Timelines(by, order, whole, sliced, whole_count=sizes.total, sliced_count=slices.total)
 
 
 def grouped_timelines(
@@ -252,19 +268,23 @@ def grouped_timelines(
     """
     order = order or cols(at)
 
-    def grouped(part: DataFrame, partition: Sequence[str], overloads: bool = False) -> DataFrame:
-        part = part if overloads else colocate(part, partition)
-        return part.groupBy(*cols([*partition, *at])).agg(*aggregates)
+    def grouped(
+        part: DataFrame, partition: Sequence[str], count: int, overloads: bool = False
+    ) -> DataFrame:
+        part = part if overloads else colocate(part, partition, count)
+        part = part.groupBy(*cols([*partition, *at])).agg(*aggregates)
+        return spread(part, partition, count) if overloads else part
 
+    sizes = measure_groups(rows if source is None else source, by)
     if _is_one_date(rows, order):
-        skewed = measure_groups(rows if source is None else source, by).skewed
-        return Timelines(by, order, grouped(rows, by, skewed))
-    rows, slices = find_slices(rows, by, _position(order), source)
+        return Timelines(by, order, grouped(rows, by, sizes.total, sizes.skewed))
+    rows, slices = cut_if_skewed(rows, by, _position(order), sizes, source)
     if slices is None:
-        return Timelines(by, order, grouped(rows, by))
+        return Timelines(by, order, grouped(rows, by, sizes.total))
     whole, oversized = slices.separate(rows)
     sliced = materialize(slices.assign(oversized, _position(order)))
-    return Timelines(by, order, grouped(whole, by), grouped(sliced, [*by, SLICE], slices.tied))
+    sliced = grouped(sliced, [*by, SLICE], slices.total, slices.tied)
+    return Timelines(by, order, grouped(whole, by, sizes.total), sliced)
 
 
 def presliced_timelines(

@@ -4,12 +4,16 @@ A window sends all rows of a group to one task, and adaptive execution cannot sp
 windowing by a key we sample the input, and cut every oversized group at quantiles of its own
 order. Quantiles follow bursts, which fixed time buckets would not. The sample only steers how the
 work is spread: every row is processed, and results are the same wherever the cuts fall.
+
+The same sample counts the rows, and so tells how many tasks the windows need. Spark sizes tasks by
+compressed shuffle bytes, of which a chain of sorts takes some forty times as much in memory.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Window
@@ -21,6 +25,8 @@ from spanwise.sources.files import Location
 
 SLICE_ROWS_SETTING = "spark.spanwise.sliceRows"
 DEFAULT_SLICE_ROWS = 50_000
+TASK_ROWS_SETTING = "spark.spanwise.taskRows"
+DEFAULT_TASK_ROWS = 250_000
 
 # Slices grow with the oversized groups so that there are never more cuts than this. That bounds a
 # group's sample, the table of cuts and any table with a row per slice, which may thus be broadcast.
@@ -38,10 +44,11 @@ CUTS = "__cuts"
 
 @dataclass(frozen=True)
 class GroupSizes:
-    """The estimated rows of a table's largest group, and the rows that a slice should have."""
+    """The estimated rows of a table's largest group and in ``total``, and the rows for a slice."""
 
     largest: int
     rows_per_slice: int
+    total: int = 0
 
     @property
     def most_slices(self) -> int:
@@ -67,6 +74,11 @@ class Slices:
     cuts: int
     tied: bool
 
+    @property
+    def total(self) -> int:
+        """About how many rows all slices hold."""
+        return (self.cuts + 1) * self.sizes.rows_per_slice
+
     def with_cuts(self, rows: DataFrame, how: str = "left") -> DataFrame:
         """Join the ``CUTS`` of each row's group, which a group of ordinary size does not have."""
         return join_null_safe(rows, F.broadcast(self.table), self.by, how)
@@ -118,6 +130,17 @@ def find_slices(
     see ``measure_groups``.
     """
     sizes = measure_groups(rows if source is None else source, by, effort)
+    return cut_if_skewed(rows, by, position, sizes, source)
+
+
+def cut_if_skewed(
+    rows: DataFrame,
+    by: Sequence[str],
+    position: Column,
+    sizes: GroupSizes,
+    source: DataFrame | None = None,
+) -> tuple[DataFrame, Slices | None]:
+    """``find_slices`` for groups that are already measured."""
     if not sizes.skewed:
         return rows, None
     rows = rows if source is None else materialize(rows)
@@ -138,16 +161,18 @@ def measure_groups(
     if is_small(rows, effort * least / noticed):
         return GroupSizes(0, least)
     fraction = min(1.0, SAMPLES_PER_SLICE / noticed)
-    rows_to_cut, largest = (
+    size = F.col("__rows")
+    rows_to_cut, largest, all_rows = (
         rows.select(*cols(by))
         .sample(fraction=fraction, seed=0)
         .groupBy(*cols(by))
         .agg((F.count("*") / fraction).alias("__rows"))
-        .agg(F.sum(F.when(F.col("__rows") > least, F.col("__rows"))), F.max("__rows"))
+        .agg(F.sum(F.when(size > least, size)), F.max(size), F.sum(size))
         .first()
     )
     # Aiming at half of the most slices leaves room for the error of the samples.
-    return GroupSizes(int(largest or 0), max(least, int(2 * (rows_to_cut or 0) / MAX_SLICES)))
+    rows_per_slice = max(least, int(2 * (rows_to_cut or 0) / MAX_SLICES))
+    return GroupSizes(int(largest or 0), rows_per_slice, int(all_rows or 0))
 
 
 def cut_groups(
@@ -169,7 +194,8 @@ def cut_groups(
     )
     cuts, wanted = table.agg(total(F.size(CUTS)), total(F.col("__wanted"))).first()
     if cuts > MAX_SLICES:
-        return cut_groups(rows, by, position, GroupSizes(sizes.largest, 2 * sizes.rows_per_slice))
+        coarser = replace(sizes, rows_per_slice=2 * sizes.rows_per_slice)
+        return cut_groups(rows, by, position, coarser)
     return Slices(by, sizes, table.drop("__wanted"), cuts, tied=cuts < wanted) if cuts else None
 
 
@@ -188,8 +214,22 @@ def is_small(rows: DataFrame, effort: float = 1) -> bool:
     return sum(stored) <= oversized_rows
 
 
-def colocate(rows: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Shuffle once for all following aggregations and windows whose keys include ``by``."""
+def spread(rows: DataFrame, by: Sequence[str], count: int) -> DataFrame:
+    """Deal out about ``count`` rows so that the tasks of windows over ``by`` stay small.
+
+    Rows that are few enough for one task per core are left to the shuffle of the windows.
+    """
+    tasks = _tasks_for(rows, count)
+    return rows.repartition(tasks, *cols(by)) if tasks else rows
+
+
+def colocate(rows: DataFrame, by: Sequence[str], count: int = 0) -> DataFrame:
+    """Shuffle once for all following aggregations and windows whose keys include ``by``.
+
+    For ``count`` see ``spread``.
+    """
+    if tasks := _tasks_for(rows, count):
+        return rows.repartition(tasks, *cols(by))
     cores, size = rows.sparkSession.sparkContext.defaultParallelism, source_bytes(rows)
     if size > cores * _LARGE_TASK_BYTES:
         return rows.repartition(*cols(by))
@@ -203,5 +243,14 @@ def source_bytes(rows: DataFrame) -> int:
     return sum(int(sources.apply(i).stats().sizeInBytes()) for i in range(sources.size()))
 
 
+def _tasks_for(rows: DataFrame, count: int) -> int | None:
+    """The tasks that ``count`` rows need, if that is more than one per core."""
+    spark = rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    waves = count / (cores * int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS))))
+    # Rounded up, two estimates of one table mostly agree, and their steps then share a shuffle.
+    return cores * 2 ** math.ceil(math.log2(waves)) if waves > 1 else None
+
+
 def _least_slice_rows(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
