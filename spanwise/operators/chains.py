@@ -22,7 +22,17 @@ from spanwise.operators.merge import merge_runs
 from spanwise.plans.pointers import NEXT, NODE, WEIGHT, follow_to_the_end
 from spanwise.plans.scans import earlier, last_seen, previous, so_far, timelines
 from spanwise.plans.scratch import materialize
-from spanwise.plans.slices import CUTS, SLICE, Slices, colocate, cut_groups, find_slices
+from spanwise.plans.slices import (
+    CUTS,
+    SLICE,
+    Slices,
+    colocate,
+    cut_groups,
+    cut_if_skewed,
+    find_slices,
+    measure_groups,
+    spread,
+)
 from spanwise.plans.sweeps import SWEPT, Step, sweep
 from spanwise.spec import HistorySpec
 
@@ -42,11 +52,12 @@ def nesting_depth(history: DataFrame, spec: HistorySpec) -> DataFrame:
     dtype = spec.time_type(history)
     ticks = {_FROM: to_ticks(spec.start, dtype), _TO: to_ticks(spec.end, dtype)}
     ranges = history.where(spec.holds_time).select(*cols(spec.roles)).withColumns(ticks)
-    ranges, slices = find_slices(ranges, spec.keys, _pair(F.col(_FROM), -F.col(_TO)))
+    sizes = measure_groups(ranges, spec.keys)
+    ranges, slices = cut_if_skewed(ranges, spec.keys, _pair(F.col(_FROM), -F.col(_TO)), sizes)
     whole, oversized = slices.separate(ranges) if slices else (ranges, None)
 
     result = [*cols(spec.roles), F.col("depth").cast("int")]
-    depths = _depths(colocate(whole, spec.keys).distinct(), spec.keys).select(result)
+    depths = _depths(colocate(whole, spec.keys, sizes.total).distinct(), spec.keys).select(result)
     return depths.union(_depths_in_slices(oversized, slices).select(result)) if slices else depths
 
 
@@ -205,7 +216,8 @@ def _depths_in_slices(ranges: DataFrame, slices: Slices) -> DataFrame:
     if slices.most_copies(located, home + 1, last) > slices.sizes.rows_per_slice:
         return _depths_by_rounds(located.drop("__last").withColumnRenamed("__home", SLICE), slices)
     visits = located.withColumn(SLICE, F.explode(F.sequence(home, last)))
-    return _depths(visits, [*slices.by, SLICE]).where(F.col(SLICE) == home)
+    group = [*slices.by, SLICE]
+    return _depths(spread(visits, group, slices.total), group).where(F.col(SLICE) == home)
 
 
 def _depths_by_rounds(sliced: DataFrame, slices: Slices) -> DataFrame:
