@@ -19,6 +19,9 @@ from spanwise.spec import HistorySpec
 Stored = DataFrame | Callable[[Column], DataFrame]
 """Rows, or a function like ``Table.read`` that may leave out those that end before a given time."""
 
+Join = Callable[[DataFrame, DataFrame, Sequence[str]], DataFrame]
+"""A way to join rows to their extents that gives the result of ``join_null_safe``."""
+
 _FROM, _TO = "__extent_from", "__extent_to"
 
 
@@ -32,9 +35,11 @@ def since(rows: Stored, time: Column) -> DataFrame:
     return rows if isinstance(rows, DataFrame) else rows(time)
 
 
-def touching(history: Stored, extents: DataFrame, spec: HistorySpec) -> DataFrame:
+def touching(
+    history: Stored, extents: DataFrame, spec: HistorySpec, join: Join = join_null_safe
+) -> DataFrame:
     """The rows that overlap, directly precede or directly follow the extent of their group."""
-    rows = _with_extents(history, extents, spec)
+    rows = _with_extents(history, extents, spec, join)
     starts_in_time = spec.start <= spec.after(rows, F.col(_TO))
     lasts_until_then = spec.after(rows, spec.end) >= F.col(_FROM)
     return rows.where(starts_in_time & lasts_until_then).drop(_FROM, _TO)
@@ -46,11 +51,13 @@ def inside(history: Stored, extents: DataFrame, spec: HistorySpec) -> DataFrame:
     return _with_extents(history, extents, spec).where(lies_within).drop(_FROM, _TO)
 
 
-def _with_extents(history: Stored, extents: DataFrame, spec: HistorySpec) -> DataFrame:
+def _with_extents(
+    history: Stored, extents: DataFrame, spec: HistorySpec, join: Join = join_null_safe
+) -> DataFrame:
     # New rows tend to be recent, and this bound lets the scan skip the files of older ones.
     earliest_end = shift(F.min(_FROM), extents.schema[_FROM].dataType, -spec.offset)
     earliest_end = extents.select(earliest_end).scalar()
     rows = since(history, earliest_end)
     if not is_small(rows):
         rows = rows.where(spec.end >= earliest_end)
-    return join_null_safe(rows, extents, extents.drop(_FROM, _TO).columns)
+    return join(rows, extents, extents.drop(_FROM, _TO).columns)

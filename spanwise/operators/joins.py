@@ -9,6 +9,7 @@ from spanwise.functions.columns import any_null, col, cols, fields, refuse_colum
 from spanwise.operators.extents import extents, touching
 from spanwise.operators.in_force import flatten_history
 from spanwise.plans.scans import following, grouped_timelines, last_seen, timelines
+from spanwise.plans.slices import join_per_group
 from spanwise.spec import HistorySpec
 
 
@@ -98,7 +99,7 @@ def _within_reach(history: DataFrame, facts: DataFrame, at: str, spec: HistorySp
     require_columns(facts.columns, [*spec.keys, at])
     instant = col(at).cast(spec.time_type(history))
     keyed = facts.where(~any_null(cols(spec.keys)))
-    return touching(history, extents(keyed, spec.keys, instant, instant), spec)
+    return touching(history, extents(keyed, spec.keys, instant, instant), spec, join_per_group)
 
 
 def _edges(history: DataFrame, spec: HistorySpec, name: str) -> DataFrame:

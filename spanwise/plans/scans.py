@@ -220,8 +220,10 @@ class Timelines:
             scan.across(F.col("__summary")[name], window).alias(name)
             for name, scan in scans.items()
         ]
+        # Summaries of structs take a sort, which would otherwise hold all that a task has read.
         return (
-            self.sliced.groupBy(*group, SLICE)
+            spread(self.sliced, [*self.by, SLICE], self.sliced_count)
+            .groupBy(*group, SLICE)
             .agg(summaries.alias("__summary"))
             .select(*group, SLICE, F.struct(*carried).alias("__carried"))
         )

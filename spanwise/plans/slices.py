@@ -237,6 +237,35 @@ def colocate(rows: DataFrame, by: Sequence[str], count: int = 0) -> DataFrame:
     return rows.repartition(min(cores, 2 + size // _SMALL_TASK_BYTES), *cols(by))
 
 
+def join_per_group(rows: DataFrame, per_group: DataFrame, by: Sequence[str]) -> DataFrame:
+    """``join_null_safe`` in small tasks, to a table with at most one row for each ``by`` group.
+
+    The rows of oversized groups stay where they are, and their few partners are broadcast.
+    """
+    if is_small(rows):
+        return join_null_safe(rows, per_group, by)
+    if is_small(per_group):
+        return join_null_safe(rows, F.broadcast(per_group), by)
+    sizes = measure_groups(rows, by)
+    # A join on one struct also matches nulls, and unlike a null-safe one it keeps its partitions.
+    key_type = rows.select(*cols(by)).union(per_group.select(*cols(by))).schema
+    key = F.struct(*cols(by)).cast(key_type)
+
+    def joined(ordinary: DataFrame) -> DataFrame:
+        left, right = (
+            spread(side.withColumn("__group", key), ["__group"], sizes.total)
+            for side in (ordinary, per_group)
+        )
+        return left.join(right.drop(*by), "__group").drop("__group")
+
+    rows, slices = cut_if_skewed(rows, by, F.lit(0), sizes)
+    if slices is None:
+        return joined(rows)
+    ordinary, oversized = slices.separate(rows)
+    partners = F.broadcast(slices.with_cuts(per_group, "left_semi"))
+    return joined(ordinary).unionByName(join_null_safe(oversized, partners, by))
+
+
 def source_bytes(rows: DataFrame) -> int:
     """The optimizer's size estimate for all sources, which is huge if it has none."""
     sources = rows._jdf.queryExecution().analyzed().collectLeaves()
