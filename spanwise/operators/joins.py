stream_usage_by_mode: join each batch to the history once

Symptom: Every batch read the stored history six times and joined it to its facts twice.
Evidence: The join that narrows the history ran once to size the groups and again to look facts up, and each pass grouped the batch by device anew; 3.0M history rows and 0.6M polls took 73.4M rows read, 88 scans and 164 stages.
Fix: Store the per-key time extents and the narrowed history once, and size and cut the join's hot keys from one stored sample.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2186 -> 1621 s, shuffle 6.58 -> 4.78 GB, spill 0.00 -> 0.00 GB, read 11.98 -> 7.68 GB, longest task 18 -> 13 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 8187 -> 6703 s, shuffle 40.88 -> 29.19 GB, spill 1.31 -> 0.92 GB, read 72.64 -> 46.52 GB, longest task 71 -> 48 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 2099 -> 1911 s, shuffle 6.20 -> 4.69 GB, spill 0.00 -> 0.00 GB, read 11.55 -> 7.52 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 732 -> 732 MB.

@@ -9,6 +9,7 @@ from spanwise.functions.columns import any_null, col, cols, fields, refuse_colum
 from spanwise.operators.extents import extents, touching
 from spanwise.operators.in_force import flatten_history
 from spanwise.plans.scans import following, grouped_timelines, last_seen, timelines
+from spanwise.plans.scratch import materialize
 from spanwise.plans.slices import join_per_group
 from spanwise.spec import HistorySpec
 
@@ -34,7 +35,8 @@ def point_in_time_join(
 
 def join_flat_history(facts: DataFrame, at: str, flat: DataFrame, spec: HistorySpec) -> DataFrame:
     """The cheaper ``point_in_time_join`` for a stored history that is known not to overlap."""
-    needed = _within_reach(flat, facts, at, spec)
+    # These rows are both measured and looked up, and each time would join the whole history again.
+    needed = materialize(_within_reach(flat, facts, at, spec))
     return look_up(facts, at, needed, spec, source=_all_keys(spec, facts, needed))
 
 
@@ -99,7 +101,9 @@ def _within_reach(history: DataFrame, facts: DataFrame, at: str, spec: HistorySp
     require_columns(facts.columns, [*spec.keys, at])
     instant = col(at).cast(spec.time_type(history))
     keyed = facts.where(~any_null(cols(spec.keys)))
-    return touching(history, extents(keyed, spec.keys, instant, instant), spec, join_per_group)
+    # Every pass over the history reads the extents, for their earliest start and for the join.
+    reach = materialize(extents(keyed, spec.keys, instant, instant))
+    return touching(history, reach, spec, join_per_group)
 
 
 def _edges(history: DataFrame, spec: HistorySpec, name: str) -> DataFrame:

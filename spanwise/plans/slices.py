@@ -58,6 +58,11 @@ class GroupSizes:
     def skewed(self) -> bool:
         return self.most_slices >= OVERSIZED_SLICES
 
+    def scaled(self, factor: float) -> GroupSizes:
+        """The sizes in a table with ``factor`` times as many rows in every group."""
+        largest, all_rows = round(self.largest * factor), round(self.total * factor)
+        return GroupSizes(largest, max(1, round(self.rows_per_slice * factor)), all_rows)
+
 
 @dataclass(frozen=True)
 class Slices:
@@ -116,6 +121,31 @@ class Slices:
         return copies.agg(F.max("__copies")).first()[0] or 0
 
 
+@dataclass(frozen=True)
+class Sample:
+    """About one in ``step`` rows of a table, which is measured and cut without reading it again."""
+
+    rows: DataFrame
+    step: int = 1
+
+    def measure(self, by: Sequence[str], effort: float = 1) -> GroupSizes:
+        """``measure_groups`` of the table."""
+        return measure_groups(self.rows, by, effort * self.step).scaled(self.step)
+
+    def cut(self, by: Sequence[str], position: Column, sizes: GroupSizes) -> Slices | None:
+        """The cuts of the table, if its ``sizes`` are skewed."""
+        _, slices = cut_if_skewed(self.rows, by, position, sizes.scaled(1 / self.step))
+        return slices and replace(slices, sizes=slices.sizes.scaled(self.step))
+
+
+def take_sample(rows: DataFrame, effort: float = 1) -> Sample:
+    """Store as many of the rows as ``measure_groups`` needs. A small table is its own sample."""
+    step = int(_least_slice_rows(rows) / effort) // SAMPLES_PER_SLICE
+    if step <= 1 or is_small(rows, effort):
+        return Sample(rows)
+    return Sample(materialize(rows.sample(fraction=1 / step, seed=3)), step)
+
+
 def find_slices(
     rows: DataFrame,
     by: Sequence[str],
@@ -246,7 +276,8 @@ def join_per_group(rows: DataFrame, per_group: DataFrame, by: Sequence[str]) ->
         return join_null_safe(rows, per_group, by)
     if is_small(per_group):
         return join_null_safe(rows, F.broadcast(per_group), by)
-    sizes = measure_groups(rows, by)
+    sample = take_sample(rows.select(*cols(by)))
+    sizes = sample.measure(by)
     # A join on one struct also matches nulls, and unlike a null-safe one it keeps its partitions.
     key_type = rows.select(*cols(by)).union(per_group.select(*cols(by))).schema
     key = F.struct(*cols(by)).cast(key_type)
@@ -258,7 +289,7 @@ def join_per_group(rows: DataFrame, per_group: DataFrame, by: Sequence[str]) ->
         )
         return left.join(right.drop(*by), "__group").drop("__group")
 
-    rows, slices = cut_if_skewed(rows, by, F.lit(0), sizes)
+    slices = sample.cut(by, F.lit(0), sizes)
     if slices is None:
         return joined(rows)
     ordinary, oversized = slices.separate(rows)
