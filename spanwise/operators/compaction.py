absorb_short_versions: stop rereading the history and its spells

Symptom: With one hot device, the history was read five times, and all spells were stored and read three more times.
Evidence: Three passes only drew samples, the spell passes served a key with a tenth of the rows, and each of four scans redid the hot key's earlier windows; 3.0M rows took 31.5M rows read, 35 scans and 58 stages.
Fix: Size and cut both steps from one stored sample, store only the hot keys' spells, and find row starts in three scans.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1268 -> 1169 s, shuffle 2.08 -> 2.02 GB, spill 0.00 -> 0.00 GB, read 4.12 -> 2.57 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 361 -> 368 MB; at 6 GB of input CPU 4803 -> 4722 s, shuffle 12.27 -> 11.91 GB, spill 0.00 -> 0.00 GB, read 24.74 -> 15.42 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 436 -> 453 MB; with hot keys, at 1 GB of input CPU 1488 -> 1458 s, shuffle 2.92 -> 2.76 GB, spill 0.00 -> 0.00 GB, read 4.66 -> 3.26 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 732 -> 732 MB.

@@ -13,8 +13,10 @@ from spanwise.functions.instants import millis_between, resolution, to_ticks
 from spanwise.operators.in_force import flatten_history
 from spanwise.operators.merge import merge_adjacent
 from spanwise.operators.upserts import history_changes
-from spanwise.plans.scans import last_seen, previous, timelines
+from spanwise.plans.overlay import sample_history
+from spanwise.plans.scans import last_before, last_seen, previous, timelines
 from spanwise.plans.scratch import materialize
+from spanwise.plans.slices import Parts
 from spanwise.spec import HistorySpec
 
 
@@ -64,26 +66,32 @@ def absorb_short_versions(history: DataFrame, spec: HistorySpec, lasting: timede
     payload, dtype = spec.payload(history), spec.time_type(history)
     own, stop = F.struct(*cols(payload)), spec.after(history, spec.end)
     least_ticks = -(-lasting // resolution(dtype))
-    is_lasting = to_ticks(stop, dtype) - to_ticks(spec.start, dtype) >= least_ticks
+    ticks, is_lasting = to_ticks(stop, dtype) - to_ticks(spec.start, dtype), F.col("__is_lasting")
     follows_gap = ~F.col("__stop_before").eqNullSafe(spec.start)
 
     # A gap leaves a mark without a payload, which ends the reach of the lasting spell before it.
     mark = F.when(is_lasting | follows_gap, F.struct(F.when(is_lasting, own).alias("payload")))
-    taken = F.coalesce(F.col("__mark")["payload"], own)
-    begins_row = follows_gap | (F.col("__taken_before") != taken)
+    in_reach = F.when(~follows_gap, F.col("__mark_before")["payload"])
+    taken = F.coalesce(F.when(~is_lasting, in_reach), own)
+    # Neighbouring spells differ, so only the payload of a lasting one can continue a row.
+    begins_row = ~in_reach.eqNullSafe(taken)
     aggregates = (
         F.max(spec.end).alias(spec.valid_to),
         F.count("*").alias("spells"),
         total(F.when(taken != own, millis_between(spec.start, stop))).alias("changed_ms"),
     )
-    spells = flatten_history(history, spec)
-    return (
-        timelines(spells, spec.keys, [spec.start], source=history, unique=True)
-        .scan(__stop_before=previous(stop))
-        .scan(__mark=last_seen(mark))
-        .scan(__taken_before=previous(taken))
-        .scan(__row=last_seen(F.when(begins_row, F.struct(spec.start, *cols(payload)))))
-        .transform(lambda rows: rows.groupBy(*cols(spec.keys), "__row").agg(*aggregates))
-        .rows.select("*", *fields("__row", [spec.valid_from, *payload]))
-        .select(*cols(history.columns), "spells", "changed_ms")
-    )
+    sample = sample_history(history.select(*cols(spec.roles)))
+
+    def absorb(spells: Parts) -> DataFrame:
+        return (
+            timelines(spells, spec.keys, [spec.start], source=sample, unique=True)
+            .scan(__stop_before=previous(stop))
+            .transform(lambda rows: rows.withColumn("__is_lasting", ticks >= least_ticks))
+            .scan(__mark_before=last_before(mark))
+            .scan(__row=last_seen(F.when(begins_row, F.struct(spec.start, *cols(payload)))))
+            .transform(lambda rows: rows.groupBy(*cols(spec.keys), "__row").agg(*aggregates))
+            .rows.select("*", *fields("__row", [spec.valid_from, *payload]))
+            .select(*cols(history.columns), "spells", "changed_ms")
+        )
+
+    return flatten_history(history, spec, source=sample, then=absorb)

@@ -6,7 +6,7 @@ end, then the greatest payload.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from spanwise.functions.columns import cols, fields
 from spanwise.functions.instants import day, moment
 from spanwise.plans.overlay import first_wins, overlay
+from spanwise.plans.slices import Parts, Sample
 from spanwise.spec import HistorySpec
 
 
@@ -27,15 +28,16 @@ def flatten_history(
     history: DataFrame,
     spec: HistorySpec,
     keep: Sequence[str] | None = None,
-    source: DataFrame | None = None,
+    source: DataFrame | Sample | None = None,
+    then: Callable[[Parts], DataFrame] = Parts.together,
 ) -> DataFrame:
     """One row per maximal stretch with the same payload in force, so no rows of a key overlap.
 
     ``keep`` narrows the payload of the result; the row in force is still chosen on all of it. For
-    ``source`` see ``find_slices``.
+    ``source`` and ``then`` see ``overlay``.
     """
     keep = spec.payload(history) if keep is None else keep
-    return overlay(history, spec, first_wins(*precedence(history, spec)), keep, source)
+    return overlay(history, spec, first_wins(*precedence(history, spec)), keep, source, then=then)
 
 
 def history_as_of(history: DataFrame, spec: HistorySpec, instant: date) -> DataFrame:

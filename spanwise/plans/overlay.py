@@ -39,7 +39,7 @@ from spanwise.plans.ranges import (
 )
 from spanwise.plans.scans import earlier, so_far
 from spanwise.plans.scratch import materialize
-from spanwise.plans.slices import SLICE, Slices, colocate, cut_groups, measure_groups, spread
+from spanwise.plans.slices import SLICE, Parts, Sample, Slices, colocate, spread, take_sample
 from spanwise.spec import HistorySpec
 
 FILLS_CELL = "__fills_cell"
@@ -93,31 +93,44 @@ def first_wins(*priority: Column) -> Rule:
     return hiding(lambda cell, counts: F.max(counts).over(earlier(cell.orderBy(*priority))))
 
 
+def sample_history(history: DataFrame) -> Sample:
+    """One sample for all that an overlay, and the scans after it, ask about a stored history."""
+    return take_sample(history, _EFFORT, down_to=_UNCUT_CROWD)
+
+
 def overlay(
     history: DataFrame,
     spec: HistorySpec,
     rule: Rule,
     keep: Sequence[str],
-    source: DataFrame | None = None,
+    source: DataFrame | Sample | None = None,
     if_crowded: CrowdedPlan | None = None,
+    then: Callable[[Parts], DataFrame] = Parts.together,
 ) -> DataFrame:
     """Apply ``rule`` at every instant and return what is left of the rows.
 
     The result has the keys, the ``keep`` columns and the bounds: one row for each maximal stretch
     over which the same ``keep`` values survive. Equal rows count once and rows that hold no time
-    are ignored. For ``source`` see ``find_slices``. The plan ``if_crowded`` takes over the keys in
-    which very many rows are valid at once.
+    are ignored. For ``source`` see ``find_slices``; it may also be the history's own
+    ``sample_history``. The plan ``if_crowded`` takes over the keys in which very many rows are
+    valid at once. A step to run ``then`` gets the result with the oversized keys still apart.
     """
     ranges = {START: spec.start, STOP: spec.after(history, spec.end)}
     rows, keys = history.where(spec.holds_time).withColumns(ranges), spec.keys
     crowd = _UNCUT_CROWD if if_crowded else None
-    sizes = measure_groups(history if source is None else source, keys, _EFFORT, down_to=crowd)
+    is_sampled = isinstance(source, Sample)
+    measured = source if is_sampled else Sample(history if source is None else source)
+    sizes = measured.measure(keys, _EFFORT, down_to=crowd)
     may_be_crowded = crowd and sizes.largest >= crowd
-    if source is not None and (sizes.skewed or may_be_crowded):
-        rows = materialize(rows)
+    if is_sampled:
+        sample = Sample(source.rows.where(spec.holds_time).withColumns(ranges), source.step)
+    else:
+        if source is not None and (sizes.skewed or may_be_crowded):
+            rows = materialize(rows)
+        sample = Sample(rows)
 
     results, largest = [], sizes.largest
-    if sizes.skewed and (slices := cut_groups(rows, keys, F.explode(F.array(START, STOP)), sizes)):
+    if slices := sample.cut(keys, F.explode(F.array(START, STOP)), sizes):
         rows, oversized = slices.separate(rows)
         results.append(_overlay_in_slices(oversized, slices, rule, keep, if_crowded))
         largest = sizes.rows_per_slice
@@ -125,13 +138,16 @@ def overlay(
         results.append(if_crowded(join_null_safe(rows, crowded, keys, "left_semi"), None))
         rows = join_null_safe(rows, crowded, keys, "left_anti")
 
+    def with_bounds(pieces: DataFrame) -> DataFrame:
+        return pieces.select(
+            *cols([*spec.keys, *keep]),
+            F.col(START).alias(spec.valid_from),
+            spec.before(history, F.col(STOP)).alias(spec.valid_to),
+        ).where(spec.holds_time)
+
     ordinary = _overlay_whole_keys(colocate(rows, keys, sizes.total), keys, rule, keep, largest)
-    pieces = reduce(DataFrame.unionByName, results, ordinary)
-    return pieces.select(
-        *cols([*spec.keys, *keep]),
-        F.col(START).alias(spec.valid_from),
-        spec.before(history, F.col(STOP)).alias(spec.valid_to),
-    ).where(spec.holds_time)
+    apart = reduce(DataFrame.unionByName, results) if results else None
+    return then(Parts(ordinary, apart).transform(with_bounds))
 
 
 def _overlay_whole_keys(

@@ -19,6 +19,8 @@ from spanwise.functions.columns import cols, join_null_safe
 from spanwise.plans.scratch import materialize
 from spanwise.plans.slices import (
     SLICE,
+    Parts,
+    Sample,
     Slices,
     colocate,
     cut_groups,
@@ -106,6 +108,12 @@ def last_seen(value: Column) -> Scan:
     )
 
 
+def last_before(value: Column) -> Scan:
+    """The last ``value`` that was not null in the earlier rows."""
+    last = F.last(value, ignorenulls=True)
+    return replace(last_seen(value), within=lambda window: last.over(earlier(window)))
+
+
 def next_seen(value: Column) -> Scan:
     """The first ``value`` after this row that is not null."""
 
@@ -230,20 +238,30 @@ class Timelines:
 
 
 def timelines(
-    rows: DataFrame,
+    rows: DataFrame | Parts,
     by: Sequence[str],
     order: Sequence[Column],
     *,
-    source: DataFrame | None = None,
+    source: DataFrame | Sample | None = None,
     unique: bool = False,
 ) -> Timelines:
     """Group and order ``rows``. Rows that tie must agree in the values that are scanned.
 
-    ``unique`` promises that no rows tie. For ``source`` see ``find_slices``.
+    ``unique`` promises that no rows tie. For ``source``, of which a ``Sample`` will do, see
+    ``find_slices``. ``Parts`` need a source, and their keys among ``by``. Only their oversized keys
+    are then stored and sampled.
     """
+    if isinstance(rows, Parts):
+        if rows.oversized is None:
+            return timelines(rows.ordinary, by, order, source=source, unique=unique)
+        apart = timelines(rows.oversized, by, order, source=source, unique=unique)
+        return replace(apart, whole=rows.ordinary.unionByName(apart.whole))
     if unique and _is_one_date(rows, order):
         return Timelines(by, order, rows)
-    sizes = measure_groups(rows if source is None else source, by)
+    if isinstance(source, Sample):
+        sizes = source.measure(by)
+    else:
+        sizes = measure_groups(rows if source is None else source, by)
     rows, slices = cut_if_skewed(rows, by, _position(order), sizes, source)
     if slices is None:
         return Timelines(by, order, rows, whole_count=sizes.total)

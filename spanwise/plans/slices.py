@@ -12,7 +12,7 @@ compressed shuffle bytes, of which a chain of sorts takes some forty times as mu
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from urllib.parse import unquote
 
@@ -128,9 +128,13 @@ class Sample:
     rows: DataFrame
     step: int = 1
 
-    def measure(self, by: Sequence[str], effort: float = 1) -> GroupSizes:
+    def measure(
+        self, by: Sequence[str], effort: float = 1, down_to: int | None = None
+    ) -> GroupSizes:
         """``measure_groups`` of the table."""
-        return measure_groups(self.rows, by, effort * self.step).scaled(self.step)
+        # A stored sample is counted in full, so that all of its users agree on the total.
+        down_to = SAMPLES_PER_SLICE if self.step > 1 else down_to
+        return measure_groups(self.rows, by, effort * self.step, down_to).scaled(self.step)
 
     def cut(self, by: Sequence[str], position: Column, sizes: GroupSizes) -> Slices | None:
         """The cuts of the table, if its ``sizes`` are skewed."""
@@ -138,12 +142,31 @@ class Sample:
         return slices and replace(slices, sizes=slices.sizes.scaled(self.step))
 
 
-def take_sample(rows: DataFrame, effort: float = 1) -> Sample:
-    """Store as many of the rows as ``measure_groups`` needs. A small table is its own sample."""
-    step = int(_least_slice_rows(rows) / effort) // SAMPLES_PER_SLICE
+@dataclass(frozen=True)
+class Parts:
+    """A table whose ``oversized`` keys, if any, are still apart from the ``ordinary`` ones."""
+
+    ordinary: DataFrame
+    oversized: DataFrame | None = None
+
+    def together(self) -> DataFrame:
+        """All rows."""
+        if self.oversized is None:
+            return self.ordinary
+        return self.ordinary.unionByName(self.oversized)
+
+    def transform(self, step: Callable[[DataFrame], DataFrame]) -> Parts:
+        """Apply a step that treats each key by itself."""
+        return Parts(step(self.ordinary), self.oversized and step(self.oversized))
+
+
+def take_sample(rows: DataFrame, effort: float = 1, down_to: int | None = None) -> Sample:
+    """Store the rows that ``measure_groups`` would draw. A small table is its own sample."""
+    least = int(_least_slice_rows(rows) / effort)
+    step = min(least, down_to or least) // SAMPLES_PER_SLICE
     if step <= 1 or is_small(rows, effort):
         return Sample(rows)
-    return Sample(materialize(rows.sample(fraction=1 / step, seed=3)), step)
+    return Sample(materialize(rows.sample(fraction=1 / step, seed=0)), step)
 
 
 def find_slices(
@@ -168,7 +191,7 @@ def cut_if_skewed(
     by: Sequence[str],
     position: Column,
     sizes: GroupSizes,
-    source: DataFrame | None = None,
+    source: DataFrame | Sample | None = None,
 ) -> tuple[DataFrame, Slices | None]:
     """``find_slices`` for groups that are already measured."""
     if not sizes.skewed:

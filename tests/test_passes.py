@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 from collections import Counter
+from datetime import timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
-from spanwise.operators import joins
+from spanwise.operators import compaction, joins
 from spanwise.plans import scratch
 from spanwise.plans.slices import SLICE_ROWS_SETTING
-from tests.support import CLOSED, bag, settings, table
+from tests.support import CLOSED, bag, messy_rows, settings, spans, table
 
 ROWS = 2000
 
@@ -27,6 +28,30 @@ def counted(spark):
     return count
 
 
+@pytest.fixture
+def stored(monkeypatch):
+    """The number of rows in each intermediate result that has been stored."""
+    sizes, store = [], scratch.store
+
+    def store_and_count(rows, path):
+        rows = store(rows, path)
+        sizes.append(rows.count())
+        return rows
+
+    monkeypatch.setattr(scratch, "store", store_and_count)
+    return sizes
+
+
+@pytest.fixture(scope="module", params=[0, None], ids=["hot key", "hot null key"])
+def hot_history(spark, request):
+    """Faulty ranges and copies, and one key with a fifth of the rows in a single state."""
+    rows = [(100 + n // 8, "abc"[n % 3], n % 8 * 2, n % 8 * 2 + n % 5) for n in range(5 * ROWS)]
+    rows += [(request.param, "a", 2 * n, 2 * n + n % 3) for n in range(ROWS + 600)]
+    rows += [(key or request.param, *row) for key, *row in messy_rows(3)]
+    times = {name: F.col(name).cast("timestamp_ntz") for name in CLOSED.bounds}
+    return scratch.materialize(table(spark, rows).withColumns(times))
+
+
 @pytest.mark.parametrize(("keys_with_facts", "history_passes"), [(20, 1), (ROWS, 3)])
 def test_a_flat_history_is_joined_to_its_facts_once(
     spark, counted, keys_with_facts, history_passes
@@ -48,3 +73,29 @@ def test_a_flat_history_is_joined_to_its_facts_once(
 def test_no_facts_need_no_history(spark):
     facts, flat = table(spark, [], "id bigint, day date"), table(spark, [(1, "a", 0, 9)])
     assert not bag(joins.join_flat_history(facts, "day", flat, CLOSED))
+
+
+def test_absorbing_samples_once_and_stores_only_the_hot_key(spark, hot_history, counted, stored):
+    (history, reads), rows = counted(hot_history), hot_history.count()
+    with settings(spark, {SLICE_ROWS_SETTING: "500"}):
+        found = bag(compaction.absorb_short_versions(history, CLOSED, timedelta(days=3)))
+    assert reads.value <= 3 * rows
+    assert max(stored) < rows / 3
+    assert found == bag(compaction.absorb_short_versions(hot_history, CLOSED, timedelta(days=3)))
+
+
+def test_absorbing_keeps_equal_payloads_apart_around_a_gap(spark):
+    history = table(spark, spans("a1-5 a7-7 b8-8 a9-13 _14-14 a15-19 _20-24 a25-25"))
+    found = compaction.absorb_short_versions(history, CLOSED, timedelta(days=3))
+    expected = spans("a1-5 a7-7 b8-8 a9-19 _20-25")
+    assert bag(found.select(*history.columns)) == Counter(expected)
+
+
+def test_absorbing_a_history_without_payload(spark):
+    history = table(spark, spans("a1-5 a6-6 a8-8 a10-19")).drop("data")
+    found = compaction.absorb_short_versions(history, CLOSED, timedelta(days=3))
+    assert bag(found) == Counter([(1, 1, 6, 1, 0), (1, 8, 8, 1, 0), (1, 10, 19, 1, 0)])
+
+
+def test_absorbing_an_empty_history(spark, tiny_slices):
+    assert not bag(compaction.absorb_short_versions(table(spark, []), CLOSED, timedelta(days=3)))
