@@ -14,7 +14,9 @@ from spanwise.operators.bounds import LOADED, conform_history
 from spanwise.operators.merge import merge_runs
 from spanwise.operators.repair import repair_summary, resolve_conflicts
 from spanwise.operators.snapshots import snapshot_envelopes
+from spanwise.plans.overlay import sample_history
 from spanwise.plans.scratch import materialize
+from spanwise.plans.slices import Parts
 from spanwise.sources.table import Table
 from spanwise.spec import HistorySpec, SnapshotSpec
 
@@ -43,8 +45,12 @@ def repair_history(history: DataFrame, spec: HistorySpec, target: Table, quarant
 
 def normalize_history(history: DataFrame, spec: HistorySpec, target: Table) -> None:
     """Repair a history, fuse the pieces of equal state, and write the result to ``target``."""
-    merged = merge_runs(resolve_conflicts(history, spec), spec, spec.state(history), source=history)
-    target.replace(merged.select(*cols(history.columns)))
+    state, sample = spec.state(history), sample_history(history)
+
+    def merge(pieces: Parts) -> DataFrame:
+        return merge_runs(pieces, spec, state, source=sample).select(*cols(history.columns))
+
+    target.replace(resolve_conflicts(history, spec, source=sample, then=merge))
 
 
 def build_and_repair(

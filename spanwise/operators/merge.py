@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from spanwise.functions.columns import any_null, cols, join_null_safe, total
 from spanwise.functions.instants import shift
 from spanwise.plans.scans import Timelines, last_seen, max_before, running_sum, timelines
+from spanwise.plans.slices import Parts, Sample
 from spanwise.spec import HistorySpec
 
 # The latest end among the earlier rows, and the bounds of the first row of a row's run.
@@ -28,11 +29,11 @@ def merge_adjacent(history: DataFrame, spec: HistorySpec) -> DataFrame:
 
 
 def merge_runs(
-    history: DataFrame,
+    history: DataFrame | Parts,
     spec: HistorySpec,
     state: Sequence[str],
     *aggregates: Column,
-    source: DataFrame | None = None,
+    source: DataFrame | Sample | None = None,
 ) -> DataFrame:
     """One row per run of rows that agree in the ``state`` columns, with further aggregates."""
     bounds = F.min(spec.start).alias(spec.valid_from), F.max(spec.end).alias(spec.valid_to)
@@ -106,14 +107,20 @@ def merge_across_short_gaps(history: DataFrame, spec: HistorySpec, longest: time
 
 
 def _with_reach(
-    history: DataFrame, spec: HistorySpec, by: Sequence[str], source: DataFrame | None = None
+    history: DataFrame | Parts,
+    spec: HistorySpec,
+    by: Sequence[str],
+    source: DataFrame | Sample | None = None,
 ) -> Timelines:
     ordered = timelines(history, by, [spec.start, spec.end], source=source)
     return ordered.scan(**{_REACH: max_before(F.when(spec.start.isNotNull(), spec.end))})
 
 
 def _label_runs(
-    history: DataFrame, spec: HistorySpec, state: Sequence[str], source: DataFrame | None = None
+    history: DataFrame | Parts,
+    spec: HistorySpec,
+    state: Sequence[str],
+    source: DataFrame | Sample | None = None,
 ) -> Timelines:
     # A label made of bounds, unlike a counter, puts the copies of an inverted row into one run.
     own_label = F.struct(spec.start.alias("start"), spec.end.alias("end"))

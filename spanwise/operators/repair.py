@@ -18,18 +18,22 @@ from spanwise.plans.nesting import subtract_nested, subtract_nested_by_key
 from spanwise.plans.overlay import hiding, overlay
 from spanwise.plans.scans import earlier, following, grouped_timelines, max_before, previous
 from spanwise.plans.scratch import materialize
-from spanwise.plans.slices import Slices
+from spanwise.plans.slices import Parts, Sample, Slices
 from spanwise.spec import HistorySpec
 
 
 def resolve_conflicts(
-    history: DataFrame, spec: HistorySpec, source: DataFrame | None = None
+    history: DataFrame,
+    spec: HistorySpec,
+    source: DataFrame | Sample | None = None,
+    then: Callable[[Parts], DataFrame] = Parts.together,
 ) -> DataFrame:
     """Cut every row around the rows nested in it, to any depth.
 
     Each cut keeps a distance of ``spec.offset`` from the nested row. Rows that overlap only partly
     are left alone, equal rows count once, and rows that hold no time are dropped. If ``history`` is
     costly to compute, pass the ``source`` it derives from, to be checked for hot keys in its place.
+    For a ``Sample`` as the source, and for ``then``, see ``overlay``.
     """
     inner_first = precedence(history, spec)
 
@@ -37,7 +41,7 @@ def resolve_conflicts(
         later_starts = earlier(cell.orderBy(*inner_first))
         return F.min(F.when(counts, spec.end)).over(later_starts) <= spec.end
 
-    return _cut_rows(history, spec, encloses_another, source, from_same_start=True)
+    return _cut_rows(history, spec, encloses_another, source, from_same_start=True, then=then)
 
 
 def split_containing(history: DataFrame, spec: HistorySpec) -> DataFrame:
@@ -132,8 +136,9 @@ def _cut_rows(
     history: DataFrame,
     spec: HistorySpec,
     is_hidden: Callable[[WindowSpec, Column], Column],
-    source: DataFrame | None,
+    source: DataFrame | Sample | None,
     from_same_start: bool,
+    then: Callable[[Parts], DataFrame] = Parts.together,
 ) -> DataFrame:
     # Keeping the original range stops the pieces of different rows from being fused.
     origin, payload = {"__row_from": spec.start, "__row_to": spec.end}, spec.payload(history)
@@ -150,5 +155,8 @@ def _cut_rows(
             return subtract_nested_by_key(rows, spec.keys, keep, from_same_start)
         return subtract_nested(materialize(rows), slices, keep, from_same_start)
 
-    pieces = overlay(history.withColumns(origin), spec, hiding(is_hidden), keep, source, if_crowded)
-    return pieces.select(*cols(history.columns))
+    def finish(pieces: Parts) -> DataFrame:
+        return then(pieces.transform(lambda rows: rows.select(*cols(history.columns))))
+
+    rule = hiding(is_hidden)
+    return overlay(history.withColumns(origin), spec, rule, keep, source, if_crowded, finish)

@@ -133,8 +133,10 @@ def overlay(
     if slices := sample.cut(keys, F.explode(F.array(START, STOP)), sizes):
         rows, oversized = slices.separate(rows)
         results.append(_overlay_in_slices(oversized, slices, rule, keep, if_crowded))
+        sample = Sample(slices.separate(sample.rows)[0], sample.step)
         largest = sizes.rows_per_slice
-    if may_be_crowded and (crowded := deep_keys(rows, keys, crowd)) is not None:
+    crowded = deep_keys(sample.rows, keys, crowd // sample.step) if may_be_crowded else None
+    if crowded is not None:
         results.append(if_crowded(join_null_safe(rows, crowded, keys, "left_semi"), None))
         rows = join_null_safe(rows, crowded, keys, "left_anti")
 

@@ -18,6 +18,7 @@ from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from spanwise.functions.columns import cols, computed_once, join_null_safe, total
 from spanwise.plans.scratch import materialize
@@ -149,6 +150,14 @@ class Parts:
     ordinary: DataFrame
     oversized: DataFrame | None = None
 
+    @property
+    def columns(self) -> list[str]:
+        return self.ordinary.columns
+
+    @property
+    def schema(self) -> StructType:
+        return self.ordinary.schema
+
     def together(self) -> DataFrame:
         """All rows."""
         if self.oversized is None:

@@ -4,12 +4,15 @@ from __future__ import annotations
 
 from collections import Counter
 from datetime import timedelta
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
-from spanwise.operators import compaction, joins
-from spanwise.plans import scratch
+from spanwise import Table
+from spanwise.jobs.build import normalize_history
+from spanwise.operators import compaction, joins, merge, repair
+from spanwise.plans import nesting, overlay, scratch
 from spanwise.plans.slices import SLICE_ROWS_SETTING
 from tests.support import CLOSED, bag, messy_rows, settings, spans, table
 
@@ -99,3 +102,29 @@ def test_absorbing_a_history_without_payload(spark):
 
 def test_absorbing_an_empty_history(spark, tiny_slices):
     assert not bag(compaction.absorb_short_versions(table(spark, []), CLOSED, timedelta(days=3)))
+
+
+def test_normalizing_samples_once_and_stores_only_the_hot_key(
+    spark, hot_history, counted, stored, tmp_path
+):
+    (history, reads), rows = counted(hot_history), hot_history.count()
+    target = Table(spark, tmp_path)
+    with settings(spark, {SLICE_ROWS_SETTING: "500"}):
+        normalize_history(history, CLOSED, target)
+    assert reads.value <= 3 * rows
+    assert max(stored) < rows / 3
+    repaired = scratch.materialize(repair.resolve_conflicts(hot_history, CLOSED))
+    assert bag(target.read()) == bag(merge.merge_adjacent(repaired, CLOSED))
+
+
+def test_normalizing_finds_a_crowded_key_in_its_sample(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(overlay, "_UNCUT_CROWD", 64)
+    rows = [(None, "a", n, n + 200) for n in range(200)] + [(None, "b", 100, 101)]
+    calm = [(key, "a", 1, 2) for key in range(ROWS)]
+    history, target = scratch.materialize(table(spark, rows + calm)), Table(spark, tmp_path)
+    cut = mock.Mock(wraps=nesting.subtract_nested_by_key)
+    monkeypatch.setattr(repair, "subtract_nested_by_key", cut)
+    with settings(spark, {SLICE_ROWS_SETTING: "1000"}):
+        normalize_history(history, CLOSED, target)
+    assert cut.called
+    assert bag(target.read()) == Counter(calm + spans("a0-99 b100-101 a101-399", key=None))
